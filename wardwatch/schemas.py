@@ -66,6 +66,18 @@ SCORING_RUNS = TableSchema(
     "run_id bigint, started_at timestamp_ntz, finished_at timestamp_ntz, status string",
     key=("run_id",),
 )
+INPUT_TABLES = (
+    TOPIC_MESSAGES,
+    OFFSET_COMMITS,
+    HEALTH_EVENTS,
+    PREDICTIONS,
+    TRAINING_LINES,
+    TRAINING_EVENTS,
+    MODEL_NODES,
+    LOCATION_COORDINATES,
+    SCORING_RUNS,
+)
+
 REJECTED_INPUT = TableSchema(
     "rejected_input",
     "partition_id bigint, msg_offset bigint, pos int, reason string, sent_at timestamp_ntz, "

@@ -18,6 +18,7 @@ from wardwatch.plans import (
     database,
     drift,
     ingest,
+    ingest_faults,
     log_audits,
     maps,
     model_quality,
@@ -88,6 +89,7 @@ REPORTS = {
         ingest,
         topic_reports,
         log_audits,
+        ingest_faults,
         archive,
         dashboard,
         maps,

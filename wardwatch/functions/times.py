@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss and nothing else; the cast then rules out days and hours that do not exist.
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def parse_exact_time(text: Column) -> Column:
@@ -38,7 +39,12 @@ def week_of(time: str) -> Column:
 
 def slot_of(time: str, seconds: int) -> Column:
     """The number of the slot that holds a time, when all time is cut into slots of ``seconds``."""
-    return F.expr(f"CAST({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT) DIV {seconds}")
+    return F.expr(f"CAST({time} - {_ORIGIN} AS BIGINT) DIV {seconds}")
+
+
+def micros_of(time: str) -> Column:
+    """A time as the number of microseconds since the start of year 1."""
+    return F.expr(f"CAST(CAST({time} - {_ORIGIN} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
 
 
 def seconds_between(earlier: str, later: str) -> Column:

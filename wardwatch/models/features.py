@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.functions.reuse import computed_once
 from wardwatch.functions.times import parse_exact_time
 
 CATEGORIES = ("event_type", "location", "severity", "details")
@@ -39,9 +40,8 @@ def by_category(rows: DataFrame, *kept: str) -> DataFrame:
 
 def with_status(training_events: DataFrame) -> DataFrame:
     """Parse ``event_time``, keep its text as ``time_text``, and say in ``status`` if the row is usable."""
-    timed = training_events.withColumns(
-        {"time_text": F.col("event_time"), "event_time": parse_exact_time(F.col("event_time"))}
-    )
+    renamed = training_events.withColumnRenamed("event_time", "time_text")
+    timed = renamed.withColumn("event_time", computed_once(parse_exact_time(F.col("time_text"))))
     status = """CASE WHEN event_time IS NULL THEN 'bad_timestamp'
                      WHEN is_anomaly IN (0, 1) THEN 'ok'
                      ELSE 'bad_label' END"""

@@ -1,11 +1,15 @@
 """How well a ``prediction`` column agrees with the label ``is_anomaly``. Anomalies are the positives."""
 
+from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The prediction and the label that each cell of the confusion matrix counts.
+_CELLS = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
+
 
 class Confusion(NamedTuple):
     """Counts of true and false positives and negatives."""
@@ -19,6 +23,11 @@ class Confusion(NamedTuple):
     def of(cls, scored: DataFrame, weight: str = "1") -> "Confusion":
         return cls(*scored.agg(*confusion_counts(weight)).first())
 
+    @classmethod
+    def of_cells(cls, counts: Counter) -> "Confusion":
+        """From counts by ``(prediction, label)``."""
+        return cls(*(counts[cell] for cell in _CELLS.values()))
+
     @classmethod
     def pooled(cls, parts: Iterable["Confusion"]) -> "Confusion":
         return cls(*map(sum, zip(*parts)))
@@ -38,8 +47,7 @@ class Confusion(NamedTuple):
 
 def confusion_counts(weight: str = "1") -> list[Column]:
     """Aggregate to ``tp``, ``fp``, ``fn`` and ``tn``, each row counting ``weight`` times."""
-    cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
     return [
         F.expr(f"coalesce(sum(if(prediction = {flag} AND is_anomaly = {label}, {weight}, 0)), 0) AS {name}")
-        for name, (flag, label) in cells.items()
+        for name, (flag, label) in _CELLS.items()
     ]

@@ -15,6 +15,8 @@ from wardwatch.schemas import MODEL_NODES
 # Nodes become part of the query plan, so their number is checked. A tree of depth 10 has at most 2,047.
 MAX_LOADED_NODES = 100_000
 
+_MOMENT = "moment"
+
 
 class Node(NamedTuple):
     """A row of ``model_nodes``. The root is node 1; node n has the children 2n (left) and 2n + 1."""
@@ -26,13 +28,13 @@ class Node(NamedTuple):
     prediction: int
     anomaly_share: float
 
-    def goes_left(self) -> str | None:
+    def goes_left(self, time: str) -> str | None:
         """The node's test in SQL, or None if it sends everything right."""
         values = [sql_string(value) for value in self.left_values or () if value is not None]
         if self.feature in CATEGORIES and values:
             return f"{self.feature} IN ({', '.join(values)})"
         if self.feature in CALENDAR and self.threshold is not None:
-            return f"calendar.{self.feature} <= double('{self.threshold!r}')"
+            return f"{self.feature}({time}) <= double('{self.threshold!r}')"
         return None
 
 
@@ -72,14 +74,13 @@ class Tree:
         def branch(node_no: int) -> str:
             if node_no not in self.nodes:
                 return outcome(self.nodes[node_no // 2])
-            test = self.nodes[node_no].goes_left()
+            test = self.nodes[node_no].goes_left(_MOMENT)
             left, right = branch(2 * node_no), branch(2 * node_no + 1)
             return f"if({test}, {left}, {right})" if test and left != right else right
 
-        # Inside a lambda the calendar parts are computed once per row, and the tests stay out of the
-        # generated code, where they would form one method too large for the JVM to compile.
-        calendar = ", ".join(f"{part}({time}) AS {part}" for part in CALENDAR)
-        return F.expr(f"transform(array(struct({calendar})), calendar -> {branch(1)})[0]")
+        # The lambda keeps the tests out of the generated code, where they would form one method too large
+        # for the JVM to compile.
+        return F.expr(f"transform(array({time}), {_MOMENT} -> {branch(1)})[0]")
 
 
 def load_trees(model_nodes: DataFrame) -> list[Tree]:

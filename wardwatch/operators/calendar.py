@@ -1,5 +1,6 @@
 """Daily summaries of the events, and grids that give quiet days a row too."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,14 @@ from wardwatch.functions.times import day_of
 from wardwatch.session import materialize
 
 
-def summarise_days(events: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[date]]:
-    """Aggregate the dated events per ``location`` and ``day`` in one scan.
+def summarise_days(events: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> tuple[DataFrame, list[date]]:
+    """Aggregate the dated events per ``location``, ``day`` and any columns in ``by``, in one scan.
 
     Also returns the sorted days on which anything was ingested, with or without a location. They are
     bounded by the calendar, so they can be collected.
     """
     dated = events.where("ingested_at IS NOT NULL")
-    daily = materialize(dated.groupBy("location", day_of("ingested_at")).agg(*aggregates))
+    daily = materialize(dated.groupBy("location", day_of("ingested_at"), *by).agg(*aggregates))
     days = daily.agg(F.collect_set("day")).first()[0]
     return daily.where("location IS NOT NULL"), sorted(days)
 

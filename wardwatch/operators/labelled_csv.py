@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.csv_fields import split_fields, unquote
+from wardwatch.functions.reuse import computed_once
 from wardwatch.functions.times import parse_exact_time
 from wardwatch.schemas import TRAINING_LINES
 
@@ -22,7 +23,8 @@ HEADER = ",".join(CSV_COLUMNS)
 def split_lines(lines: DataFrame) -> DataFrame:
     """Skip empty lines and headers, and add the text of each field; all null unless ``has_fields``."""
     text = F.col("line_text")
-    split = lines.where(~text.isin("", HEADER)).withColumn("fields", split_fields(text, len(CSV_COLUMNS)))
+    fields = computed_once(split_fields(text, len(CSV_COLUMNS)))
+    split = lines.where(~text.isin("", HEADER)).withColumn("fields", fields)
     checked = split.selectExpr("*", f"coalesce(array_size(fields), 0) = {len(CSV_COLUMNS)} AS has_fields")
     values = [
         F.when(F.col("has_fields"), unquote(f"get(fields, {index})")).alias(name)

@@ -8,7 +8,7 @@ routing and everything else that follows are Spark expressions.
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -20,7 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The JSON key behind each of an event's four fields.
 FIELD_KEYS = {"event_type": "EventType", "severity": "Severity", "details": "Details", "location": "Location"}
-TIME_KEY = "Timestamp"
+_TEXT_KEYS = {**FIELD_KEYS, "time_text": "Timestamp"}
+
+_ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}
 
 _JSON_SPACE = " \t\n\r"
 _BETWEEN_ELEMENTS = re.compile(f"[{_JSON_SPACE},]*")
@@ -39,6 +41,7 @@ _JSON_TYPES = {
     list: "array",
     dict: "object",
 }
+_PLAIN_TYPES = frozenset({str, _Number, type(None)})
 
 
 def unpack(records: DataFrame, *, keep_raw: bool = False, aborted_tails: bool = False) -> DataFrame:
@@ -56,16 +59,15 @@ def unpack(records: DataFrame, *, keep_raw: bool = False, aborted_tails: bool =
     With ``keep_raw``, ``raw`` holds an event's own bytes, or the whole payload for a fault. With
     ``aborted_tails``, the result is instead the items behind the element that ends a list.
     """
-    added = [
-        "pos int",
-        "fault string",
-        *(f"{name} string" for name in (*FIELD_KEYS, "time_text")),
-        "has_nested boolean",
-        "type_is_string boolean",
-        *(["raw binary"] if keep_raw else []),
-    ]
-    convert = partial(_unpack_batch, keep_raw=keep_raw, aborted_tails=aborted_tails)
-    return records.mapInArrow(partial(map, convert), _output_ddl(records, added))
+    columns = {
+        "pos": "int",
+        "fault": "string",
+        **dict.fromkeys(_TEXT_KEYS, "string"),
+        "has_nested": "boolean",
+        "type_is_string": "boolean",
+        **({"raw": "binary"} if keep_raw else {}),
+    }
+    return _expand(records, partial(_item_rows, keep_raw=keep_raw, aborted_tails=aborted_tails), columns)
 
 
 def unpack_keys(records: DataFrame) -> DataFrame:
@@ -74,12 +76,21 @@ def unpack_keys(records: DataFrame) -> DataFrame:
     Rows have ``field_name``, ``json_type`` and, for strings, ``length``. Every event also gives one row
     with a null ``field_name``, by which events can be counted in the same pass.
     """
-    added = ["field_name string", "json_type string", "length int"]
-    return records.mapInArrow(partial(map, _unpack_keys_batch), _output_ddl(records, added))
+    return _expand(records, _key_rows, {"field_name": "string", "json_type": "string", "length": "int"})
+
 
+def _expand(records: DataFrame, to_rows: Callable[[pa.RecordBatch], Iterable], columns: dict[str, str]) -> DataFrame:
+    """Replace ``payload`` by ``columns``. ``to_rows`` gives their values, each time after the record's index."""
+    carried = {name: kind for name, kind in records.dtypes if name != "payload"}
 
-def _output_ddl(records: DataFrame, added: list[str]) -> str:
-    return ", ".join([f"{name} {kind}" for name, kind in records.dtypes if name != "payload"] + added)
+    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
+        indices, *values = list(zip(*to_rows(batch))) or [()] * (len(columns) + 1)
+        expanded = batch.select(list(carried)).take(pa.array(indices, pa.int32()))
+        added = [_as_array(column, _ARROW_TYPES[kind]) for column, kind in zip(values, columns.values())]
+        return pa.record_batch([*expanded.columns, *added], names=[*carried, *columns])
+
+    ddl = ", ".join(f"{name} {kind}" for name, kind in (carried | columns).items())
+    return records.mapInArrow(partial(map, convert), ddl)
 
 
 def _decode(payload: bytes | None, decoder: json.JSONDecoder) -> tuple[str | None, dict | list, str]:
@@ -124,49 +135,34 @@ def _items(batch: pa.RecordBatch, keep_raw: bool = False, aborted_tails: bool =
             in_tail |= not is_object
 
 
-def _unpack_batch(batch: pa.RecordBatch, keep_raw: bool, aborted_tails: bool) -> pa.RecordBatch:
-    rows, positions, faults, events, raws = list(zip(*_items(batch, keep_raw, aborted_tails))) or [()] * 5
-    columns = {"pos": pa.array(positions, pa.int32()), "fault": pa.array(faults, pa.string())}
-    has_nested = [False] * len(events)
-    for name, key in {**FIELD_KEYS, "time_text": TIME_KEY}.items():
-        values = [event.get(key) for event in events]
-        for index in [i for i, value in enumerate(values) if type(value) in {bool, list, dict}]:
-            is_scalar = type(values[index]) is bool
-            values[index] = json.dumps(values[index]) if is_scalar else None
-            has_nested[index] |= not is_scalar and name in FIELD_KEYS
-        columns[name] = _strings(values)
-    columns["has_nested"] = pa.array(has_nested, pa.bool_())
-    type_key = FIELD_KEYS["event_type"]
-    columns["type_is_string"] = pa.array([type(event.get(type_key)) is str for event in events], pa.bool_())
-    if keep_raw:
-        columns["raw"] = pa.array(raws, pa.binary())
-    return _beside_records(batch, rows, columns)
-
-
-def _unpack_keys_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows, names, values = [], [], []
+def _fields(event: dict) -> tuple:
+    """An event's values under ``_TEXT_KEYS``, followed by ``has_nested`` and ``type_is_string``."""
+    values = tuple(map(event.get, _TEXT_KEYS.values()))
+    type_is_string = type(values[0]) is str
+    if _PLAIN_TYPES.issuperset(map(type, values)):
+        return values + (False, type_is_string)
+    nested = [type(value) in (list, dict) for value in values]
+    scalars = [None if is_nested else value for value, is_nested in zip(values, nested)]
+    texts = [json.dumps(value) if type(value) is bool else value for value in scalars]
+    return *texts, any(nested[: len(FIELD_KEYS)]), type_is_string
+
+
+def _item_rows(batch: pa.RecordBatch, keep_raw: bool, aborted_tails: bool) -> list[tuple]:
+    items = _items(batch, keep_raw, aborted_tails)
+    return [(row, pos, fault) + _fields(event) + (raw,) for row, pos, fault, event, raw in items]
+
+
+def _key_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     for row, _, fault, event, _ in _items(batch):
         if not fault:
-            rows += [row] * (len(event) + 1)
-            names += [None, *event]
-            values += [event, *event.values()]
-    columns = {
-        "field_name": _strings(names),
-        "json_type": _strings([_JSON_TYPES[type(value)] for value in values]),
-        "length": pa.array([len(value) if type(value) is str else None for value in values], pa.int32()),
-    }
-    return _beside_records(batch, rows, columns)
+            yield row, None, "object", None
+        for name, value in event.items():
+            yield row, name, _JSON_TYPES[type(value)], len(value) if type(value) is str else None
 
 
-def _strings(values: list[str | None]) -> pa.Array:
+def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     """JSON can escape half a surrogate pair, which UTF-8 cannot hold; it becomes U+FFFD."""
     try:
-        return pa.array(values, pa.string())
+        return pa.array(values, kind)
     except UnicodeEncodeError:
-        return pa.array([value and _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value) for value in values], pa.string())
-
-
-def _beside_records(batch: pa.RecordBatch, rows: list[int], columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    indices = pa.array(rows, pa.int32())
-    carried = {name: batch.column(name).take(indices) for name in batch.schema.names if name != "payload"}
-    return pa.record_batch({**carried, **columns})
+        return pa.array([text and _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text) for text in values], kind)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.literals import array_literal, literal_rows
+from wardwatch.functions.reuse import computed_once
 from wardwatch.models.features import CATEGORIES, by_category
 from wardwatch.models.tree import Tree, load_newest_tree
 from wardwatch.operators.joins import lookup
@@ -63,7 +64,7 @@ def explanations(events: DataFrame, tree: Tree) -> DataFrame:
     ddl = "node_no bigint, anomaly_share double, depth int, path string"
     # At most one row per node, and their number was checked when the tree was loaded.
     reasons = F.broadcast(literal_rows(events.sparkSession, flagging_nodes, ddl))
-    ends = events.where("ingested_at IS NOT NULL").select("id", tree.last_node("ingested_at").alias("node_no"))
+    ends = events.where("ingested_at IS NOT NULL").withColumn("node_no", computed_once(tree.last_node("ingested_at")))
     return ends.join(reasons, "node_no").select("id", *reasons.columns)
 
 
@@ -109,7 +110,8 @@ def rarity_ranking(events: DataFrame) -> DataFrame:
     where the phrase is the details without the words that hold digits, such as case numbers.
     ``rarest_feature`` names the factor that contributes most.
     """
-    phrase = F.regexp_replace("details", _WORD_WITH_DIGIT, "#")
+    details = F.col("details")
+    phrase = F.when(details.rlike("[0-9]"), F.regexp_replace(details, _WORD_WITH_DIGIT, "#")).otherwise(details)
     # Counting and joining 64-bit hashes keeps long texts out of every shuffle.
     hashed = materialize(
         events.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
-from wardwatch.functions.markers import marker_color, newest
+from wardwatch.functions.markers import marker_color, newest, newest_in_group
 from wardwatch.functions.times import week_of
 from wardwatch.operators.numbering import with_rank
 from wardwatch.schemas import EVENT_FIELDS, HEALTH_EVENTS, LOCATION_COORDINATES
@@ -82,7 +82,7 @@ def panels(events: DataFrame, places: DataFrame) -> dict[str, DataFrame]:
     """The six panels. All derive from one scan of the events, so they show the same state."""
     summary = materialize(
         events.groupBy("location", "severity", "event_type").agg(
-            F.count("*").alias("event_count"), newest("location", "severity").alias("event")
+            F.count("*").alias("event_count"), newest_in_group("location", "severity").alias("event")
         )
     )
     total = F.sum("event_count").alias("event_count")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.literals import literal_rows
-from wardwatch.functions.times import parse_exact_time, week_of
+from wardwatch.functions.times import week_of
 from wardwatch.models.features import CALENDAR, CATEGORIES, FEATURES, by_category, with_calendar, with_status
 from wardwatch.models.tree import Tree, load_newest_tree
 from wardwatch.operators.payloads import unpack
 from wardwatch.operators.redeliveries import distinct_items
 from wardwatch.operators.validation import storable_events
+from wardwatch.plans.ingest import with_event_time
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, TOPIC_MESSAGES, TRAINING_EVENTS
 from wardwatch.session import materialize
 from wardwatch.sources.tables import read_table, read_tables
@@ -102,10 +103,8 @@ def _divergence(p: str, q: str) -> str:
 
 def flags_by_clock(messages: DataFrame, tree: Tree) -> DataFrame:
     """Per event type, the flags by arrival time and by event time, and how often they differ."""
-    timed = storable_events(unpack(messages)).withColumn("event_time", parse_exact_time(F.col("time_text")))
-    scored = timed.where("event_time IS NOT NULL").withColumns(
-        {"by_arrival": tree.flag("sent_at"), "by_event_time": tree.flag("event_time")}
-    )
+    timed = with_event_time(storable_events(unpack(messages))).where("event_time IS NOT NULL")
+    scored = timed.withColumns({"by_arrival": tree.flag("sent_at"), "by_event_time": tree.flag("event_time")})
     return (
         distinct_items(scored)
         .groupBy("event_type")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
+from wardwatch.functions.reuse import computed_once
 from wardwatch.functions.times import clock_time, parse_exact_time
 from wardwatch.operators.joins import lookup
 from wardwatch.operators.numbering import with_rank
@@ -37,10 +38,14 @@ def unpack_for_storage(records: DataFrame) -> DataFrame:
     return unpack(sized, keep_raw=True)
 
 
+def with_event_time(items: DataFrame) -> DataFrame:
+    """Add ``event_time``, the time that the sender claims, or null if it is not spelled exactly."""
+    return items.withColumn("event_time", computed_once(parse_exact_time(F.col("time_text"))))
+
+
 def decoded_events(messages: DataFrame) -> DataFrame:
-    """Every event on the topic once, valid or not, with the time its sender claims as ``event_time``."""
-    events = unpack(messages).where("fault IS NULL")
-    return distinct_items(events.withColumn("event_time", parse_exact_time(F.col("time_text"))))
+    """Every event on the topic once, valid or not, with its ``event_time``."""
+    return with_event_time(unpack(distinct_records(messages)).where("fault IS NULL"))
 
 
 def lost_events(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.literals import array_literal
-from wardwatch.functions.markers import marker_color, marker_popup, newest
+from wardwatch.functions.markers import marker_color, marker_popup, newest_in_group
 from wardwatch.functions.times import week_of
 from wardwatch.operators.calendar import for_each_day, summarise_days
 from wardwatch.operators.proximity import join_similar
@@ -25,14 +25,16 @@ MAX_SUGGESTION_EDITS = 2
 
 def markers(events: DataFrame, places: DataFrame) -> DataFrame:
     """A heat point and a coloured, labelled marker for the newest event of each known place."""
-    latest = events.groupBy("location").agg(newest("severity").alias("event"))
+    by_severity = events.groupBy("location", "severity").agg(newest_in_group("severity").alias("event"))
+    latest = by_severity.groupBy("location").agg(F.max("event").alias("event"))
     placed = latest.join(places, "location").select("location", "lat", "lon", "event.severity", "event.ingested_at")
     return placed.select("*", marker_color(), F.lit(1).alias("heat_weight"), marker_popup())
 
 
 def marker_history(events: DataFrame, places: DataFrame) -> DataFrame:
     """Each known place's marker at the end of every day. A quiet day keeps the marker before it."""
-    daily, days = summarise_days(events, newest("severity").alias("event"))
+    by_severity, days = summarise_days(events, newest_in_group("severity").alias("event"), by=["severity"])
+    daily = by_severity.groupBy("location", "day").agg(F.max("event").alias("event"))
     so_far = Window.partitionBy("location").orderBy("day")
     return (
         for_each_day(places, days)

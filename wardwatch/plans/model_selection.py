@@ -7,7 +7,6 @@ Each fit builds its vocabularies from its own train rows, so nothing leaks from
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
 from wardwatch.functions.literals import literal_rows
+from wardwatch.models.depths import confusion_by_depth
 from wardwatch.models.features import random_draw, usable_rows, with_split
 from wardwatch.models.fitting import (
     Stages,
@@ -48,17 +48,13 @@ def tune_depth(deployment: Deployment, depths: Sequence[int] = CANDIDATE_DEPTHS)
     spark = deployment.spark
     fold = F.floor(random_draw(TRAINING_EVENTS.key) * FOLDS)
     examples = weighted_examples(usable_rows(deployment.read(TRAINING_EVENTS)).withColumn("fold", fold), "fold")
-    train_sets = run_together(
-        spark, [partial(TrainingSet.of_examples, examples.where(f"fold <> {held}")) for held in range(FOLDS)]
-    )
 
-    def validate(depth: int, held: int) -> Confusion:
-        return _fit_and_test(train_sets[held], decision_tree(depth), examples.where(f"fold = {held}"))[1]
+    def validate(held: int) -> dict[int, Confusion]:
+        deepest = TrainingSet.of_examples(examples.where(f"fold <> {held}")).fit(decision_tree(max(depths)))
+        return confusion_by_depth(deepest, examples.where(f"fold = {held}"), depths)
 
-    # The deepest trees take longest, so they start first.
-    trials = list(product(sorted(depths, reverse=True), range(FOLDS)))
-    outcomes = dict(zip(trials, run_together(spark, [partial(validate, *trial) for trial in trials])))
-    pooled = {depth: Confusion.pooled(outcomes[depth, held] for held in range(FOLDS)) for depth in sorted(depths)}
+    folds = run_together(spark, [partial(validate, held) for held in range(FOLDS)])
+    pooled = {depth: Confusion.pooled(tested[depth] for tested in folds) for depth in sorted(depths)}
     best = max(pooled, key=lambda depth: pooled[depth].correct)
     ModelStore(spark, deployment.model_dir).save(TrainingSet.of_examples(examples).fit(decision_tree(best)))
     report = [(depth, tested.rows, tested.correct, tested.accuracy, depth == best) for depth, tested in pooled.items()]

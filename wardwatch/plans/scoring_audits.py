@@ -58,6 +58,24 @@ def run_loads(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def flag_delays(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per day, the seconds from storing an event to the end of the first successful run that saw it."""
+    finished = runs.where("status = 'ok' AND finished_at IS NOT NULL")
+    marks = finished.groupBy(F.col("started_at").alias("mark")).agg(F.min("finished_at").alias("flagged_at"))
+    wait = F.when(F.expr(f"ingested_at >= mark - {LOOKBACK}"), seconds_between("ingested_at", "flagged_at"))
+    return (
+        with_next_mark(events.select("id", "ingested_at"), "ingested_at", marks, spread_by="id")
+        .withColumn("wait", wait)
+        .groupBy(day_of("ingested_at"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count("wait").alias("seen_count"),
+            F.avg("wait").alias("mean_wait_seconds"),
+            F.max("wait").alias("max_wait_seconds"),
+        )
+    )
+
+
 def prediction_states(events: DataFrame, predictions: DataFrame) -> DataFrame:
     """Count the ids of both tables per day and state: orphan, unscored, flagged, normal or bad_flag."""
     stored = events.select("id", day_of("ingested_at"), F.lit(True).alias("has_event"))
@@ -84,6 +102,11 @@ def scoring_run_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_loads(*read_tables(spark, data_dir, HEALTH_EVENTS, SCORING_RUNS))
 
 
+def daily_flag_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the events of each day waited for their flag, and how many got one from a run at all."""
+    return flag_delays(*read_tables(spark, data_dir, HEALTH_EVENTS, SCORING_RUNS))
+
+
 def prediction_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the predictions table with the events table, day by day."""
     return prediction_states(*read_tables(spark, data_dir, HEALTH_EVENTS, PREDICTIONS))

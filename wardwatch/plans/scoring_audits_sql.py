@@ -4,7 +4,7 @@ from wardwatch.plans.shared_sql import DATED
 
 _SEEN = """
     seen AS (
-        SELECT id, run_id, started_at, status
+        SELECT id, run_id, started_at, finished_at, status
         FROM health_events JOIN scoring_runs ON ingested_at BETWEEN started_at - INTERVAL 10 MINUTES AND started_at)"""
 
 SCORING_COVERAGE_GAPS = f"""
@@ -28,6 +28,18 @@ SCORING_RUN_OVERLAPS = f"""
            count(is_repeat) > 0 AS key_conflict
     FROM scoring_runs LEFT JOIN seen USING (run_id) LEFT JOIN repeats USING (id, run_id) GROUP BY ALL"""
 
+DAILY_FLAG_DELAY = f"""
+    WITH {DATED}, {_SEEN},
+    flagged AS (
+        SELECT id, first(finished_at ORDER BY started_at, finished_at) AS flagged_at
+        FROM seen WHERE status = 'ok' AND finished_at IS NOT NULL GROUP BY id),
+    waits AS (
+        SELECT day, (epoch_us(flagged_at) - epoch_us(ingested_at)) / 1e6 AS wait
+        FROM dated LEFT JOIN flagged USING (id))
+    SELECT day, count(*) AS event_count, count(wait) AS seen_count,
+           avg(wait) AS mean_wait_seconds, max(wait) AS max_wait_seconds
+    FROM waits GROUP BY day"""
+
 PREDICTION_COMPLETENESS = """
     SELECT CAST(ingested_at AS DATE) AS day,
            CASE WHEN health_events.id IS NULL THEN 'orphan' WHEN predictions.id IS NULL THEN 'unscored'

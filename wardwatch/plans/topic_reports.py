@@ -12,7 +12,7 @@ from wardwatch.operators.payloads import unpack, unpack_keys
 from wardwatch.operators.redeliveries import distinct_items, distinct_records
 from wardwatch.operators.routing import DERIVED_TOPICS, fan_out
 from wardwatch.operators.validation import rejections, with_verdict
-from wardwatch.plans.ingest import decoded_events
+from wardwatch.plans.ingest import with_event_time
 from wardwatch.schemas import EVENT_KEY, RECORD_KEY, TOPIC_MESSAGES
 from wardwatch.session import materialize
 from wardwatch.sources.tables import read_table
@@ -86,9 +86,9 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
 def reporting_lags(messages: DataFrame) -> DataFrame:
     """Exact extremes and sketched quantiles of the seconds from an event to its record, per event type."""
+    timed = with_event_time(unpack(messages)).where("type_is_string AND event_time IS NOT NULL")
     return (
-        decoded_events(messages)
-        .where("type_is_string AND event_time IS NOT NULL")
+        distinct_items(timed)
         .select("event_type", seconds_between("event_time", "sent_at").alias("lag"))
         .groupBy("event_type")
         .agg(

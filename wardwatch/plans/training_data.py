@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +117,7 @@ def save_feature_vectors(deployment: Deployment) -> DataFrame:
         deployment.spark, [partial(save_vocabulary, deployment), partial(quarantine_undated, deployment, events)]
     )
     encoded = encode(events, vocabulary)
-    vectors = VectorAssembler(inputCols=encoded.drop("id").columns, outputCol="features").transform(encoded)
+    vectors = encoded.withColumn("features", array_to_vector(F.array(*encoded.drop("id").columns)))
     folder = Folder(deployment.spark, deployment.path("feature_vectors.parquet"))
     written = Commits(folder).add(vectors.write.parquet, replaces=True)
     return deployment.spark.read.schema(vectors.schema).parquet(written.path)

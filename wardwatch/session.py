@@ -14,11 +14,15 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Lets Spark merge the small partitions of a cached shuffle, so that a small batch writes few files.
-COALESCED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# A cached batch is read a few times and dropped, so compressing it does not pay. Merging its small
+# partitions makes a small batch write few files.
+SHORT_LIVED_CACHES = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 SESSION_DEFAULTS = {
-    **COALESCED_CACHES,
+    **SHORT_LIVED_CACHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

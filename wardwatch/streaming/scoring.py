@@ -84,6 +84,9 @@ def start_alerts(deployment: Deployment) -> StreamingQuery:
     """
     alerts, unmatched = deployment.table(ALERTS).create(), deployment.keyed_table(UNMATCHED)
     is_event, is_flag = "event_type IS NOT NULL", "is_flagged IS NOT NULL"
+    is_alert = f"{is_event} AND is_flagged"
+    # A new single row starts to wait, and a waiting row that found its partner is removed.
+    changes_waiting = "is_removed = has_waited"
 
     def match_batch(arrivals: DataFrame, batch: str) -> None:
         halves = arrivals.withColumn("has_waited", F.lit(False))
@@ -97,11 +100,9 @@ def start_alerts(deployment: Deployment) -> StreamingQuery:
             f"{is_event} AND {is_flag} AS is_removed",
             "coalesce(has_waited OR flag_has_waited, false) AS has_waited",
         )
-        with cached(paired):
-            flagged = paired.where(f"{is_event} AND is_flagged")
-            alerts.append(lookup(flagged, deployment.places(), ["location"], spread_by="id"), batch)
-            # A new single row starts to wait, and a waiting row that found its partner is removed.
-            unmatched.upsert(paired.where("is_removed = has_waited"), batch)
+        with cached(paired.where(f"{is_alert} OR {changes_waiting}")) as outcomes:
+            alerts.append(lookup(outcomes.where(is_alert), deployment.places(), ["location"], spread_by="id"), batch)
+            unmatched.upsert(outcomes.where(changes_waiting), batch)
 
     events = deployment.stream(HEALTH_EVENTS, "id", "event_type", "severity", "location", "ingested_at")
     flags = deployment.stream(PREDICTIONS).selectExpr("id", "is_anomaly <=> 1 AS is_flagged")

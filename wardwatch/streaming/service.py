@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardwatch.deployment import Deployment
-from wardwatch.session import COALESCED_CACHES, PLAIN_DISK_STREAMING, default_settings
+from wardwatch.session import PLAIN_DISK_STREAMING, SHORT_LIVED_CACHES, default_settings
 from wardwatch.sources.commits import Folder
 from wardwatch.sources.tables import KeyedTable
 
@@ -37,7 +37,7 @@ def start(
     trigger = {"availableNow": True} if settings.drain else {"processingTime": interval or settings.interval}
     checkpoint = Folder(deployment.spark, deployment.path(f"checkpoints/{name}"))
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    tuning = {**COALESCED_CACHES, **(PLAIN_DISK_STREAMING if checkpoint.is_on_plain_disk() else {})}
+    tuning = {**SHORT_LIVED_CACHES, **(PLAIN_DISK_STREAMING if checkpoint.is_on_plain_disk() else {})}
     # A query keeps its own copy of the settings that it starts with.
     with default_settings(deployment.spark, tuning):
         return writer.start(checkpointLocation=checkpoint.path)

@@ -1,9 +1,11 @@
 """Keeping a relational database and a deployment's tables in step."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
-from wardwatch.plans.scoring import score_unscored
+from wardwatch.operators.joins import narrow_to
+from wardwatch.plans.scoring import deployed_tree, flag_events, quarantine_undated
 from wardwatch.schemas import EVENT_KEY, HEALTH_EVENTS, PREDICTIONS, TableSchema
 from wardwatch.session import materialize
 from wardwatch.sources.database import DATABASE_EVENTS, DATABASE_PREDICTIONS, DatabaseTable
@@ -11,19 +13,29 @@ from wardwatch.sources.database import DATABASE_EVENTS, DATABASE_PREDICTIONS, Da
 # Serial ids are drawn before their transaction commits, so a row can appear below ids already seen.
 RECHECKED_IDS = 100_000
 
+# The highest id of each mirror run that reached its end.
+MIRRORED_IDS = TableSchema("mirrored_ids", "id bigint")
+
 
 def mirror(deployment: Deployment) -> DataFrame:
     """Copy the database's new events, score them and append the flags there; returns the flags appended.
 
-    The database may keep receiving events. Those inserted during a run are left to the next one.
+    The database may keep receiving events. Those inserted during a run are left to the next one, and so is
+    all the work of a run that stops midway.
     """
-    events = deployment.table(HEALTH_EVENTS)
-    floor = None if events.is_new() else events.last_serial("id") - RECHECKED_IDS
-    fetched = materialize(_table(deployment, DATABASE_EVENTS).read(above_id=floor))
+    progress = deployment.table(MIRRORED_IDS)
+    floor = None if progress.is_new() else progress.last_serial("id") - RECHECKED_IDS
     no_origin = [f"NULL AS {name}" for name in (*EVENT_KEY, "sent_at")]
-    events.append_new(fetched.selectExpr("*", "timestamp AS ingested_at", *no_origin))
-    score_unscored(deployment)
-    return _table(deployment, DATABASE_PREDICTIONS).append_new(deployment.read(PREDICTIONS))
+    fetched = materialize(_table(deployment, DATABASE_EVENTS).read(above_id=floor))
+    events = fetched.selectExpr("*", "timestamp AS ingested_at", *no_origin)
+
+    deployment.table(HEALTH_EVENTS).append_new(events)
+    deployment.table(PREDICTIONS).append_new(flag_events(events, deployed_tree(deployment)))
+    quarantine_undated(deployment, events)
+    flags = narrow_to(deployment.read(PREDICTIONS), events, PREDICTIONS.key)
+    appended = _table(deployment, DATABASE_PREDICTIONS).append_new(flags)
+    progress.append(events.agg(F.max("id").alias("id")))
+    return appended
 
 
 def export(deployment: Deployment) -> DataFrame:

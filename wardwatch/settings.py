@@ -6,6 +6,8 @@ from dataclasses import dataclass, field, fields
 from datetime import datetime
 from pathlib import Path
 
+from wardwatch.schemas import INPUT_TABLES
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -47,6 +49,7 @@ class Settings:
         """Read settings from a TOML file whose keys are the attribute names."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         unknown = values.keys() - {setting.name for setting in fields(cls)}
+        unknown |= values.get("inputs", {}).keys() - {schema.name for schema in INPUT_TABLES}
         if unknown:
             raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
         if "output_dir" not in values:

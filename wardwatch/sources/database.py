@@ -30,6 +30,9 @@ JDBC_DEFAULTS = {
     "preferTimestampNTZ": "true",
 }
 
+# Only columns that are never null: Spark sends a null as unbounded text, which some databases refuse in a VARCHAR.
+_VARCHAR_COLUMNS = ("event_type", "severity")
+
 
 class DatabaseTable:
     """A database table with a numeric ``id``, read and written over several connections."""
@@ -43,7 +46,7 @@ class DatabaseTable:
 
     def create(self) -> "DatabaseTable":
         """Create the table if it is absent."""
-        limited = [f"{name} VARCHAR({size})" for name, size in LENGTH_LIMITS.items() if name in self.schema.types]
+        limited = [f"{name} VARCHAR({LENGTH_LIMITS[name]})" for name in _VARCHAR_COLUMNS if name in self.schema.types]
         options = {"createTableColumnTypes": ", ".join(limited)} if limited else {}
         self._save(literal_rows(self._spark, [], self.schema.ddl), "ignore", **options)
         return self

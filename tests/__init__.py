@@ -1 +1,5 @@
 """Tests of the wardwatch package."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

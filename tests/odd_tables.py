@@ -19,6 +19,7 @@ from wardwatch.schemas import (
     TOPIC_MESSAGES,
     TRAINING_EVENTS,
     TRAINING_LINES,
+    TableSchema,
 )
 
 DAYS = 40
@@ -234,7 +235,8 @@ def _runs(draw: random.Random) -> list[tuple]:
         starts.append(starts[-1] + timedelta(minutes=draw.choice([0, 5, 5, 10, 10, 15, 20, 300])))
     run_ids = draw.sample(range(len(starts)), len(starts))
     statuses = ["ok"] * 5 + ["failed", "killed", "OK"]
-    return [(run_id, start, None, draw.choice(statuses)) for run_id, start in zip(run_ids, starts)]
+    ends = [draw.choice([start + timedelta(seconds=draw.randrange(900))] * 9 + [None]) for start in starts]
+    return [(*run, draw.choice(statuses)) for run in zip(run_ids, starts, ends)]
 
 
 def _build() -> dict:
@@ -254,3 +256,8 @@ def _build() -> dict:
 
 
 ODD_ROWS = _build()
+
+
+def odd(*schemas: TableSchema) -> dict[TableSchema, list[tuple]]:
+    """The odd rows of some of the tables."""
+    return {schema: ODD_ROWS[schema] for schema in schemas}

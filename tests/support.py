@@ -1,17 +1,21 @@
-"""Building small tables, and comparing Spark's results with DuckDB's."""
+"""Building small tables, stopping jobs midway, and comparing Spark's results with DuckDB's."""
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.schemas import INPUT_TABLES, TableSchema
+from wardwatch.sources.commits import Folder
 from wardwatch.sources.tables import table_path
 
 # A Monday.
@@ -60,6 +64,22 @@ def add_file(folder: Path | str, schema: TableSchema, rows: Iterable[Sequence])
     hidden.rename(table / f"part{hidden.name}.parquet")
 
 
+@contextmanager
+def stopped_at(sink: str, *, after_commit: bool = False) -> Iterator[None]:
+    """Make the job in a ``with`` block die as it commits to the table or folder called ``sink``."""
+    publish = Folder.publish
+
+    def publish_or_die(folder: Folder, staged: str, name: str) -> str:
+        if Path(folder.path).stem != sink:
+            return publish(folder, staged, name)
+        if after_commit:
+            publish(folder, staged, name)
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(Folder, "publish", publish_or_die), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted with nulls first and with floating-point columns counting last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -12,8 +12,8 @@ from tests.odd_tables import ODD_ROWS, odd
 from tests.support import add_file, at, event, frame, rows_of, run_sql, stopped_at
 from wardwatch.deployment import Deployment
 from wardwatch.models.depths import confusion_by_depth
-from wardwatch.models.features import CALENDAR, CATEGORIES, TRAINER_NAMES, usable_rows, with_calendar, with_split
-from wardwatch.models.fitting import MAX_BINS, TrainingSet, decision_tree, weighted_examples, with_prediction
+from wardwatch.models.features import CALENDAR, CATEGORIES, TRAINER_NAMES, usable_rows, with_split
+from wardwatch.models.fitting import MAX_BINS, TrainingSet, as_trainer_input, decision_tree, with_prediction
 from wardwatch.models.metrics import Confusion
 from wardwatch.models.store import ModelStore
 from wardwatch.plans import model_selection, scoring, training, training_data
@@ -66,10 +66,10 @@ def test_rare_unseen_and_null_values_share_one_bin(spark):
     rows = [(0, "", str(at()), None, "low", text, int(text not in common)) for text in details]
     train_set = TrainingSet.of(usable_rows(frame(spark, TRAINING_EVENTS.ddl, rows)))
     assert sorted(train_set.vocabularies.labelsArray[CATEGORIES.index("details")]) == sorted(common)
+    assert train_set.examples.count() == MAX_BINS
 
     events = [event(id_, details=text) for id_, text in enumerate(["phrase 5", "note 5", "never seen", None])]
-    features = with_calendar(frame(spark, HEALTH_EVENTS.ddl, events), "ingested_at")
-    scored = with_prediction(features, train_set.fit(decision_tree()))
+    scored = with_prediction(frame(spark, HEALTH_EVENTS.ddl, events), train_set.fit(decision_tree()), "ingested_at")
     assert rows_of(scored.select("id", "prediction")) == [(0, 0), (1, 1), (2, 1), (3, 1)]
 
 
@@ -96,14 +96,14 @@ def test_a_deployed_tree_flags_what_its_pipeline_flags(deploy, inbox):
 
 def test_a_pipeline_saved_by_plain_mllib_can_be_deployed(spark, deploy, tmp_path):
     deployment = deploy(odd(TRAINING_EVENTS), model_dir=str(tmp_path / "pipeline"))
-    rows = with_calendar(usable_rows(deployment.read(TRAINING_EVENTS)), "event_time")
+    rows = usable_rows(deployment.read(TRAINING_EVENTS))
     indexers = [
         StringIndexer(inputCol=TRAINER_NAMES[name], outputCol=f"{name}_no", handleInvalid="keep") for name in CATEGORIES
     ]
     slots = [f"{name}_no" for name in CATEGORIES] + [TRAINER_NAMES[name] for name in CALENDAR]
     stages = [VectorAssembler(inputCols=slots, outputCol="features"), DecisionTreeClassifier(labelCol="is_anomaly")]
     few_values = rows.where("details IS NULL OR details NOT LIKE 'note%'")
-    model = Pipeline(stages=indexers + stages).fit(few_values.withColumnsRenamed(TRAINER_NAMES))
+    model = Pipeline(stages=indexers + stages).fit(as_trainer_input(few_values, "event_time"))
     model.save(deployment.model_dir)
 
     training.deploy_model(deployment)
@@ -126,9 +126,9 @@ def test_a_new_model_replaces_the_old_one_unless_saving_fails(spark, tmp_path):
 def test_a_deep_tree_cut_short_tests_like_a_shallow_one(spark, small_dir):
     rows = with_split(usable_rows(read_table(spark, small_dir, TRAINING_EVENTS)), TRAINING_EVENTS.key)
     train_set = TrainingSet.of(rows.where("split = 'train'"))
-    held_out = weighted_examples(rows.where("split = 'validation'"))
+    held_out = rows.where("split = 'validation'")
     models = {depth: train_set.fit(decision_tree(depth)) for depth in (1, 3, 8)}
-    tested = {depth: Confusion.of(with_prediction(held_out, model), "weight") for depth, model in models.items()}
+    tested = {depth: Confusion.of(with_prediction(held_out, model)) for depth, model in models.items()}
     assert confusion_by_depth(models[8], held_out, list(models)) == tested
 
 
@@ -153,7 +153,7 @@ def test_every_fitted_classifier_beats_the_majority_and_the_best_is_saved(spark,
     assert trials["decision_tree"].accuracy > 0.95
 
     rows = with_split(usable_rows(deployment.read(TRAINING_EVENTS)), TRAINING_EVENTS.key).where("split = 'validation'")
-    saved = with_prediction(with_calendar(rows, "event_time"), ModelStore(spark, deployment.model_dir).load())
+    saved = with_prediction(rows, ModelStore(spark, deployment.model_dir).load())
     assert Confusion.of(saved).accuracy == max(trial.accuracy for trial in trials.values())
 
 

@@ -10,28 +10,28 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 
-from wardwatch.models.features import TRAINER_NAMES
+from wardwatch.models.fitting import as_trainer_input
 from wardwatch.models.metrics import Confusion
 from wardwatch.session import scratch_dir
 
 
-def confusion_by_depth(model: PipelineModel, examples: DataFrame, depths: Sequence[int]) -> dict[int, Confusion]:
-    """Test a fitted tree, cut off at each of ``depths``, in one pass over weighted ``examples``.
+def confusion_by_depth(model: PipelineModel, labelled: DataFrame, depths: Sequence[int]) -> dict[int, Confusion]:
+    """Test a fitted tree, cut off at each of ``depths``, in one pass over ``labelled`` rows.
 
     Only the tree's nodes and two counts per leaf are collected.
     """
-    spark, tree = examples.sparkSession, model.stages[-1]
+    spark, tree = labelled.sparkSession, model.stages[-1]
     # Saving is MLlib's only public way to the nodes.
     path = scratch_dir(spark)
     tree.save(path)
     ways = list(_predictions_on_the_way({node.id: node for node in spark.read.parquet(f"{path}/data").collect()}))
 
-    in_leaves = model.transform(examples.withColumnsRenamed(TRAINER_NAMES), {tree.leafCol: "leaf"})
+    in_leaves = model.transform(as_trainer_input(labelled, "event_time"), {tree.leafCol: "leaf"})
     cells = {depth: Counter() for depth in depths}
-    for leaf, label, weight in in_leaves.groupBy("leaf", "is_anomaly").sum("weight").collect():
+    for leaf, label, rows in in_leaves.groupBy("leaf", "is_anomaly").count().collect():
         way = ways[int(leaf)]
         for depth, counts in cells.items():
-            counts[way[min(depth, len(way) - 1)], label] += weight
+            counts[way[min(depth, len(way) - 1)], label] += rows
     return {depth: Confusion.of_cells(counts) for depth, counts in cells.items()}
 
 

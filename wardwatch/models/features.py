@@ -38,6 +38,12 @@ def by_category(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.unpivot(list(kept), list(CATEGORIES), "feature", "category")
 
 
+def category_counts(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` of every non-null ``category`` of each categorical ``feature``."""
+    values = by_category(rows).where("category IS NOT NULL")
+    return values.groupBy("feature", "category").agg(F.count("*").alias("row_count"))
+
+
 def with_status(training_events: DataFrame) -> DataFrame:
     """Parse ``event_time``, keep its text as ``time_text``, and say in ``status`` if the row is usable."""
     renamed = training_events.withColumnRenamed("event_time", "time_text")

@@ -8,15 +8,15 @@ from pyspark.ml.feature import FeatureHasher, StringIndexer, StringIndexerModel,
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.models.features import CALENDAR, CATEGORIES, FEATURES, SEED, TRAINER_NAMES, by_category, with_calendar
+from wardwatch.models.features import CALENDAR, CATEGORIES, SEED, TRAINER_NAMES, category_counts, with_calendar
 from wardwatch.session import materialize
 
 MAX_DEPTH = 10
 MAX_BINS = 128
 
 _CATEGORY_COLUMNS = [TRAINER_NAMES[name] for name in CATEGORIES]
-_CALENDAR_COLUMNS = [TRAINER_NAMES[name] for name in CALENDAR]
 _INDEX_COLUMNS = [f"{name}_index" for name in CATEGORIES]
+_SLOTS = [*_INDEX_COLUMNS, *(TRAINER_NAMES[name] for name in CALENDAR)]
 _TARGET = {"labelCol": "is_anomaly", "weightCol": "weight"}
 # Declaring both classes spares MLlib a pass over the labels and lets it fit when one of them is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -26,41 +26,31 @@ Stages = list[Estimator | Transformer]
 
 def decision_tree(max_depth: int = MAX_DEPTH) -> Stages:
     """The anomaly model."""
-    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=MAX_BINS, seed=SEED, **_TARGET)
-    return [_assembler(), tree]
+    return [DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=MAX_BINS, seed=SEED, **_TARGET)]
 
 
 def random_forest() -> Stages:
     forest = RandomForestClassifier(
         numTrees=15, maxDepth=7, maxBins=MAX_BINS, featureSubsetStrategy="0.6", seed=SEED, **_TARGET
     )
-    return [_assembler(), forest]
+    return [forest]
 
 
 def logistic_regression() -> Stages:
     # Hashed indicators, because one-hot encoding names a slot after each value and refuses the empty string.
-    indicators = FeatureHasher(
-        inputCols=[*_INDEX_COLUMNS, *_CALENDAR_COLUMNS],
-        categoricalCols=_INDEX_COLUMNS,
-        outputCol="features",
-        numFeatures=2**14,
-    )
-    return [indicators, LogisticRegression(maxIter=15, regParam=1e-4, **_TARGET)]
-
-
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=[*_INDEX_COLUMNS, *_CALENDAR_COLUMNS], outputCol="features")
+    hasher = FeatureHasher(inputCols=_SLOTS, categoricalCols=_INDEX_COLUMNS, outputCol="indicators", numFeatures=2**14)
+    return [hasher, LogisticRegression(featuresCol="indicators", maxIter=15, regParam=1e-4, **_TARGET)]
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled rows made ready for any number of fits.
 
-    Rows with equal features and label become one weighted example, so the many passes of a fit run over
-    the distinct examples instead of over every row.
-
     Each vocabulary holds a category's commonest values, as many as fit the tree's bins. Null, unseen and
     rarer values share the remaining bin, so free text can neither fail a fit nor lose a row.
+
+    Rows with equal bins and label become one weighted example. No text is shuffled for that, and the many
+    passes of a fit run over the distinct examples, whose number the bins bound, instead of over every row.
     """
 
     examples: DataFrame
@@ -69,42 +59,41 @@ class TrainingSet:
     @classmethod
     def of(cls, labelled: DataFrame) -> "TrainingSet":
         """Prepare rows that have the four categories, ``event_time`` and ``is_anomaly``."""
-        return cls.of_examples(weighted_examples(labelled))
-
-    @classmethod
-    def of_examples(cls, examples: DataFrame) -> "TrainingSet":
-        """Prepare the result of ``weighted_examples``, or a part of it."""
-        # MLlib allows no more bins than there are examples.
-        bins = len(examples.select("weight").take(MAX_BINS))
-        if not bins:
+        vocabularies = _fit_vocabularies(labelled)
+        encoded = vocabularies.transform(as_trainer_input(labelled, "event_time"))
+        weighted = encoded.groupBy(*_SLOTS, "is_anomaly").agg(F.count("*").alias("weight"))
+        examples = materialize(_assembler().transform(weighted.withMetadata("is_anomaly", _TWO_CLASSES)))
+        first_examples = examples.select("weight").take(MAX_BINS)
+        if not first_examples:
             raise ValueError("there are no usable rows to train on")
-        commonest_first = Window.partitionBy("feature").orderBy(F.desc("row_count"), "category")
-        commonest = (
-            by_category(examples, "weight")
-            .where("category IS NOT NULL")
-            .groupBy("feature", "category")
-            .agg(F.sum("weight").alias("row_count"))
-            .withColumn("rank", F.row_number().over(commonest_first))
-            .where(f"rank < {bins}")
-        )
-        values = commonest.selectExpr(*(f"if(feature = '{name}', category, NULL) AS {name}" for name in CATEGORIES))
-        indexer = StringIndexer(inputCols=_CATEGORY_COLUMNS, outputCols=_INDEX_COLUMNS, handleInvalid="keep")
-        return cls(examples, indexer.fit(values.withColumnsRenamed(TRAINER_NAMES)))
+        # MLlib wants more examples than a vocabulary has values. Doubling them all changes no proportion.
+        return cls(examples if len(first_examples) == MAX_BINS else examples.union(examples), vocabularies)
 
     def fit(self, stages: Stages) -> PipelineModel:
         """Fit a classifier. The returned pipeline includes the vocabularies."""
-        examples = self.examples.withMetadata("is_anomaly", _TWO_CLASSES).withColumnsRenamed(TRAINER_NAMES)
-        return Pipeline(stages=[self.vocabularies.copy(), *stages]).fit(examples)
+        fitted = Pipeline(stages=stages).fit(self.examples)
+        return PipelineModel([self.vocabularies.copy(), _assembler(), *fitted.stages])
 
 
-def weighted_examples(labelled: DataFrame, *kept: str) -> DataFrame:
-    """The distinct features, labels and ``kept`` values, materialized, with their row count as ``weight``."""
-    groups = with_calendar(labelled, "event_time").groupBy(*FEATURES, "is_anomaly", *kept)
-    return materialize(groups.agg(F.count("*").alias("weight")))
+def as_trainer_input(rows: DataFrame, time: str) -> DataFrame:
+    """``rows`` with the eight features under the names that a fitted pipeline expects."""
+    return with_calendar(rows, time).withColumnsRenamed(TRAINER_NAMES)
 
 
-def with_prediction(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``prediction``, 0 or 1, of a fitted pipeline to rows that have the eight features."""
-    scored = model.transform(rows.withColumnsRenamed(TRAINER_NAMES))
+def with_prediction(rows: DataFrame, model: PipelineModel, time: str = "event_time") -> DataFrame:
+    """Add the ``prediction``, 0 or 1, of a fitted pipeline to rows that have the four categories and a time."""
     columns = [f"{TRAINER_NAMES.get(name, name)} AS {name}" for name in rows.columns]
-    return scored.selectExpr(*columns, "CAST(prediction AS INT) AS prediction")
+    return model.transform(as_trainer_input(rows, time)).selectExpr(*columns, "CAST(prediction AS INT) AS prediction")
+
+
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=_SLOTS, outputCol="features")
+
+
+def _fit_vocabularies(labelled: DataFrame) -> StringIndexerModel:
+    """An indexer gathers every distinct value in one place, so it is shown only those that get a bin."""
+    commonest_first = Window.partitionBy("feature").orderBy(F.desc("row_count"), "category")
+    ranked = category_counts(labelled).withColumn("rank", F.row_number().over(commonest_first))
+    values = [f"if(feature = '{name}', category, NULL) AS {TRAINER_NAMES[name]}" for name in CATEGORIES]
+    indexer = StringIndexer(inputCols=_CATEGORY_COLUMNS, outputCols=_INDEX_COLUMNS, handleInvalid="keep")
+    return indexer.fit(ranked.where(f"rank < {MAX_BINS}").selectExpr(*values))

@@ -20,8 +20,8 @@ class Confusion(NamedTuple):
     tn: int
 
     @classmethod
-    def of(cls, scored: DataFrame, weight: str = "1") -> "Confusion":
-        return cls(*scored.agg(*confusion_counts(weight)).first())
+    def of(cls, scored: DataFrame) -> "Confusion":
+        return cls(*scored.agg(*confusion_counts()).first())
 
     @classmethod
     def of_cells(cls, counts: Counter) -> "Confusion":

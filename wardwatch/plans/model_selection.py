@@ -1,12 +1,13 @@
 """Choosing a model: its depth, its kind, and how well it holds up on later data.
 
-The labelled history is scanned once into weighted examples, and the independent fits run side by side.
+The labelled history is parsed once, and the independent fits run side by side.
 Each fit builds its vocabularies from its own train rows, so nothing leaks from the rows it is tested on.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,12 @@ from wardwatch.models.fitting import (
     decision_tree,
     logistic_regression,
     random_forest,
-    weighted_examples,
     with_prediction,
 )
 from wardwatch.models.metrics import Confusion
 from wardwatch.models.store import ModelStore
 from wardwatch.schemas import TRAINING_EVENTS
-from wardwatch.session import run_together
+from wardwatch.session import cached, run_together
 from wardwatch.sources.tables import read_table
 
 CANDIDATE_DEPTHS = (3, 5, 10, 15)
@@ -47,16 +47,17 @@ def tune_depth(deployment: Deployment, depths: Sequence[int] = CANDIDATE_DEPTHS)
     """Cross-validate each depth, then refit the most accurate on all rows and save it."""
     spark = deployment.spark
     fold = F.floor(random_draw(TRAINING_EVENTS.key) * FOLDS)
-    examples = weighted_examples(usable_rows(deployment.read(TRAINING_EVENTS)).withColumn("fold", fold), "fold")
 
-    def validate(held: int) -> dict[int, Confusion]:
-        deepest = TrainingSet.of_examples(examples.where(f"fold <> {held}")).fit(decision_tree(max(depths)))
-        return confusion_by_depth(deepest, examples.where(f"fold = {held}"), depths)
+    def validate(rows: DataFrame, held: int) -> dict[int, Confusion]:
+        deepest = TrainingSet.of(rows.where(fold != held)).fit(decision_tree(max(depths)))
+        return confusion_by_depth(deepest, rows.where(fold == held), depths)
 
-    folds = run_together(spark, [partial(validate, held) for held in range(FOLDS)])
+    with cached(usable_rows(deployment.read(TRAINING_EVENTS))) as usable:
+        validations = [partial(validate, usable, held) for held in range(FOLDS)]
+        all_rows, *folds = run_together(spark, [partial(TrainingSet.of, usable), *validations])
     pooled = {depth: Confusion.pooled(tested[depth] for tested in folds) for depth in sorted(depths)}
     best = max(pooled, key=lambda depth: pooled[depth].correct)
-    ModelStore(spark, deployment.model_dir).save(TrainingSet.of_examples(examples).fit(decision_tree(best)))
+    ModelStore(spark, deployment.model_dir).save(all_rows.fit(decision_tree(best)))
     report = [(depth, tested.rows, tested.correct, tested.accuracy, depth == best) for depth, tested in pooled.items()]
     ddl = "max_depth int, tested_rows bigint, correct_rows bigint, accuracy double, chosen boolean"
     return literal_rows(spark, report, ddl)
@@ -64,15 +65,12 @@ def tune_depth(deployment: Deployment, depths: Sequence[int] = CANDIDATE_DEPTHS)
 
 def pick_classifier(deployment: Deployment) -> DataFrame:
     """Fit each kind of classifier on the same train rows, test it on the rest, and save the most accurate."""
-    rows = with_split(usable_rows(deployment.read(TRAINING_EVENTS)), TRAINING_EVENTS.key)
-    examples = weighted_examples(rows, "split")
-    train_set = TrainingSet.of_examples(examples.where("split = 'train'"))
-    validation = examples.where("split = 'validation'")
-    fits = [partial(_fit_and_test, train_set, stages(), validation) for stages in CLASSIFIERS.values()]
-    outcomes = run_together(deployment.spark, fits)
+    with cached(with_split(usable_rows(deployment.read(TRAINING_EVENTS)), TRAINING_EVENTS.key)) as rows:
+        train_set, held_out = TrainingSet.of(rows.where("split = 'train'")), rows.where("split = 'validation'")
+        fits = [partial(_fit_and_test, train_set, stages(), held_out) for stages in CLASSIFIERS.values()]
+        usable, *outcomes = run_together(deployment.spark, [rows.count, *fits])
     best, _ = max(outcomes, key=lambda outcome: outcome[1].correct)
     ModelStore(deployment.spark, deployment.model_dir).save(best)
-    usable = examples.agg(F.sum("weight")).first()[0]
     report = [(name, usable, *tested, tested.accuracy) for name, (_, tested) in zip(CLASSIFIERS, outcomes)]
     ddl = "model string, usable_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double"
     return literal_rows(deployment.spark, report, ddl)
@@ -81,18 +79,17 @@ def pick_classifier(deployment: Deployment) -> DataFrame:
 def quarterly_backtest(training_events: DataFrame) -> DataFrame:
     """For every quarter but the first, fit the tree on all that came before and test it on that quarter."""
     spark = training_events.sparkSession
-    quarter = F.col("quarter_start")
-    rows = usable_rows(training_events).withColumn("quarter_start", F.trunc(F.to_date("event_time"), "quarter"))
-    examples = weighted_examples(rows, "quarter_start")
-    sizes = dict(examples.groupBy(quarter).agg(F.sum("weight")).collect())
-
-    def backtest(start: date) -> tuple:
-        past = TrainingSet.of_examples(examples.where(quarter < start.isoformat()))
-        _, tested = _fit_and_test(past, decision_tree(), examples.where(quarter == start.isoformat()))
-        train_rows = sum(size for earlier, size in sizes.items() if earlier < start)
+    quarter = F.trunc(F.to_date("event_time"), "quarter")
+
+    def backtest(rows: DataFrame, start: date, train_rows: int) -> tuple:
+        past = TrainingSet.of(rows.where(quarter < start.isoformat()))
+        _, tested = _fit_and_test(past, decision_tree(), rows.where(quarter == start.isoformat()))
         return start, train_rows, tested.rows, tested.tp + tested.fn, tested.correct, tested.accuracy
 
-    report = run_together(spark, [partial(backtest, start) for start in sorted(sizes)[1:]])
+    with cached(usable_rows(training_events)) as usable:
+        sizes = dict(sorted(usable.groupBy(quarter).count().collect()))
+        rows_before = zip(list(sizes)[1:], accumulate(sizes.values()))
+        report = run_together(spark, [partial(backtest, usable, start, rows) for start, rows in rows_before])
     ddl = (
         "quarter_start date, train_rows bigint, test_rows bigint, test_anomalies bigint, "
         "correct_rows bigint, accuracy double"
@@ -102,7 +99,7 @@ def quarterly_backtest(training_events: DataFrame) -> DataFrame:
 
 def _fit_and_test(train_set: TrainingSet, stages: Stages, test: DataFrame) -> tuple[PipelineModel, Confusion]:
     model = train_set.fit(stages)
-    return model, Confusion.of(with_prediction(test, model), weight="weight")
+    return model, Confusion.of(with_prediction(test, model))
 
 
 def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
 from wardwatch.functions.literals import literal_rows
-from wardwatch.models.features import usable_rows, with_calendar, with_split, with_status
-from wardwatch.models.fitting import TrainingSet, decision_tree, weighted_examples, with_prediction
+from wardwatch.models.features import usable_rows, with_split, with_status
+from wardwatch.models.fitting import TrainingSet, decision_tree, with_prediction
 from wardwatch.models.metrics import Confusion
 from wardwatch.models.store import ModelStore
 from wardwatch.operators.labelled_csv import parse_lines
@@ -47,7 +47,7 @@ def train(deployment: Deployment) -> DataFrame:
             lambda: deployment.table(REJECTED_LINES).replace(parsed.where("status <> 'ok'")),
         ],
     )
-    scored = with_prediction(with_calendar(lines, "event_time"), model)
+    scored = with_prediction(lines, model)
     held_out = Confusion.of(scored.where("split = 'validation'"))
     logger.info("validation accuracy %s on %d lines", held_out.accuracy, held_out.rows)
     return scored
@@ -65,7 +65,7 @@ def retrain_and_rescore(deployment: Deployment) -> DataFrame:
             lambda: quarantine_undated(deployment, events),
         ],
     )
-    scored = with_prediction(with_calendar(events.where("ingested_at IS NOT NULL"), "ingested_at"), model)
+    scored = with_prediction(events.where("ingested_at IS NOT NULL"), model, "ingested_at")
     flags = scored.selectExpr("id", "prediction AS is_anomaly", "NULL AS model_version")
     return deployment.table(PREDICTIONS).replace(flags)
 
@@ -84,20 +84,20 @@ def evaluate(deployment: Deployment) -> DataFrame:
     The validation rows are written with their predictions, for a closer look at the errors.
     """
     rows = with_split(usable_rows(deployment.read(TRAINING_EVENTS)), TRAINING_EVENTS.key)
-    examples = weighted_examples(rows, "split")
-    model = TrainingSet.of_examples(examples.where("split = 'train'")).fit(decision_tree())
-    validation = with_calendar(rows.where("split = 'validation'"), "event_time")
-    deployment.table(VALIDATION_PREDICTIONS).replace(with_prediction(validation, model))
+    train_rows, held_out = rows.where("split = 'train'"), rows.where("split = 'validation'")
+    model = TrainingSet.of(train_rows).fit(decision_tree())
+    written = deployment.table(VALIDATION_PREDICTIONS).replace(with_prediction(held_out, model))
 
     every_cell = product(("train", "validation"), (0, 1), (0, 1), [0])
     in_split = Window.partitionBy("split")
     correct = F.expr("sum(if(label = prediction, row_count, 0))")
     return (
-        with_prediction(examples, model)
-        .selectExpr("split", "is_anomaly AS label", "prediction", "weight")
-        .union(literal_rows(deployment.spark, every_cell, "split string, label int, prediction int, weight bigint"))
+        with_prediction(train_rows, model)
+        .unionByName(written.withColumn("split", F.lit("validation")))
+        .selectExpr("split", "is_anomaly AS label", "prediction", "1 AS n")
+        .union(literal_rows(deployment.spark, every_cell, "split string, label int, prediction int, n int"))
         .groupBy("split", "label", "prediction")
-        .agg(F.sum("weight").alias("row_count"))
+        .agg(F.sum("n").alias("row_count"))
         .withColumn("label_rows", F.sum("row_count").over(Window.partitionBy("label")))
         .withColumn("accuracy", F.try_divide(correct.over(in_split), F.sum("row_count").over(in_split)))
     )

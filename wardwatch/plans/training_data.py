@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardwatch.deployment import Deployment
 from wardwatch.functions.literals import literal_rows
 from wardwatch.functions.times import parse_exact_time
-from wardwatch.models.features import CALENDAR, CATEGORIES, by_category, with_calendar, with_split
+from wardwatch.models.features import CALENDAR, CATEGORIES, category_counts, with_calendar, with_split
 from wardwatch.models.fitting import MAX_BINS
 from wardwatch.operators.joins import lookup
 from wardwatch.operators.labelled_csv import CSV_COLUMNS, parse_lines, split_lines
@@ -75,8 +75,7 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 def rank_categories(training_events: DataFrame) -> DataFrame:
     """Number each feature's values from 0, commonest first, however many there are."""
-    values = by_category(training_events).where("category IS NOT NULL")
-    counts = values.groupBy("feature", "category").agg(F.count("*").alias("row_count"))
+    counts = category_counts(training_events)
     return with_rank_within(counts, "feature", [F.desc("row_count"), "category"], "category_index", start=0)
 
 

@@ -79,7 +79,7 @@ def test_gaps_and_running_maxima_cross_the_borders_of_blocks(spark, draw, as_if_
 
 def test_masks_recognise_exactly_the_offsets_they_were_made_from(spark):
     ddl = "partition_id bigint, msg_offset bigint"
-    records = list(product((0, 2**33), [-1, *range(0, 130), 2**40 + 63, 2**63 - 1]))
+    records = list(product((0, 5, 64, 2**33), [-1, *range(0, 130), 2**40 + 63, 2**63 - 1]))
     masks = offset_masks(frame(spark, ddl, records[::3] * 2))
     assert rows_of(without_masked(frame(spark, ddl, records), masks)) == sorted(set(records) - set(records[::3]))
 

@@ -43,7 +43,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by
 def narrow_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Cut a large table down to a superset of its rows that share a key with ``rows``, without a shuffle.
 
-    The range of each key column is pushed into the scan, and keys that measure small are broadcast.
+    The range of each key column is pushed into the scan, and keys that measure small are broadcast. As in
+    a join, a null matches nothing.
     """
     keys = rows.select(*key)
     ends = [F.expr(f"CAST(array(min({name}), max({name})) AS ARRAY<STRING>)") for name in key]

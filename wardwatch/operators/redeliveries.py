@@ -11,6 +11,7 @@ from wardwatch.schemas import EVENT_KEY, RECORD_KEY
 
 MASK_KEY = ("partition_id", "offset_block")
 
+_MAX_SCAN_RANGES = 64
 _OFFSET_BLOCK = "shiftright(msg_offset, 6) AS offset_block"
 _OFFSET_BIT = "shiftleft(1L, CAST(msg_offset & 63 AS INT))"
 
@@ -34,10 +35,12 @@ def offset_masks(records: DataFrame) -> DataFrame:
 def without_masked(records: DataFrame, masks: DataFrame) -> DataFrame:
     """The distinct ``records`` whose bit is not set in ``masks``.
 
-    One range of blocks per topic partition is collected and pushed into the scan of ``masks``.
+    The range of blocks in each topic partition is pushed into the scan of ``masks``. Beyond a fixed number of
+    partitions, several share one range.
     """
     in_blocks = records.selectExpr("*", _OFFSET_BLOCK)
-    ranges = in_blocks.groupBy("partition_id").agg(F.min("offset_block"), F.max("offset_block")).collect()
-    wanted = [f"partition_id = {key} AND offset_block BETWEEN {low} AND {high}" for key, low, high in ranges]
+    ends = [end(name) for name in MASK_KEY for end in (F.min, F.max)]
+    ranges = in_blocks.groupBy(F.pmod("partition_id", F.lit(_MAX_SCAN_RANGES))).agg(*ends).collect()
+    wanted = ["partition_id BETWEEN {} AND {} AND offset_block BETWEEN {} AND {}".format(*row[1:]) for row in ranges]
     with_mask = in_blocks.join(masks.where(" OR ".join(wanted) or "false"), list(MASK_KEY), "left")
     return with_mask.where(f"(coalesce(mask, 0) & {_OFFSET_BIT}) = 0").select(records.columns)

@@ -4,12 +4,10 @@ None of them reads a payload, and none gives one task a whole partition of the t
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.literals import array_literal
 from wardwatch.functions.times import day_of
 from wardwatch.operators.calendar import for_each_day
 from wardwatch.operators.redeliveries import distinct_records
@@ -58,9 +56,14 @@ def daily_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     Records are first counted per stretch between two positions. Each position then only sums the
     stretches above it, so no record is compared with more than the few positions around it.
+
+    Only the days are collected. Groups and partitions, of which there may be any number, meet by day.
     """
-    partitions, days = messages.agg(F.collect_set("partition_id"), F.collect_set(day_of("sent_at"))).first()
-    positions = materialize(_daily_positions(commits, partitions, days))
+    active = materialize(messages.select("partition_id", day_of("sent_at")).distinct())
+    days = active.agg(F.collect_set("day")).first()[0]
+    partitions = for_each_day(active.select("partition_id").distinct(), days)
+    groups = for_each_day(commits.select("group_name").distinct(), days)
+    positions = materialize(_with_position(partitions.join(groups, "day"), commits))
     stretches = for_each_day(_stretches(distinct_records(messages), positions), days).where("sent_on <= day")
     # A missing position sorts last, so everything sent so far is pending for it.
     from_top = Window.partitionBy("partition_id", "day").orderBy(F.desc_nulls_last("next_offset"))
@@ -75,17 +78,15 @@ def daily_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _daily_positions(commits: DataFrame, partitions: list[int], days: list[date]) -> DataFrame:
-    """Every group's ``next_offset`` in every partition at the end of each day; null before it commits."""
+def _with_position(cells: DataFrame, commits: DataFrame) -> DataFrame:
+    """Add a group's ``next_offset`` in a partition at the end of a day; null before it commits there."""
     reader = ["group_name", "partition_id"]
-    groups = commits.select("group_name").distinct()
-    in_partitions = groups.withColumn("partition_id", F.explode(array_literal(partitions, "bigint")))
     last_of_day = commits.groupBy(*reader, day_of("committed_at")).agg(
         F.max(F.struct("committed_at", "next_offset")).alias("last_commit")
     )
     so_far = F.max("last_commit").over(Window.partitionBy(*reader).orderBy("day"))
     return (
-        for_each_day(in_partitions, days)
+        cells.select(*reader, "day")
         .unionByName(last_of_day, allowMissingColumns=True)
         .withColumn("next_offset", so_far["next_offset"])
         .where("last_commit IS NULL")

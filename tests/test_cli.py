@@ -1,13 +1,15 @@
 """Settings files and the command line."""
 
+import inspect
+
 import pytest
 
 from tests.odd_tables import odd
 from tests.support import add_file, at, event, rows_of
-from wardwatch import cli
+from wardwatch import catalog, cli
+from wardwatch.deployment import Deployment
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS
 from wardwatch.settings import Settings
-from wardwatch.sources.tables import read_table
 
 
 @pytest.fixture
@@ -28,23 +30,41 @@ def settings_file(tmp_path, inbox):
     return path
 
 
-def test_a_job_and_a_service_work_on_the_tables_that_the_settings_name(spark, wardwatch, settings_file, tmp_path):
+def test_a_job_and_a_service_work_on_the_tables_that_the_settings_name(spark, wardwatch, settings_file):
+    deployment = Deployment(spark, Settings.from_file(settings_file))
     wardwatch("run", "score-recent", "--settings", settings_file, "--run-time", at(minutes=5))
-    assert rows_of(read_table(spark, f"{tmp_path}/out", PREDICTIONS)) == [(2, 1, 7)]
+    assert rows_of(deployment.read(PREDICTIONS)) == [(2, 1, 7)]
     wardwatch("serve", "scoring", "live-counts", "--settings", settings_file, "--drain")
-    assert rows_of(read_table(spark, f"{tmp_path}/out", PREDICTIONS)) == [(1, 0, 7), (2, 1, 7)]
+    assert rows_of(deployment.read(PREDICTIONS)) == [(1, 0, 7), (2, 1, 7)]
     assert spark.streams.active == []
 
 
-def test_a_report_is_written_as_parquet(spark, wardwatch, settings_file, inbox, tmp_path):
-    wardwatch("report", "location_counts", "--data", inbox, "--output", tmp_path / "report")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [("Paris", 2, 1)]
+def test_a_report_sees_imported_and_written_tables(spark, wardwatch, settings_file, tmp_path):
+    wardwatch("run", "score-unscored", "--settings", settings_file)
+    wardwatch("report", "anomaly-rates", "--settings", settings_file, "--output", tmp_path / "report")
+    rates = rows_of(spark.read.parquet(f"{tmp_path}/report"))
+    assert rates == [("Paris", "high", 1, 1, 1, 1.0), ("Paris", "low", 1, 1, 0, 0.0)]
+
+
+def test_a_trial_run_leaves_its_folder_alone(wardwatch, settings_file, inbox, capsys):
+    files = set(inbox.rglob("*"))
+    wardwatch("run", "dashboard", "--data", inbox)
+    assert "Paris" in capsys.readouterr().out
+    assert set(inbox.rglob("*")) == files
+    with pytest.raises(FileNotFoundError):
+        wardwatch("run", "dashboard", "--data", inbox / "misspelled")
+
+
+def test_every_required_parameter_of_a_report_names_an_input():
+    for report in catalog.REPORTS.values():
+        for parameter in inspect.signature(report).parameters.values():
+            assert (parameter.name in catalog.REPORT_INPUTS) == (parameter.default is parameter.empty), report
 
 
 def test_the_list_describes_everything_that_can_be_run(wardwatch, capsys):
     wardwatch("list")
     described = [line.split()[0] for line in capsys.readouterr().out.splitlines() if len(line.split()) > 3]
-    assert described == [*cli.JOBS, *cli.SERVICES, *cli.REPORTS]
+    assert described == [*catalog.JOBS, *catalog.SERVICES, *catalog.REPORTS]
 
 
 @pytest.mark.parametrize(
@@ -53,6 +73,7 @@ def test_the_list_describes_everything_that_can_be_run(wardwatch, capsys):
         ('interval = "1 second"', "must set output_dir"),
         ('output_dir = "out"\nintervall = "1 second"', "intervall"),
         ('output_dir = "out"\n[inputs]\nhealth_event = "events"', "health_event"),
+        ('output_dir = "out"\n[database]\nuser = "${WARDWATCH_UNSET}"', "WARDWATCH_UNSET"),
     ],
 )
 def test_a_mistake_in_the_settings_is_named(tmp_path, text, complaint):
@@ -61,6 +82,11 @@ def test_a_mistake_in_the_settings_is_named(tmp_path, text, complaint):
         Settings.from_file(str(tmp_path / "settings.toml"))
 
 
-def test_connection_options_stay_out_of_logs():
+def test_secrets_come_from_the_environment_and_stay_out_of_logs(tmp_path, monkeypatch):
     # The password is made up for the test.
-    assert "not-a-secret" not in repr(Settings("out", database={"password": "not-a-secret"}))
+    monkeypatch.setenv("DB_PASSWORD", "not-a-secret")
+    path = tmp_path / "settings.toml"
+    path.write_text('output_dir = "out"\n[database]\npassword = "${DB_PASSWORD}"\nbatchsize = 5')
+    settings = Settings.from_file(str(path))
+    assert settings.database == {"password": "not-a-secret", "batchsize": "5"}
+    assert "not-a-secret" not in repr(settings)

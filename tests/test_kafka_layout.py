@@ -18,7 +18,13 @@ def test_the_input_topic_is_read_from_its_start_with_times_in_utc(spark, deploy)
     )
     with mock.patch.object(DataFrameReader, "load", return_value=records) as load:
         messages = deploy({}, kafka_source=BROKER).messages()
-    load.assert_called_once_with(format="kafka", subscribe="health_events", startingOffsets="earliest", **BROKER)
+    load.assert_called_once_with(
+        format="kafka",
+        subscribe="health_events",
+        startingOffsets="earliest",
+        maxRecordsPerPartition="1000000",
+        **BROKER,
+    )
     assert dict(messages.dtypes) == TOPIC_MESSAGES.types
     assert rows_of(messages) == [(3, 9, at(microseconds=1), b"\xff")]
 

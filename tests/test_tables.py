@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import add_file, frame, rows_of, stopped_at
 from wardwatch.schemas import TableSchema
 from wardwatch.sources import tables
-from wardwatch.sources.commits import ConcurrentWriteError
+from wardwatch.sources.commits import ConcurrentWriteError, Folder
 from wardwatch.sources.tables import read_table
 
 COUNTS = TableSchema("counts", "id bigint, n bigint", key=("id",))
@@ -17,6 +17,14 @@ def counts(spark):
     return lambda *rows: frame(spark, COUNTS.ddl, rows)
 
 
+def test_a_folder_lists_names_with_commas_and_spaces(spark, tmp_path):
+    names = ["a,b", "c, d", "é"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert Folder(spark, str(tmp_path)).glob("*") == [f"file:{tmp_path}/{name}" for name in names]
+    assert Folder(spark, f"{tmp_path}/absent").glob("*") == []
+
+
 def test_a_new_table_is_empty_and_typed(deploy):
     table = deploy({}).table(COUNTS).create()
     assert table.is_new()

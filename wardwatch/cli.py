@@ -8,106 +8,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
-
+from wardwatch.catalog import JOBS, REPORTS, SERVICES, compute_report
 from wardwatch.deployment import Deployment
-from wardwatch.plans import (
-    anomalies,
-    archive,
-    dashboard,
-    database,
-    drift,
-    ingest,
-    ingest_faults,
-    log_audits,
-    maps,
-    model_quality,
-    model_selection,
-    outbreaks,
-    place_profiles,
-    scoring,
-    scoring_audits,
-    topic_reports,
-    training,
-    training_data,
-)
 from wardwatch.session import build_session, local_session
 from wardwatch.settings import Settings
-from wardwatch.streaming.dashboard import start_hourly_counts, start_live_counts, start_live_markers
-from wardwatch.streaming.episodes import start_episodes, start_silences
-from wardwatch.streaming.ingest import start_deduplication, start_ingest, start_monitor
-from wardwatch.streaming.retraining import start_retraining
-from wardwatch.streaming.scoring import start_alerts, start_anomaly_rates, start_scoring
+from wardwatch.sources.tables import tables_in
 from wardwatch.streaming.service import await_all
 
 logger = logging.getLogger(__name__)
 
-JOBS = {
-    "backfill": ingest.backfill,
-    "resume": ingest.resume,
-    "recover": ingest.recover,
-    "quarantine": ingest.quarantine,
-    "publish": ingest.publish,
-    "archive": archive.update_archive,
-    "mirror-database": database.mirror,
-    "export-database": database.export,
-    "dashboard": dashboard.publish_panels,
-    "load-csv": training_data.load_labelled_lines,
-    "vocabulary": training_data.save_vocabulary,
-    "feature-vectors": training_data.save_feature_vectors,
-    "split": training_data.save_split,
-    "train": training.train,
-    "evaluate": training.evaluate,
-    "tune": model_selection.tune_depth,
-    "compare": model_selection.pick_classifier,
-    "deploy-model": training.deploy_model,
-    "retrain-and-rescore": training.retrain_and_rescore,
-    "score-recent": scoring.score_recent,
-    "score-unscored": scoring.score_unscored,
-    "score-runs": scoring.score_runs,
-    "rescore": scoring.rescore_all,
-    "extract": scoring.extract_recent,
-}
-SERVICES = {
-    "ingest": start_ingest,
-    "monitor": start_monitor,
-    "deduplication": start_deduplication,
-    "scoring": start_scoring,
-    "retraining": start_retraining,
-    "alerts": start_alerts,
-    "anomaly-rates": start_anomaly_rates,
-    "live-counts": start_live_counts,
-    "live-markers": start_live_markers,
-    "hourly-counts": start_hourly_counts,
-    "episodes": start_episodes,
-    "silences": start_silences,
-}
-# Every batch function that takes (spark, data_dir) is a report under its own name.
-REPORTS = {
-    name: function
-    for module in (
-        ingest,
-        topic_reports,
-        log_audits,
-        ingest_faults,
-        archive,
-        dashboard,
-        maps,
-        training_data,
-        training,
-        model_selection,
-        scoring,
-        scoring_audits,
-        anomalies,
-        model_quality,
-        drift,
-        outbreaks,
-        place_profiles,
-    )
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -118,29 +27,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardwatch", description="Health-event monitoring on Spark.")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help=_summary(_list)).set_defaults(command=_list)
 
     def add_command(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=_summary(command), description=_summary(command))
         subparser.set_defaults(command=command)
+        subparser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
+        source = subparser.add_mutually_exclusive_group(required=True)
+        source.add_argument("--settings", metavar="FILE", help="the deployment's TOML file")
+        source.add_argument("--data", metavar="FOLDER", help="Parquet tables for a trial run, which leaves them alone")
         return subparser
 
-    add_command("list", _list)
-
     run = add_command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--settings", required=True, help="the deployment's TOML file")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="overrides the run_time setting")
 
     serve = add_command("serve", _serve)
     serve.add_argument("services", choices=SERVICES, nargs="+", metavar="SERVICE")
-    serve.add_argument("--settings", required=True, help="the deployment's TOML file")
     serve.add_argument("--drain", action="store_true", help="stop after the input that is there now")
 
     report = add_command("report", _report)
     report.add_argument("report", choices=REPORTS, metavar="REPORT")
-    report.add_argument("--data", required=True, help="the folder that holds the tables")
     report.add_argument("--output", help="a new Parquet folder for the result; without it the first rows are shown")
     return parser
 
@@ -150,21 +58,17 @@ def _list(_: argparse.Namespace) -> None:
     for title, functions in {"Jobs": JOBS, "Services": SERVICES, "Reports": REPORTS}.items():
         print(f"{title}:")
         for name, function in functions.items():
-            print(f"  {name:32}{_summary(function)}")
+            print(f"  {name:22}{_summary(function)}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run one batch job on a deployment."""
-    settings = Settings.from_file(arguments.settings)
-    settings = replace(settings, run_time=arguments.run_time or settings.run_time)
-    JOBS[arguments.job](Deployment(_session(arguments, arguments.job), settings)).show()
+    """Run one batch job."""
+    JOBS[arguments.job](_deployment(arguments, arguments.job, run_time=arguments.run_time)).show()
 
 
 def _serve(arguments: argparse.Namespace) -> None:
-    """Run streaming services on a deployment until they are interrupted."""
-    settings = Settings.from_file(arguments.settings)
-    settings = replace(settings, drain=arguments.drain or settings.drain)
-    deployment = Deployment(_session(arguments, "-".join(arguments.services)), settings)
+    """Run streaming services until they are interrupted."""
+    deployment = _deployment(arguments, "-".join(arguments.services), drain=arguments.drain)
     signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
         await_all(*(SERVICES[name](deployment) for name in arguments.services))
@@ -173,18 +77,24 @@ def _serve(arguments: argparse.Namespace) -> None:
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    """Compute one report from a folder of tables, which is left untouched."""
-    rows = REPORTS[arguments.report](_session(arguments, arguments.report), arguments.data)
+    """Compute one report."""
+    rows = compute_report(arguments.report, _deployment(arguments, arguments.report))
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
         rows.show()
 
 
-def _session(arguments: argparse.Namespace, task: str) -> SparkSession:
+def _deployment(arguments: argparse.Namespace, task: str, **overrides: object) -> Deployment:
+    """Start a session on the settings file or trial folder. Those ``overrides`` that are set replace settings."""
+    settings = Settings.from_file(arguments.settings) if arguments.settings else None
     name = f"wardwatch-{task}"
-    return local_session(name, arguments.local) if arguments.local else build_session(name)
+    spark = local_session(name, arguments.local) if arguments.local else build_session(name)
+    if settings is None:
+        settings = Deployment.scratch(spark, arguments.data, *tables_in(spark, arguments.data)).settings
+        logger.info("this trial writes to %s", settings.output_dir)
+    return Deployment(spark, replace(settings, **{setting: value for setting, value in overrides.items() if value}))
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")

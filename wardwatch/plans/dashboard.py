@@ -41,6 +41,21 @@ def with_share(counts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("event_count") / total)
 
 
+def ranked_locations(events: DataFrame) -> DataFrame:
+    """Events per location, busiest first."""
+    return busiest_first(events, "location")
+
+
+def location_severities(events: DataFrame) -> DataFrame:
+    """Events per location and severity."""
+    return count_by(events, "location", "severity")
+
+
+def ranked_types(events: DataFrame) -> DataFrame:
+    """The count and share of each event type, commonest first."""
+    return with_share(busiest_first(events, "event_type")).select("event_type", "event_count", "share", "display_order")
+
+
 def newest_event(events: DataFrame) -> DataFrame:
     """The newest row, or none. It is found from two narrow columns and then fetched by id."""
     found = events.orderBy(F.desc_nulls_last("ingested_at"), F.desc("id")).select("id").take(1)
@@ -129,18 +144,17 @@ def _refreshes(deployment: Deployment) -> Commits:
 
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header list: events per location, busiest first."""
-    return busiest_first(read_table(spark, data_dir, HEALTH_EVENTS), "location")
+    return ranked_locations(read_table(spark, data_dir, HEALTH_EVENTS))
 
 
 def severity_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grouped bar chart: events per location and severity."""
-    return count_by(read_table(spark, data_dir, HEALTH_EVENTS), "location", "severity")
+    return location_severities(read_table(spark, data_dir, HEALTH_EVENTS))
 
 
 def event_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar and pie charts: count and share of each event type."""
-    counts = busiest_first(read_table(spark, data_dir, HEALTH_EVENTS), "event_type")
-    return with_share(counts).select("event_type", "event_count", "share", "display_order")
+    return ranked_types(read_table(spark, data_dir, HEALTH_EVENTS))
 
 
 def most_recent_event(spark: SparkSession, data_dir: str) -> DataFrame:

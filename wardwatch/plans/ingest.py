@@ -45,7 +45,8 @@ def with_event_time(items: DataFrame) -> DataFrame:
 
 def decoded_events(messages: DataFrame) -> DataFrame:
     """Every event on the topic once, valid or not, with its ``event_time``."""
-    return with_event_time(unpack(distinct_records(messages)).where("fault IS NULL"))
+    events = with_event_time(unpack(distinct_records(messages)).where("fault IS NULL"))
+    return events.select(*EVENT_KEY, *EVENT_FIELDS, "has_nested", "event_time", "sent_at")
 
 
 def lost_events(messages: DataFrame) -> DataFrame:
@@ -157,8 +158,7 @@ def _append_events(deployment: Deployment, events: DataFrame, ingested_at: Colum
 
 def parse_message_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic into one typed row per event, before any validation."""
-    events = decoded_events(read_table(spark, data_dir, TOPIC_MESSAGES))
-    return events.select(*EVENT_KEY, *EVENT_FIELDS, "has_nested", "event_time", "sent_at")
+    return decoded_events(read_table(spark, data_dir, TOPIC_MESSAGES))
 
 
 def route_events_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Where a deployment reads and writes, and how often its services run."""
 
+import os
+import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
@@ -8,6 +10,9 @@ from pathlib import Path
 
 from wardwatch.schemas import INPUT_TABLES
 
+_CONNECTIONS = ("kafka_source", "kafka_sink", "database")
+_VARIABLE = re.compile(r"\$\{(\w+)\}")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -46,7 +51,10 @@ class Settings:
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":
-        """Read settings from a TOML file whose keys are the attribute names."""
+        """Read settings from a TOML file whose keys are the attribute names.
+
+        In connection options, ``${NAME}`` stands for an environment variable, which keeps secrets out of the file.
+        """
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         unknown = values.keys() - {setting.name for setting in fields(cls)}
         unknown |= values.get("inputs", {}).keys() - {schema.name for schema in INPUT_TABLES}
@@ -54,4 +62,12 @@ class Settings:
             raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
         if "output_dir" not in values:
             raise ValueError(f"{path} must set output_dir")
+        for connection in _CONNECTIONS:
+            values[connection] = {name: _expand(value) for name, value in values.get(connection, {}).items()}
         return cls(**values)
+
+
+def _expand(value: object) -> str:
+    if unset := [name for name in _VARIABLE.findall(str(value)) if name not in os.environ]:
+        raise ValueError(f"the settings need the environment variables {', '.join(unset)}")
+    return _VARIABLE.sub(lambda found: os.environ[found[1]], str(value))

@@ -5,6 +5,7 @@ all of it or none of it. Like Structured Streaming's checkpoints, this needs a f
 atomically. Nothing is ever deleted or overwritten: newer commits supersede older ones.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,12 +24,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path(self.path))
+
     def is_on_plain_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
@@ -37,8 +42,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this one that match ``pattern``."""
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in found)
+        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
+        if not found:
+            return []
+        # Fetched as one string, "{uri,uri}", so that thousands of paths do not cost thousands of calls to the JVM.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(re.split(r",(?=[\w+.-]+:/)", listing))
 
     def staging_path(self) -> str:
         """A new path below this one that Spark's readers skip."""

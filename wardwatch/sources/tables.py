@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.operators.joins import narrow_to, without_known
-from wardwatch.schemas import TableSchema
+from wardwatch.schemas import INPUT_TABLES, TableSchema
 from wardwatch.session import cached
 from wardwatch.sources.commits import ADDED_COMMITS, Commit, Commits, Folder
 
@@ -22,16 +22,22 @@ def table_path(folder: str, schema: TableSchema) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    """Read a table from a folder of plain Parquet tables or from a deployment's output folder."""
-    path = table_path(data_dir, schema)
-    commits = Commits(Folder(spark, path)).current
-    return _read(spark, [commit.path for commit in commits] or [path], schema)
+    """Read one of the plain Parquet tables in a folder."""
+    return _read(spark, [table_path(data_dir, schema)], schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *schemas: TableSchema) -> list[DataFrame]:
     return [read_table(spark, data_dir, schema) for schema in schemas]
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> list[TableSchema]:
+    """The input tables that a folder holds."""
+    found = [schema for schema in INPUT_TABLES if Folder(spark, table_path(data_dir, schema)).exists()]
+    if not found:
+        raise FileNotFoundError(f"{data_dir} holds none of the input tables")
+    return found
+
+
 def _read(spark: SparkSession, paths: Sequence[str], schema: TableSchema) -> DataFrame:
     if not paths:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.types.items()]

@@ -14,7 +14,13 @@ from wardwatch.operators.routing import COPY_KEY, DERIVED_TOPICS
 from wardwatch.session import cached
 from wardwatch.sources.commits import Commits, Folder
 
-KAFKA_SOURCE_DEFAULTS = {"subscribe": "health_events", "startingOffsets": "earliest"}
+# The two limits spread a busy partition over many tasks, and a backlog over many micro-batches.
+KAFKA_SOURCE_DEFAULTS = {
+    "subscribe": "health_events",
+    "startingOffsets": "earliest",
+    "maxRecordsPerPartition": "1000000",
+}
+KAFKA_STREAM_DEFAULTS = {**KAFKA_SOURCE_DEFAULTS, "maxOffsetsPerTrigger": "250000000"}
 
 _COPY_KEY_DDL = "partition_id bigint, msg_offset bigint, pos int, matched_on string"
 _ORIGIN_HEADER = "origin"
@@ -27,7 +33,7 @@ def read_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
 
 def stream_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """The input topic as a stream, in the layout of ``topic_messages``."""
-    return _as_messages(spark.readStream.load(format="kafka", **{**KAFKA_SOURCE_DEFAULTS, **options}))
+    return _as_messages(spark.readStream.load(format="kafka", **{**KAFKA_STREAM_DEFAULTS, **options}))
 
 
 def _as_messages(records: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from dataclasses import replace
 import pytest
 
 from tests.odd_tables import ODD_ROWS, odd
-from tests.support import assert_same, at, event, frame, plan_of, rows_of, run_sql, stopped_at
+from tests.support import add_file, assert_same, at, event, frame, plan_of, rows_of, run_sql, stopped_at
 from wardwatch.plans import database
 from wardwatch.plans.scoring_sql import SCORE_UNSCORED_EVENTS
 from wardwatch.schemas import EVENT_FIELDS, HEALTH_EVENTS, MODEL_NODES, PREDICTIONS
 from wardwatch.sources.database import DATABASE_EVENTS, DATABASE_PREDICTIONS, DatabaseTable
+from wardwatch.streaming.database import start_event_export, start_flag_export
+from wardwatch.streaming.service import await_all
 
 
 @pytest.fixture
@@ -60,6 +62,17 @@ def test_the_mirror_finds_slow_inserts_and_finishes_a_stopped_run(deploy, option
     assert rows_of(database.mirror(deployment).select("id")) == [(98,), (101,)]
 
 
+def test_the_export_services_skip_rows_that_an_earlier_attempt_inserted(deploy, inbox, options, insert):
+    events = [event(1), event(2, None, None), event(3), event(4)]
+    deployment = deploy({HEALTH_EVENTS: events[:2], PREDICTIONS: [(1, 0), (2, None)]}, database=options)
+    await_all(start_event_export(deployment), start_flag_export(deployment))
+    add_file(inbox, HEALTH_EVENTS, events[2:])
+    insert(events[2])
+    await_all(start_event_export(deployment))
+    assert rows_of(deployment.database_table(DATABASE_EVENTS).read()) == events
+    assert rows_of(deployment.database_table(DATABASE_PREDICTIONS).read()) == [(1, 0), (2, None)]
+
+
 def test_the_database_settings_need_a_url(deploy):
     with pytest.raises(ValueError, match="url"):
         database.mirror(deploy({}))

@@ -60,6 +60,18 @@ def test_the_confusion_matrix_accounts_for_every_usable_row(spark, medium_dir):
     assert written.accuracy > 0.95
 
 
+def test_stored_events_get_the_label_on_which_their_kind_is_settled(spark, medium_dir):
+    settled = f"""
+        WITH {USABLE}
+        SELECT id, label FROM health_events JOIN (
+            SELECT event_type, severity, details, mode(is_anomaly) AS label FROM usable GROUP BY ALL
+            HAVING count(*) >= 20 AND abs(avg(is_anomaly) - 0.5) >= 0.4) USING (event_type, severity, details)"""
+    flags = dict(rows_of(training.retrain_and_rescore_events(spark, medium_dir)))
+    outcomes = Counter((label, flags.get(id_)) for id_, label in rows_of(run_sql(medium_dir, settled)))
+    for label in (0, 1):
+        assert outcomes[label, label] >= 0.85 * (outcomes[label, 0] + outcomes[label, 1]) > 0
+
+
 def test_rare_unseen_and_null_values_share_one_bin(spark):
     common = [f"phrase {number}" for number in range(MAX_BINS - 1)]
     details = [*common * 3, *(f"note {number}" for number in range(200))]

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime
 from itertools import accumulate, pairwise, product
 
 import pytest
@@ -84,9 +85,9 @@ def test_masks_recognise_exactly_the_offsets_they_were_made_from(spark):
     assert rows_of(without_masked(frame(spark, ddl, records), masks)) == sorted(set(records) - set(records[::3]))
 
 
-@pytest.mark.parametrize("mark_count", [0, 1, 60])
-def test_each_row_gets_the_first_mark_at_or_after_it(spark, draw, mark_count):
-    marks = [at(seconds=30 * step) for step in draw.sample(range(2000), mark_count)]
+@pytest.mark.parametrize(("mark_count", "strays"), [(0, []), (1, []), (60, []), (60, [datetime.min, datetime.max])])
+def test_each_row_gets_the_first_mark_at_or_after_it(spark, draw, mark_count, strays):
+    marks = [at(seconds=30 * step) for step in draw.sample(range(2000), mark_count)] + strays
     times = [*marks, at(days=-900), at(days=900), *(at(seconds=draw.uniform(-900, 61_000)) for _ in range(300))]
     rows = frame(spark, "id bigint, moment timestamp_ntz", enumerate([*times, None]))
     joined = with_next_mark(rows, "moment", frame(spark, "mark timestamp_ntz", zip(marks)), spread_by="id")

@@ -1,5 +1,7 @@
 """Tables take each write whole or not at all, and each batch once."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def test_a_new_table_is_empty_and_typed(deploy):
     assert table.last_serial("id") == 0
 
 
+def test_a_sparse_table_gathers_the_rows_of_many_tasks_in_one_file(spark, deploy):
+    rows = spark.range(0, 40, numPartitions=20).withColumn("n", F.lit(1))
+    written = deploy({}).table(replace(COUNTS, sparse=True)).append(rows)
+    assert (len(written.inputFiles()), written.count()) == (1, 40)
+
+
 def test_a_repeated_batch_is_written_once(deploy, counts):
     table = deploy({}).table(COUNTS)
     table.append(counts((1, 10)), batch="query-1")

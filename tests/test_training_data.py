@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.odd_tables import ODD_ROWS, odd
 from tests.support import rows_of
 from wardwatch.models.features import with_split
+from wardwatch.operators.labelled_csv import parse_lines
 from wardwatch.plans import training_data
 from wardwatch.schemas import HEALTH_EVENTS, TRAINING_EVENTS, TRAINING_LINES, UNDATED_EVENTS
 from wardwatch.session import default_settings
@@ -26,10 +27,11 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path,
 
 def test_every_line_goes_to_the_typed_table_or_to_the_quarantine(deploy):
     deployment = deploy(odd(TRAINING_LINES))
-    parsed = training_data.load_labelled_lines(deployment)
+    training_data.load_labelled_lines(deployment)
+    parsed = parse_lines(deployment.training_lines())
     typed = deployment.read(training_data.LABELLED_EVENTS)
     assert rows_of(typed) == rows_of(parsed.where("status = 'ok'").select(typed.columns))
-    rejected = rows_of(deployment.read(training_data.REJECTED_LINES))
+    rejected = rows_of(deployment.read(training_data.REJECTED_LINES).select(*TRAINING_LINES.columns, "status"))
     assert typed.count() + len(rejected) == parsed.count()
     assert {line[:3] for line in rejected} < set(ODD_ROWS[TRAINING_LINES])
     assert {line[3] for line in rejected} == {"bad_fields", "bad_timestamp", "bad_label"}

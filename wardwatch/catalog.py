@@ -29,6 +29,7 @@ from wardwatch.plans import (
 )
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, OFFSET_COMMITS, PREDICTIONS, SCORING_RUNS, TRAINING_EVENTS
 from wardwatch.streaming.dashboard import start_hourly_counts, start_live_counts, start_live_markers
+from wardwatch.streaming.database import start_event_export, start_flag_export
 from wardwatch.streaming.episodes import start_episodes, start_silences
 from wardwatch.streaming.ingest import start_deduplication, start_ingest, start_monitor
 from wardwatch.streaming.retraining import start_retraining
@@ -76,6 +77,8 @@ SERVICES = {
     "hourly-counts": start_hourly_counts,
     "episodes": start_episodes,
     "silences": start_silences,
+    "export-events": start_event_export,
+    "export-flags": start_flag_export,
 }
 
 # Reports change no table. Each takes the inputs that its parameters are named after.

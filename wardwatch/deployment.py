@@ -8,6 +8,7 @@ from wardwatch.schemas import LOCATION_COORDINATES, TOPIC_MESSAGES, TRAINING_LIN
 from wardwatch.session import scratch_dir
 from wardwatch.settings import Settings
 from wardwatch.sources.csv_files import read_lines
+from wardwatch.sources.database import DatabaseTable
 from wardwatch.sources.places import default_places
 from wardwatch.sources.tables import KeyedTable, ParquetTable, table_path
 from wardwatch.sources.topics import FolderTopics, KafkaTopics, read_kafka, stream_kafka
@@ -40,6 +41,9 @@ class Deployment:
     def keyed_table(self, schema: TableSchema) -> KeyedTable:
         return KeyedTable(self.spark, table_path(self.settings.output_dir, schema), schema)
 
+    def database_table(self, schema: TableSchema) -> DatabaseTable:
+        return DatabaseTable(self.spark, self.settings.database, schema)
+
     def read(self, schema: TableSchema) -> DataFrame:
         return self.table(schema).read()
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardwatch.functions.times import slot_of
 from wardwatch.operators.joins import lookup
 
-_JOIN_SLOT_SECONDS = 600
+_MIN_SLOT_SECONDS = 600
+_MAX_SLOTS = 200_000
 
 
 def with_next_mark(rows: DataFrame, time: str, marks: DataFrame, spread_by: str) -> DataFrame:
@@ -18,10 +19,13 @@ def with_next_mark(rows: DataFrame, time: str, marks: DataFrame, spread_by: str)
     calendar and not the data. Rows later than every mark get nulls.
 
     The marks cut time into stretches, and each stretch is listed under the slots it touches. That turns
-    the range join into an equi-join in which a row meets only the few stretches of its own slot.
+    the range join into an equi-join in which a row meets only the few stretches of its own slot. Slots widen
+    with the span of the marks, so a mark from a clock that is centuries off cannot multiply them.
     """
-    mark_slot, after_slot = slot_of("mark", _JOIN_SLOT_SECONDS), slot_of("after", _JOIN_SLOT_SECONDS)
-    first_slot, last_slot = (F.lit(end or 0) for end in marks.agg(F.min(mark_slot), F.max(mark_slot)).first())
+    first, last = (second or 0 for second in marks.agg(F.min(slot_of("mark", 1)), F.max(slot_of("mark", 1))).first())
+    width = max(_MIN_SLOT_SECONDS, (last - first) // _MAX_SLOTS)
+    mark_slot, after_slot = slot_of("mark", width), slot_of("after", width)
+    first_slot, last_slot = F.lit(first // width), F.lit(last // width)
     open_end = marks.sparkSession.sql("SELECT CAST(NULL AS TIMESTAMP_NTZ) AS mark")
     touched = F.sequence(F.coalesce(after_slot, first_slot), F.coalesce(mark_slot, last_slot))
     stretches = (
@@ -29,7 +33,7 @@ def with_next_mark(rows: DataFrame, time: str, marks: DataFrame, spread_by: str)
         .withColumn("after", F.lag("mark").over(Window.orderBy(F.asc_nulls_last("mark"))))
         .withColumn("slot", F.explode(touched))
     )
-    row_slot = F.least(F.greatest(slot_of(time, _JOIN_SLOT_SECONDS), first_slot), last_slot)
+    row_slot = F.least(F.greatest(slot_of(time, width), first_slot), last_slot)
     dated = rows.where(f"{time} IS NOT NULL").withColumn("slot", row_slot)
     return (
         lookup(dated, stretches, ["slot"], spread_by)

@@ -8,7 +8,7 @@ from wardwatch.operators.joins import narrow_to
 from wardwatch.plans.scoring import deployed_tree, flag_events, quarantine_undated
 from wardwatch.schemas import EVENT_KEY, HEALTH_EVENTS, PREDICTIONS, TableSchema
 from wardwatch.session import materialize
-from wardwatch.sources.database import DATABASE_EVENTS, DATABASE_PREDICTIONS, DatabaseTable
+from wardwatch.sources.database import DATABASE_EVENTS, DATABASE_PREDICTIONS
 
 # Serial ids are drawn before their transaction commits, so a row can appear below ids already seen.
 RECHECKED_IDS = 100_000
@@ -26,14 +26,14 @@ def mirror(deployment: Deployment) -> DataFrame:
     progress = deployment.table(MIRRORED_IDS)
     floor = None if progress.is_new() else progress.last_serial("id") - RECHECKED_IDS
     no_origin = [f"NULL AS {name}" for name in (*EVENT_KEY, "sent_at")]
-    fetched = materialize(_table(deployment, DATABASE_EVENTS).read(above_id=floor))
+    fetched = materialize(deployment.database_table(DATABASE_EVENTS).create().read(above_id=floor))
     events = fetched.selectExpr("*", "timestamp AS ingested_at", *no_origin)
 
     deployment.table(HEALTH_EVENTS).append_new(events)
     deployment.table(PREDICTIONS).append_new(flag_events(events, deployed_tree(deployment)))
     quarantine_undated(deployment, events)
     flags = narrow_to(deployment.read(PREDICTIONS), events, PREDICTIONS.key)
-    appended = _table(deployment, DATABASE_PREDICTIONS).append_new(flags)
+    appended = deployment.database_table(DATABASE_PREDICTIONS).create().append_new(flags)
     progress.append(events.agg(F.max("id").alias("id")))
     return appended
 
@@ -41,10 +41,6 @@ def mirror(deployment: Deployment) -> DataFrame:
 def export(deployment: Deployment) -> DataFrame:
     """Insert the events and flags that the database lacks; returns the events inserted."""
     events = deployment.read(HEALTH_EVENTS).withColumnRenamed("ingested_at", "timestamp")
-    inserted = _table(deployment, DATABASE_EVENTS).append_new(events)
-    _table(deployment, DATABASE_PREDICTIONS).append_new(deployment.read(PREDICTIONS))
+    inserted = deployment.database_table(DATABASE_EVENTS).create().append_new(events)
+    deployment.database_table(DATABASE_PREDICTIONS).create().append_new(deployment.read(PREDICTIONS))
     return inserted
-
-
-def _table(deployment: Deployment, schema: TableSchema) -> DatabaseTable:
-    return DatabaseTable(deployment.spark, deployment.settings.database, schema).create()

@@ -5,7 +5,7 @@ so its size follows the calendar and not the traffic. Thresholds are compared as
 count exactly on a threshold never becomes a signal through a floating-point error.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.literals import literal_rows
@@ -89,33 +89,36 @@ def lasting_rises(events: DataFrame) -> DataFrame:
     numbered_days = literal_rows(events.sparkSession, enumerate(days), "day_no int, day date")
     # The sum is kept in units so small that a percentage of the daily mean is a whole number of them.
     unit = 100 * len(days)
-    allowance, limit = f"{TOLERATED_PERCENT} * total", f"100 * total + {ALARM_MARGIN * unit}"
-    restarted = f"if(state.level > {limit}, 0, state.level)"
-    decayed = f"greatest({restarted} - (today.day_no - state.day_no - 1) * {allowance}, 0)"
-    level = f"greatest({decayed} + today.event_count * {unit} - {allowance}, 0)"
-    alarms = f"""aggregate(
-        series,
-        struct(0L AS level, -1 AS day_no,
-               CAST(array() AS ARRAY<STRUCT<day DATE, event_count BIGINT, level BIGINT>>) AS alarms),
-        (state, today) -> struct(
-            {level} AS level,
-            today.day_no,
-            if({level} > {limit},
-               array_append(state.alarms, struct(today.day, today.event_count, {level} AS level)),
-               state.alarms) AS alarms),
-        state -> state.alarms)"""
+    total = F.col("total")
+    entry = F.struct("day_no", "day", "event_count", (F.col("event_count") * unit).alias("amount"))
+    alarms = _alarms(F.col("series"), allowance=TOLERATED_PERCENT * total, limit=100 * total + ALARM_MARGIN * unit)
     return (
         daily.join(numbered_days, "day")
         .groupBy("location")
-        .agg(
-            F.sum("event_count").alias("total"),
-            F.sort_array(F.collect_list(F.struct("day_no", "day", "event_count"))).alias("series"),
-        )
-        .selectExpr("location", "total", f"inline({alarms})")
+        .agg(F.sum("event_count").alias("total"), F.sort_array(F.collect_list(entry)).alias("series"))
+        .select("location", "total", F.inline(alarms))
         .selectExpr("location", "day", "event_count", f"total / {len(days)} AS daily_mean", f"level / {unit} AS excess")
     )
 
 
+def _alarms(series: Column, allowance: Column, limit: Column) -> Column:
+    """The days of a ``series`` on which the sum of its ``amount``, less a daily allowance, passes the limit."""
+
+    def add_day(state: Column, today: Column) -> Column:
+        quiet_days = today.day_no - state.day_no - 1
+        carried = F.greatest(state.level - quiet_days * allowance, F.lit(0))
+        level = F.greatest(carried + today.amount - allowance, F.lit(0))
+        alarm = F.struct(today.day.alias("day"), today.event_count.alias("event_count"), level.alias("level"))
+        restarted = as_state(F.lit(0), today.day_no, F.array_append(state.alarms, alarm))
+        return F.when(level > limit, restarted).otherwise(as_state(level, today.day_no, state.alarms))
+
+    def as_state(level: Column, day_no: Column, alarms: Column) -> Column:
+        return F.struct(level.cast("bigint").alias("level"), day_no.alias("day_no"), alarms.alias("alarms"))
+
+    no_alarms = F.array().cast("array<struct<day date, event_count bigint, level bigint>>")
+    return F.aggregate(series, as_state(F.lit(0), F.lit(-1), no_alarms), add_day).alarms
+
+
 def spreading_rises(events: DataFrame, places: DataFrame) -> DataFrame:
     """Each hot day of a known place, with the origin and size of the cluster that it is chained to.
 

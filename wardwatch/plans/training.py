@@ -13,11 +13,10 @@ from wardwatch.models.features import usable_rows, with_split, with_status
 from wardwatch.models.fitting import TrainingSet, decision_tree, with_prediction
 from wardwatch.models.metrics import Confusion
 from wardwatch.models.store import ModelStore
-from wardwatch.operators.labelled_csv import parse_lines
 from wardwatch.plans.scoring import quarantine_undated
-from wardwatch.plans.training_data import REJECTED_LINES
+from wardwatch.plans.training_data import load_labelled_lines
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS, TRAINING_EVENTS, TRAINING_LINES, TableSchema
-from wardwatch.session import materialize, run_together
+from wardwatch.session import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +24,7 @@ REJECTED_TRAINING_EVENTS = TableSchema(
     "rejected_training_events",
     "row_id bigint, event_type string, time_text string, location string, severity string, "
     "details string, is_anomaly int, status string",
+    sparse=True,
 )
 VALIDATION_PREDICTIONS = TableSchema(
     "validation_predictions",
@@ -36,18 +36,11 @@ VALIDATION_PREDICTIONS = TableSchema(
 def train(deployment: Deployment) -> DataFrame:
     """Fit and save the tree on four fifths of the labelled files, and log its accuracy on the rest.
 
-    Returns every usable line with its ``split`` and the ``prediction`` of the model as loaded back.
+    Unusable lines are quarantined. Returns the others, each with its ``split`` and the ``prediction`` of the
+    model as loaded back.
     """
-    parsed = materialize(parse_lines(deployment.training_lines()))
-    lines = with_split(parsed.where("status = 'ok'"), TRAINING_LINES.key)
-    model, _ = run_together(
-        deployment.spark,
-        [
-            lambda: _fit_and_reload(deployment, lines.where("split = 'train'")),
-            lambda: deployment.table(REJECTED_LINES).replace(parsed.where("status <> 'ok'")),
-        ],
-    )
-    scored = with_prediction(lines, model)
+    lines = with_split(load_labelled_lines(deployment).where("status = 'ok'"), TRAINING_LINES.key)
+    scored = with_prediction(lines, _fit_and_reload(deployment, lines.where("split = 'train'")))
     held_out = Confusion.of(scored.where("split = 'validation'"))
     logger.info("validation accuracy %s on %d lines", held_out.accuracy, held_out.rows)
     return scored

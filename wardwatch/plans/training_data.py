@@ -16,7 +16,7 @@ from wardwatch.operators.labelled_csv import CSV_COLUMNS, parse_lines, split_lin
 from wardwatch.operators.numbering import with_rank_within
 from wardwatch.plans.scoring import quarantine_undated
 from wardwatch.schemas import HEALTH_EVENTS, TRAINING_EVENTS, TRAINING_LINES, TableSchema
-from wardwatch.session import materialize, run_together
+from wardwatch.session import cached, run_together
 from wardwatch.sources.commits import Commits, Folder
 from wardwatch.sources.tables import read_table
 
@@ -25,7 +25,7 @@ LABELLED_EVENTS = TableSchema(
     "file_name string, line_no bigint, event_type string, event_time timestamp_ntz, location string, "
     "severity string, details string, is_anomaly int",
 )
-REJECTED_LINES = TableSchema("rejected_lines", f"{TRAINING_LINES.ddl}, status string")
+REJECTED_LINES = TableSchema("rejected_lines", f"{LABELLED_EVENTS.ddl}, status string, line_text string", sparse=True)
 VOCABULARY = TableSchema("vocabulary", "feature string, category string, row_count bigint, category_index bigint")
 SPLIT_TABLES = {split: TableSchema(f"{split}_set", TRAINING_EVENTS.ddl) for split in ("train", "validation")}
 
@@ -97,11 +97,12 @@ def encode(events: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def load_labelled_lines(deployment: Deployment) -> DataFrame:
     """Write the good CSV lines as a typed table and the others to a quarantine; returns all of them."""
-    parsed = materialize(parse_lines(deployment.training_lines()))
-    parts = {LABELLED_EVENTS: "status = 'ok'", REJECTED_LINES: "status <> 'ok'"}
-    writes = [partial(deployment.table(schema).replace, parsed.where(part)) for schema, part in parts.items()]
-    run_together(deployment.spark, writes)
-    return parsed
+    is_good = F.col("status") == "ok"
+    parsed = parse_lines(deployment.training_lines()).withColumn("line_text", F.when(~is_good, F.col("line_text")))
+    with cached(parsed):
+        typed = deployment.table(LABELLED_EVENTS).replace(parsed.where(is_good))
+        rejected = deployment.table(REJECTED_LINES).replace(parsed.where(~is_good))
+    return typed.withColumn("status", F.lit("ok")).unionByName(rejected.drop("line_text"))
 
 
 def save_vocabulary(deployment: Deployment) -> DataFrame:

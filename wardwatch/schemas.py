@@ -5,11 +5,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's name, its columns in DDL form, and the columns that identify a row."""
+    """A table's name, its columns in DDL form, and the columns that identify a row.
+
+    A ``sparse`` table gets a few rows from each of many tasks. They are gathered before they are written, or
+    else every task would leave a tiny file.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
+    sparse: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -83,9 +88,11 @@ REJECTED_INPUT = TableSchema(
     "partition_id bigint, msg_offset bigint, pos int, reason string, sent_at timestamp_ntz, "
     "payload_bytes bigint, raw binary",
     key=EVENT_KEY,
+    sparse=True,
 )
 UNDATED_EVENTS = TableSchema(
     "undated_events",
     "id bigint, event_type string, severity string, details string, location string",
     key=("id",),
+    sparse=True,
 )

@@ -149,7 +149,9 @@ class ParquetTable:
 
     def _write(self, commits: Commits, rows: DataFrame, *, replaces: bool, batch: str) -> DataFrame:
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.types.items()]
-        commit = commits.add(rows.selectExpr(*casts).write.parquet, replaces=replaces, batch=batch)
+        typed = rows.selectExpr(*casts)
+        gathered = typed.hint("rebalance") if self.schema.sparse else typed
+        commit = commits.add(gathered.write.parquet, replaces=replaces, batch=batch)
         return _read(self.spark, [commit.path], self.schema)
 
 

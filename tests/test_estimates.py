@@ -2,15 +2,16 @@
 
 import math
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.odd_tables import ODD_ROWS
-from tests.support import add_file, at, event, frame, rows_of, run_sql
+from tests.support import add_file, assert_same, at, event, frame, rows_of, run_sql
 from wardwatch.plans import anomalies, drift, place_profiles, topic_reports
-from wardwatch.plans.shared_sql import DECODED, WEEK_START
+from wardwatch.plans.drift_sql import EXACT_DETAILS_COUNTS, EXACT_DISTINCT_DETAILS
+from wardwatch.plans.place_profiles_sql import LAST_WEEK_COUNTS, LOCATION_PROFILES
+from wardwatch.plans.topic_reports_sql import EXACT_REPORTING_LAGS
 from wardwatch.schemas import HEALTH_EVENTS, LOCATION_COORDINATES
 
 
@@ -28,13 +29,8 @@ def wordy_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("tables", ["odd_dir", "wordy_dir", "empty_dir"])
 def test_distinct_details_are_within_five_percent(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    exact = f"""
-        WITH described AS (SELECT *, {WEEK_START} AS week FROM health_events WHERE details NOTNULL AND week NOTNULL)
-        SELECT event_type, week, count(*), count(DISTINCT details),
-               (SELECT count(DISTINCT details) FROM described WHERE event_type = own.event_type AND week <= own.week)
-        FROM described own GROUP BY event_type, week"""
     estimates = rows_of(drift.approx_distinct_details(spark, folder))
-    for estimated, true in zip(estimates, rows_of(run_sql(folder, exact)), strict=True):
+    for estimated, true in zip(estimates, rows_of(run_sql(folder, EXACT_DISTINCT_DETAILS)), strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05)
 
@@ -42,8 +38,8 @@ def test_distinct_details_are_within_five_percent(spark, request, tables):
 @pytest.mark.parametrize("tables", ["odd_dir", "wordy_dir", "empty_dir"])
 def test_frequent_details_include_all_above_one_percent(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    rows = rows_of(run_sql(folder, "SELECT severity, details FROM health_events WHERE details NOTNULL"))
-    counts, totals = Counter(rows), Counter(severity for severity, _ in rows)
+    exact = rows_of(run_sql(folder, EXACT_DETAILS_COUNTS))
+    counts, totals = {row[:2]: row[2] for row in exact}, {row[0]: row[3] for row in exact}
     found = rows_of(drift.approx_frequent_details(spark, folder))
     assert {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]} <= {row[:2] for row in found}
     for severity, details, estimate, total in found:
@@ -55,12 +51,8 @@ def test_frequent_details_include_all_above_one_percent(spark, request, tables):
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir", "empty_dir"])
 def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    exact = f"""
-        WITH {DECODED}
-        SELECT event_type, list_sort(list(date_diff('microsecond', event_time, sent_at) / 1e6))
-        FROM topic_events WHERE type_is_string AND event_time NOTNULL GROUP BY event_type"""
     found = rows_of(topic_reports.approx_reporting_lag_quantiles(spark, folder))
-    for row, (event_type, lags) in zip(found, rows_of(run_sql(folder, exact)), strict=True):
+    for row, (event_type, lags) in zip(found, rows_of(run_sql(folder, EXACT_REPORTING_LAGS)), strict=True):
         assert row[:4] == (event_type, len(lags), lags[0], lags[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), row[4:]):
             ranks = [rank for rank, lag in enumerate(lags, 1) if lag == estimate]
@@ -68,11 +60,10 @@ def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, request, tables):
 
 
 def test_the_forecast_beats_repeating_the_week_before(spark, medium_dir):
-    days = place_profiles.forecast_daily_counts(spark, medium_dir).collect()
-    exact = "SELECT location, ingested_at::DATE FROM health_events"
-    counts = Counter(rows_of(run_sql(medium_dir, exact)))
-    assert len(days) == 7 * run_sql(medium_dir, "FROM location_coordinates").num_rows
-    assert all(day.actual_count == counts[day.location, day.day] and 0 <= day.forecast < math.inf for day in days)
+    forecast = place_profiles.forecast_daily_counts(spark, medium_dir)
+    assert_same(forecast.drop("forecast"), run_sql(medium_dir, LAST_WEEK_COUNTS))
+    days = forecast.collect()
+    assert all(0 <= day.forecast < math.inf for day in days)
     error = sum(abs(day.forecast - day.actual_count) for day in days)
     assert error < sum(abs(day.week_before_count - day.actual_count) for day in days)
 
@@ -97,11 +88,10 @@ def test_without_a_past_the_forecast_is_zero(spark):
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_peer_groups_are_tight(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    rows = rows_of(place_profiles.cluster_location_profiles(spark, folder))
-    busy = "SELECT location, count(*) AS n FROM health_events WHERE location NOTNULL GROUP BY ALL HAVING n >= 20"
-    assert [row[:2] for row in rows] == rows_of(run_sql(folder, busy))
+    groups = place_profiles.cluster_location_profiles(spark, folder)
+    assert_same(groups.drop("cluster"), run_sql(folder, LOCATION_PROFILES))
+    rows = rows_of(groups)
     points, clusters = np.array([row[2:6] for row in rows]), np.array([row[6] for row in rows])
-    assert points.sum(axis=1) == pytest.approx(1)
     assert set(clusters) == {0, 1, 2, 3}
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(4)])
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)

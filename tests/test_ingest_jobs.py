@@ -7,15 +7,14 @@ import pytest
 from tests.odd_tables import ODD_ROWS, odd
 from tests.support import assert_same, rows_of, run_sql, stopped_at
 from wardwatch.plans import ingest, ingest_sql
-from wardwatch.plans.shared_sql import DECODED
 from wardwatch.schemas import EVENT_FIELDS, EVENT_KEY, HEALTH_EVENTS, OFFSET_COMMITS, REJECTED_INPUT, TOPIC_MESSAGES
 from wardwatch.sources.topics import FolderTopics
 from wardwatch.streaming.ingest import start_ingest
+from wardwatch.streaming.ingest_sql import STORED_EVENTS
 from wardwatch.streaming.service import await_all
 
 STORED_COLUMNS = ["id", *EVENT_FIELDS, "ingested_at"]
 PAYLOADS = {(partition, offset): payload for partition, offset, _, payload in ODD_ROWS[TOPIC_MESSAGES]}
-COPIES = f"WITH {DECODED} SELECT partition_id, msg_offset, pos, matched_on, topic FROM copies"
 
 
 def _sent_event(partition: int, offset: int, pos: int) -> dict:
@@ -25,7 +24,7 @@ def _sent_event(partition: int, offset: int, pos: int) -> dict:
 
 def test_each_routed_copy_is_the_whole_event(spark, odd_dir):
     copies = ingest.route_events_to_topics(spark, odd_dir)
-    assert_same(copies.drop("event_json"), run_sql(odd_dir, COPIES))
+    assert_same(copies.drop("event_json"), run_sql(odd_dir, ingest_sql.ROUTED_COPIES))
     for *key, matched_on, topic, event_json in rows_of(copies):
         event = json.loads(event_json, parse_constant=str)
         assert event == _sent_event(*key)
@@ -41,7 +40,7 @@ def test_delivery_reports_show_lost_copies_and_a_second_run_sends_only_those(dep
     assert first == [(False, True, 1), (True, False, 0)]
 
     delivered = ingest.publish(deployment).where("delivered AND deliveries = 1 AND topic_partition >= 0")
-    assert_same(delivered.select(*EVENT_KEY, "matched_on", "topic"), run_sql(inbox, COPIES))
+    assert_same(delivered.select(*EVENT_KEY, "matched_on", "topic"), run_sql(inbox, ingest_sql.ROUTED_COPIES))
 
 
 def test_the_quarantine_keeps_the_raw_input_once(deploy):
@@ -95,6 +94,6 @@ def test_backfill_recovery_and_the_service_share_one_table_without_doubles(deplo
     await_all(start_ingest(deployment))
 
     events = deployment.read(HEALTH_EVENTS)
-    expected = run_sql(inbox, f"WITH {DECODED} SELECT partition_id, msg_offset, pos FROM accepted")
-    assert_same(events.select(*EVENT_KEY), expected)
-    assert rows_of(events.select("id")) == list(zip(range(1, expected.num_rows + 1)))
+    stored, lost = (rows_of(run_sql(inbox, sql)) for sql in (STORED_EVENTS, ingest_sql.RECOVER_ABORTED_LIST_EVENTS))
+    assert sorted(rows_of(events.select(*EVENT_KEY, *EVENT_FIELDS))) == sorted(stored + lost)
+    assert rows_of(events.select("id")) == list(zip(range(1, len(stored + lost) + 1)))

@@ -17,7 +17,7 @@ from wardwatch.models.fitting import MAX_BINS, TrainingSet, as_trainer_input, de
 from wardwatch.models.metrics import Confusion
 from wardwatch.models.store import ModelStore
 from wardwatch.plans import model_selection, scoring, training, training_data
-from wardwatch.plans.shared_sql import USABLE
+from wardwatch.plans.training_sql import SETTLED_LABELS, USABLE_ROWS_BY_LABEL, USABLE_ROWS_BY_QUARTER
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS, TRAINING_EVENTS, TRAINING_LINES, UNDATED_EVENTS
 from wardwatch.sources.tables import read_table
 from wardwatch.streaming import retraining
@@ -33,8 +33,8 @@ def _history(anomalous_severity: str, row_ids: range) -> list[tuple]:
     ]
 
 
-def _usable(folder, columns: str = "count(*)") -> list[tuple]:
-    return rows_of(run_sql(folder, f"WITH {USABLE} SELECT {columns} FROM usable GROUP BY ALL"))
+def _usable(folder) -> int:
+    return sum(rows for _, rows in rows_of(run_sql(folder, USABLE_ROWS_BY_LABEL)))
 
 
 def test_the_trained_tree_is_accurate_on_held_out_lines(spark, medium_dir, caplog):
@@ -52,7 +52,7 @@ def test_the_confusion_matrix_accounts_for_every_usable_row(spark, medium_dir):
     deployment = Deployment.scratch(spark, medium_dir, TRAINING_EVENTS)
     cells = training.evaluate(deployment).collect()
     assert len(cells) == 8
-    for label, rows in _usable(medium_dir, "is_anomaly, count(*)"):
+    for label, rows in rows_of(run_sql(medium_dir, USABLE_ROWS_BY_LABEL)):
         assert {cell.label_rows for cell in cells if cell.label == label} == {rows}
         assert sum(cell.row_count for cell in cells if cell.label == label) == rows
     written = Confusion.of(deployment.read(training.VALIDATION_PREDICTIONS))
@@ -61,13 +61,8 @@ def test_the_confusion_matrix_accounts_for_every_usable_row(spark, medium_dir):
 
 
 def test_stored_events_get_the_label_on_which_their_kind_is_settled(spark, medium_dir):
-    settled = f"""
-        WITH {USABLE}
-        SELECT id, label FROM health_events JOIN (
-            SELECT event_type, severity, details, mode(is_anomaly) AS label FROM usable GROUP BY ALL
-            HAVING count(*) >= 20 AND abs(avg(is_anomaly) - 0.5) >= 0.4) USING (event_type, severity, details)"""
     flags = dict(rows_of(training.retrain_and_rescore_events(spark, medium_dir)))
-    outcomes = Counter((label, flags.get(id_)) for id_, label in rows_of(run_sql(medium_dir, settled)))
+    outcomes = Counter((label, flags.get(id_)) for id_, label in rows_of(run_sql(medium_dir, SETTLED_LABELS)))
     for label in (0, 1):
         assert outcomes[label, label] >= 0.85 * (outcomes[label, 0] + outcomes[label, 1]) > 0
 
@@ -99,7 +94,7 @@ def test_a_deployed_tree_flags_what_its_pipeline_flags(deploy, inbox):
     assert {flag for _, flag in by_pipeline} == {0, 1}
     assert len(by_pipeline) + deployment.read(UNDATED_EVENTS).count() == len(ODD_ROWS[HEALTH_EVENTS])
     rejected = deployment.read(training.REJECTED_TRAINING_EVENTS).count()
-    assert _usable(inbox) == [(len(ODD_ROWS[TRAINING_EVENTS]) - rejected,)]
+    assert _usable(inbox) + rejected == len(ODD_ROWS[TRAINING_EVENTS])
 
     training.deploy_model(deployment)
     by_tree = scoring.rescore_all(deployment).select("id", "is_anomaly", "model_version")
@@ -148,7 +143,7 @@ def test_tuning_saves_the_most_accurate_depth(spark, medium_dir):
     deployment = Deployment.scratch(spark, medium_dir, TRAINING_EVENTS)
     trials = sorted(model_selection.tune_depth(deployment).collect())
     assert [trial.max_depth for trial in trials] == [3, 5, 10, 15]
-    assert {(trial.tested_rows,) for trial in trials} == set(_usable(medium_dir))
+    assert {trial.tested_rows for trial in trials} == {_usable(medium_dir)}
     best = max(trials, key=lambda trial: trial.accuracy)
     assert [trial for trial in trials if trial.chosen] == [best]
     assert best.accuracy > 0.95
@@ -160,7 +155,7 @@ def test_every_fitted_classifier_beats_the_majority_and_the_best_is_saved(spark,
     trials = {trial.model: trial for trial in model_selection.pick_classifier(deployment).collect()}
     assert len({(trial.tp + trial.fn, trial.fp + trial.tn) for trial in trials.values()}) == 1
     majority = trials.pop("majority")
-    assert (majority.tp, majority.fp, [(majority.usable_rows,)]) == (0, 0, _usable(medium_dir))
+    assert (majority.tp, majority.fp, majority.usable_rows) == (0, 0, _usable(medium_dir))
     assert min(trial.accuracy for trial in trials.values()) > majority.accuracy
     assert trials["decision_tree"].accuracy > 0.95
 
@@ -170,7 +165,7 @@ def test_every_fitted_classifier_beats_the_majority_and_the_best_is_saved(spark,
 
 
 def test_the_backtest_learns_each_quarter_from_all_before_it(spark, medium_dir):
-    quarters = _usable(medium_dir, "date_trunc('quarter', event_time)::DATE, count(*), count_if(is_anomaly = 1)::INT")
+    quarters = rows_of(run_sql(medium_dir, USABLE_ROWS_BY_QUARTER))
     trials = sorted(model_selection.backtest_by_quarter(spark, medium_dir).collect())
     assert [(trial.quarter_start, trial.test_rows, trial.test_anomalies) for trial in trials] == quarters[1:]
     for trial in trials:

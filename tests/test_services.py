@@ -1,6 +1,7 @@
 """Services reach the result of one pass over all rows, whatever the batches, their order and the stops between."""
 
 import random
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -10,8 +11,7 @@ from tests.odd_tables import ODD_ROWS, odd
 from tests.support import add_file, assert_same, at, event, rows_of, run_sql, stopped_at
 from wardwatch.deployment import Deployment
 from wardwatch.plans.ingest import INGESTED_OFFSETS
-from wardwatch.plans.ingest_sql import QUARANTINE_REJECTED_INPUT
-from wardwatch.plans.shared_sql import DECODED
+from wardwatch.plans.ingest_sql import QUARANTINE_REJECTED_INPUT, ROUTED_COPIES
 from wardwatch.schemas import (
     EVENT_FIELDS,
     EVENT_KEY,
@@ -66,19 +66,16 @@ def test_ingest_fills_every_sink_exactly_once(run_roughly, inbox):
     started = datetime.now(UTC).replace(tzinfo=None)
     deployment = run_roughly(ingest.start_ingest, [TOPIC_MESSAGES], HEALTH_EVENTS.name, "topics", INGESTED_OFFSETS.name)
 
-    def expected(columns: Sequence[str], source: str):
-        return run_sql(inbox, f"WITH {DECODED} SELECT {', '.join(columns)} FROM {source}")
-
     events = deployment.read(HEALTH_EVENTS)
-    assert_same(events.select(*EVENT_KEY, *EVENT_FIELDS), expected([*EVENT_KEY, *EVENT_FIELDS], "storable"))
+    assert_same(events.select(*EVENT_KEY, *EVENT_FIELDS), run_sql(inbox, ingest_sql.STORED_EVENTS))
     ids, times = zip(*rows_of(events.select("id", "ingested_at")))
     assert len(set(ids) - {None}) == len(ids)
     assert started <= min(times) <= max(times) <= datetime.now(UTC).replace(tzinfo=None)
     assert_same(deployment.read(REJECTED_INPUT).drop("raw"), run_sql(inbox, QUARANTINE_REJECTED_INPUT))
-    copy = [*EVENT_KEY, "matched_on", "topic"]
-    assert_same(deployment.derived_topics().read().select(copy), expected(copy, "copies"))
+    copies = run_sql(inbox, ROUTED_COPIES)
+    assert_same(deployment.derived_topics().read().select(copies.column_names), copies)
     reported = deployment.read(ingest.ROUTED_COUNTS).groupBy("topic").sum("copies")
-    assert rows_of(reported) == rows_of(expected(["topic", "count(*)"], "copies GROUP BY topic"))
+    assert dict(rows_of(reported)) == Counter(copies["topic"].to_pylist())
 
 
 def test_the_monitor_flags_and_counts_every_stored_event_once(run_roughly, inbox):

@@ -89,6 +89,8 @@ REPORTS = {
     "partition-accounts": topic_reports.partition_accounts,
     "field-profile": topic_reports.field_profile,
     "reporting-lags": topic_reports.reporting_lags,
+    "reporting-triangle": topic_reports.reporting_triangle,
+    "missed-topics": topic_reports.missed_topics,
     "missing-offsets": log_audits.missing_offsets,
     "missing-ids": log_audits.missing_ids,
     "late-records": log_audits.late_records,
@@ -122,6 +124,7 @@ REPORTS = {
     "version-changes": model_quality.version_changes,
     "error-slices": model_quality.error_slices,
     "threshold-curve": model_quality.threshold_curve,
+    "calibration": model_quality.calibration,
     "node-traffic": model_quality.node_traffic,
     "feature-importance": model_quality.feature_importance,
     "unseen-values": drift.unseen_values,

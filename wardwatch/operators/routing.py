@@ -11,14 +11,18 @@ DERIVED_TOPICS = ("hospital_admission", "emergency_incident", "vaccination", "lo
 COPY_KEY = (*EVENT_KEY, "matched_on")
 
 
+def routing_fields(items: DataFrame) -> DataFrame:
+    """Two rows per item, one for each field that routes: its key as ``matched_on`` and its value as ``topic``."""
+    return items.selectExpr("*", "stack(2, 'EventType', event_type, 'Severity', severity) AS (matched_on, topic)")
+
+
 def fan_out(items: DataFrame) -> DataFrame:
     """One row per field of an event that names a derived topic, with ``matched_on`` and ``topic``.
 
     Either field may name any topic, so an event can go to one topic twice. Events are routed whether or
     not the events table accepts them.
     """
-    candidates = F.expr("stack(2, 'EventType', event_type, 'Severity', severity) AS (matched_on, topic)")
-    return items.select("*", candidates).where(F.col("topic").isin(*DERIVED_TOPICS))
+    return routing_fields(items).where(F.col("topic").isin(*DERIVED_TOPICS))
 
 
 def routed_copies(items: DataFrame) -> DataFrame:

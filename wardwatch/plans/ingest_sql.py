@@ -31,3 +31,6 @@ BACKFILL_EVENTS_TABLE = f"""
                + row_number() OVER (ORDER BY sent_at, partition_id, msg_offset, pos) AS id,
            partition_id, msg_offset, pos, event_type, severity, details, location, sent_at AS ingested_at
     FROM storable"""
+
+# The routed copies without their JSON, which can be spelled in many ways.
+ROUTED_COPIES = f"WITH {DECODED} SELECT partition_id, msg_offset, pos, matched_on, topic FROM copies"

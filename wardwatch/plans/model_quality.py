@@ -16,6 +16,8 @@ from wardwatch.models.tree import Tree, load_newest_tree, load_trees
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, TRAINING_EVENTS
 from wardwatch.sources.tables import read_tables
 
+CALIBRATION_BANDS = 10
+
 
 def version_quality(training_events: DataFrame, trees: list[Tree]) -> DataFrame:
     """The confusion matrix, accuracy, precision and recall of each tree on the usable labelled rows."""
@@ -100,6 +102,21 @@ def threshold_curve(training_events: DataFrame, tree: Tree) -> DataFrame:
     )
 
 
+def calibration(training_events: DataFrame, tree: Tree, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """For each band of confidence, the share of anomalies that the tree claims and the share among the labels."""
+    band = F.least(F.floor(F.col("anomaly_share") * bands), F.lit(bands - 1)).cast("int")
+    return (
+        _labelled_ends(training_events, tree)
+        .join(tree.to_rows(training_events.sparkSession), "node_no")
+        .groupBy(band.alias("band"))
+        .agg(
+            F.expr("sum(training_rows) AS row_count"),
+            F.expr("sum(training_rows * anomaly_share) / sum(training_rows) AS claimed_share"),
+            F.expr("sum(training_anomalies) / sum(training_rows) AS observed_share"),
+        )
+    )
+
+
 def node_traffic(training_events: DataFrame, events: DataFrame, tree: Tree) -> DataFrame:
     """How many labelled rows, labelled anomalies and stored events pass through each node."""
     stored_ends = (
@@ -182,3 +199,9 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the eight features contributes in the deployed tree."""
     history, model_nodes = read_tables(spark, data_dir, TRAINING_EVENTS, MODEL_NODES)
     return feature_importance(history, load_newest_tree(model_nodes))
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the deployed tree's confidence can be read as a probability."""
+    history, model_nodes = read_tables(spark, data_dir, TRAINING_EVENTS, MODEL_NODES)
+    return calibration(history, load_newest_tree(model_nodes))

@@ -69,3 +69,9 @@ TREE_FEATURE_IMPORTANCE = f"""
     SELECT feature, count(gain) AS split_count,
            coalesce(sum(gain) / (SELECT nullif(sum(gain), 0) FROM gains), 0) AS importance
     FROM features LEFT JOIN gains USING (feature) GROUP BY feature"""
+
+MODEL_CALIBRATION = f"""
+    WITH {_LABELLED}
+    SELECT CAST(least(floor(anomaly_share * 10), 9) AS INT) AS band, count(*) AS row_count,
+           avg(anomaly_share) AS claimed_share, avg(is_anomaly) AS observed_share
+    FROM labelled GROUP BY ALL"""

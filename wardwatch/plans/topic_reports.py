@@ -4,14 +4,14 @@ Payloads are decoded where they are read and redeliveries are dropped afterwards
 reports shuffle a few narrow columns instead of the payloads.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import day_of, seconds_between
 from wardwatch.operators.payloads import unpack, unpack_keys
 from wardwatch.operators.redeliveries import distinct_items, distinct_records
-from wardwatch.operators.routing import DERIVED_TOPICS, fan_out
-from wardwatch.operators.validation import rejections, with_verdict
+from wardwatch.operators.routing import DERIVED_TOPICS, fan_out, routing_fields
+from wardwatch.operators.validation import rejections, storable_events, with_verdict
 from wardwatch.plans.ingest import with_event_time
 from wardwatch.schemas import EVENT_KEY, RECORD_KEY, TOPIC_MESSAGES
 from wardwatch.session import materialize
@@ -102,6 +102,40 @@ def reporting_lags(messages: DataFrame) -> DataFrame:
     )
 
 
+def missed_topics(messages: DataFrame) -> DataFrame:
+    """The types and severities that would name a derived topic but for their case, spaces or hyphens."""
+    fields = routing_fields(unpack(messages)).withColumnsRenamed({"matched_on": "field_name", "topic": "spelling"})
+    return (
+        fields.where(~F.col("spelling").isin(*DERIVED_TOPICS))
+        .withColumn("topic", F.translate(F.lower(F.trim("spelling")), " -", "__"))
+        .where(F.col("topic").isin(*DERIVED_TOPICS))
+        .dropDuplicates([*EVENT_KEY, "field_name"])
+        .groupBy("field_name", "spelling", "topic")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.min("sent_at").alias("first_seen"),
+            F.max("sent_at").alias("last_seen"),
+        )
+    )
+
+
+def reporting_triangle(messages: DataFrame) -> DataFrame:
+    """For the storable events of each day, how many reached the topic how many days later, and the share by then.
+
+    A negative ``days_late`` means that the sender dated the event ahead.
+    """
+    timed = with_event_time(storable_events(unpack(messages))).where("event_time IS NOT NULL")
+    days_late = F.datediff(F.to_date("sent_at"), F.to_date("event_time")).alias("days_late")
+    of_day, events = Window.partitionBy("day"), F.sum("event_count")
+    return (
+        distinct_items(timed)
+        .groupBy(day_of("event_time"), days_late)
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("reported_so_far", events.over(of_day.orderBy("days_late")))
+        .withColumn("reported_share", F.col("reported_so_far") / events.over(of_day))
+    )
+
+
 def routed_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic of each derived topic, and how much of it never reaches the events table."""
     return hourly_topic_traffic(read_table(spark, data_dir, TOPIC_MESSAGES))
@@ -125,3 +159,13 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reporting_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after they happen the events of each type reach the topic."""
     return reporting_lags(read_table(spark, data_dir, TOPIC_MESSAGES))
+
+
+def misspelled_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings by which events miss the derived topic that they were meant for."""
+    return missed_topics(read_table(spark, data_dir, TOPIC_MESSAGES))
+
+
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes until a day's count can be trusted."""
+    return reporting_triangle(read_table(spark, data_dir, TOPIC_MESSAGES))

@@ -1,6 +1,6 @@
 """The results of the reports on the topic in DuckDB SQL."""
 
-from wardwatch.plans.shared_sql import DECODED
+from wardwatch.plans.shared_sql import DECODED, TOPIC_NAMES
 
 ROUTED_TOPIC_COUNTS = f"""
     WITH {DECODED}
@@ -48,3 +48,22 @@ EXACT_REPORTING_LAGS = f"""
     WITH {DECODED}
     SELECT event_type, list_sort(list((epoch_us(sent_at) - epoch_us(event_time)) / 1e6)) AS lags
     FROM topic_events WHERE type_is_string AND event_time IS NOT NULL GROUP BY ALL"""
+
+MISSPELLED_ROUTES = f"""
+    WITH {DECODED},
+    spellings AS (
+        SELECT sent_at, unnest(['EventType', 'Severity']) AS field_name, unnest([event_type, severity]) AS spelling
+        FROM topic_events)
+    SELECT field_name, spelling, translate(lower(trim(spelling, ' ')), ' -', '__') AS topic, count(*) AS event_count,
+           min(sent_at) AS first_seen, max(sent_at) AS last_seen
+    FROM spellings WHERE topic IN {TOPIC_NAMES} AND topic <> spelling GROUP BY ALL"""
+
+REPORTING_COMPLETENESS = f"""
+    WITH {DECODED},
+    arrivals AS (
+        SELECT CAST(event_time AS DATE) AS day, CAST(CAST(sent_at AS DATE) - day AS INT) AS days_late
+        FROM storable WHERE event_time IS NOT NULL)
+    SELECT DISTINCT day, days_late, count(*) OVER (PARTITION BY day, days_late) AS event_count,
+           count(*) OVER (PARTITION BY day ORDER BY days_late) AS reported_so_far,
+           reported_so_far / count(*) OVER (PARTITION BY day) AS reported_share
+    FROM arrivals"""

@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import ODD_ROWS
 from tests.support import add_file
 from wardwatch.deployment import Deployment
+from wardwatch.operators import joins
 from wardwatch.schemas import LOCATION_COORDINATES, MODEL_NODES, TableSchema
-from wardwatch.session import local_session
+from wardwatch.session import default_settings, local_session
 from wardwatch.settings import Settings
 from wardwatch.sources.tables import table_path
 
@@ -63,6 +64,15 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Nothing is small enough to broadcast, and no shuffle collapses into one task."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def inbox(tmp_path: Path) -> Path:
     """The folder of a test's own input tables."""

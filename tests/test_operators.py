@@ -16,7 +16,6 @@ from wardwatch.operators.numbering import with_rank, with_rank_within
 from wardwatch.operators.proximity import EARTH_RADIUS_KM, join_similar, nearby_places
 from wardwatch.operators.redeliveries import offset_masks, without_masked
 from wardwatch.operators.sequences import find_gaps, with_earlier_max
-from wardwatch.session import default_settings
 
 
 @pytest.fixture
@@ -24,15 +23,6 @@ def draw():
     return random.Random(11)
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Nothing is small enough to broadcast, and no shuffle collapses into one task."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(spark, settings):
-        yield
-
-
 def test_lookup_spreads_a_hot_key_when_the_dimension_is_too_large_to_broadcast(spark, as_if_large):
     keys = ["hot"] * 2000 + [None] * 1000 + [f"key {number}" for number in range(3000)]
     values = {"hot": -1, "absent": -2} | {f"key {number}": number for number in range(0, 3000, 2)}

@@ -18,14 +18,22 @@ def _stated_queries() -> Iterator:
         for module in sorted(name for name in modules if f"{name}_sql" in modules):
             statements = vars(importlib.import_module(f"{module}_sql"))
             for name, query in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
-                if name.upper() in statements and not name.startswith("_"):
+                if name.upper() in statements and "data_dir" in inspect.signature(query).parameters:
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_statement(spark, request, query, statement, tables):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(folder, statement)
-    assert_same(query(spark, folder), expected)
-    assert expected.num_rows or tables != "odd_dir", "the odd tables must give every query something to find"
+pytestmark = pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
+
+
+def test_on_odd_tables(spark, odd_dir, query, statement):
+    expected = run_sql(odd_dir, statement)
+    assert expected.num_rows, "the odd tables must give every query something to find"
+    assert_same(query(spark, odd_dir), expected)
+
+
+def test_on_ordinary_tables_planned_as_if_large(spark, small_dir, as_if_large, query, statement):
+    assert_same(query(spark, small_dir), run_sql(small_dir, statement))
+
+
+def test_on_empty_tables(spark, empty_dir, query, statement):
+    assert_same(query(spark, empty_dir), run_sql(empty_dir, statement))

@@ -1,6 +1,7 @@
 """Settings files and the command line."""
 
 import inspect
+import signal
 
 import pytest
 
@@ -16,7 +17,10 @@ from wardwatch.settings import Settings
 def wardwatch(spark, monkeypatch):
     """Runs the command line on the session of the tests."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda *arguments: cli.main([str(argument) for argument in arguments])
+    handlers = {request: signal.getsignal(request) for request in (signal.SIGINT, signal.SIGTERM)}
+    yield lambda *arguments: cli.main([str(argument) for argument in arguments])
+    for request, handler in handlers.items():
+        signal.signal(request, handler)
 
 
 @pytest.fixture
@@ -39,6 +43,19 @@ def test_a_job_and_a_service_work_on_the_tables_that_the_settings_name(spark, wa
     assert spark.streams.active == []
 
 
+def test_a_signal_stops_a_standing_service_and_the_next_start_goes_on(spark, wardwatch, settings_file, monkeypatch):
+    def start_and_terminate(deployment):
+        service = catalog.SERVICES["scoring"](deployment)
+        signal.raise_signal(signal.SIGTERM)
+        return service
+
+    monkeypatch.setitem(catalog.SERVICES, "terminated", start_and_terminate)
+    wardwatch("serve", "terminated", "--settings", settings_file)
+    assert spark.streams.active == []
+    wardwatch("serve", "scoring", "--settings", settings_file, "--drain")
+    assert rows_of(Deployment(spark, Settings.from_file(settings_file)).read(PREDICTIONS)) == [(1, 0, 7), (2, 1, 7)]
+
+
 def test_a_report_sees_imported_and_written_tables(spark, wardwatch, settings_file, tmp_path):
     wardwatch("run", "score-unscored", "--settings", settings_file)
     wardwatch("report", "anomaly-rates", "--settings", settings_file, "--output", tmp_path / "report")

@@ -6,11 +6,13 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import ODD_ROWS, odd
 from tests.support import add_file, assert_same, at, event, rows_of, run_sql, stopped_at
 from wardwatch.deployment import Deployment
-from wardwatch.plans.ingest import INGESTED_OFFSETS
+from wardwatch.operators.numbering import with_row_numbers
+from wardwatch.plans.ingest import INGESTED_OFFSETS, recover
 from wardwatch.plans.ingest_sql import QUARANTINE_REJECTED_INPUT, ROUTED_COPIES
 from wardwatch.schemas import (
     EVENT_FIELDS,
@@ -78,6 +80,21 @@ def test_ingest_fills_every_sink_exactly_once(run_roughly, inbox):
     assert dict(rows_of(reported)) == Counter(copies["topic"].to_pylist())
 
 
+def test_ingest_fails_rather_than_reuse_ids_that_another_job_took_meanwhile(deploy, monkeypatch):
+    deployment = deploy(odd(TOPIC_MESSAGES))
+
+    def number_during_a_recovery(*arguments, **options):
+        recover(deployment)
+        return with_row_numbers(*arguments, **options)
+
+    with monkeypatch.context() as racing, pytest.raises(StreamingQueryException, match="ConcurrentWriteError"):
+        racing.setattr(ingest, "with_row_numbers", number_during_a_recovery)
+        await_all(ingest.start_ingest(deployment))
+    await_all(ingest.start_ingest(deployment))
+    ids = rows_of(deployment.read(HEALTH_EVENTS).select("id"))
+    assert ids == list(zip(range(1, len(ids) + 1)))
+
+
 def test_the_monitor_flags_and_counts_every_stored_event_once(run_roughly, inbox):
     deployment = run_roughly(ingest.start_monitor, [TOPIC_MESSAGES], PREDICTIONS.name, ingest.ANOMALY_COUNTS.name)
     counts = deployment.keyed_table(ingest.ANOMALY_COUNTS).read()

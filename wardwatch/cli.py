@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import signal
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -69,11 +70,11 @@ def _run(arguments: argparse.Namespace) -> None:
 def _serve(arguments: argparse.Namespace) -> None:
     """Run streaming services until they are interrupted."""
     deployment = _deployment(arguments, "-".join(arguments.services), drain=arguments.drain)
-    signal.signal(signal.SIGTERM, signal.default_int_handler)
-    try:
-        await_all(*(SERVICES[name](deployment) for name in arguments.services))
-    except KeyboardInterrupt:
-        logger.info("stopped; the next start resumes from the checkpoints")
+    interrupted = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: interrupted.set())
+    await_all(*(SERVICES[name](deployment) for name in arguments.services), should_stop=interrupted.is_set)
+    logger.info("stopped; the next start resumes from the checkpoints")
 
 
 def _report(arguments: argparse.Namespace) -> None:

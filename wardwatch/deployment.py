@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardwatch.schemas import LOCATION_COORDINATES, TOPIC_MESSAGES, TRAINING_LINES, TableSchema
 from wardwatch.session import scratch_dir
 from wardwatch.settings import Settings
+from wardwatch.sources.commits import Folder
 from wardwatch.sources.csv_files import read_lines
 from wardwatch.sources.database import DatabaseTable
 from wardwatch.sources.places import default_places
@@ -35,11 +36,10 @@ class Deployment:
         return self.settings.model_dir or self.path("model")
 
     def table(self, schema: TableSchema) -> ParquetTable:
-        path = table_path(self.settings.output_dir, schema)
-        return ParquetTable(self.spark, path, schema, imported=self.settings.inputs.get(schema.name))
+        return ParquetTable(self.spark, self._folder_of(schema), schema, imported=self.settings.inputs.get(schema.name))
 
     def keyed_table(self, schema: TableSchema) -> KeyedTable:
-        return KeyedTable(self.spark, table_path(self.settings.output_dir, schema), schema)
+        return KeyedTable(self.spark, self._folder_of(schema), schema)
 
     def database_table(self, schema: TableSchema) -> DatabaseTable:
         return DatabaseTable(self.spark, self.settings.database, schema)
@@ -74,3 +74,6 @@ class Deployment:
         """The places on the map: the deployment's own table, or else the built-in cities."""
         table = self.table(LOCATION_COORDINATES)
         return default_places(self.spark) if table.is_new() else table.read()
+
+    def _folder_of(self, schema: TableSchema) -> Folder:
+        return Folder(self.spark, table_path(self.settings.output_dir, schema))

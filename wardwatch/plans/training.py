@@ -65,7 +65,7 @@ def retrain_and_rescore(deployment: Deployment) -> DataFrame:
 
 def deploy_model(deployment: Deployment) -> DataFrame:
     """Add the saved tree to ``model_nodes`` as the newest version, which the predictor then uses."""
-    model_nodes = deployment.table(MODEL_NODES)
+    model_nodes = deployment.table(MODEL_NODES).pinned()
     version = model_nodes.last_serial("model_version") + 1
     tree = ModelStore(deployment.spark, deployment.model_dir).load_tree(version)
     return model_nodes.append(tree.to_rows(deployment.spark))

@@ -4,6 +4,7 @@ Every write is one commit. A write that names a ``batch`` happens once however o
 which is what makes a replayed micro-batch harmless.
 """
 
+import dataclasses
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wardwatch.operators.joins import narrow_to, without_known
 from wardwatch.schemas import INPUT_TABLES, TableSchema
 from wardwatch.session import cached
-from wardwatch.sources.commits import ADDED_COMMITS, Commit, Commits, Folder
+from wardwatch.sources.commits import ADDED_COMMITS, Commits, Folder
 
 MAX_CHANGE_SETS = 32
 
@@ -45,6 +46,7 @@ def _read(spark: SparkSession, paths: Sequence[str], schema: TableSchema) -> Dat
     return spark.read.schema(schema.ddl).parquet(*paths).selectExpr(*schema.columns)
 
 
+@dataclasses.dataclass(frozen=True)
 class ParquetTable:
     """A table that is appended to or replaced as a whole.
 
@@ -52,36 +54,45 @@ class ParquetTable:
     never changed, so taking over a large table costs no copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, imported: str | None = None):
-        self.spark = spark
-        self.schema = schema
-        self._folder = Folder(spark, path)
-        self._imported = imported
+    spark: SparkSession
+    folder: Folder
+    schema: TableSchema
+    imported: str | None = None
+    as_of: Commits | None = None
+
+    def commits(self) -> Commits:
+        return self.as_of or Commits(self.folder)
+
+    def pinned(self) -> "ParquetTable":
+        """The table as of now, for one write that depends on what was read. It fails if another comes first."""
+        return dataclasses.replace(self, as_of=self.commits())
 
     def create(self) -> "ParquetTable":
         """Create the table if it is absent, so that readers find it before its first write."""
-        self._folder.create()
+        self.folder.create()
         return self
 
     def is_new(self) -> bool:
         """Whether nothing has been imported or written yet."""
-        return not self._imported and not Commits(self._folder).all
+        return not self.imported and not self.commits().all
 
     def has_batch(self, batch: str) -> bool:
-        return Commits(self._folder).of_batch(batch) is not None
+        return self.commits().of_batch(batch) is not None
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        return self._contents(Commits(self._folder))
+        imported, written = self._paths()
+        if imported and written:
+            return _read(self.spark, imported, self.schema).union(_read(self.spark, written, self.schema))
+        return _read(self.spark, imported or written, self.schema)
 
     def last_serial(self, column: str) -> int:
         """The highest value of a column that rises from commit to commit, or 0 in an empty table.
 
         Only the last commit that has rows is read.
         """
-        current = Commits(self._folder).current
-        imported = [self._imported] if self._reads_imported(current) else []
-        for path in reversed(imported + [commit.path for commit in current]):
+        imported, written = self._paths()
+        for path in reversed(imported + written):
             highest = _read(self.spark, [path], self.schema).agg(F.max(column)).first()[0]
             if highest is not None:
                 return highest
@@ -95,17 +106,17 @@ class ParquetTable:
             rows = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
             return rows.selectExpr(*self.schema.columns)
 
-        appended = follow(f"{self._folder.path}/{ADDED_COMMITS}")
-        if not self._imported:
+        appended = follow(f"{self.folder.path}/{ADDED_COMMITS}")
+        if not self.imported:
             return appended
         # The file source takes a single file only in the form of a pattern.
-        parent, slash, name = self._imported.rpartition("/")
-        single_file = Folder(self.spark, self._imported).is_file()
-        return follow(f"{parent}{slash}{{{name}}}" if single_file else self._imported).union(appended)
+        parent, slash, name = self.imported.rpartition("/")
+        single_file = Folder(self.spark, self.imported).is_file()
+        return follow(f"{parent}{slash}{{{name}}}" if single_file else self.imported).union(appended)
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Append ``rows`` and return them as they were written."""
-        return self._write(Commits(self._folder), rows, replaces=False, batch=batch)
+        return self._write(rows, replaces=False, batch=batch)
 
     def append_new(
         self,
@@ -116,42 +127,37 @@ class ParquetTable:
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Append the rows whose key the table lacks, passed through ``finish``, and return them."""
-        commits = Commits(self._folder)
-        if not self._imported and not commits.all:
-            return self._write(commits, finish(rows), replaces=False, batch=batch)
+        table = self.pinned()
+        if table.is_new():
+            return table.append(finish(rows), batch)
         with cached(rows):
-            fresh = without_known(rows, self._contents(commits), key or self.schema.key)
-            return self._write(commits, finish(fresh), replaces=False, batch=batch)
+            return table.append(finish(without_known(rows, table.read(), key or self.schema.key)), batch)
 
     def replace(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as they were written."""
-        return self.rewrite(lambda _: rows, batch)
+        return self._write(rows, replaces=True, batch=batch)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: str = "") -> DataFrame:
         """Replace the rows by ``change(rows)``. Fails rather than lose rows appended meanwhile."""
-        commits = Commits(self._folder)
-        return self._write(commits, change(self._contents(commits)), replaces=True, batch=batch)
+        table = self.pinned()
+        return table.replace(change(table.read()), batch)
 
     def absorb_imported(self) -> None:
         """Copy the imported rows into the table's own folder, once, so that it stands alone."""
-        if self._reads_imported(Commits(self._folder).current):
+        imported, _ = self._paths()
+        if imported:
             self.rewrite(lambda rows: rows)
 
-    def _reads_imported(self, current: list[Commit]) -> bool:
-        return bool(self._imported) and not (current and current[0].replaces)
-
-    def _contents(self, commits: Commits) -> DataFrame:
-        paths = [commit.path for commit in commits.current]
-        if not self._reads_imported(commits.current):
-            return _read(self.spark, paths, self.schema)
-        imported = _read(self.spark, [self._imported], self.schema)
-        return imported.union(_read(self.spark, paths, self.schema)) if paths else imported
+    def _paths(self) -> tuple[list[str], list[str]]:
+        """Where the current rows lie: in the imported files, unless they were replaced, and in commits."""
+        current = self.commits().current
+        is_replaced = any(commit.replaces for commit in current)
+        return [self.imported] if self.imported and not is_replaced else [], [commit.path for commit in current]
 
-    def _write(self, commits: Commits, rows: DataFrame, *, replaces: bool, batch: str) -> DataFrame:
-        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.types.items()]
-        typed = rows.selectExpr(*casts)
+    def _write(self, rows: DataFrame, *, replaces: bool, batch: str) -> DataFrame:
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.types.items()))
         gathered = typed.hint("rebalance") if self.schema.sparse else typed
-        commit = commits.add(gathered.write.parquet, replaces=replaces, batch=batch)
+        commit = self.commits().add(gathered.write.parquet, replaces=replaces, batch=batch)
         return _read(self.spark, [commit.path], self.schema)
 
 
@@ -162,46 +168,49 @@ class KeyedTable:
     ``MAX_CHANGE_SETS`` upserts the changes are folded into one copy, which keeps reads cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema):
+    def __init__(self, spark: SparkSession, folder: Folder, schema: TableSchema):
         self.schema = schema
-        self._folder = Folder(spark, path)
         changes = TableSchema(schema.name, f"{schema.ddl}, change_no bigint, is_removed boolean")
-        self._changes = ParquetTable(spark, path, changes)
+        self._log = ParquetTable(spark, folder, changes)
 
     def is_new(self) -> bool:
-        return self._changes.is_new()
+        return self._log.is_new()
 
     def has_batch(self, batch: str) -> bool:
-        return self._changes.has_batch(batch)
+        return self._log.has_batch(batch)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet scan."""
-        changes = self._changes.read()
-        if len(Commits(self._folder).all) > 1:
-            changes = self._last_changes(changes)
-        return changes.where("NOT is_removed").selectExpr(*self.schema.columns)
+        return self._current(self._log.pinned())
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or update ``rows`` by key. A row whose optional ``is_removed`` is true deletes its key."""
-        commits = Commits(self._folder)
-        changes = rows.withColumn("change_no", F.lit(commits.next_number))
-        if "is_removed" not in rows.columns:
-            changes = changes.withColumn("is_removed", F.lit(False))
-        if len(commits.current) < MAX_CHANGE_SETS:
-            self._changes.append(changes, batch)
-        else:
-            changes = self._changes.read().union(changes.select(self._changes.schema.columns))
-            self._changes.replace(self._last_changes(changes).where("NOT is_removed"), batch)
+        self._record(self._log.pinned(), rows, batch)
 
     def accumulate(self, rows: DataFrame, batch: str, **combine: Callable[[str], Column]) -> None:
         """Upsert ``rows`` combined with the stored ones, by the aggregate named for each column."""
-        if self.is_new():
-            self.upsert(rows, batch)
+        log = self._log.pinned()
+        if log.is_new():
+            self._record(log, rows, batch)
             return
         with cached(rows):
-            both = rows.unionByName(narrow_to(self.read(), rows, self.schema.key))
+            both = rows.unionByName(narrow_to(self._current(log), rows, self.schema.key))
             totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-            self.upsert(both.groupBy(*self.schema.key).agg(*totals), batch)
+            self._record(log, both.groupBy(*self.schema.key).agg(*totals), batch)
+
+    def _current(self, log: ParquetTable) -> DataFrame:
+        changes = self._last_changes(log.read()) if len(log.commits().current) > 1 else log.read()
+        return changes.where("NOT is_removed").selectExpr(*self.schema.columns)
+
+    def _record(self, log: ParquetTable, rows: DataFrame, batch: str) -> None:
+        changes = rows.withColumn("change_no", F.lit(log.commits().next_number))
+        if "is_removed" not in rows.columns:
+            changes = changes.withColumn("is_removed", F.lit(False))
+        if len(log.commits().current) < MAX_CHANGE_SETS:
+            log.append(changes, batch)
+        else:
+            all_changes = log.read().union(changes.select(log.schema.columns))
+            log.replace(self._last_changes(all_changes).where("NOT is_removed"), batch)
 
     def _last_changes(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.schema.key]

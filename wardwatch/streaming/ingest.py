@@ -96,7 +96,7 @@ def ingest_batch(deployment: Deployment, messages: DataFrame, batch: str) -> Dat
     Its offsets are noted last. Until then a repeat of the batch sees the same records as new, and fills
     exactly the sinks that the first attempt did not reach.
     """
-    events, offsets = deployment.table(HEALTH_EVENTS), deployment.keyed_table(INGESTED_OFFSETS)
+    events, offsets = deployment.table(HEALTH_EVENTS).pinned(), deployment.keyed_table(INGESTED_OFFSETS)
     with cached(unpack_for_storage(_first_deliveries(messages, offsets))) as items:
         numbered = with_row_numbers(storable_events(items), "id", start=events.last_serial("id") + 1)
         stored, *_ = run_together(

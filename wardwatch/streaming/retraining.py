@@ -34,10 +34,11 @@ def start_retraining(deployment: Deployment) -> StreamingQuery:
     service has fitted has seen any of them.
     """
     spark = deployment.spark
-    labelled, model_nodes = deployment.table(LABELLED_SO_FAR), deployment.table(MODEL_NODES)
+    labelled = deployment.table(LABELLED_SO_FAR)
     challengers = ModelStore(spark, deployment.path("challengers"))
 
     def challenge(rows: DataFrame, batch: str) -> None:
+        model_nodes = deployment.table(MODEL_NODES).pinned()
         added = labelled.append(with_split(usable_rows(rows), TRAINING_EVENTS.key), batch)
         if model_nodes.has_batch(batch) or added.where("split = 'train'").isEmpty():
             return

@@ -56,11 +56,11 @@ def start_upserts(deployment: Deployment, aggregate: DataFrame, table: KeyedTabl
     return start(deployment, table.schema.name, aggregate, upsert, output_mode="update")
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
+def await_all(*queries: StreamingQuery, should_stop: Callable[[], bool] = lambda: False) -> None:
+    """Wait until all queries have ended. Stop them as soon as one fails or ``should_stop`` says so."""
     try:
         running = list(queries)
-        while running:
+        while running and not should_stop():
             running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:
         for query in queries:

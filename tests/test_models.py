@@ -1,4 +1,4 @@
-"""Fitting, saving, choosing and deploying models, judged on rows that they have not seen."""
+"""Fitting, saving, choosing and deploying models, measured on rows that they have not seen."""
 
 from collections import Counter
 from datetime import date
@@ -197,11 +197,13 @@ def test_the_running_scorer_switches_only_to_a_better_model(deploy, inbox):
     assert rows_of(deployment.read(retraining.MODEL_TRIALS).select("promoted_version")) == [(None,), (1,), (2,)]
 
 
-def test_retraining_that_stops_midway_promotes_its_model_once(deploy):
+def test_retraining_that_stops_midway_promotes_its_model_once_and_ignores_a_trickle(deploy, inbox):
     deployment = deploy(odd(TRAINING_EVENTS, HEALTH_EVENTS))
     with stopped_at(MODEL_NODES.name):
         await_all(retraining.start_retraining(deployment))
     await_all(*retraining.start_self_updating_scoring(deployment))
     versions = Counter(rows_of(deployment.read(PREDICTIONS).select("model_version")))
     assert versions == {(1,): sum(row[-1] is not None for row in ODD_ROWS[HEALTH_EVENTS])}
+    add_file(inbox, TRAINING_EVENTS, _history("low", range(5000, 5010)))
+    await_all(retraining.start_retraining(deployment))
     assert deployment.read(retraining.MODEL_TRIALS).count() == 1

@@ -49,6 +49,18 @@ def test_a_repeated_batch_is_written_once(deploy, counts):
     assert rows_of(table.read()) == [(1, 10), (2, 20)]
 
 
+def test_a_stream_checks_its_keys_against_every_other_writer_but_not_against_itself(deploy, counts, monkeypatch):
+    table = deploy({}).table(COUNTS)
+    with monkeypatch.context() as no_search:
+        no_search.delattr(tables, "without_known")
+        table.append_new(counts((1, 10)), batch="first-0")
+        table.append_new(counts((2, 20)), batch="first-1")
+    table.append_new(counts((2, 21), (3, 30)))
+    table.append_new(counts((1, 11), (4, 40)), batch="second-0")
+    table.append_new(counts((3, 31), (4, 41), (5, 50)), batch="first-2")
+    assert rows_of(table.read()) == [(1, 10), (2, 20), (3, 30), (4, 40), (5, 50)]
+
+
 def test_imported_rows_are_read_in_place_and_never_changed(spark, deploy, inbox, counts):
     table = deploy({COUNTS: [(1, 10), (7, None)]}).table(COUNTS)
     assert rows_of(table.append_new(counts((7, 70), (8, 80)))) == [(8, 80)]

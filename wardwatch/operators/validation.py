@@ -17,8 +17,8 @@ _REASON = f"""
 
 def with_verdict(items: DataFrame) -> DataFrame:
     """Add ``reason``, null unless the item is rejected, and ``is_storable``. An empty list is neither."""
-    judged = items.selectExpr("*", f"{_REASON} AS reason")
-    return judged.selectExpr("*", "fault IS NULL AND reason IS NULL AS is_storable")
+    with_reason = items.selectExpr("*", f"{_REASON} AS reason")
+    return with_reason.selectExpr("*", "fault IS NULL AND reason IS NULL AS is_storable")
 
 
 def storable_events(items: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def frequent_patterns(events: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def rarity_ranking(events: DataFrame) -> DataFrame:
-    """Rank all events by how improbable they are, judged only by the other events.
+    """Rank all events by how improbable they are, measured only against the other events.
 
     ``rarity`` is the negative logarithm of P(type) * P(location) * P(severity | type) * P(phrase | type),
     where the phrase is the details without the words that hold digits, such as case numbers.

@@ -41,7 +41,7 @@ RECENT_EVENTS = TableSchema(
 
 
 def flag_events(events: DataFrame, tree: Tree, *kept: str) -> DataFrame:
-    """Rows for the predictions table, one per dated event. The model cannot judge an event without a time."""
+    """Rows for the predictions table, one per dated event. The model cannot score an event without a time."""
     return events.where("ingested_at IS NOT NULL").select(
         "id", tree.flag("ingested_at").alias("is_anomaly"), F.lit(tree.version).alias("model_version"), *kept
     )

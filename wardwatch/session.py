@@ -55,7 +55,13 @@ def build_session(app_name: str, config: Mapping[str, str] | None = None) -> Spa
 
 def local_session(app_name: str, cores: int, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine alone, for trials and tests."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), **PLAIN_DISK}
+    local = {
+        **PLAIN_DISK,
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Opening a local file is cheap, so even a table of a few megabytes is worth several tasks.
+        "spark.sql.files.openCostInBytes": "1m",
+    }
     return build_session(app_name, {**local, **(config or {})})
 
 

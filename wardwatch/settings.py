@@ -29,6 +29,7 @@ class Settings:
         drain: Stop each service once it has handled the input that was there when it started.
         interval: Time between two micro-batches of a service.
         scoring_interval: The same for the services that train and score.
+        retrain_growth: By what share the labelled rows must have grown before the service fits again.
         max_batch_bytes: Most bytes of input files that one micro-batch takes; the rest waits.
         kafka_source: Kafka options of the input topic, read instead of the ``topic_messages`` table.
         kafka_sink: Kafka options of the derived topics, written instead of Parquet folders.
@@ -44,6 +45,7 @@ class Settings:
     drain: bool = False
     interval: str = "10 seconds"
     scoring_interval: str = "10 minutes"
+    retrain_growth: float = 0.1
     max_batch_bytes: int = 64 * 2**30
     kafka_source: Mapping[str, str] = field(default_factory=dict, repr=False)
     kafka_sink: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -79,6 +79,11 @@ class Commit:
         number, kind, *batch = path.rpartition("commit=")[2].split("-", 2)
         return cls(path, int(number), kind == "all", "".join(batch))
 
+    def shares_stream_with(self, batch: str) -> bool:
+        """Whether this commit came from the same stream as ``batch``. Batches are named ``<stream>-<number>``."""
+        stream = batch.rpartition("-")[0]
+        return bool(stream) and self.batch.rpartition("-")[0] == stream
+
 
 class Commits:
     """The commits that a folder holds at one moment."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardwatch.operators.joins import narrow_to, without_known
 from wardwatch.schemas import INPUT_TABLES, TableSchema
 from wardwatch.session import cached
-from wardwatch.sources.commits import ADDED_COMMITS, Commits, Folder
+from wardwatch.sources.commits import ADDED_COMMITS, Commit, Commits, Folder
 
 MAX_CHANGE_SETS = 32
 
@@ -81,18 +81,15 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        imported, written = self._paths()
-        if imported and written:
-            return _read(self.spark, imported, self.schema).union(_read(self.spark, written, self.schema))
-        return _read(self.spark, imported or written, self.schema)
+        return self._rows_of(*self._parts())
 
     def last_serial(self, column: str) -> int:
         """The highest value of a column that rises from commit to commit, or 0 in an empty table.
 
         Only the last commit that has rows is read.
         """
-        imported, written = self._paths()
-        for path in reversed(imported + written):
+        imported, commits = self._parts()
+        for path in reversed(imported + [commit.path for commit in commits]):
             highest = _read(self.spark, [path], self.schema).agg(F.max(column)).first()[0]
             if highest is not None:
                 return highest
@@ -126,12 +123,19 @@ class ParquetTable:
         key: Sequence[str] = (),
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """Append the rows whose key the table lacks, passed through ``finish``, and return them."""
+        """Append the rows whose key the table lacks, passed through ``finish``, and return them.
+
+        A stream brings each key once, so its own earlier batches are not searched. Otherwise every batch would
+        cost more than the one before.
+        """
         table = self.pinned()
-        if table.is_new():
+        imported, commits = table._parts()
+        foreign = [commit for commit in commits if not commit.shares_stream_with(batch)]
+        if not imported and not foreign:
             return table.append(finish(rows), batch)
         with cached(rows):
-            return table.append(finish(without_known(rows, table.read(), key or self.schema.key)), batch)
+            fresh = without_known(rows, self._rows_of(imported, foreign), key or self.schema.key)
+            return table.append(finish(fresh), batch)
 
     def replace(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as they were written."""
@@ -144,15 +148,21 @@ class ParquetTable:
 
     def absorb_imported(self) -> None:
         """Copy the imported rows into the table's own folder, once, so that it stands alone."""
-        imported, _ = self._paths()
+        imported, _ = self._parts()
         if imported:
             self.rewrite(lambda rows: rows)
 
-    def _paths(self) -> tuple[list[str], list[str]]:
+    def _parts(self) -> tuple[list[str], list[Commit]]:
         """Where the current rows lie: in the imported files, unless they were replaced, and in commits."""
         current = self.commits().current
         is_replaced = any(commit.replaces for commit in current)
-        return [self.imported] if self.imported and not is_replaced else [], [commit.path for commit in current]
+        return [self.imported] if self.imported and not is_replaced else [], current
+
+    def _rows_of(self, imported: list[str], commits: list[Commit]) -> DataFrame:
+        written = [commit.path for commit in commits]
+        if imported and written:
+            return _read(self.spark, imported, self.schema).union(_read(self.spark, written, self.schema))
+        return _read(self.spark, imported or written, self.schema)
 
     def _write(self, rows: DataFrame, *, replaces: bool, batch: str) -> DataFrame:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.types.items()))

@@ -1,6 +1,7 @@
 """Retraining as labelled rows arrive, with the running scorer switching to each better model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardwatch.deployment import Deployment
@@ -9,8 +10,7 @@ from wardwatch.models.features import usable_rows, with_split
 from wardwatch.models.fitting import TrainingSet, decision_tree
 from wardwatch.models.metrics import Confusion
 from wardwatch.models.store import ModelStore
-from wardwatch.models.tree import Tree
-from wardwatch.plans.scoring import deployed_tree
+from wardwatch.models.tree import Tree, load_newest_tree
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS, TRAINING_EVENTS, TableSchema
 from wardwatch.streaming.scoring import start_scoring
 from wardwatch.streaming.service import POLL_SECONDS, await_all, start
@@ -22,44 +22,53 @@ LABELLED_SO_FAR = TableSchema(
 )
 MODEL_TRIALS = TableSchema(
     "model_trials",
-    "batch string, validation_rows bigint, deployed_accuracy double, challenger_accuracy double, "
+    "batch string, train_rows bigint, validation_rows bigint, deployed_accuracy double, challenger_accuracy double, "
     "promoted_version bigint",
 )
 
 
 def start_retraining(deployment: Deployment) -> StreamingQuery:
-    """After each batch of labelled rows, fit a challenger on all so far and deploy it if it is better.
+    """As labelled rows arrive, fit a challenger on all so far and deploy it if it is better.
 
-    Both trees are measured on the same held-out rows. A row's split never changes, so no tree that this
-    service has fitted has seen any of them.
+    A fit waits until the rows have grown by ``retrain_growth`` since the last one. So all fits together cost a
+    fixed multiple of the largest, however many batches there are.
     """
-    spark = deployment.spark
-    labelled = deployment.table(LABELLED_SO_FAR)
-    challengers = ModelStore(spark, deployment.path("challengers"))
+    labelled, trials = deployment.table(LABELLED_SO_FAR), deployment.table(MODEL_TRIALS)
 
-    def challenge(rows: DataFrame, batch: str) -> None:
-        model_nodes = deployment.table(MODEL_NODES).pinned()
-        added = labelled.append(with_split(usable_rows(rows), TRAINING_EVENTS.key), batch)
-        if model_nodes.has_batch(batch) or added.where("split = 'train'").isEmpty():
-            return
+    def learn_from_batch(rows: DataFrame, batch: str) -> None:
+        labelled.append(with_split(usable_rows(rows), TRAINING_EVENTS.key), batch)
         history = labelled.read()
-        challengers.save(TrainingSet.of(history.where("split = 'train'")).fit(decision_tree()))
-        challenger = challengers.load_tree(model_nodes.last_serial("model_version") + 1)
+        train_rows = history.where("split = 'train'").count()
+        last_fitted = trials.read().where(F.col("batch") != batch).agg(F.max("train_rows")).first()[0] or 0
+        if train_rows > last_fitted * (1 + deployment.settings.retrain_growth):
+            _challenge(deployment, history, train_rows, batch)
+
+    rows = deployment.stream(TRAINING_EVENTS)
+    return start(deployment, "retraining", rows, learn_from_batch, interval=deployment.settings.scoring_interval)
 
-        def measure(tree: Tree) -> Confusion:
-            held_out = history.where("split = 'validation'")
-            return Confusion.of(held_out.withColumn("prediction", tree.flag("event_time")))
 
-        new = measure(challenger)
-        old = None if model_nodes.is_new() else measure(deployed_tree(deployment))
-        wins = old is None or new.correct > old.correct
-        trial = (batch, new.rows, old and old.accuracy, new.accuracy, challenger.version if wins else None)
-        deployment.table(MODEL_TRIALS).append(literal_rows(spark, [trial], MODEL_TRIALS.ddl), batch)
-        if wins:
-            model_nodes.append(challenger.to_rows(spark), batch)
+def _challenge(deployment: Deployment, history: DataFrame, train_rows: int, batch: str) -> None:
+    """Measure a new tree and the deployed one on the same held-out rows, note the trial and promote a winner.
 
-    rows = deployment.stream(TRAINING_EVENTS)
-    return start(deployment, "retraining", rows, challenge, interval=deployment.settings.scoring_interval)
+    A row's split never changes, so no tree that this service has fitted has seen any of those rows.
+    """
+    spark, model_nodes = deployment.spark, deployment.table(MODEL_NODES).pinned()
+    if model_nodes.has_batch(batch):
+        return
+    challengers = ModelStore(spark, deployment.path("challengers"))
+    challengers.save(TrainingSet.of(history.where("split = 'train'")).fit(decision_tree()))
+    challenger = challengers.load_tree(model_nodes.last_serial("model_version") + 1)
+
+    def measure(tree: Tree) -> Confusion:
+        return Confusion.of(history.where("split = 'validation'").withColumn("prediction", tree.flag("event_time")))
+
+    new = measure(challenger)
+    old = None if model_nodes.is_new() else measure(load_newest_tree(model_nodes.read()))
+    wins = old is None or new.correct > old.correct
+    trial = (batch, train_rows, new.rows, old and old.accuracy, new.accuracy, challenger.version if wins else None)
+    deployment.table(MODEL_TRIALS).append(literal_rows(spark, [trial], MODEL_TRIALS.ddl), batch)
+    if wins:
+        model_nodes.append(challenger.to_rows(spark), batch)
 
 
 def start_self_updating_scoring(deployment: Deployment) -> list[StreamingQuery]:

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.support import frame, plan_of
+from tests.odd_tables import ODD_ROWS
+from tests.support import frame, plan_of, rows_of
 from wardwatch.operators.joins import narrow_to
-from wardwatch.plans import anomalies, dashboard, log_audits, maps, outbreaks, scoring, scoring_audits
-from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS
+from wardwatch.plans import anomalies, dashboard, ingest, log_audits, maps, outbreaks, scoring, scoring_audits
+from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS, TOPIC_MESSAGES
 from wardwatch.sources.tables import read_table, read_tables
 
 
@@ -54,6 +55,16 @@ def test_the_newest_anomalies_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(anomalies.latest_anomalies_per_location(spark, odd_dir)))
 
 
+def test_the_furthest_commits_reach_the_scan_and_the_join_applies_the_rest(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "_MAX_PUSHED_POSITIONS", 1)
+    starts = {0: 20, 1: 2**16}
+    messages = read_table(spark, odd_dir, TOPIC_MESSAGES)
+    pending = ingest.uncommitted(messages, frame(spark, "partition_id bigint, next_offset bigint", starts.items()))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,65536\)", plan_of(pending))
+    expected = sorted(row for row in ODD_ROWS[TOPIC_MESSAGES] if row[1] >= starts.get(row[0], 0))
+    assert rows_of(pending.select(messages.columns)) == expected
+
+
 def test_a_small_batch_reads_only_its_range_of_a_large_table(spark, odd_dir):
     narrowed = narrow_to(read_table(spark, odd_dir, PREDICTIONS), frame(spark, "id bigint", [(5,), (9,)]), ["id"])
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,5\), LessThanOrEqual\(id,9\)", plan_of(narrowed))

@@ -17,7 +17,8 @@ def test_panels_switch_together_and_survive_a_failed_refresh(deploy, inbox):
         shown()
     dashboard.publish_panels(deployment)
     before = shown()
-    assert before["map"] == [("Paris", "low", at(), 48.8566, 2.3522, "green")]
+    popup = "Location: Paris<br>Severity: low<br>Timestamp: 2024-12-02 00:00:00"
+    assert before["map"] == [("Paris", "low", at(), 48.8566, 2.3522, "green", 1, popup)]
 
     add_file(inbox, HEALTH_EVENTS, [event(3, at(hours=1), "Paris", "high", "emergency_incident")])
     with stopped_at("dashboard"):

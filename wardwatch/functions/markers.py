@@ -36,3 +36,8 @@ def marker_popup() -> Column:
     shown = F.coalesce(padded, time, F.lit("NaT"))
     text = F.format_string("Location: %s<br>Severity: %s<br>Timestamp: %s", "location", "severity", shown)
     return text.alias("popup")
+
+
+def marker_columns() -> list[Column]:
+    """All that the map needs besides coordinates. Every place weighs the same in the heat layer."""
+    return [marker_color(), F.lit(1).alias("heat_weight"), marker_popup()]

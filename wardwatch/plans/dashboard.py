@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
-from wardwatch.functions.markers import marker_color, newest, newest_in_group
+from wardwatch.functions.markers import marker_columns, newest, newest_in_group
 from wardwatch.functions.times import week_of
 from wardwatch.operators.numbering import with_rank
 from wardwatch.schemas import EVENT_FIELDS, HEALTH_EVENTS, LOCATION_COORDINATES
@@ -21,7 +21,10 @@ PANELS = {
     "types": "event_type string, event_count bigint",
     "type_shares": "event_type string, share double",
     "latest": "location string, severity string, ingested_at timestamp_ntz",
-    "map": "location string, severity string, ingested_at timestamp_ntz, lat double, lon double, color string",
+    "map": (
+        "location string, severity string, ingested_at timestamp_ntz, lat double, lon double, "
+        "color string, heat_weight int, popup string"
+    ),
 }
 
 
@@ -111,7 +114,7 @@ def panels(events: DataFrame, places: DataFrame) -> dict[str, DataFrame]:
         "types": types,
         "type_shares": with_share(types).drop("event_count"),
         "latest": summary.orderBy(F.desc("event")).limit(1).select(shown),
-        "map": markers.join(places, "location").select("*", marker_color()),
+        "map": markers.join(places, "location").select("*", *marker_columns()),
     }
 
 

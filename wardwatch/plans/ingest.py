@@ -31,6 +31,8 @@ from wardwatch.sources.tables import read_table
 # One bit for every record that ingest has handled, by which the service recognises a redelivery.
 INGESTED_OFFSETS = TableSchema("ingested_offsets", "partition_id bigint, offset_block bigint, mask bigint", MASK_KEY)
 
+_MAX_PUSHED_POSITIONS = 64
+
 
 def unpack_for_storage(records: DataFrame) -> DataFrame:
     """The items of ``records`` with what the quarantine and the derived topics keep of the input."""
@@ -65,6 +67,18 @@ def start_positions(commits: DataFrame, group: str) -> DataFrame:
     return own.groupBy("partition_id").agg(last).select("partition_id", "last.*")
 
 
+def uncommitted(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records at or above their partition's start, with the columns of ``starts``.
+
+    The furthest starts are also pushed into the scan, which can then skip the files that lie below them.
+    """
+    furthest = starts.orderBy(F.desc("next_offset")).take(_MAX_PUSHED_POSITIONS)
+    not_below = [f"(partition_id <> {row.partition_id} OR msg_offset >= {row.next_offset})" for row in furthest]
+    candidates = messages.where(" AND ".join(not_below) or "true")
+    positioned = lookup(candidates, starts, ["partition_id"], spread_by="msg_offset")
+    return positioned.where("next_offset IS NULL OR msg_offset >= next_offset")
+
+
 def backfill(deployment: Deployment) -> DataFrame:
     """Load all that the topic retains into the events table, dated by ``sent_at``; returns the new rows."""
     items, _ = run_together(
@@ -78,9 +92,8 @@ def resume(deployment: Deployment) -> DataFrame:
     """Ingest what the consumer group has not committed, then commit it; returns the new events."""
     group = deployment.settings.consumer_group
     commits = deployment.table(OFFSET_COMMITS)
-    starts = start_positions(commits.read(), group)
-    positioned = lookup(deployment.messages(), starts, ["partition_id"], spread_by="msg_offset")
-    items = _snapshot(positioned.where("next_offset IS NULL OR msg_offset >= next_offset"))
+    starts = materialize(start_positions(commits.read(), group))
+    items = _snapshot(uncommitted(deployment.messages(), starts))
     stored = _store(deployment, items, clock_time(), route=True)
     after_last_commit = F.expr("max(committed_at) + INTERVAL 1 MICROSECOND")
     reached = items.groupBy("partition_id").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.literals import array_literal
-from wardwatch.functions.markers import marker_color, marker_popup, newest_in_group
+from wardwatch.functions.markers import marker_color, marker_columns, newest_in_group
 from wardwatch.functions.times import week_of
 from wardwatch.operators.calendar import for_each_day, summarise_days
 from wardwatch.operators.proximity import join_similar
@@ -28,7 +28,7 @@ def markers(events: DataFrame, places: DataFrame) -> DataFrame:
     by_severity = events.groupBy("location", "severity").agg(newest_in_group("severity").alias("event"))
     latest = by_severity.groupBy("location").agg(F.max("event").alias("event"))
     placed = latest.join(places, "location").select("location", "lat", "lon", "event.severity", "event.ingested_at")
-    return placed.select("*", marker_color(), F.lit(1).alias("heat_weight"), marker_popup())
+    return placed.select("*", *marker_columns())
 
 
 def marker_history(events: DataFrame, places: DataFrame) -> DataFrame:

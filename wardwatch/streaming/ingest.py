@@ -5,6 +5,8 @@ far are kept in a table as one bit each, and a batch reads only the blocks that
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +86,8 @@ def start_deduplication(deployment: Deployment) -> StreamingQuery:
     unique, offsets = deployment.table(UNIQUE_MESSAGES).create(), deployment.keyed_table(UNIQUE_OFFSETS)
 
     def copy_batch(messages: DataFrame, batch: str) -> None:
-        written = unique.append(_first_deliveries(messages, offsets), batch)
+        with _first_deliveries(messages, offsets) as records:
+            written = unique.append(records, batch)
         offsets.accumulate(offset_masks(written), batch, mask=F.bit_or)
 
     return start(deployment, "deduplication", deployment.message_stream(), copy_batch)
@@ -97,7 +100,7 @@ def ingest_batch(deployment: Deployment, messages: DataFrame, batch: str) -> Dat
     exactly the sinks that the first attempt did not reach.
     """
     events, offsets = deployment.table(HEALTH_EVENTS).pinned(), deployment.keyed_table(INGESTED_OFFSETS)
-    with cached(unpack_for_storage(_first_deliveries(messages, offsets))) as items:
+    with _first_deliveries(messages, offsets) as records, cached(unpack_for_storage(records)) as items:
         numbered = with_row_numbers(storable_events(items), "id", start=events.last_serial("id") + 1)
         stored, *_ = run_together(
             deployment.spark,
@@ -111,9 +114,14 @@ def ingest_batch(deployment: Deployment, messages: DataFrame, batch: str) -> Dat
     return stored
 
 
-def _first_deliveries(messages: DataFrame, offsets: KeyedTable) -> DataFrame:
-    records = distinct_records(messages)
-    return records if offsets.is_new() else without_masked(records, offsets.read())
+@contextmanager
+def _first_deliveries(messages: DataFrame, offsets: KeyedTable) -> Iterator[DataFrame]:
+    """The records of a batch that no earlier batch held, each once, from a single read of the topic."""
+    if offsets.is_new():
+        yield distinct_records(messages)
+        return
+    with cached(distinct_records(messages)) as records:
+        yield without_masked(records, offsets.read())
 
 
 def _route(deployment: Deployment, copies: DataFrame, batch: str) -> None:

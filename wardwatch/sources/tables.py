@@ -31,11 +31,11 @@ def read_tables(spark: SparkSession, data_dir: str, *schemas: TableSchema) -> li
     return [read_table(spark, data_dir, schema) for schema in schemas]
 
 
-def tables_in(spark: SparkSession, data_dir: str) -> list[TableSchema]:
+def tables_in(spark: SparkSession, folder: str) -> list[TableSchema]:
     """The input tables that a folder holds."""
-    found = [schema for schema in INPUT_TABLES if Folder(spark, table_path(data_dir, schema)).exists()]
+    found = [schema for schema in INPUT_TABLES if Folder(spark, table_path(folder, schema)).exists()]
     if not found:
-        raise FileNotFoundError(f"{data_dir} holds none of the input tables")
+        raise FileNotFoundError(f"{folder} holds none of the input tables")
     return found
 
 

@@ -10,6 +10,7 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +30,10 @@ _BETWEEN_ELEMENTS = re.compile(f"[{_JSON_SPACE},]*")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
+class _UnusablePayload(Exception):
+    """A payload holds no element. The message is its fault."""
+
+
 class _Number(str):
     """A JSON number, kept as it was written."""
 
@@ -86,53 +91,64 @@ def _expand(records: DataFrame, to_rows: Callable[[pa.RecordBatch], Iterable], c
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         indices, *values = list(zip(*to_rows(batch))) or [()] * (len(columns) + 1)
         expanded = batch.select(list(carried)).take(pa.array(indices, pa.int32()))
-        added = [_as_array(column, _ARROW_TYPES[kind]) for column, kind in zip(values, columns.values())]
+        added = [_as_array(column, _ARROW_TYPES[kind]) for column, kind in zip(values, columns.values(), strict=True)]
         return pa.record_batch([*expanded.columns, *added], names=[*carried, *columns])
 
     ddl = ", ".join(f"{name} {kind}" for name, kind in (carried | columns).items())
     return records.mapInArrow(partial(map, convert), ddl)
 
 
-def _decode(payload: bytes | None, decoder: json.JSONDecoder) -> tuple[str | None, dict | list, str]:
-    """A payload's fault, or else its object or non-empty list, and its text."""
+def _decode(payload: bytes | None, decoder: json.JSONDecoder) -> tuple[dict | list, str]:
+    """A payload's object or non-empty list, and its text."""
     if payload is None:
-        return "null_value", {}, ""
+        raise _UnusablePayload("null_value")
     try:
         text = payload.decode().strip(_JSON_SPACE)
         value, end = decoder.raw_decode(text)
     except UnicodeDecodeError:
-        return "bad_utf8", {}, ""
+        raise _UnusablePayload("bad_utf8") from None
     except (ValueError, RecursionError):
-        return "malformed_json", {}, ""
+        raise _UnusablePayload("malformed_json") from None
     if end < len(text):
-        return "malformed_json", {}, ""
+        raise _UnusablePayload("malformed_json")
     if type(value) is dict or (type(value) is list and value):
-        return None, value, text
-    return "empty_list" if value == [] else "unsupported_shape", {}, ""
+        return value, text
+    raise _UnusablePayload("empty_list" if value == [] else "unsupported_shape")
 
 
 def _items(batch: pa.RecordBatch, keep_raw: bool = False, aborted_tails: bool = False) -> Iterator[tuple]:
     """Yield ``(row in the batch, pos, fault, event, raw)`` for every item of every payload."""
     decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_Number)
     for row, payload in enumerate(batch.column("payload").to_numpy(zero_copy_only=False)):
-        fault, value, text = _decode(payload, decoder)
-        if type(value) is dict:
-            if not aborted_tails:
-                yield row, -1 if fault else 0, fault, value, payload
-            continue
-        start = end = 1
-        in_tail = False
-        for pos, element in enumerate(value):
-            if keep_raw:
-                start = _BETWEEN_ELEMENTS.match(text, end).end()
-                end = decoder.raw_decode(text, start)[1]
-            is_object = type(element) is dict
-            if in_tail == aborted_tails:
-                if is_object:
-                    yield row, pos, None, element, text[start:end]
-                else:
-                    yield row, pos, "non_object_element", {}, payload
-            in_tail |= not is_object
+        try:
+            value, text = _decode(payload, decoder)
+        except _UnusablePayload as fault:
+            head, tail = [(row, -1, str(fault), {}, payload)], []
+        else:
+            if type(value) is dict:
+                head, tail = [(row, 0, None, value, payload)], []
+            else:
+                texts = _element_texts(text, decoder) if keep_raw else repeat(None)
+                head, tail = _split_list(row, zip(value, texts), payload)
+        yield from tail if aborted_tails else head
+
+
+def _split_list(row: int, elements: Iterable[tuple], payload: bytes) -> tuple[list[tuple], list[tuple]]:
+    """The items of a list up to and including its first non-object, and the items behind that."""
+    items = [
+        (row, pos, None, element, text) if type(element) is dict else (row, pos, "non_object_element", {}, payload)
+        for pos, (element, text) in enumerate(elements)
+    ]
+    end = next((pos + 1 for _, pos, fault, _, _ in items if fault), len(items))
+    return items[:end], items[end:]
+
+
+def _element_texts(text: str, decoder: json.JSONDecoder) -> Iterator[str]:
+    """Each element of a valid JSON list as it was written."""
+    end = 1
+    while (start := _BETWEEN_ELEMENTS.match(text, end).end()) < len(text) - 1:
+        _, end = decoder.raw_decode(text, start)
+        yield text[start:end]
 
 
 def _fields(event: dict) -> tuple:
@@ -149,7 +165,9 @@ def _fields(event: dict) -> tuple:
 
 def _item_rows(batch: pa.RecordBatch, keep_raw: bool, aborted_tails: bool) -> list[tuple]:
     items = _items(batch, keep_raw, aborted_tails)
-    return [(row, pos, fault) + _fields(event) + (raw,) for row, pos, fault, event, raw in items]
+    if keep_raw:
+        return [(row, pos, fault) + _fields(event) + (raw,) for row, pos, fault, event, raw in items]
+    return [(row, pos, fault) + _fields(event) for row, pos, fault, event, _ in items]
 
 
 def _key_rows(batch: pa.RecordBatch) -> Iterator[tuple]:

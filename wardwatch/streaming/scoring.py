@@ -12,6 +12,7 @@ from wardwatch.operators.joins import lookup, narrow_to
 from wardwatch.plans.scoring import deployed_tree, flag_events, quarantine_undated
 from wardwatch.schemas import EVENT_FIELDS, HEALTH_EVENTS, LOCATION_COORDINATES, MODEL_NODES, PREDICTIONS, TableSchema
 from wardwatch.session import cached, run_together
+from wardwatch.sources.tables import KeyedTable
 from wardwatch.streaming.service import await_all, start
 
 RATE_WINDOW = "60 minutes"
@@ -83,32 +84,37 @@ def start_alerts(deployment: Deployment) -> StreamingQuery:
     miss slow flags. Ids are unique on both sides, so a row needs to wait only until its partner arrives.
     """
     alerts, unmatched = deployment.table(ALERTS).create(), deployment.keyed_table(UNMATCHED)
-    is_event, is_flag = "event_type IS NOT NULL", "is_flagged IS NOT NULL"
-    is_alert = f"{is_event} AND is_flagged"
-    # A new single row starts to wait, and a waiting row that found its partner is removed.
-    changes_waiting = "is_removed = has_waited"
+    is_alert = F.expr("is_paired AND is_flagged")
+    starts_or_stops_waiting = F.expr("(NOT is_paired AND NOT has_waited) OR (is_paired AND has_waited)")
 
     def match_batch(arrivals: DataFrame, batch: str) -> None:
-        halves = arrivals.withColumn("has_waited", F.lit(False))
-        if not unmatched.is_new():
-            waiting = narrow_to(unmatched.read(), arrivals, UNMATCHED.key)
-            halves = halves.unionByName(waiting.withColumn("has_waited", F.lit(True)))
-        events = halves.where(is_event).drop("is_flagged")
-        flags = halves.where(is_flag).selectExpr("id", "is_flagged", "has_waited AS flag_has_waited")
-        paired = events.join(flags, "id", "full").selectExpr(
-            *UNMATCHED.columns,
-            f"{is_event} AND {is_flag} AS is_removed",
-            "coalesce(has_waited OR flag_has_waited, false) AS has_waited",
-        )
-        with cached(paired.where(f"{is_alert} OR {changes_waiting}")) as outcomes:
+        with cached(_pair(arrivals, unmatched).where(is_alert | starts_or_stops_waiting)) as outcomes:
             alerts.append(lookup(outcomes.where(is_alert), deployment.places(), ["location"], spread_by="id"), batch)
-            unmatched.upsert(outcomes.where(changes_waiting), batch)
+            # Last, so that a repeat of the batch still finds the partners that were waiting.
+            changes = outcomes.where(starts_or_stops_waiting).withColumnRenamed("is_paired", "is_removed")
+            unmatched.upsert(changes, batch)
 
     events = deployment.stream(HEALTH_EVENTS, "id", "event_type", "severity", "location", "ingested_at")
-    flags = deployment.stream(PREDICTIONS).selectExpr("id", "is_anomaly <=> 1 AS is_flagged")
+    flags = deployment.stream(PREDICTIONS, "id", "is_anomaly <=> 1 AS is_flagged")
     return start(deployment, ALERTS.name, events.unionByName(flags, allowMissingColumns=True), match_batch)
 
 
+def _pair(arrivals: DataFrame, unmatched: KeyedTable) -> DataFrame:
+    """Join the arriving events and flags with each other and with those that wait, into one row per id."""
+    halves = arrivals.withColumn("has_waited", F.lit(False))
+    if not unmatched.is_new():
+        waiting = narrow_to(unmatched.read(), arrivals, UNMATCHED.key)
+        halves = halves.unionByName(waiting.withColumn("has_waited", F.lit(True)))
+    has_event, has_flag = "event_type IS NOT NULL", "is_flagged IS NOT NULL"
+    events = halves.where(has_event).drop("is_flagged")
+    flags = halves.where(has_flag).selectExpr("id", "is_flagged", "has_waited AS flag_has_waited")
+    return events.join(flags, "id", "full").selectExpr(
+        *UNMATCHED.columns,
+        f"{has_event} AND {has_flag} AS is_paired",
+        "coalesce(has_waited OR flag_has_waited, false) AS has_waited",
+    )
+
+
 def score_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the predictor as a service that scores every stored event once; returns the predictions table."""
     deployment = Deployment.scratch(spark, data_dir, HEALTH_EVENTS, MODEL_NODES)

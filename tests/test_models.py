@@ -13,7 +13,14 @@ from tests.support import add_file, at, event, frame, rows_of, run_sql, stopped_
 from wardwatch.deployment import Deployment
 from wardwatch.models.depths import confusion_by_depth
 from wardwatch.models.features import CALENDAR, CATEGORIES, TRAINER_NAMES, usable_rows, with_split
-from wardwatch.models.fitting import MAX_BINS, TrainingSet, as_trainer_input, decision_tree, with_prediction
+from wardwatch.models.fitting import (
+    MAX_BINS,
+    TrainingSet,
+    as_trainer_input,
+    decision_tree,
+    random_forest,
+    with_prediction,
+)
 from wardwatch.models.metrics import Confusion
 from wardwatch.models.store import ModelStore
 from wardwatch.plans import model_selection, scoring, training, training_data
@@ -118,6 +125,14 @@ def test_a_pipeline_saved_by_plain_mllib_can_be_deployed(spark, deploy, tmp_path
     assert set(rows_of(with_prediction(rows, model).select("prediction", flag))) == {(0, 0), (1, 1)}
 
 
+def test_a_forest_cannot_be_deployed(spark, deploy):
+    deployment = deploy({TRAINING_EVENTS: _history("high", range(20))})
+    forest = TrainingSet.of(usable_rows(deployment.read(TRAINING_EVENTS))).fit(random_forest())
+    ModelStore(spark, deployment.model_dir).save(forest)
+    with pytest.raises(ValueError, match="RandomForest"):
+        training.deploy_model(deployment)
+
+
 def test_a_new_model_replaces_the_old_one_unless_saving_fails(spark, tmp_path):
     train_set = TrainingSet.of(usable_rows(frame(spark, TRAINING_EVENTS.ddl, _history("high", range(20)))))
     stump, tree = (train_set.fit(decision_tree(depth)) for depth in (0, 1))

@@ -1,9 +1,11 @@
 """Everything that can be run on a deployment by name."""
 
 import inspect
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from wardwatch.deployment import Deployment
 from wardwatch.models.tree import load_trees
@@ -32,7 +34,7 @@ from wardwatch.streaming.dashboard import start_hourly_counts, start_live_counts
 from wardwatch.streaming.database import start_event_export, start_flag_export
 from wardwatch.streaming.episodes import start_episodes, start_silences
 from wardwatch.streaming.ingest import start_deduplication, start_ingest, start_monitor
-from wardwatch.streaming.retraining import start_retraining
+from wardwatch.streaming.retraining import start_retraining, start_self_updating_scoring
 from wardwatch.streaming.scoring import start_alerts, start_anomaly_rates, start_scoring
 
 # Batch jobs take the deployment, write to its tables and return what they did.
@@ -63,13 +65,14 @@ JOBS = {
     "extract": scoring.extract_recent,
 }
 
-# Services take the deployment and return their running query.
+# Services take the deployment and return their running query, or a list of them.
 SERVICES = {
     "ingest": start_ingest,
     "monitor": start_monitor,
     "deduplication": start_deduplication,
     "scoring": start_scoring,
     "retraining": start_retraining,
+    "self-updating-scoring": start_self_updating_scoring,
     "alerts": start_alerts,
     "anomaly-rates": start_anomaly_rates,
     "live-counts": start_live_counts,
@@ -154,6 +157,12 @@ REPORT_INPUTS = {
 }
 
 
+def start_services(names: Iterable[str], deployment: Deployment) -> list[StreamingQuery]:
+    """Start some of the ``SERVICES`` and return all their queries."""
+    started = [SERVICES[name](deployment) for name in names]
+    return [query for service in started for query in (service if isinstance(service, list) else [service])]
+
+
 def compute_report(name: str, deployment: Deployment) -> DataFrame:
     """One of the ``REPORTS``, on the deployment's topic and tables as they are now."""
     report = REPORTS[name]

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from wardwatch.catalog import JOBS, REPORTS, SERVICES, compute_report
+from wardwatch.catalog import JOBS, REPORTS, SERVICES, compute_report, start_services
 from wardwatch.deployment import Deployment
 from wardwatch.session import build_session, local_session
 from wardwatch.settings import Settings
@@ -59,7 +59,7 @@ def _list(_: argparse.Namespace) -> None:
     for title, functions in {"Jobs": JOBS, "Services": SERVICES, "Reports": REPORTS}.items():
         print(f"{title}:")
         for name, function in functions.items():
-            print(f"  {name:22}{_summary(function)}")
+            print(f"  {name:24}{_summary(function)}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -73,7 +73,7 @@ def _serve(arguments: argparse.Namespace) -> None:
     interrupted = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: interrupted.set())
-    await_all(*(SERVICES[name](deployment) for name in arguments.services), should_stop=interrupted.is_set)
+    await_all(*start_services(arguments.services, deployment), should_stop=interrupted.is_set)
     logger.info("stopped; the next start resumes from the checkpoints")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Row, SparkSession
 
@@ -32,6 +33,8 @@ class ModelStore:
         """The current model, which must be a decision tree, in the form that the predictor scores."""
         path = self._current_path()
         stages = PipelineModel.load(path).stages
+        if not isinstance(stages[-1], DecisionTreeClassificationModel):
+            raise ValueError(f"the predictor scores single trees, but {path} holds a {type(stages[-1]).__name__}")
         indexers = [stage for stage in stages if isinstance(stage, StringIndexerModel)]
         vocabularies = [labels for indexer in indexers for labels in indexer.labelsArray]
         saved = self._spark.read.parquet(f"{path}/stages/*_{stages[-1].uid}/data").collect()

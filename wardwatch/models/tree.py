@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.literals import literal_rows, sql_string
@@ -85,21 +85,7 @@ class Tree:
 
 def load_trees(model_nodes: DataFrame) -> list[Tree]:
     """Every saved version, oldest first."""
-    return _as_trees(_newest_nodes(model_nodes))
-
-
-def load_newest_tree(model_nodes: DataFrame) -> Tree:
-    """The deployed model, which is the highest version."""
-    rows = _newest_nodes(model_nodes)
-    return _as_trees([row for row in rows if row.model_version == rows[0].model_version])[0]
-
-
-def _newest_nodes(model_nodes: DataFrame) -> list[Row]:
-    nodes = model_nodes.selectExpr("model_version", *Node._fields)
-    return nodes.orderBy(F.desc("model_version")).limit(MAX_LOADED_NODES + 1).collect()
-
-
-def _as_trees(rows: list[Row]) -> list[Tree]:
+    rows = model_nodes.select("model_version", *Node._fields).orderBy("model_version").take(MAX_LOADED_NODES + 1)
     if not rows:
         raise ValueError("model_nodes holds no model")
     if len(rows) > MAX_LOADED_NODES:
@@ -108,4 +94,10 @@ def _as_trees(rows: list[Row]) -> list[Tree]:
     for version, *values in rows:
         node = Node(*values)
         versions[version][node.node_no] = node
-    return [Tree(version, nodes) for version, nodes in sorted(versions.items())]
+    return [Tree(version, nodes) for version, nodes in versions.items()]
+
+
+def load_newest_tree(model_nodes: DataFrame) -> Tree:
+    """The deployed model, which is the highest version. The others are not loaded."""
+    newest = model_nodes.select("model_version").orderBy(F.desc("model_version")).take(1)
+    return load_trees(model_nodes.where(F.col("model_version").isin([row.model_version for row in newest])))[0]

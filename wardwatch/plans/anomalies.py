@@ -40,7 +40,7 @@ def anomaly_rates(events: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def latest_anomalies(events: DataFrame, predictions: DataFrame, count: int = LATEST_PER_LOCATION) -> DataFrame:
-    """The ``count`` newest flagged events of each location.
+    """The newest flagged events of each location, ten by default.
 
     Spark applies the limit inside each task before the shuffle, so a busy location stays small.
     """
@@ -54,7 +54,7 @@ def latest_anomalies(events: DataFrame, predictions: DataFrame, count: int = LAT
 
 
 def explanations(events: DataFrame, tree: Tree) -> DataFrame:
-    """For each event that ``tree`` flags: its last node, that node's confidence and the tests on the way."""
+    """For each event that the tree flags: its last node, that node's confidence and the tests on the way."""
     flagging_nodes = [
         (node.node_no, node.anomaly_share, len(moves), ">".join(moves))
         for node in tree.nodes.values()

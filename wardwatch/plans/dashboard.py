@@ -60,7 +60,7 @@ def ranked_types(events: DataFrame) -> DataFrame:
 
 
 def newest_event(events: DataFrame) -> DataFrame:
-    """The newest row, or none. It is found from two narrow columns and then fetched by id."""
+    """The newest event, or none. It is found from two narrow columns and then fetched by id."""
     found = events.orderBy(F.desc_nulls_last("ingested_at"), F.desc("id")).select("id").take(1)
     return events.where(F.col("id").isin([row.id for row in found])).select("id", *EVENT_FIELDS, "ingested_at")
 

@@ -14,7 +14,7 @@ CATCH_UP_MINUTES = 10
 
 
 def pauses(events: DataFrame, min_minutes: int = MIN_OUTAGE_MINUTES) -> DataFrame:
-    """The pauses of more than ``min_minutes`` in which nothing was stored, and the burst after each.
+    """The pauses in which nothing was stored, by default those over half an hour, and the burst after each.
 
     ``catch_up_events`` counts the clock minute in which storing resumed and the nine after it. Events are
     counted per minute first, so the window holds half a million rows per year whatever the traffic.

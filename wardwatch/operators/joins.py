@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_SHARE = 0.001
@@ -11,11 +12,23 @@ HOT_KEY_SHARE = 0.001
 _FIXED_BYTES_PER_VALUE = 16
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for about the size that the expression ``value`` takes in memory."""
+    varying = []
+    if isinstance(kind, StringType | BinaryType):
+        varying = [f"coalesce(octet_length({value}), 0)"]
+    elif isinstance(kind, StructType):
+        varying = [_value_bytes(f"{value}.{field.name}", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        item_bytes = _value_bytes("item", kind.elementType)
+        varying = [f"coalesce(aggregate({value}, 0L, (total, item) -> total + {item_bytes}), 0)"]
+    return " + ".join([f"{_FIXED_BYTES_PER_VALUE}L", *varying])
+
+
 def _total_bytes(rows: DataFrame) -> Column:
-    """Aggregate to about the size that ``rows``, which have no nested columns, take in memory."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_FIXED_BYTES_PER_VALUE * (len(rows.columns) + 1)}L", *texts])
-    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+    """Aggregate to about the size that ``rows`` take in memory."""
+    columns = [_value_bytes(field.name, field.dataType) for field in rows.schema]
+    return F.expr(f"coalesce(sum({' + '.join([f'{_FIXED_BYTES_PER_VALUE}L', *columns])}), 0)")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -23,6 +36,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(_total_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, with a broadcast hint if they measure small. Measuring computes them, so they should be stored."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``dimension`` to ``facts``, any number of which may share one key or have none.
 

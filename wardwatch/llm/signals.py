@@ -1,48 +1,19 @@
 """The counts behind the quality rules, taken from each whole text without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.reuse import computed_once
-from wardwatch.llm.text import SPACED_WORD, items_from, let, sliding, words_of
+from wardwatch.llm.text import SPACED_WORD, items_from, let, positions, words_of
 
 REPEAT_WINDOW = 3
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 
 _LOWER_HALF = 2**32 - 1
 
 
-def _length_without(text: Column, pattern: str) -> Column:
-    return F.length(F.regexp_replace(text, pattern, ""))
-
-
-def _equals_a_neighbour(ordered: Column, at: Column, key) -> Column:
-    own = key(ordered[at])
-    return (own == key(F.get(ordered, at + 1))) | (own == key(F.get(ordered, at - 1)))
-
-
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text holds more than once.
-
-    Sorting numbers that hold a window's hash above its position finds the suspects cheaply. Only those are then
-    sorted by their words, so a clash of hashes changes nothing.
-    """
-    hashes = sliding(words, REPEAT_WINDOW, F.xxhash64)
-    by_hash = F.sort_array(F.transform(hashes, lambda code, start: F.shiftleft(code, 32).bitwiseOR(start)))
-
-    def window_at(packed: Column) -> Column:
-        start = packed.bitwiseAND(_LOWER_HALF).cast("int")
-        return F.struct(F.concat_ws(" ", *items_from(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
-
-    def with_twin(ordered: Column, key) -> Column:
-        return let(ordered, lambda items: F.filter(items, lambda _, at: _equals_a_neighbour(items, at, key)))
-
-    suspects = with_twin(by_hash, lambda packed: F.shiftright(packed, 32))
-    repeats = with_twin(F.sort_array(F.transform(suspects, window_at)), lambda window: window["words"])
-    inside = F.transform(repeats["start"], lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
-    return F.size(F.array_distinct(F.flatten(inside)))
-
-
 def count_signals(docs: DataFrame, **carried: Column) -> DataFrame:
     """One row per row of ``docs``: the ``carried`` expressions and these counts of its ``text``, all 0 if it is null.
 
@@ -53,17 +24,60 @@ def count_signals(docs: DataFrame, **carried: Column) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = (
         docs.select(*[column.alias(name) for name, column in carried.items()], F.ifnull(text, F.lit("")).alias("text"))
+        # Little remains of a text without its white space and small ASCII letters, so classes are counted in that.
+        .withColumn("remarkable", computed_once(F.regexp_replace(text, r"[a-z\s]+", "")))
         .withColumn("lines", computed_once(F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))))
         .withColumn("words", computed_once(words_of(text, SPACED_WORD)))
+        .withColumn("by_hash", _windows_by_hash(words))
     )
+
+    def remarkable_except(pattern: str) -> Column:
+        return F.length(F.regexp_replace("remarkable", pattern, ""))
+
+    word_chars = F.length(F.array_join(words, ""))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.length(text) - _length_without(text, f"{SYMBOL}+"),
-        "n_letters": _length_without(text, r"\P{L}+"),
-        "n_capitals": _length_without(text, r"\P{Lu}+"),
+        "word_chars": word_chars,
+        "n_symbols": remarkable_except(f"[^{SYMBOLS}]+"),
+        "n_letters": word_chars - remarkable_except(r"\p{L}+"),
+        "n_capitals": remarkable_except(r"\P{Lu}+"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("by_hash")),
     }
     return parts.select(*carried, *[count.cast("bigint").alias(name) for name, count in counts.items()])
+
+
+def _windows_by_hash(words: Column) -> Column:
+    """One number per window, which holds its hash above its position, in ascending order."""
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*items_from(words, start, REPEAT_WINDOW)), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(positions(F.size(words) - (REPEAT_WINDOW - 1)), packed))
+
+
+def _repeated_words(words: Column, by_hash: Column) -> Column:
+    """How many words lie in a window that the text holds more than once.
+
+    Only windows with equal hashes are sorted again by their words, so a clash of hashes changes nothing.
+    """
+
+    def window_at(packed: Column) -> Column:
+        start = packed.bitwiseAND(_LOWER_HALF).cast("int")
+        return F.struct(F.concat_ws(" ", *items_from(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
+
+    suspects = _with_a_twin(by_hash, lambda packed: F.shiftright(packed, 32))
+    by_words = F.sort_array(F.transform(suspects, window_at))
+    repeats = let(by_words, lambda windows: _with_a_twin(windows, lambda window: window["words"]))
+    inside = F.transform(repeats["start"], lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
+    return F.size(F.array_distinct(F.flatten(inside)))
+
+
+def _with_a_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose key equals a neighbour's."""
+
+    def has_twin(item: Column, at: Column) -> Column:
+        return (key(item) == key(F.get(ordered, at + 1))) | (key(item) == key(F.get(ordered, at - 1)))
+
+    return F.filter(ordered, has_twin)

@@ -22,11 +22,12 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.llm.batches import in_chunks, list_column, offsets_of
+from wardwatch.llm.batches import SMALL_BATCHES, in_chunks, list_column, offsets_of
 from wardwatch.llm.documents import stored
 from wardwatch.llm.tokenizing import TextEncoder
 from wardwatch.llm.vbyte import decode, encode
 from wardwatch.operators.joins import broadcast_if_small
+from wardwatch.session import default_settings
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,8 +51,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    unranked = stored(texts.mapInArrow(partial(_tokenize, definition, end_id), _CODED))
+    with default_settings(spark, SMALL_BATCHES):
+        _write_ranked(stored(texts.mapInArrow(partial(_tokenize, definition, end_id), _CODED)), path)
 
+
+def _write_ranked(unranked: DataFrame, path: str) -> None:
+    spark = unranked.sparkSession
     counts = unranked.mapInArrow(_count_ids, "token_id bigint, frequency bigint")
     frequencies = counts.groupBy("token_id").agg(F.sum("frequency").alias("frequency"))
     # The windows here hold one row per token of the vocabulary and one per file.
@@ -62,7 +67,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     rank_of = np.zeros(ids.max(initial=0) + 1, np.uint32)
     rank_of[ids] = np.arange(len(ids))
     ranked = unranked.mapInArrow(partial(_recode, rank_of), _CODED)
-    in_order = ranked.repartitionByRange("doc_id", F.xxhash64("data")).sortWithinPartitions("doc_id", F.xxhash64("data"))
+    order = ["doc_id", F.xxhash64("data")]
+    in_order = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
     streams = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(_place_in_part, _STREAMS)
     streams.write.parquet(f"{path}/streams", compression="zstd")
 

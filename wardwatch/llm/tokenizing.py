@@ -1,6 +1,7 @@
 """Token ids from the tokenizers library, which is asked only once for each distinct word."""
 
 import json
+import os
 import string
 import sys
 from itertools import chain
@@ -48,6 +49,8 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -90,3 +90,17 @@ def test_either_field_routes_to_any_topic_even_if_the_event_is_rejected(records)
         (1, "Severity", "vaccination"),
         (3, "Severity", "high"),
     ]
+
+
+def test_nesting_of_any_depth_is_read_and_still_checked(records):
+    deep = '{"a":[' * 20_000 + '"]}\\""' + "]}" * 20_000
+    event = f'{{"Extra": {deep}, "Severity": "low"}}'
+    items = unpack(records(event, f"[{event}, {{}}]", event.replace('"]}', '1,,"]}', 1), f"{event}]"), keep_raw=True)
+    assert rows_of(items.select("record", "pos", "fault", "severity")) == [
+        (0, 0, None, "low"),
+        (1, 0, None, "low"),
+        (1, 1, None, None),
+        (2, -1, "malformed_json", None),
+        (3, -1, "malformed_json", None),
+    ]
+    assert rows_of(items.where("severity = 'low'").select("raw")) == [(event.encode(),)] * 2

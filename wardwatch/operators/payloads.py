@@ -28,6 +28,8 @@ _ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "boolean": pa.bool_(),
 _JSON_SPACE = " \t\n\r"
 _BETWEEN_ELEMENTS = re.compile(f"[{_JSON_SPACE},]*")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|(?P<opens>[\[{])|(?P<closes>[\]}])', re.DOTALL)
+_LEVELS_PER_LAYER = 100
 
 
 class _UnusablePayload(Exception):
@@ -38,6 +40,32 @@ class _Number(str):
     """A JSON number, kept as it was written."""
 
 
+class _Decoder(json.JSONDecoder):
+    """Also reads values that are nested deeper than Python can recurse."""
+
+    def raw_decode(self, s: str, idx: int = 0) -> tuple[object, int]:
+        try:
+            return super().raw_decode(s, idx)
+        except RecursionError:
+            return self._decode_in_layers(s, idx)
+
+    def _decode_in_layers(self, text: str, start: int) -> tuple[object, int]:
+        """Check inner layers by themselves and put empty lists in their place. No field is read from that deep."""
+        layers, depth = [[]], 0
+        for token in _STRING_OR_BRACKET.finditer(text, start):
+            depth += token.lastgroup == "opens"
+            if token.lastgroup == "opens" and depth % _LEVELS_PER_LAYER == 0:
+                layers[-1].append(f"{text[start : token.start()]}[]")
+                layers.append([])
+                start = token.start()
+            elif token.lastgroup == "closes" and (depth == 1 or depth % _LEVELS_PER_LAYER == 0):
+                value, start = self.decode("".join([*layers.pop(), text[start : token.end()]])), token.end()
+                if depth == 1:
+                    return value, start
+            depth -= token.lastgroup == "closes"
+        raise ValueError("a bracket is not closed")
+
+
 _JSON_TYPES = {
     str: "string",
     _Number: "number",
@@ -107,7 +135,7 @@ def _decode(payload: bytes | None, decoder: json.JSONDecoder) -> tuple[dict | li
         value, end = decoder.raw_decode(text)
     except UnicodeDecodeError:
         raise _UnusablePayload("bad_utf8") from None
-    except (ValueError, RecursionError):
+    except ValueError:
         raise _UnusablePayload("malformed_json") from None
     if end < len(text):
         raise _UnusablePayload("malformed_json")
@@ -118,7 +146,7 @@ def _decode(payload: bytes | None, decoder: json.JSONDecoder) -> tuple[dict | li
 
 def _items(batch: pa.RecordBatch, keep_raw: bool = False, aborted_tails: bool = False) -> Iterator[tuple]:
     """Yield ``(row in the batch, pos, fault, event, raw)`` for every item of every payload."""
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+    decoder = _Decoder(parse_int=_Number, parse_float=_Number, parse_constant=_Number)
     for row, payload in enumerate(batch.column("payload").to_numpy(zero_copy_only=False)):
         try:
             value, text = _decode(payload, decoder)

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardwatch.session import materialize
+
 # Bits of the number that each level but the last takes up.
 _LEVEL_BITS = (16, 24)
 
@@ -61,18 +63,26 @@ def _gaps_between(spans: DataFrame, within: Sequence[str], block: Sequence[str])
 def with_earlier_max(
     rows: DataFrame, number: str, value: str, within: Sequence[str], level_bits: Sequence[int] = _LEVEL_BITS
 ) -> DataFrame:
-    """Add ``earlier_max``, the greatest ``value`` at any lower number; numbers must be distinct."""
+    """Add ``earlier_max``, the greatest ``value`` at any lower number.
+
+    Rows with the same number must be copies, and count once. One shuffle by block both drops the copies, which
+    collapse before it, and serves the window.
+    """
     earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     if not level_bits:
         return rows.withColumn("earlier_max", F.max(value).over(earlier.partitionBy(*within)))
     block = [*within, "block"]
     in_blocks = rows.withColumn("block", F.shiftright(number, level_bits[0]))
-    summaries = in_blocks.groupBy(*within, F.col("block").alias(number)).agg(F.max(value).alias(value))
+    summaries = materialize(in_blocks.groupBy(*within, F.col("block").alias(number)).agg(F.max(value).alias(value)))
     carried = with_earlier_max(summaries, number, value, within, level_bits[1:]).selectExpr(
         *within, f"{number} AS block", "earlier_max AS carried_max"
     )
+    members = F.collect_set(F.struct(*(name for name in rows.columns if name not in within)))
     return (
-        in_blocks.withColumn("block_max", F.max(value).over(earlier.partitionBy(*block)))
+        in_blocks.groupBy(*block)
+        .agg(members.alias("members"))
+        .select(*block, F.inline("members"))
+        .withColumn("block_max", F.max(value).over(earlier.partitionBy(*block)))
         .join(carried, block)
         .selectExpr(*rows.columns, "greatest(block_max, carried_max) AS earlier_max")
     )

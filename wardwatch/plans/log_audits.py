@@ -35,7 +35,7 @@ def missing_ids(events: DataFrame) -> DataFrame:
 
 def late_records(messages: DataFrame, allowed_seconds: Sequence[int] = LATENESS_CHOICES_SECONDS) -> DataFrame:
     """Per partition and allowance, the records sent more than that before a record at a lower offset."""
-    records = distinct_records(messages).select("partition_id", "msg_offset", "sent_at")
+    records = messages.select("partition_id", "msg_offset", "sent_at")
     late_counts = [
         f"struct({seconds} AS allowed_seconds,"
         f" count_if(earlier_max > sent_at + INTERVAL {seconds} SECONDS) AS late_records)"

@@ -87,6 +87,21 @@ def test_rare_unseen_and_null_values_share_one_bin(spark):
     assert rows_of(scored.select("id", "prediction")) == [(0, 0), (1, 1), (2, 1), (3, 1)]
 
 
+def test_the_published_vectors_are_those_that_the_model_scores(spark, small_dir):
+    rows = usable_rows(read_table(spark, small_dir, TRAINING_EVENTS))
+    train_set, vocabulary = TrainingSet.of(rows), training_data.rank_categories(rows)
+    ranked = rows_of(vocabulary.select("feature", "category_index", "category"))
+    labels = [tuple(value for feature, _, value in ranked if feature == name)[: MAX_BINS - 1] for name in CATEGORIES]
+    assert list(map(tuple, train_set.vocabularies.labelsArray)) == labels
+    assert train_set.examples.rdd.getNumPartitions() > 1
+
+    events, model = read_table(spark, small_dir, HEALTH_EVENTS), train_set.fit(decision_tree())
+    encoded = training_data.encode(events, vocabulary.where(f"category_index < {MAX_BINS - 1}"))
+    by_vector = model.stages[-1].transform(model.stages[1].transform(encoded))
+    by_pipeline = with_prediction(events.where("ingested_at IS NOT NULL"), model, "ingested_at")
+    assert rows_of(by_vector.select("id", "prediction")) == rows_of(by_pipeline.select("id", "prediction"))
+
+
 def test_one_usable_row_is_enough_to_train_on_and_none_is_an_error(deploy, inbox):
     deployment = deploy({TRAINING_EVENTS: [(1, "a", "no time", "b", "c", "d", 1)], HEALTH_EVENTS: [event(1)]})
     with pytest.raises(ValueError, match="no usable rows"):
@@ -166,7 +181,8 @@ def test_tuning_saves_the_most_accurate_depth(spark, medium_dir):
 
 
 def test_every_fitted_classifier_beats_the_majority_and_the_best_is_saved(spark, medium_dir):
-    deployment = Deployment.scratch(spark, medium_dir, TRAINING_EVENTS)
+    deployment = Deployment.scratch(spark, medium_dir, TRAINING_EVENTS, TRAINING_LINES)
+    training.train(deployment)
     trials = {trial.model: trial for trial in model_selection.pick_classifier(deployment).collect()}
     assert len({(trial.tp + trial.fn, trial.fp + trial.tn) for trial in trials.values()}) == 1
     majority = trials.pop("majority")
@@ -175,8 +191,9 @@ def test_every_fitted_classifier_beats_the_majority_and_the_best_is_saved(spark,
     assert trials["decision_tree"].accuracy > 0.95
 
     rows = with_split(usable_rows(deployment.read(TRAINING_EVENTS)), TRAINING_EVENTS.key).where("split = 'validation'")
-    saved = with_prediction(rows, ModelStore(spark, deployment.model_dir).load())
+    saved = with_prediction(rows, ModelStore(spark, deployment.path(model_selection.BEST_CLASSIFIER)).load())
     assert Confusion.of(saved).accuracy == max(trial.accuracy for trial in trials.values())
+    assert not training.deploy_model(deployment).isEmpty()
 
 
 def test_the_backtest_learns_each_quarter_from_all_before_it(spark, medium_dir):

@@ -1,6 +1,7 @@
 """Fitting MLlib classifiers on labelled events, and predicting with the fitted pipelines."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -62,18 +63,23 @@ class TrainingSet:
         vocabularies = _fit_vocabularies(labelled)
         encoded = vocabularies.transform(as_trainer_input(labelled, "event_time"))
         weighted = encoded.groupBy(*_SLOTS, "is_anomaly").agg(F.count("*").alias("weight"))
-        examples = materialize(_assembler().transform(weighted.withMetadata("is_anomaly", _TWO_CLASSES)))
-        first_examples = examples.select("weight").take(MAX_BINS)
-        if not first_examples:
+        spread = weighted.repartition(labelled.sparkSession.sparkContext.defaultParallelism, *_SLOTS)
+        examples = materialize(_assembler().transform(spread.withMetadata("is_anomaly", _TWO_CLASSES)))
+        if examples.isEmpty():
             raise ValueError("there are no usable rows to train on")
-        # MLlib wants more examples than a vocabulary has values. Doubling them all changes no proportion.
-        return cls(examples if len(first_examples) == MAX_BINS else examples.union(examples), vocabularies)
+        return cls(examples, vocabularies)
 
     def fit(self, stages: Stages) -> PipelineModel:
         """Fit a classifier. The returned pipeline includes the vocabularies."""
-        fitted = Pipeline(stages=stages).fit(self.examples)
+        fitted = Pipeline(stages=stages).fit(self._padded)
         return PipelineModel([self.vocabularies.copy(), _assembler(), *fitted.stages])
 
+    @cached_property
+    def _padded(self) -> DataFrame:
+        """MLlib wants more examples than a vocabulary has values. Copies without weight count and change no fit."""
+        copies = self.examples.limit(1).withColumn("weight", F.explode(F.array_repeat(F.lit(0), MAX_BINS)))
+        return self.examples.union(materialize(copies))
+
 
 def as_trainer_input(rows: DataFrame, time: str) -> DataFrame:
     """``rows`` with the eight features under the names that a fitted pipeline expects."""
@@ -91,9 +97,14 @@ def _assembler() -> VectorAssembler:
 
 
 def _fit_vocabularies(labelled: DataFrame) -> StringIndexerModel:
-    """An indexer gathers every distinct value in one place, so it is shown only those that get a bin."""
+    """Number each category's values from 0, commonest first.
+
+    An indexer gathers every distinct value in one place, so it is shown only those that get a bin, each the more
+    often the better its rank.
+    """
     commonest_first = Window.partitionBy("feature").orderBy(F.desc("row_count"), "category")
     ranked = category_counts(labelled).withColumn("rank", F.row_number().over(commonest_first))
     values = [f"if(feature = '{name}', category, NULL) AS {TRAINER_NAMES[name]}" for name in CATEGORIES]
     indexer = StringIndexer(inputCols=_CATEGORY_COLUMNS, outputCols=_INDEX_COLUMNS, handleInvalid="keep")
-    return indexer.fit(ranked.where(f"rank < {MAX_BINS}").selectExpr(*values))
+    shown = ranked.where(f"rank < {MAX_BINS}").selectExpr("*", f"explode(sequence(rank, {MAX_BINS - 1}))")
+    return indexer.fit(shown.selectExpr(*values))

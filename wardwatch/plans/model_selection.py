@@ -33,6 +33,7 @@ from wardwatch.sources.tables import read_table
 
 CANDIDATE_DEPTHS = (3, 5, 10, 15)
 FOLDS = 3
+BEST_CLASSIFIER = "best_classifier"
 
 # A tree without any test always answers with the commoner label.
 CLASSIFIERS = {
@@ -64,13 +65,16 @@ def tune_depth(deployment: Deployment, depths: Sequence[int] = CANDIDATE_DEPTHS)
 
 
 def pick_classifier(deployment: Deployment) -> DataFrame:
-    """Fit each kind of classifier on the same train rows, test it on the rest, and save the most accurate."""
+    """Fit each kind of classifier on the same train rows, test it on the rest, and save the most accurate.
+
+    The winner goes to a folder of its own, because the predictor can deploy only a single tree.
+    """
     with cached(with_split(usable_rows(deployment.read(TRAINING_EVENTS)), TRAINING_EVENTS.key)) as rows:
         train_set, held_out = TrainingSet.of(rows.where("split = 'train'")), rows.where("split = 'validation'")
         fits = [partial(_fit_and_test, train_set, stages(), held_out) for stages in CLASSIFIERS.values()]
         usable, *outcomes = run_together(deployment.spark, [rows.count, *fits])
     best, _ = max(outcomes, key=lambda outcome: outcome[1].correct)
-    ModelStore(deployment.spark, deployment.model_dir).save(best)
+    ModelStore(deployment.spark, deployment.path(BEST_CLASSIFIER)).save(best)
     report = [(name, usable, *tested, tested.accuracy) for name, (_, tested) in zip(CLASSIFIERS, outcomes)]
     ddl = "model string, usable_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double"
     return literal_rows(deployment.spark, report, ddl)

@@ -50,8 +50,7 @@ def test_exported_tables_are_mirrored_back_and_their_missing_flags_appended(spar
     assert rows_of(flags) == sorted(ODD_ROWS[PREDICTIONS] + rows_of(missing))
 
 
-def test_the_mirror_finds_slow_inserts_and_finishes_a_stopped_run(deploy, options, insert, monkeypatch):
-    monkeypatch.setattr(database, "RECHECKED_IDS", 5)
+def test_the_mirror_finds_slow_inserts_and_finishes_a_stopped_run(deploy, options, insert):
     deployment = deploy(odd(MODEL_NODES), database=options)
     assert database.mirror(deployment).isEmpty()
     insert(event(1), event(100))
@@ -62,6 +61,27 @@ def test_the_mirror_finds_slow_inserts_and_finishes_a_stopped_run(deploy, option
     assert rows_of(database.mirror(deployment).select("id")) == [(98,), (101,)]
 
 
+def test_a_late_id_is_found_at_any_distance_below_the_highest(spark):
+    ids = [-5, 1, 10**6, 10**12]
+    known = database.id_blocks(frame(spark, "id bigint", zip(ids)))
+    rows = frame(spark, "id bigint", zip([*ids, 2, 2**63 - 1]))
+    assert rows_of(database.in_changed_blocks(rows, database.id_blocks(rows), known)) == [(1,), (2,), (2**63 - 1,)]
+    assert database.in_changed_blocks(rows, known, known).isEmpty()
+
+
+def test_the_tables_are_declared_with_their_key_and_limits(spark):
+    # The address is made up for the test, and nothing connects to it.
+    options = {"url": "jdbc:postgresql://database.invalid/health"}
+    assert DatabaseTable(spark, options, DATABASE_EVENTS).definition() == (
+        'CREATE TABLE health_events ("id" BIGINT NOT NULL, "event_type" VARCHAR(50) NOT NULL, '
+        '"severity" VARCHAR(20) NOT NULL, "details" TEXT, "location" TEXT CHECK (LENGTH("location") <= 100), '
+        '"timestamp" TIMESTAMP, PRIMARY KEY ("id"))'
+    )
+    assert DatabaseTable(spark, options, DATABASE_PREDICTIONS).definition() == (
+        'CREATE TABLE predictions ("id" BIGINT NOT NULL, "is_anomaly" INTEGER, PRIMARY KEY ("id"))'
+    )
+
+
 def test_the_export_services_skip_rows_that_an_earlier_attempt_inserted(deploy, inbox, options, insert):
     events = [event(1), event(2, None, None), event(3), event(4)]
     deployment = deploy({HEALTH_EVENTS: events[:2], PREDICTIONS: [(1, 0), (2, None)]}, database=options)

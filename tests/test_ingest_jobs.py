@@ -31,16 +31,16 @@ def test_each_routed_copy_is_the_whole_event(spark, odd_dir):
         assert event[matched_on] == topic
 
 
-def test_delivery_reports_show_lost_copies_and_a_second_run_sends_only_those(deploy, inbox, monkeypatch):
+def test_a_second_publication_sends_only_the_lost_copies(deploy, inbox, monkeypatch):
     deployment = deploy(odd(TOPIC_MESSAGES))
     send = FolderTopics.publish
     with monkeypatch.context() as broken:
         broken.setattr(FolderTopics, "publish", lambda topics, copies: send(topics, copies.where("topic <> 'low'")))
-        first = rows_of(ingest.publish(deployment).selectExpr("topic = 'low'", "delivered", "deliveries").distinct())
-    assert first == [(False, True, 1), (True, False, 0)]
-
-    delivered = ingest.publish(deployment).where("delivered AND deliveries = 1 AND topic_partition >= 0")
-    assert_same(delivered.select(*EVENT_KEY, "matched_on", "topic"), run_sql(inbox, ingest_sql.ROUTED_COPIES))
+        ingest.publish(deployment)
+    assert rows_of(ingest.publish(deployment).select("topic").distinct()) == [("low",)]
+    assert_same(deployment.derived_topics().read().drop("event_json"), run_sql(inbox, ingest_sql.ROUTED_COPIES))
+    with pytest.raises(ValueError, match="need a broker"):
+        ingest.check_deliveries(deployment)
 
 
 def test_the_quarantine_keeps_the_raw_input_once(deploy):

@@ -2,7 +2,9 @@
 
 from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import at, frame, rows_of
 from wardwatch.schemas import TOPIC_MESSAGES
@@ -29,6 +31,14 @@ def test_the_input_topic_is_read_from_its_start_with_times_in_utc(spark, deploy)
     assert rows_of(messages) == [(3, 9, at(microseconds=1), b"\xff")]
 
 
+@pytest.mark.parametrize(("settings", "fails"), [({}, "true"), ({"reset_expired_offsets": True}, "false")])
+def test_the_stream_passes_over_expired_records_only_on_request(deploy, settings, fails):
+    with mock.patch.object(DataStreamReader, "load") as load:
+        deploy({}, kafka_source=BROKER, **settings).message_stream()
+    expected = {"format": "kafka", "startingOffsets": "earliest", "failOnDataLoss": fails, **BROKER}
+    assert load.call_args.kwargs.items() >= expected.items()
+
+
 def test_copies_are_sent_without_a_key_and_traced_back_by_their_header(spark, deploy):
     copy = (2**33, 2**40, 1, "Severity", "low", '{"Severity":"low"}')
     ddl = "partition_id bigint, msg_offset bigint, pos int, matched_on string, topic string, event_json string"

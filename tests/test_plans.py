@@ -5,9 +5,9 @@ import re
 import pytest
 
 from tests.odd_tables import ODD_ROWS
-from tests.support import frame, plan_of, rows_of
+from tests.support import at, frame, plan_of, rows_of
 from wardwatch.operators.joins import narrow_to
-from wardwatch.plans import anomalies, dashboard, ingest, log_audits, maps, outbreaks, scoring, scoring_audits
+from wardwatch.plans import anomalies, archive, dashboard, ingest, log_audits, maps, outbreaks, scoring, scoring_audits
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS, TOPIC_MESSAGES
 from wardwatch.sources.tables import read_table, read_tables
 
@@ -68,3 +68,17 @@ def test_the_furthest_commits_reach_the_scan_and_the_join_applies_the_rest(spark
 def test_a_small_batch_reads_only_its_range_of_a_large_table(spark, odd_dir):
     narrowed = narrow_to(read_table(spark, odd_dir, PREDICTIONS), frame(spark, "id bigint", [(5,), (9,)]), ["id"])
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,5\), LessThanOrEqual\(id,9\)", plan_of(narrowed))
+
+
+def test_due_runs_and_changed_days_bound_the_scan_of_the_events(spark, odd_dir):
+    events = read_table(spark, odd_dir, HEALTH_EVENTS)
+    seen = scoring.seen_by_runs(events, frame(spark, "run_id bigint, started_at timestamp_ntz", [(1, at(minutes=10))]))
+    for rows, end in [(seen, "02T00:10"), (archive.on_days(events, ["2024-12-02", "2024-12-03"]), "04T00:00")]:
+        bounds = rf"GreaterThanOrEqual\(ingested_at,2024-12-02T00:00\), LessThan\w*\(ingested_at,2024-12-{end}\)"
+        assert re.search(f"PushedFilters: .*{bounds}", plan_of(rows))
+
+
+def test_late_records_are_scanned_and_shuffled_once(spark, odd_dir):
+    plan = plan_of(log_audits.late_record_audit(spark, odd_dir))
+    assert plan.count("ReadSchema") == 1
+    assert not re.search(r"Arguments: hashpartitioning\([^)]*msg_offset", plan)

@@ -1,13 +1,13 @@
 """The batch predictor: which events a run takes, and that overlapping and stopped runs double nothing."""
 
-from datetime import timedelta, timezone
+from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
 
 from tests.odd_tables import ODD_ROWS, odd
 from tests.support import add_file, assert_same, at, event, frame, rows_of, run_sql, stopped_at
 from wardwatch.models import tree
-from wardwatch.plans import scoring, scoring_sql
+from wardwatch.plans import model_quality, model_quality_sql, scoring, scoring_sql
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS, SCORING_RUNS, UNDATED_EVENTS
 
 
@@ -21,8 +21,15 @@ def test_the_lookback_includes_its_start_and_has_no_end(deploy):
     assert rows_of(deployment.read(PREDICTIONS)) == [(1, 0, 7), (2, None, None), (3, 0, 7)]
 
 
+def test_the_lookback_follows_the_clock_whatever_an_event_is_dated(deploy):
+    now = datetime.now(UTC).replace(tzinfo=None)
+    events = [event(1, now - timedelta(hours=1)), event(2, now), event(3, now + timedelta(days=9))]
+    deployment = deploy({HEALTH_EVENTS: events, **odd(MODEL_NODES)})
+    assert rows_of(scoring.score_recent(deployment).select("id")) == [(2,), (3,)]
+
+
 def test_a_first_run_creates_the_predictions_table(deploy):
-    deployment = deploy({HEALTH_EVENTS: [event(1, severity="high")], **odd(MODEL_NODES)})
+    deployment = deploy({HEALTH_EVENTS: [event(1, severity="high")], **odd(MODEL_NODES)}, run_time=at())
     scoring.score_recent(deployment)
     assert rows_of(deployment.read(PREDICTIONS)) == [(1, 1, 7)]
 
@@ -60,7 +67,7 @@ def test_a_stopped_rescore_leaves_the_old_table_and_a_second_one_changes_nothing
 
 
 def test_the_extract_is_written_under_the_names_of_the_training_files(deploy):
-    deployment = deploy({HEALTH_EVENTS: [event(1, at(hours=-25)), event(2, at(hours=-24)), event(3)]})
+    deployment = deploy({HEALTH_EVENTS: [event(1, at(hours=-25)), event(2, at(hours=-24)), event(3)]}, run_time=at())
     scoring.extract_recent(deployment)
     written = deployment.read(scoring.RECENT_EVENTS).select("id", "EventType", "Timestamp", "Day", "in_lookback")
     assert rows_of(written) == [(2, "vaccination", at(hours=-24), 1, False), (3, "vaccination", at(), 2, True)]
@@ -68,9 +75,17 @@ def test_the_extract_is_written_under_the_names_of_the_training_files(deploy):
 
 def test_only_a_bounded_number_of_nodes_is_loaded(spark, monkeypatch):
     nodes = frame(spark, MODEL_NODES.ddl, ODD_ROWS[MODEL_NODES])
-    monkeypatch.setattr(tree, "MAX_LOADED_NODES", 15)
+    monkeypatch.setattr(tree, "MAX_TREE_NODES", 15)
     assert len(tree.load_newest_tree(nodes).nodes) == 15
-    with pytest.raises(ValueError, match="more than 15 nodes"):
-        tree.load_trees(nodes)
+    monkeypatch.setattr(tree, "MAX_TREE_NODES", 14)
+    with pytest.raises(ValueError, match="more than 14 nodes"):
+        tree.load_newest_tree(nodes)
     with pytest.raises(ValueError, match="no model"):
         tree.load_newest_tree(nodes.limit(0))
+
+
+def test_any_number_of_versions_is_compared_a_few_at_a_time(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(tree, "MAX_TREE_NODES", 15)
+    monkeypatch.setattr(tree, "VERSIONS_PER_GROUP", 2)
+    for query in (model_quality.evaluate_saved_models, model_quality.model_version_disagreement):
+        assert_same(query(spark, odd_dir), run_sql(odd_dir, getattr(model_quality_sql, query.__name__.upper())))

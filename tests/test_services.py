@@ -12,6 +12,7 @@ from tests.odd_tables import ODD_ROWS, odd
 from tests.support import add_file, assert_same, at, event, rows_of, run_sql, stopped_at
 from wardwatch.deployment import Deployment
 from wardwatch.operators.numbering import with_row_numbers
+from wardwatch.plans.dashboard import whole_page
 from wardwatch.plans.ingest import INGESTED_OFFSETS, recover
 from wardwatch.plans.ingest_sql import QUARANTINE_REJECTED_INPUT, ROUTED_COPIES
 from wardwatch.schemas import (
@@ -141,9 +142,25 @@ def test_a_live_table_ends_up_as_if_computed_at_once(run_roughly, inbox, start,
     assert_same(deployment.keyed_table(table).read(), run_sql(inbox, statement))
 
 
+def test_the_live_dashboard_ends_up_as_if_computed_at_once(run_roughly, inbox):
+    deployment = run_roughly(dashboard.start_live_dashboard, [HEALTH_EVENTS], "dashboard")
+    assert_same(whole_page(deployment), run_sql(inbox, dashboard_sql.SERVE_LIVE_DASHBOARD))
+
+
+@pytest.mark.parametrize("sizing", ["spark", "as_if_large"])
+def test_a_place_that_is_added_later_knows_its_past_at_any_size(deploy, inbox, request, sizing):
+    request.getfixturevalue(sizing)
+    deployment = deploy({HEALTH_EVENTS: [event(1, severity="high")], LOCATION_COORDINATES: [("Oslo", 60.0, 11.0)]})
+    await_all(dashboard.start_live_markers(deployment))
+    add_file(inbox, LOCATION_COORDINATES, [("Paris", 49.0, 2.0)])
+    add_file(inbox, HEALTH_EVENTS, [event(3, at(hours=-1))])
+    await_all(dashboard.start_live_markers(deployment))
+    assert rows_of(deployment.keyed_table(dashboard.LIVE_MARKERS).read().select("id", "color")) == [(1, "red")]
+
+
 def test_late_rows_shorten_split_and_remove_silences(run_roughly, inbox):
     deployment = run_roughly(episodes.start_silences, [HEALTH_EVENTS], episodes.SILENCES.name)
-    assert_same(deployment.read(episodes.SILENCES), run_sql(inbox, episodes_sql.STREAM_SILENT_LOCATIONS))
+    assert_same(episodes.current_silences(deployment), run_sql(inbox, episodes_sql.STREAM_SILENT_LOCATIONS))
 
 
 def test_a_running_service_joins_two_episodes_when_a_late_row_bridges_them(deploy, inbox):

@@ -109,3 +109,49 @@ def test_a_keyed_table_keeps_the_last_change_of_each_key_through_folding(deploy,
     for batch in "ccd":
         table.accumulate(counts((1, 10), (2, 10)), batch, n=F.sum)
     assert rows_of(table.read()) == [(1, 21), (2, 20), (3, 1)]
+
+
+def test_of_two_writers_that_race_for_a_number_one_fails(deploy, counts, monkeypatch):
+    table, publish = deploy({COUNTS: [(1, 10)]}).table(COUNTS), Folder.publish
+
+    def publish_after_an_append(*arguments):
+        monkeypatch.undo()
+        table.append(counts((2, 20)), batch="stream-0")
+        return publish(*arguments)
+
+    monkeypatch.setattr(Folder, "publish", publish_after_an_append)
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(lambda rows: rows)
+    assert rows_of(table.read()) == [(1, 10), (2, 20)]
+
+
+def test_the_last_serial_covers_low_late_commits_and_new_imported_files(deploy, inbox, counts):
+    table = deploy({COUNTS: [(1, 0)]}).table(COUNTS)
+    table.append(counts((9, 0)))
+    table.append(counts((2, 0)))
+    assert table.last_serial("id") == 9
+    add_file(inbox, COUNTS, [(30, 0)])
+    assert table.last_serial("id") == 30
+
+
+def test_small_batches_list_and_rewrite_only_what_they_touch_of_a_long_history(spark, deploy, counts, monkeypatch, as_if_large):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 10_000)
+    table = deploy({}).keyed_table(COUNTS)
+    table.upsert(spark.range(100_000).withColumn("n", F.lit(1)), "stream-0")
+    for number in range(1, 10):
+        table.upsert(counts((100_000 + number, 1)), f"stream-{number}")
+    before, glob, listed = set(table.read().inputFiles()), Folder.glob, []
+
+    def counting_glob(folder, pattern):
+        listed.append(pattern)
+        return glob(folder, pattern)
+
+    monkeypatch.setattr(Folder, "glob", counting_glob)
+    for number in range(10, 13):
+        table.accumulate(counts((5, 1)), f"stream-{number}", n=F.sum)
+    written = set(table.read().inputFiles()) - before
+    assert not any(pattern.startswith("commit=*") for pattern in listed)
+    assert all("write=all" in file for file in written) and spark.read.parquet(*written).count() < 40_000
+    assert rows_of(table.read().where("n <> 1")) == [(5, 4)]
+    assert table.read().count() == 100_009

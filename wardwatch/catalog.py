@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardwatch.deployment import Deployment
-from wardwatch.models.tree import load_trees
 from wardwatch.plans import (
     anomalies,
     archive,
@@ -21,8 +20,10 @@ from wardwatch.plans import (
     maps,
     model_quality,
     model_selection,
+    offsets,
     outbreaks,
     place_profiles,
+    retention,
     scoring,
     scoring_audits,
     topic_reports,
@@ -30,12 +31,13 @@ from wardwatch.plans import (
     training_data,
 )
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, OFFSET_COMMITS, PREDICTIONS, SCORING_RUNS, TRAINING_EVENTS
-from wardwatch.streaming.dashboard import start_hourly_counts, start_live_counts, start_live_markers
+from wardwatch.streaming.dashboard import start_hourly_counts, start_live_counts, start_live_dashboard, start_live_markers
 from wardwatch.streaming.database import start_event_export, start_flag_export
 from wardwatch.streaming.episodes import start_episodes, start_silences
 from wardwatch.streaming.ingest import start_deduplication, start_ingest, start_monitor
 from wardwatch.streaming.retraining import start_retraining, start_self_updating_scoring
 from wardwatch.streaming.scoring import start_alerts, start_anomaly_rates, start_scoring
+from wardwatch.streaming.takeover import start_takeover
 
 # Batch jobs take the deployment, write to its tables and return what they did.
 JOBS = {
@@ -44,6 +46,9 @@ JOBS = {
     "recover": ingest.recover,
     "quarantine": ingest.quarantine,
     "publish": ingest.publish,
+    "check-deliveries": ingest.check_deliveries,
+    "reset-offsets": offsets.reset_offsets,
+    "expire": retention.expire,
     "archive": archive.update_archive,
     "mirror-database": database.mirror,
     "export-database": database.export,
@@ -68,6 +73,7 @@ JOBS = {
 # Services take the deployment and return their running query, or a list of them.
 SERVICES = {
     "ingest": start_ingest,
+    "takeover": start_takeover,
     "monitor": start_monitor,
     "deduplication": start_deduplication,
     "scoring": start_scoring,
@@ -75,6 +81,7 @@ SERVICES = {
     "self-updating-scoring": start_self_updating_scoring,
     "alerts": start_alerts,
     "anomaly-rates": start_anomaly_rates,
+    "live-dashboard": start_live_dashboard,
     "live-counts": start_live_counts,
     "live-markers": start_live_markers,
     "hourly-counts": start_hourly_counts,
@@ -93,11 +100,13 @@ REPORTS = {
     "field-profile": topic_reports.field_profile,
     "reporting-lags": topic_reports.reporting_lags,
     "reporting-triangle": topic_reports.reporting_triangle,
+    "nowcast": topic_reports.nowcast,
     "missed-topics": topic_reports.missed_topics,
     "missing-offsets": log_audits.missing_offsets,
     "missing-ids": log_audits.missing_ids,
     "late-records": log_audits.late_records,
     "consumer-lag": log_audits.daily_lag,
+    "consumer-positions": offsets.consumer_positions,
     "outages": ingest_faults.pauses,
     "rewinds": ingest_faults.rewinds,
     "repeated-payloads": ingest_faults.repeated_payloads,
@@ -153,7 +162,7 @@ REPORT_INPUTS = {
     "runs": partial(Deployment.read, schema=SCORING_RUNS),
     "training_events": partial(Deployment.read, schema=TRAINING_EVENTS),
     "tree": scoring.deployed_tree,
-    "trees": lambda deployment: load_trees(deployment.read(MODEL_NODES)),
+    "model_nodes": partial(Deployment.read, schema=MODEL_NODES),
 }
 
 

@@ -1,10 +1,12 @@
 """Settings bound to a session: the one place where jobs get their sources and sinks."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardwatch.schemas import LOCATION_COORDINATES, TOPIC_MESSAGES, TRAINING_LINES, TableSchema
+from wardwatch.functions.times import clock_time, time_literal
+from wardwatch.schemas import HEALTH_EVENTS, LOCATION_COORDINATES, TOPIC_MESSAGES, TRAINING_LINES, TableSchema
 from wardwatch.session import scratch_dir
 from wardwatch.settings import Settings
 from wardwatch.sources.commits import Folder
@@ -21,6 +23,7 @@ class Deployment:
 
     spark: SparkSession
     settings: Settings
+    _folders: dict[str, Folder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str, *inputs: TableSchema) -> "Deployment":
@@ -28,6 +31,21 @@ class Deployment:
         paths = {schema.name: table_path(data_dir, schema) for schema in inputs}
         return cls(spark, Settings(output_dir=scratch_dir(spark), inputs=paths, drain=True))
 
+    def with_settings(self, **changes: object) -> "Deployment":
+        return Deployment(self.spark, replace(self.settings, **changes))
+
+    def as_of_newest_event(self) -> "Deployment":
+        """The same deployment with its run time at the newest stored event, for work on tables from the past."""
+        return self.with_settings(run_time=self.read(HEALTH_EVENTS).agg(F.max("ingested_at")).first()[0])
+
+    def run_time(self) -> Column:
+        """The configured run time, or else the clock's. As a constant it prunes scans."""
+        return time_literal(self.settings.run_time) if self.settings.run_time else clock_time()
+
+    def folder(self, name: str) -> Folder:
+        """A folder below ``output_dir``. It is the same object each time, so it remembers its commits."""
+        return self._folders.get(name) or self._folders.setdefault(name, Folder(self.spark, self.path(name)))
+
     def path(self, name: str) -> str:
         return f"{self.settings.output_dir}/{name}"
 
@@ -59,11 +77,13 @@ class Deployment:
     def message_stream(self) -> DataFrame:
         """The input topic as a stream, from its start."""
         kafka = self.settings.kafka_source
-        return stream_kafka(self.spark, kafka) if kafka else self.stream(TOPIC_MESSAGES)
+        if not kafka:
+            return self.stream(TOPIC_MESSAGES)
+        return stream_kafka(self.spark, kafka, skip_expired=self.settings.reset_expired_offsets)
 
     def derived_topics(self) -> KafkaTopics | FolderTopics:
         kafka = self.settings.kafka_sink
-        return KafkaTopics(self.spark, kafka) if kafka else FolderTopics(self.spark, self.path("topics"))
+        return KafkaTopics(self.spark, kafka) if kafka else FolderTopics(self.spark, self.folder("topics"))
 
     def training_lines(self) -> DataFrame:
         """The labelled history, one row per line of CSV."""
@@ -76,4 +96,4 @@ class Deployment:
         return default_places(self.spark) if table.is_new() else table.read()
 
     def _folder_of(self, schema: TableSchema) -> Folder:
-        return Folder(self.spark, table_path(self.settings.output_dir, schema))
+        return self.folder(f"{schema.name}.parquet")

@@ -1,7 +1,7 @@
 """Saved decision trees, scored as a column expression: no join, no shuffle and no Python per row."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +13,9 @@ from wardwatch.models.features import CALENDAR, CATEGORIES
 from wardwatch.schemas import MODEL_NODES
 
 # Nodes become part of the query plan, so their number is checked. A tree of depth 10 has at most 2,047.
-MAX_LOADED_NODES = 100_000
+MAX_TREE_NODES = 100_000
+# This many versions are loaded and scored in one pass.
+VERSIONS_PER_GROUP = 16
 
 _MOMENT = "moment"
 
@@ -83,21 +85,32 @@ class Tree:
         return F.expr(f"transform(array({time}), {_MOMENT} -> {branch(1)})[0]")
 
 
-def load_trees(model_nodes: DataFrame) -> list[Tree]:
-    """Every saved version, oldest first."""
-    rows = model_nodes.select("model_version", *Node._fields).orderBy("model_version").take(MAX_LOADED_NODES + 1)
-    if not rows:
-        raise ValueError("model_nodes holds no model")
-    if len(rows) > MAX_LOADED_NODES:
-        raise ValueError(f"the trees to load have more than {MAX_LOADED_NODES} nodes")
-    versions = defaultdict(dict)
-    for version, *values in rows:
-        node = Node(*values)
-        versions[version][node.node_no] = node
-    return [Tree(version, nodes) for version, nodes in versions.items()]
+def tree_groups(model_nodes: DataFrame, overlap: int = 0) -> Iterator[list[Tree]]:
+    """Every saved version, oldest first, a few at a time. A group starts with the last ``overlap`` of the one before."""
+    sizes = _sizes(model_nodes)
+    versions = sorted(sizes)
+    for first in range(0, max(len(versions) - overlap, 1), VERSIONS_PER_GROUP - overlap):
+        yield _load(model_nodes, {version: sizes[version] for version in versions[first : first + VERSIONS_PER_GROUP]})
 
 
 def load_newest_tree(model_nodes: DataFrame) -> Tree:
     """The deployed model, which is the highest version. The others are not loaded."""
-    newest = model_nodes.select("model_version").orderBy(F.desc("model_version")).take(1)
-    return load_trees(model_nodes.where(F.col("model_version").isin([row.model_version for row in newest])))[0]
+    return _load(model_nodes, dict([max(_sizes(model_nodes).items())]))[0]
+
+
+def _sizes(model_nodes: DataFrame) -> dict[int, int]:
+    sizes = dict(model_nodes.groupBy("model_version").count().collect())
+    if not sizes:
+        raise ValueError("model_nodes holds no model")
+    return sizes
+
+
+def _load(model_nodes: DataFrame, sizes: Mapping[int, int]) -> list[Tree]:
+    if max(sizes.values()) > MAX_TREE_NODES:
+        raise ValueError(f"a tree has more than {MAX_TREE_NODES} nodes")
+    rows = model_nodes.where(F.col("model_version").isin(list(sizes))).select("model_version", *Node._fields)
+    versions = defaultdict(dict)
+    for version, *values in rows.collect():
+        node = Node(*values)
+        versions[version][node.node_no] = node
+    return [Tree(version, versions[version]) for version in sorted(versions)]

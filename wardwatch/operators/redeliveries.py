@@ -4,7 +4,7 @@ Copies collapse inside each task before any shuffle, so a record delivered a bil
 per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.schemas import EVENT_KEY, RECORD_KEY
@@ -26,10 +26,17 @@ def distinct_items(items: DataFrame) -> DataFrame:
     return items.dropDuplicates(list(EVENT_KEY))
 
 
-def offset_masks(records: DataFrame) -> DataFrame:
+def offset_masks(records: DataFrame, *aggregates: Column) -> DataFrame:
     """The offsets of ``records`` as one bit each: a 64-bit ``mask`` per partition and offset block."""
-    bits = records.selectExpr("partition_id", _OFFSET_BLOCK, f"{_OFFSET_BIT} AS mask")
-    return bits.groupBy(*MASK_KEY).agg(F.bit_or("mask").alias("mask"))
+    bits = records.selectExpr(*RECORD_KEY, _OFFSET_BLOCK, f"{_OFFSET_BIT} AS mask")
+    return bits.groupBy(*MASK_KEY).agg(F.bit_or("mask").alias("mask"), *aggregates)
+
+
+def count_masked_from(start: str) -> Column:
+    """Aggregate masks to the number of their offsets at or above the column ``start``."""
+    return F.expr(f"""sum(CASE WHEN offset_block > shiftright({start}, 6) THEN bit_count(mask)
+                               WHEN offset_block < shiftright({start}, 6) THEN 0
+                               ELSE bit_count(shiftrightunsigned(mask, CAST({start} & 63 AS INT))) END)""")
 
 
 def without_masked(records: DataFrame, masks: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """An archive of the events and their flags, laid out by day so that later jobs read only the days they need."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
 from wardwatch.functions.literals import literal_rows
 from wardwatch.functions.times import day_of
+from wardwatch.operators.joins import narrow_to
 from wardwatch.schemas import HEALTH_EVENTS, PREDICTIONS, TableSchema
 from wardwatch.sources.commits import Commits, Folder
 
@@ -22,7 +25,10 @@ class ArchiveMismatchError(RuntimeError):
 
 
 class Archive:
-    """Folders ``commit=<n>/day=<date or 'undated'>``. The last commit that holds a day has its current rows."""
+    """Folders ``day=<date or 'undated'>`` in commits. The last commit that holds a day has its current rows.
+
+    Each commit notes a fingerprint of every day, so an update need not read what is archived.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -30,7 +36,7 @@ class Archive:
 
     def folders(self) -> dict[str, str]:
         """The current folder of every archived day."""
-        return {path.rpartition("day=")[2]: path for path in self._folder.glob("commit=*/day=*")}
+        return {path.rpartition("day=")[2]: path for path in self._folder.glob("commit=*/write=*/day=*")}
 
     def read(self) -> DataFrame:
         """The archived rows. A filter on ``day`` skips the other folders."""
@@ -45,27 +51,40 @@ class Archive:
 
         The new folders are checked against the source, and then all become visible at once.
         """
-
-        def with_flags(rows: DataFrame) -> DataFrame:
-            return rows.join(predictions, "id", "left").select(ARCHIVED_EVENTS.columns)
+        commits = Commits(self._folder)
+        dated = events.withColumn("day", _day_name())
+        if commits.all:
+            archived = self._folder.read_note(commits.all[-1].path)
+            current = _fingerprints(dated.join(predictions, "id", "left"))
+            expected = {day: found[0] for day, found in current.items() if found != archived.get(day)}
+            due = on_days(dated, list(expected))
+            predictions = narrow_to(predictions, due, PREDICTIONS.key)
+        else:
+            archived, expected, due = {}, _counts(dated), dated
 
         def write_and_verify(path: str) -> None:
+            flagged = due.join(predictions, "id", "left").select(ARCHIVED_EVENTS.columns)
             # Rebalancing gives a small day one file and splits a large one over many tasks.
-            with_flags(due).hint("rebalance", "day").write.partitionBy("day").parquet(path)
-            if _counts(self._spark.read.schema(ARCHIVED_EVENTS.ddl).parquet(path)) != expected:
+            flagged.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            written = _fingerprints(self._spark.read.schema(ARCHIVED_EVENTS.ddl).parquet(path))
+            if {day: count for day, (count, _) in written.items()} != expected:
                 raise ArchiveMismatchError(f"the rows written to {path} do not match the source")
+            self._folder.write_note(path, archived | written)
 
-        commits = Commits(self._folder)
-        due = events.withColumn("day", _day_name())
-        if commits.all:
-            archived = _fingerprints(self.read())
-            changed = [day for day, found in _fingerprints(with_flags(due)).items() if found != archived.get(day)]
-            due = due.where(F.col("day").isin(changed))
-        if expected := _counts(due):
+        if expected:
             commits.add(write_and_verify, replaces=False)
         return sorted(expected)
 
 
+def on_days(events: DataFrame, days: Sequence[str]) -> DataFrame:
+    """The events of some days. The span of the days reaches the scan as bounds on ``ingested_at``."""
+    bounds = ["ingested_at IS NULL"] if UNDATED in days else []
+    if dates := sorted({*days} - {UNDATED}):
+        after_last = f"TIMESTAMP_NTZ '{dates[-1]}' + INTERVAL 1 DAY"
+        bounds.append(f"ingested_at >= TIMESTAMP_NTZ '{dates[0]}' AND ingested_at < {after_last}")
+    return events.where(" OR ".join(bounds) or "false").where(_day_name().isin(list(days)))
+
+
 def _day_name() -> Column:
     return F.coalesce(F.to_date("ingested_at").cast("string"), F.lit(UNDATED))
 
@@ -74,10 +93,10 @@ def _counts(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy("day").count().collect())
 
 
-def _fingerprints(rows: DataFrame) -> dict[str, tuple]:
-    """A checksum per day over ids and flags. Stored events are never edited, so nothing else can differ."""
-    checksum = F.struct(F.count("*"), F.bit_xor(F.xxhash64("id", "is_anomaly")))
-    return dict(rows.groupBy("day").agg(checksum).collect())
+def _fingerprints(rows: DataFrame) -> dict[str, list[int]]:
+    """Each day's count and a checksum of its ids and flags. Events are never edited, so nothing else can differ."""
+    by_day = rows.groupBy("day").agg(F.count("*"), F.bit_xor(F.xxhash64("id", "is_anomaly")))
+    return {day: fingerprint for day, *fingerprint in by_day.collect()}
 
 
 def update_archive(deployment: Deployment) -> DataFrame:

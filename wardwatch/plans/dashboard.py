@@ -9,9 +9,10 @@ from wardwatch.deployment import Deployment
 from wardwatch.functions.markers import marker_columns, newest, newest_in_group
 from wardwatch.functions.times import week_of
 from wardwatch.operators.numbering import with_rank
+from wardwatch.plans.retention import expired_counts
 from wardwatch.schemas import EVENT_FIELDS, HEALTH_EVENTS, LOCATION_COORDINATES
 from wardwatch.session import materialize, run_together
-from wardwatch.sources.commits import Commits, Folder
+from wardwatch.sources.commits import Commits
 from wardwatch.sources.tables import read_table
 
 # The six published tables and their columns.
@@ -96,13 +97,15 @@ def count_cube(events: DataFrame) -> DataFrame:
     )
 
 
-def panels(events: DataFrame, places: DataFrame) -> dict[str, DataFrame]:
-    """The six panels. All derive from one scan of the events, so they show the same state."""
-    summary = materialize(
-        events.groupBy("location", "severity", "event_type").agg(
-            F.count("*").alias("event_count"), newest_in_group("location", "severity").alias("event")
-        )
+def summarise(events: DataFrame) -> DataFrame:
+    """All that the panels need: the ``event_count`` and newest ``event`` per location, severity and type."""
+    return events.groupBy("location", "severity", "event_type").agg(
+        F.count("*").alias("event_count"), newest_in_group("location", "severity").alias("event")
     )
+
+
+def panels(summary: DataFrame, places: DataFrame) -> dict[str, DataFrame]:
+    """The six panels. All derive from one stored summary, so they show the same state."""
     total = F.sum("event_count").alias("event_count")
     located = summary.where("location IS NOT NULL")
     types = summary.groupBy("event_type").agg(total)
@@ -118,31 +121,44 @@ def panels(events: DataFrame, places: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def write_panels(deployment: Deployment, summary: DataFrame, path: str) -> None:
+    """Write each panel as its own table below ``path``."""
+    fresh = panels(summary, deployment.places())
+    run_together(deployment.spark, [partial(rows.write.parquet, f"{path}/{name}") for name, rows in fresh.items()])
+
+
 def publish_panels(deployment: Deployment) -> DataFrame:
-    """Write each panel as its own table and switch to all six at once; returns them as published."""
+    """Write each panel as its own table and switch to all six at once; returns them as published.
+
+    The counts include the events that have expired.
+    """
+    events = deployment.table(HEALTH_EVENTS).pinned()
+    expired = expired_counts(deployment, events).selectExpr("location", "severity", "event_type", "expired_events", "NULL")
+    summary = materialize(summarise(events.read()).union(expired))
+    refreshes(deployment).add(partial(write_panels, deployment, summary), replaces=True)
+    return whole_page(deployment).drop("popup")
 
-    def write_all(path: str) -> None:
-        fresh = panels(deployment.read(HEALTH_EVENTS), deployment.places())
-        run_together(deployment.spark, [partial(rows.write.parquet, f"{path}/{name}") for name, rows in fresh.items()])
 
-    _refreshes(deployment).add(write_all, replaces=True)
+def whole_page(deployment: Deployment) -> DataFrame:
+    """The published panels in one table. Columns that a ``panel`` does not have are null."""
     named = [rows.withColumn("panel", F.lit(name)) for name, rows in published_panels(deployment).items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named).select(
-        "panel", "location", "event_type", "severity", "event_count", "share", "ingested_at", "lat", "lon", "color"
-    )
+    counted = ["panel", "location", "event_type", "severity", "event_count", "share"]
+    page = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    return page.select(*counted, "ingested_at", "lat", "lon", "color", "popup")
 
 
 def published_panels(deployment: Deployment) -> dict[str, DataFrame]:
     """The panels of the last refresh that succeeded."""
-    refreshes = _refreshes(deployment).all
-    if not refreshes:
+    published = refreshes(deployment).all
+    if not published:
         raise FileNotFoundError("the dashboard has not been published yet")
-    path = refreshes[-1].path
+    path = published[-1].path
     return {name: deployment.spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in PANELS.items()}
 
 
-def _refreshes(deployment: Deployment) -> Commits:
-    return Commits(Folder(deployment.spark, deployment.path("dashboard")))
+def refreshes(deployment: Deployment) -> Commits:
+    """The dashboard's commits, each of which holds all six panels."""
+    return Commits(deployment.folder("dashboard"))
 
 
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,29 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
-from wardwatch.operators.joins import narrow_to
+from wardwatch.operators.joins import broadcast_if_small, narrow_to
 from wardwatch.plans.scoring import deployed_tree, flag_events, quarantine_undated
 from wardwatch.schemas import EVENT_KEY, HEALTH_EVENTS, PREDICTIONS, TableSchema
 from wardwatch.session import materialize
 from wardwatch.sources.database import DATABASE_EVENTS, DATABASE_PREDICTIONS
 
-# Serial ids are drawn before their transaction commits, so a row can appear below ids already seen.
-RECHECKED_IDS = 100_000
+BLOCK_BITS = 16
 
-# The highest id of each mirror run that reached its end.
-MIRRORED_IDS = TableSchema("mirrored_ids", "id bigint")
+# For each block of ids, what the database held of it when the last complete mirror run began.
+MIRRORED_BLOCKS = TableSchema("mirrored_blocks", "block bigint, id_count bigint, checksum bigint")
+
+
+def id_blocks(rows: DataFrame) -> DataFrame:
+    """The count and a checksum of the ids in each ``block``."""
+    by_block = rows.groupBy(F.shiftright("id", BLOCK_BITS).alias("block"))
+    return by_block.agg(F.count("*").alias("id_count"), F.bit_xor(F.xxhash64("id")).alias("checksum"))
+
+
+def in_changed_blocks(rows: DataFrame, blocks: DataFrame, known_blocks: DataFrame) -> DataFrame:
+    """The ``rows`` of those ``blocks`` that differ from the known ones. Their span of ids reaches the scan.
+
+    Serial ids are drawn before their transaction commits, so a row can appear at any distance below the highest.
+    """
+    changed = materialize(blocks.subtract(known_blocks).select("block"))
+    first, last = (block or 0 for block in changed.agg(F.min("block"), F.max("block")).first())
+    in_span = rows.where(F.col("id").between(first << BLOCK_BITS, (last + 1 << BLOCK_BITS) - 1))
+    return in_span.join(broadcast_if_small(changed), F.shiftright("id", BLOCK_BITS) == F.col("block"), "left_semi")
 
 
 def mirror(deployment: Deployment) -> DataFrame:
     """Copy the database's new events, score them and append the flags there; returns the flags appended.
 
     The database may keep receiving events. Those inserted during a run are left to the next one, and so is
-    all the work of a run that stops midway.
+    all the work of a run that stops midway. Each run reads all ids, and whole rows only where those have changed.
     """
-    progress = deployment.table(MIRRORED_IDS)
-    floor = None if progress.is_new() else progress.last_serial("id") - RECHECKED_IDS
+    progress = deployment.table(MIRRORED_BLOCKS)
     no_origin = [f"NULL AS {name}" for name in (*EVENT_KEY, "sent_at")]
-    fetched = materialize(deployment.database_table(DATABASE_EVENTS).create().read(above_id=floor))
+    source = deployment.database_table(DATABASE_EVENTS).create().read()
+    blocks = materialize(id_blocks(source))
+    fetched = materialize(in_changed_blocks(source, blocks, progress.read()))
     events = fetched.selectExpr("*", "timestamp AS ingested_at", *no_origin)
 
     deployment.table(HEALTH_EVENTS).append_new(events)
@@ -34,7 +51,7 @@ def mirror(deployment: Deployment) -> DataFrame:
     quarantine_undated(deployment, events)
     flags = narrow_to(deployment.read(PREDICTIONS), events, PREDICTIONS.key)
     appended = deployment.database_table(DATABASE_PREDICTIONS).create().append_new(flags)
-    progress.append(events.agg(F.max("id").alias("id")))
+    progress.replace(blocks)
     return appended
 
 

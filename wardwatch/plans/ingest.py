@@ -13,14 +13,16 @@ from wardwatch.functions.times import clock_time, parse_exact_time
 from wardwatch.operators.joins import lookup
 from wardwatch.operators.numbering import with_rank
 from wardwatch.operators.payloads import unpack
-from wardwatch.operators.redeliveries import MASK_KEY, distinct_items, distinct_records, offset_masks
+from wardwatch.operators.redeliveries import MASK_KEY, distinct_items, distinct_records, offset_masks, without_masked
 from wardwatch.operators.routing import COPY_KEY, routed_copies
 from wardwatch.operators.validation import rejections, storable_events
 from wardwatch.schemas import (
     EVENT_FIELDS,
     EVENT_KEY,
+    EXPIRED_COUNTS,
     HEALTH_EVENTS,
     OFFSET_COMMITS,
+    PREDICTIONS,
     REJECTED_INPUT,
     TOPIC_MESSAGES,
     TableSchema,
@@ -79,13 +81,15 @@ def uncommitted(messages: DataFrame, starts: DataFrame) -> DataFrame:
     return positioned.where("next_offset IS NULL OR msg_offset >= next_offset")
 
 
+def next_event_id(deployment: Deployment) -> int:
+    """The id above all that an event has or had. A flag can outlive its event, and must not pass to a new one."""
+    in_use = [deployment.table(schema) for schema in (HEALTH_EVENTS, PREDICTIONS, EXPIRED_COUNTS)]
+    return 1 + max((table.last_serial("id") for table in in_use if not table.is_new()), default=0)
+
+
 def backfill(deployment: Deployment) -> DataFrame:
-    """Load all that the topic retains into the events table, dated by ``sent_at``; returns the new rows."""
-    items, _ = run_together(
-        deployment.spark,
-        [lambda: _snapshot(deployment.messages()), deployment.table(HEALTH_EVENTS).absorb_imported],
-    )
-    return _store(deployment, items, F.col("sent_at"), route=False)
+    """Ingest all that the topic retains, dating events by ``sent_at``; returns the new events."""
+    return _store(deployment, _snapshot(deployment.messages()), F.col("sent_at"))
 
 
 def resume(deployment: Deployment) -> DataFrame:
@@ -94,7 +98,7 @@ def resume(deployment: Deployment) -> DataFrame:
     commits = deployment.table(OFFSET_COMMITS)
     starts = materialize(start_positions(commits.read(), group))
     items = _snapshot(uncommitted(deployment.messages(), starts))
-    stored = _store(deployment, items, clock_time(), route=True)
+    stored = _store(deployment, items, clock_time())
     after_last_commit = F.expr("max(committed_at) + INTERVAL 1 MICROSECOND")
     reached = items.groupBy("partition_id").agg(
         F.lit(group).alias("group_name"),
@@ -117,17 +121,21 @@ def quarantine(deployment: Deployment) -> DataFrame:
 
 
 def publish(deployment: Deployment) -> DataFrame:
-    """Route the topic's events to the derived topics, and report for each copy what became of it.
+    """Route the topic's events to the derived topics; returns the copies sent."""
+    return deployment.derived_topics().publish(materialize(_copies(deployment)))
+
 
-    The report comes from reading the topics back, so it shows what a consumer would find: ``deliveries``
-    is 0 for a lost copy and above 1 for a repeated one.
+def check_deliveries(deployment: Deployment) -> DataFrame:
+    """Read the broker's derived topics back, and report for each copy whether it arrived and in which partition.
+
+    ``deliveries`` is 0 for a lost copy and above 1 for a repeated one.
     """
-    topics = deployment.derived_topics()
-    copies = materialize(_copies(deployment))
-    topics.publish(copies)
-    found = topics.read().groupBy(*COPY_KEY, "topic")
+    if not deployment.settings.kafka_sink:
+        raise ValueError("delivery reports need a broker in the kafka_sink settings")
+    found = deployment.derived_topics().read().groupBy(*COPY_KEY, "topic")
     receipts = found.agg(F.count("*").alias("deliveries"), F.min("topic_partition").alias("topic_partition"))
-    return copies.join(receipts, [*COPY_KEY, "topic"], "left").selectExpr(
+    reported = _copies(deployment).join(receipts, [*COPY_KEY, "topic"], "left")
+    return reported.selectExpr(
         *COPY_KEY,
         "topic",
         "deliveries IS NOT NULL AS delivered",
@@ -145,16 +153,18 @@ def _snapshot(messages: DataFrame) -> DataFrame:
     return materialize(unpack_for_storage(distinct_records(messages)))
 
 
-def _store(deployment: Deployment, items: DataFrame, ingested_at: Column, route: bool) -> DataFrame:
-    """Write ``items`` to every sink, and only then note their records as handled."""
+def _store(deployment: Deployment, items: DataFrame, ingested_at: Column) -> DataFrame:
+    """Write the ``items`` of unhandled records to every sink, and only then note those records as handled."""
+    handled = deployment.keyed_table(INGESTED_OFFSETS)
+    if not handled.is_new():
+        items = materialize(without_masked(items, handled.read()))
     writes = [
         lambda: _append_events(deployment, storable_events(items), ingested_at),
         lambda: deployment.table(REJECTED_INPUT).append_new(rejections(items)),
+        lambda: deployment.derived_topics().publish(routed_copies(items)),
     ]
-    if route:
-        writes.append(lambda: deployment.derived_topics().publish(routed_copies(items)))
     stored, *_ = run_together(deployment.spark, writes)
-    deployment.keyed_table(INGESTED_OFFSETS).accumulate(offset_masks(items), batch="", mask=F.bit_or)
+    handled.accumulate(offset_masks(items), batch="", mask=F.bit_or)
     return stored
 
 
@@ -163,7 +173,7 @@ def _append_events(deployment: Deployment, events: DataFrame, ingested_at: Colum
     table = deployment.table(HEALTH_EVENTS).create()
 
     def with_serial_ids(fresh: DataFrame) -> DataFrame:
-        return with_rank(fresh, ["sent_at", *EVENT_KEY], "id", start=table.last_serial("id") + 1)
+        return with_rank(fresh, ["sent_at", *EVENT_KEY], "id", start=next_event_id(deployment))
 
     rows = events.select(*EVENT_KEY, *EVENT_FIELDS, "sent_at", ingested_at.alias("ingested_at"))
     return table.append_new(rows, key=EVENT_KEY, finish=with_serial_ids)
@@ -179,12 +189,7 @@ def route_events_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = Deployment.scratch(spark, data_dir, TOPIC_MESSAGES)
     topics = deployment.derived_topics()
     topics.publish(_copies(deployment))
-    return topics.read().drop("topic_partition")
-
-
-def broker_delivery_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the routed events and report, per copy, whether it arrived and in which partition."""
-    return publish(Deployment.scratch(spark, data_dir, TOPIC_MESSAGES))
+    return topics.read()
 
 
 def quarantine_rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +209,7 @@ def resume_ingest_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the retained topic into the existing events table; returns the rows added."""
+    """Load the retained topic into a copy of the existing events table; returns the rows added."""
     deployment = Deployment.scratch(spark, data_dir, TOPIC_MESSAGES, HEALTH_EVENTS)
+    deployment.table(HEALTH_EVENTS).absorb_imported()
     return backfill(deployment).select("id", *EVENT_KEY, *EVENT_FIELDS, "ingested_at")

@@ -4,6 +4,7 @@ Each report scores a table in one pass and keeps only counts. The windows that f
 row per node of a tree.
 """
 
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,15 +13,27 @@ from pyspark.sql import functions as F
 from wardwatch.functions.literals import inline_rows, literal_rows
 from wardwatch.models.features import FEATURES, by_category, usable_rows
 from wardwatch.models.metrics import confusion_counts
-from wardwatch.models.tree import Tree, load_newest_tree, load_trees
+from wardwatch.models.tree import Tree, load_newest_tree, tree_groups
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, TRAINING_EVENTS
+from wardwatch.session import materialize
 from wardwatch.sources.tables import read_tables
 
 CALIBRATION_BANDS = 10
 
 
-def version_quality(training_events: DataFrame, trees: list[Tree]) -> DataFrame:
+def version_quality(training_events: DataFrame, model_nodes: DataFrame) -> DataFrame:
     """The confusion matrix, accuracy, precision and recall of each tree on the usable labelled rows."""
+    by_group = [materialize(_quality_of(training_events, trees)) for trees in tree_groups(model_nodes)]
+    return reduce(DataFrame.union, by_group)
+
+
+def version_changes(events: DataFrame, model_nodes: DataFrame) -> DataFrame:
+    """Per event type, how the flags of each tree differ from those of the version before it."""
+    by_group = [materialize(_changes_along(events, trees)) for trees in tree_groups(model_nodes, overlap=1)]
+    return reduce(DataFrame.union, by_group)
+
+
+def _quality_of(training_events: DataFrame, trees: list[Tree]) -> DataFrame:
     outcomes = (
         usable_rows(training_events)
         .withColumn("flags", F.array(*(tree.flag("event_time") for tree in trees)))
@@ -43,8 +56,7 @@ def version_quality(training_events: DataFrame, trees: list[Tree]) -> DataFrame:
     )
 
 
-def version_changes(events: DataFrame, trees: list[Tree]) -> DataFrame:
-    """Per event type, how the flags of each tree differ from those of the version before it."""
+def _changes_along(events: DataFrame, trees: list[Tree]) -> DataFrame:
     steps = [(slot, new.version, old.version) for slot, (old, new) in enumerate(pairwise(trees))]
     return (
         events.where("ingested_at IS NOT NULL")
@@ -168,13 +180,13 @@ def _visits(ends: DataFrame) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the labelled history with every saved version and compare their quality."""
     history, model_nodes = read_tables(spark, data_dir, TRAINING_EVENTS, MODEL_NODES)
-    return version_quality(history, load_trees(model_nodes))
+    return version_quality(history, model_nodes)
 
 
 def model_version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a rollout, count the stored events on which each version differs from the one before."""
     events, model_nodes = read_tables(spark, data_dir, HEALTH_EVENTS, MODEL_NODES)
-    return version_changes(events, load_trees(model_nodes))
+    return version_changes(events, model_nodes)
 
 
 def model_error_slices(spark: SparkSession, data_dir: str) -> DataFrame:

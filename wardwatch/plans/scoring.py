@@ -63,6 +63,17 @@ def merge_flags(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def seen_by_runs(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each event with the ``run_id`` of the first run that starts at or after it, if that one looks back far enough.
+
+    The span of the runs reaches the scan as constants, so a single run reads ten minutes of events.
+    """
+    first, last = (time_literal(time or datetime.max) for time in runs.agg(F.min("started_at"), F.max("started_at")).first())
+    in_span = events.where(_since(LOOKBACK, first) & (F.col("ingested_at") <= last))
+    starts = runs.groupBy(F.col("started_at").alias("mark")).agg(F.min("run_id").alias("run_id"))
+    return with_next_mark(in_span, "ingested_at", starts, spread_by="id").where(_since(LOOKBACK, F.col("mark")))
+
+
 def deployed_tree(deployment: Deployment) -> Tree:
     return load_newest_tree(deployment.read(MODEL_NODES))
 
@@ -74,8 +85,7 @@ def quarantine_undated(deployment: Deployment, events: DataFrame, batch: str = "
 
 def score_recent(deployment: Deployment) -> DataFrame:
     """Flag the unscored events since ten minutes before the run time; returns the rows appended."""
-    events = deployment.read(HEALTH_EVENTS)
-    recent = events.where(_since(LOOKBACK, _run_time(events, deployment.settings.run_time)))
+    recent = deployment.read(HEALTH_EVENTS).where(_since(LOOKBACK, deployment.run_time()))
     return deployment.table(PREDICTIONS).create().append_new(flag_events(recent, deployed_tree(deployment)))
 
 
@@ -94,16 +104,11 @@ def score_unscored(deployment: Deployment) -> DataFrame:
 
 
 def score_runs(deployment: Deployment) -> DataFrame:
-    """Carry out the logged runs that are not finished yet, all in one pass; returns the predictions table.
-
-    An event belongs to the first run that starts at or after it, if that run looks back far enough.
-    """
+    """Carry out the logged runs that are not finished yet, all in one pass; returns the predictions table."""
     predictions = deployment.table(SCHEDULED_PREDICTIONS).create()
     finished = deployment.table(FINISHED_RUNS)
     due = deployment.read(SCORING_RUNS).join(finished.read(), "run_id", "left_anti")
-    starts = due.groupBy(F.col("started_at").alias("mark")).agg(F.min("run_id").alias("run_id"))
-    with_run = with_next_mark(deployment.read(HEALTH_EVENTS), "ingested_at", starts, spread_by="id")
-    seen = with_run.where(f"ingested_at >= mark - {LOOKBACK}")
+    seen = seen_by_runs(deployment.read(HEALTH_EVENTS), due)
     predictions.append_new(flag_events(seen, deployed_tree(deployment), "run_id"))
     finished.append(due)
     return predictions.read()
@@ -121,27 +126,21 @@ def rescore_all(deployment: Deployment) -> DataFrame:
 def extract_recent(deployment: Deployment) -> DataFrame:
     """Write the last day's events under the trainer's column names; returns them under the stored names."""
     events = deployment.read(HEALTH_EVENTS).select("id", *EVENT_FIELDS, "ingested_at")
-    run_time = _run_time(events, deployment.settings.run_time)
+    run_time = deployment.run_time()
     last_day = with_calendar(events.where(_since(EXTRACT_SPAN, run_time)), "ingested_at")
     extract = last_day.withColumn("in_lookback", _since(LOOKBACK, run_time))
     renamed = extract.withColumnsRenamed({**TRAINER_NAMES, "ingested_at": "Timestamp"})
     return deployment.table(RECENT_EVENTS).replace(renamed).toDF(*extract.columns)
 
 
-def _run_time(events: DataFrame, configured: datetime | None) -> Column:
-    """The configured run time, or else the newest event's. As a constant it prunes the scan."""
-    moment = configured or events.agg(F.max("ingested_at")).first()[0]
-    return time_literal(moment or datetime.max)
-
-
 def _since(span: str, run_time: Column) -> Column:
     return F.col("ingested_at") >= run_time - F.expr(span)
 
 
 def score_recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run of the predictor: flag the last ten minutes of events and append the flags."""
+    """One run of the predictor: flag the ten minutes up to the newest event and append the flags."""
     deployment = Deployment.scratch(spark, data_dir, HEALTH_EVENTS, PREDICTIONS, MODEL_NODES)
-    return score_recent(deployment).select("id", "is_anomaly")
+    return score_recent(deployment.as_of_newest_event()).select("id", "is_anomaly")
 
 
 def score_unscored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,4 +163,4 @@ def rescore_and_merge_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 def recent_events_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last day of stored events with the calendar features that the model sees."""
-    return extract_recent(Deployment.scratch(spark, data_dir, HEALTH_EVENTS))
+    return extract_recent(Deployment.scratch(spark, data_dir, HEALTH_EVENTS).as_of_newest_event())

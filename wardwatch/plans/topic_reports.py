@@ -136,6 +136,38 @@ def reporting_triangle(messages: DataFrame) -> DataFrame:
     )
 
 
+def nowcast(messages: DataFrame) -> DataFrame:
+    """Each type's events per day, and how many there will be once the late reports have come (chain ladder).
+
+    The factor of a delay is how much the counts of the days that are old enough grew at that delay. Only days within
+    the topic's own span count, because the topic has lost the early reports of older ones.
+    """
+    sent_on, event_day = F.to_date("sent_at"), F.to_date("event_time")
+    first, last = (F.lit(day).cast("date") for day in messages.agg(F.min(sent_on), F.max(sent_on)).first())
+    events = with_event_time(unpack(messages).where("type_is_string")).where(event_day.between(first, last))
+    delay, age = F.greatest(F.datediff(sent_on, event_day), F.lit(0)), F.datediff(last, event_day)
+    by_days = Window.partitionBy("event_type").orderBy("days")
+    # No event is later than its day is old, so this counts the earlier reports of the days that are old enough.
+    reported_earlier = F.expr("sum(delayed - reported_count)").over(by_days.rowsBetween(Window.unboundedPreceding, -1))
+    longer_delays = Window.partitionBy("event_type").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        distinct_items(events)
+        .select("event_type", F.stack(F.lit(2), delay, F.lit(True), age, F.lit(False)).alias("days", "is_delay"))
+        .groupBy("event_type", "days")
+        .agg(F.expr("count_if(is_delay) AS delayed"), F.expr("count_if(NOT is_delay) AS reported_count"))
+        .withColumn("factor", 1 + F.try_divide("delayed", reported_earlier))
+        .withColumn("nowcast", F.col("reported_count") * F.ifnull(F.product("factor").over(longer_delays), F.lit(1.0)))
+        .where("reported_count > 0")
+        .withColumn("event_day", F.date_sub(last, F.col("days")))
+        .selectExpr("event_type", "event_day", "days AS age_days", "reported_count", "nowcast")
+    )
+
+
+def nowcast_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many events of each type happened on each day, allowing for reports that are still to come."""
+    return nowcast(read_table(spark, data_dir, TOPIC_MESSAGES))
+
+
 def routed_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic of each derived topic, and how much of it never reaches the events table."""
     return hourly_topic_traffic(read_table(spark, data_dir, TOPIC_MESSAGES))

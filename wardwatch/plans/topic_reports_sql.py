@@ -67,3 +67,18 @@ REPORTING_COMPLETENESS = f"""
            count(*) OVER (PARTITION BY day ORDER BY days_late) AS reported_so_far,
            reported_so_far / count(*) OVER (PARTITION BY day) AS reported_share
     FROM arrivals"""
+
+NOWCAST_DAILY_COUNTS = f"""
+    WITH {DECODED},
+    span AS (SELECT CAST(min(sent_at) AS DATE) AS first_day, CAST(max(sent_at) AS DATE) AS last_day FROM records),
+    reports AS (
+        SELECT event_type, CAST(event_time AS DATE) AS event_day, CAST(last_day - event_day AS INT) AS age_days,
+               greatest(CAST(sent_at AS DATE) - event_day, 0) AS delay
+        FROM topic_events, span WHERE type_is_string AND CAST(event_time AS DATE) BETWEEN first_day AND last_day),
+    factors AS (
+        SELECT event_type, d, count(*) FILTER (delay <= d) / nullif(count(*) FILTER (delay < d), 0) AS factor
+        FROM (SELECT *, unnest(range(1, age_days + 1)) AS d FROM reports) GROUP BY ALL),
+    daily AS (SELECT event_type, event_day, age_days, count(*) AS reported_count FROM reports GROUP BY ALL)
+    SELECT *, reported_count * coalesce(
+        (SELECT product(factor) FROM factors WHERE event_type = daily.event_type AND d > age_days), 1) AS nowcast
+    FROM daily"""

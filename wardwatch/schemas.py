@@ -96,3 +96,10 @@ UNDATED_EVENTS = TableSchema(
     key=("id",),
     sparse=True,
 )
+# What each expiry deleted. The highest id is kept so that it is not given out again.
+EXPIRED_COUNTS = TableSchema(
+    "expired_counts",
+    "batch string, location string, severity string, event_type string, expired_events bigint, "
+    "expired_anomalies bigint, id bigint",
+    sparse=True,
+)

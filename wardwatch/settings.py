@@ -24,7 +24,11 @@ class Settings:
             a table go under ``output_dir``, and readers see both.
         training_csv: Labelled CSV files, read instead of the ``training_lines`` table.
         model_dir: Folder of the saved model; ``<output_dir>/model`` if unset.
-        run_time: The moment from which the predictor looks back; the newest event's time if unset.
+        run_time: The moment from which the predictor and the expiry look back; the clock if unset.
+        retention_days: For how many days before the run time's date the expiry keeps events.
+        date_by_sender: Let the ingest service date events by their records' ``sent_at`` instead of the clock.
+        reset_expired_offsets: Let a consumer whose position has fallen off the topic go on from the earliest
+            retained record. Otherwise it stops, so that no loss goes unnoticed.
         consumer_group: The group whose committed offsets a batch ingest continues from.
         drain: Stop each service once it has handled the input that was there when it started.
         interval: Time between two micro-batches of a service.
@@ -41,6 +45,9 @@ class Settings:
     training_csv: str | None = None
     model_dir: str | None = None
     run_time: datetime | None = None
+    retention_days: int = 30
+    date_by_sender: bool = False
+    reset_expired_offsets: bool = False
     consumer_group: str = "health_events_consumer_group"
     drain: bool = False
     interval: str = "10 seconds"

@@ -3,16 +3,24 @@
 A write goes to a hidden staging folder that is renamed into place when it is complete, so readers see
 all of it or none of it. Like Structured Streaming's checkpoints, this needs a file system that renames
 atomically. Nothing is ever deleted or overwritten: newer commits supersede older ones.
+
+A commit lies in ``commit=<number>/write=<add|all>[-<batch>]``. It is the outer folder that is renamed, and its name
+is the same for every writer, so of two that race for a number exactly one succeeds.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-ADDED_COMMITS = "commit=*-add*"
+ADDED_COMMITS = "commit=*/write=add*"
+REPLACING_COMMITS = "commit=*/write=all*"
+
+_NOTE = "_note.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -20,13 +28,20 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Folder:
-    """A path on any file system that Hadoop can reach."""
+    """A path on any file system that Hadoop can reach.
+
+    Commits never change, so an instance remembers what it has learnt of them. A service that keeps it pays in each
+    batch only for the commits that are new.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.known_commits: list[Commit] = []
+        # For a column: the paths that were searched for its highest value, and that value.
+        self.known_serials: dict[str, tuple[frozenset[str], int | None]] = {}
 
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
@@ -40,6 +55,24 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path(self.path))
 
+    def size_of(self, path: str) -> int:
+        return self._files.getFileStatus(self._hadoop_path(path)).getLen()
+
+    def write_note(self, path: str, value: Any) -> None:
+        """Put a small JSON value beside the data in the folder ``path``."""
+        stream = self._files.create(self._hadoop_path(f"{path}/{_NOTE}"), False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+    def read_note(self, path: str) -> Any:
+        stream = self._files.open(self._hadoop_path(f"{path}/{_NOTE}"))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this one that match ``pattern``."""
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
@@ -67,7 +100,7 @@ class Folder:
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write, in a folder named ``commit=<number>-<add|all>[-<batch>]``."""
+    """One finished write."""
 
     path: str
     number: int
@@ -76,8 +109,9 @@ class Commit:
 
     @classmethod
     def at(cls, path: str) -> "Commit":
-        number, kind, *batch = path.rpartition("commit=")[2].split("-", 2)
-        return cls(path, int(number), kind == "all", "".join(batch))
+        number, _, write = path.rpartition("/commit=")[2].partition("/write=")
+        kind, _, batch = write.partition("-")
+        return cls(path, int(number), kind == "all", batch)
 
     def shares_stream_with(self, batch: str) -> bool:
         """Whether this commit came from the same stream as ``batch``. Batches are named ``<stream>-<number>``."""
@@ -90,7 +124,10 @@ class Commits:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self.all = [Commit.at(path) for path in folder.glob("commit=*")]
+        found = folder.known_commits or [Commit.at(path) for path in folder.glob("commit=*/write=*")]
+        while found and (following := folder.glob(f"{_folder_name(found[-1].number + 1)}/write=*")):
+            found = [*found, Commit.at(following[0])]
+        self.all = folder.known_commits = found
 
     @property
     def next_number(self) -> int:
@@ -103,16 +140,17 @@ class Commits:
         return self.all[start:]
 
     def of_batch(self, batch: str) -> Commit | None:
-        return next((commit for commit in self.all if batch and commit.batch == batch), None)
+        return next((commit for commit in reversed(self.all) if batch and commit.batch == batch), None)
 
     def add(self, write: Callable[[str], object], *, replaces: bool, batch: str = "") -> Commit:
         """Commit what ``write`` puts at the path it is given, unless ``batch`` is already committed."""
         if done := self.of_batch(batch):
             return done
         staged = self._folder.staging_path()
-        write(staged)
-        prefix = f"commit={self.next_number:010d}"
-        if self._folder.glob(f"{prefix}-*"):
-            raise ConcurrentWriteError(f"another run has written to {self._folder.path}")
-        name = "-".join(filter(None, [prefix, "all" if replaces else "add", batch]))
-        return Commit.at(self._folder.publish(staged, name))
+        name = "-".join(filter(None, ["write=all" if replaces else "write=add", batch]))
+        write(f"{staged}/{name}")
+        return Commit.at(f"{self._folder.publish(staged, _folder_name(self.next_number))}/{name}")
+
+
+def _folder_name(number: int) -> str:
+    return f"commit={number:010d}"

@@ -5,6 +5,7 @@ The database's JDBC jar must be on the class path.
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ JDBC_DEFAULTS = {
     "preferTimestampNTZ": "true",
 }
 
-# Only columns that are never null: Spark sends a null as unbounded text, which some databases refuse in a VARCHAR.
-_VARCHAR_COLUMNS = ("event_type", "severity")
+# The databases that call unbounded text CLOB, by the name in their URLs.
+_WITH_CLOB = ("db2", "derby", "oracle")
+_SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+_NEVER_NULL = ("id", "event_type", "severity")
 
 
 class DatabaseTable:
@@ -44,11 +47,27 @@ class DatabaseTable:
         self._options = {**JDBC_DEFAULTS, **options}
         self.schema = schema
 
+    def definition(self) -> str:
+        """The statement that creates the table with its key and limits."""
+        text_type = "CLOB" if self._options["url"].split(":")[1] in _WITH_CLOB else "TEXT"
+
+        def column(name: str, kind: str) -> str:
+            limit = LENGTH_LIMITS.get(name)
+            if name in _NEVER_NULL:
+                return f'"{name}" {f"VARCHAR({limit})" if limit else _SQL_TYPES[kind]} NOT NULL'
+            # Spark sends a null as unbounded text, which some databases refuse in a VARCHAR.
+            check = f' CHECK (LENGTH("{name}") <= {limit})' if limit else ""
+            return f'"{name}" {_SQL_TYPES.get(kind, text_type)}{check}'
+
+        columns = ", ".join(column(name, kind) for name, kind in self.schema.types.items())
+        return f'CREATE TABLE {self.schema.name} ({columns}, PRIMARY KEY ("id"))'
+
     def create(self) -> "DatabaseTable":
-        """Create the table if it is absent."""
-        limited = [f"{name} VARCHAR({LENGTH_LIMITS[name]})" for name in _VARCHAR_COLUMNS if name in self.schema.types]
-        options = {"createTableColumnTypes": ", ".join(limited)} if limited else {}
-        self._save(literal_rows(self._spark, [], self.schema.ddl), "ignore", **options)
+        """Create the table if it is absent. Spark's writer cannot declare a key, so the statement is sent directly."""
+        try:
+            self._execute(f"SELECT 1 FROM {self.schema.name} WHERE 1 = 0")
+        except Py4JJavaError:
+            self._execute(self.definition())
         return self
 
     def read(self, above_id: int | None = None) -> DataFrame:
@@ -67,12 +86,22 @@ class DatabaseTable:
     def append_new(self, rows: DataFrame) -> DataFrame:
         """Insert the rows whose id the table lacks and return them.
 
-        Each task inserts in one transaction, so a run that stops midway is finished by the next.
+        Each task inserts in one transaction, so a run that stops midway is finished by the next. A task that
+        is retried after its commit fails on the key instead of inserting its rows twice.
         """
         fresh = materialize(without_known(rows.select(self._typed_columns()), self.read(), self.schema.key))
         self._save(fresh, "append")
         return fresh
 
+    def _execute(self, statement: str) -> None:
+        sql, options = self._spark._jvm.org.apache.spark.sql, {**self._options, "dbtable": self.schema.name}
+        parsed = sql.execution.datasources.jdbc.JDBCOptions(self._spark._jvm.PythonUtils.toScalaMap(options))
+        connection = sql.jdbc.JdbcDialects.get(options["url"]).createConnectionFactory(parsed).apply(-1)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
     def _typed_columns(self) -> list:
         return [F.col(name).cast(kind).alias(name) for name, kind in self.schema.types.items()]
 

@@ -6,6 +6,7 @@ which is what makes a replayed micro-batch harmless.
 
 import dataclasses
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from wardwatch.operators.joins import narrow_to, without_known
 from wardwatch.schemas import INPUT_TABLES, TableSchema
 from wardwatch.session import cached
-from wardwatch.sources.commits import ADDED_COMMITS, Commit, Commits, Folder
+from wardwatch.sources.commits import ADDED_COMMITS, REPLACING_COMMITS, Commit, Commits, Folder
 
 MAX_CHANGE_SETS = 32
+# A fold also rewrites the files below this size, so that small ones do not pile up.
+SMALL_FILE_BYTES = 4 * 2**20
 
 
 def table_path(folder: str, schema: TableSchema) -> str:
@@ -46,6 +49,10 @@ def _read(spark: SparkSession, paths: Sequence[str], schema: TableSchema) -> Dat
     return spark.read.schema(schema.ddl).parquet(*paths).selectExpr(*schema.columns)
 
 
+def _typed(rows: DataFrame, schema: TableSchema) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.types.items()))
+
+
 @dataclasses.dataclass(frozen=True)
 class ParquetTable:
     """A table that is appended to or replaced as a whole.
@@ -84,32 +91,34 @@ class ParquetTable:
         return self._rows_of(*self._parts())
 
     def last_serial(self, column: str) -> int:
-        """The highest value of a column that rises from commit to commit, or 0 in an empty table.
+        """The highest value of a column, whoever wrote it, or 0 in an empty table.
 
-        Only the last commit that has rows is read.
+        Only the imported files and commits that are new since the last call are read.
         """
         imported, commits = self._parts()
-        for path in reversed(imported + [commit.path for commit in commits]):
-            highest = _read(self.spark, [path], self.schema).agg(F.max(column)).first()[0]
-            if highest is not None:
-                return highest
-        return 0
+        paths = {commit.path for commit in commits}
+        if imported:
+            paths.update(map(unquote, _read(self.spark, imported, self.schema).inputFiles()))
+        searched, highest = self.folder.known_serials.get(column, (frozenset(), None))
+        if unread := sorted(paths - searched):
+            highest = _read(self.spark, unread, self.schema).agg(F.greatest(F.max(column), F.lit(highest))).first()[0]
+            self.folder.known_serials[column] = (searched | paths, highest)
+        return highest or 0
 
     def stream(self, max_batch_bytes: int) -> DataFrame:
         """The imported rows and every row appended since, as a stream."""
-
-        def follow(path: str) -> DataFrame:
-            reader = self.spark.readStream.schema(self.schema.ddl)
-            rows = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
-            return rows.selectExpr(*self.schema.columns)
-
-        appended = follow(f"{self.folder.path}/{ADDED_COMMITS}")
+        appended = self._follow(f"{self.folder.path}/{ADDED_COMMITS}", max_batch_bytes)
         if not self.imported:
             return appended
         # The file source takes a single file only in the form of a pattern.
         parent, slash, name = self.imported.rpartition("/")
         single_file = Folder(self.spark, self.imported).is_file()
-        return follow(f"{parent}{slash}{{{name}}}" if single_file else self.imported).union(appended)
+        pattern = f"{parent}{slash}{{{name}}}" if single_file else self.imported
+        return self._follow(pattern, max_batch_bytes).union(appended)
+
+    def stream_replacements(self, max_batch_bytes: int) -> DataFrame:
+        """All rows of every write that replaces the table, as a stream. Keys repeat from one to the next."""
+        return self._follow(f"{self.folder.path}/{REPLACING_COMMITS}", max_batch_bytes)
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Append ``rows`` and return them as they were written."""
@@ -121,21 +130,24 @@ class ParquetTable:
         batch: str = "",
         *,
         key: Sequence[str] = (),
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Append the rows whose key the table lacks, passed through ``finish``, and return them.
 
         A stream brings each key once, so its own earlier batches are not searched. Otherwise every batch would
-        cost more than the one before.
+        cost more than the one before. If ``rows`` are cached, ``finish`` may rely on their partitions.
         """
         table = self.pinned()
         imported, commits = table._parts()
         foreign = [commit for commit in commits if not commit.shares_stream_with(batch)]
         if not imported and not foreign:
-            return table.append(finish(rows), batch)
+            return table.append(finish(rows) if finish else rows, batch)
         with cached(rows):
             fresh = without_known(rows, self._rows_of(imported, foreign), key or self.schema.key)
-            return table.append(finish(fresh), batch)
+            if not finish:
+                return table.append(fresh, batch)
+            with cached(fresh):
+                return table.append(finish(fresh), batch)
 
     def replace(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as they were written."""
@@ -152,6 +164,10 @@ class ParquetTable:
         if imported:
             self.rewrite(lambda rows: rows)
 
+    def _follow(self, pattern: str, max_batch_bytes: int) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema.ddl).option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(pattern).selectExpr(*self.schema.columns)
+
     def _parts(self) -> tuple[list[str], list[Commit]]:
         """Where the current rows lie: in the imported files, unless they were replaced, and in commits."""
         current = self.commits().current
@@ -165,7 +181,7 @@ class ParquetTable:
         return _read(self.spark, imported or written, self.schema)
 
     def _write(self, rows: DataFrame, *, replaces: bool, batch: str) -> DataFrame:
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.types.items()))
+        typed = _typed(rows, self.schema)
         gathered = typed.hint("rebalance") if self.schema.sparse else typed
         commit = self.commits().add(gathered.write.parquet, replaces=replaces, batch=batch)
         return _read(self.spark, [commit.path], self.schema)
@@ -175,7 +191,8 @@ class KeyedTable:
     """A table with one row per key, kept current by a stream.
 
     An upsert writes only the changed rows, and a reader takes the last change of each key. Every
-    ``MAX_CHANGE_SETS`` upserts the changes are folded into one copy, which keeps reads cheap.
+    ``MAX_CHANGE_SETS`` upserts the changes are folded into files sorted by key, which keeps reads cheap. A fold
+    rewrites only the files that hold a changed key, and notes which others it keeps.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, schema: TableSchema):
@@ -209,7 +226,9 @@ class KeyedTable:
             self._record(log, both.groupBy(*self.schema.key).agg(*totals), batch)
 
     def _current(self, log: ParquetTable) -> DataFrame:
-        changes = self._last_changes(log.read()) if len(log.commits().current) > 1 else log.read()
+        changes = _read(log.spark, [*self._folded_files(log), *self._change_sets(log)], log.schema)
+        if len(log.commits().current) > 1:
+            changes = self._last_changes(changes)
         return changes.where("NOT is_removed").selectExpr(*self.schema.columns)
 
     def _record(self, log: ParquetTable, rows: DataFrame, batch: str) -> None:
@@ -219,8 +238,39 @@ class KeyedTable:
         if len(log.commits().current) < MAX_CHANGE_SETS:
             log.append(changes, batch)
         else:
-            all_changes = log.read().union(changes.select(log.schema.columns))
-            log.replace(self._last_changes(all_changes).where("NOT is_removed"), batch)
+            unfolded = _read(log.spark, self._change_sets(log), log.schema).union(_typed(changes, log.schema))
+            log.commits().add(lambda path: self._fold(log, unfolded, path), replaces=True, batch=batch)
+
+    def _fold(self, log: ParquetTable, changes: DataFrame, path: str) -> None:
+        files = self._folded_files(log)
+        with cached(changes):
+            kept = self._untouched(log, [file for file in files if log.folder.size_of(file) >= SMALL_FILE_BYTES], changes)
+            rewritten = _read(log.spark, sorted({*files} - {*kept}), log.schema).union(changes)
+            self._last_changes(rewritten).where("NOT is_removed").orderBy(*self.schema.key).write.parquet(path)
+        log.folder.write_note(path, [file[file.rindex("commit=") :] for file in kept])
+
+    def _untouched(self, log: ParquetTable, files: list[str], changes: DataFrame) -> list[str]:
+        """Those ``files`` that surely hold no key of ``changes``."""
+        if not files:
+            return []
+        key = self.schema.key
+        stored = log.spark.read.schema(log.schema.ddl).parquet(*files).select(*key, "_metadata.file_name")
+        with_nulls = stored.where(" OR ".join(f"{name} IS NULL" for name in key))
+        touched = narrow_to(stored, changes, key).union(with_nulls).select("file_name").distinct()
+        names = {row.file_name for row in touched.collect()}
+        return [file for file in files if file.rpartition("/")[2] not in names]
+
+    @staticmethod
+    def _folded_files(log: ParquetTable) -> list[str]:
+        fold = next((commit.path for commit in log.commits().current if commit.replaces), None)
+        if not fold:
+            return []
+        kept = [f"{log.folder.path}/{file}" for file in log.folder.read_note(fold)]
+        return kept + Folder(log.spark, fold).glob("*.parquet")
+
+    @staticmethod
+    def _change_sets(log: ParquetTable) -> list[str]:
+        return [commit.path for commit in log.commits().current if not commit.replaces]
 
     def _last_changes(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.schema.key]

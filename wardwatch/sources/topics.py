@@ -12,7 +12,7 @@ from wardwatch.functions.literals import literal_rows
 from wardwatch.operators.joins import without_known
 from wardwatch.operators.routing import COPY_KEY, DERIVED_TOPICS
 from wardwatch.session import cached
-from wardwatch.sources.commits import Commits, Folder
+from wardwatch.sources.commits import Commit, Commits, Folder
 
 # The two limits spread a busy partition over many tasks, and a backlog over many micro-batches.
 KAFKA_SOURCE_DEFAULTS = {
@@ -31,9 +31,15 @@ def read_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     return _as_messages(spark.read.load(format="kafka", **{**KAFKA_SOURCE_DEFAULTS, **options}))
 
 
-def stream_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """The input topic as a stream, in the layout of ``topic_messages``."""
-    return _as_messages(spark.readStream.load(format="kafka", **{**KAFKA_STREAM_DEFAULTS, **options}))
+def stream_kafka(spark: SparkSession, options: Mapping[str, str], skip_expired: bool = False) -> DataFrame:
+    """The input topic as a stream, in the layout of ``topic_messages``.
+
+    The connector retries passing broker errors, and a lasting one fails the query, which resumes at its next start.
+    Records that expired unread fail it at every start. With ``skip_expired`` the connector instead logs a warning
+    that names them and goes on.
+    """
+    policy = {"failOnDataLoss": "false" if skip_expired else "true"}
+    return _as_messages(spark.readStream.load(format="kafka", **{**KAFKA_STREAM_DEFAULTS, **policy, **options}))
 
 
 def _as_messages(records: DataFrame) -> DataFrame:
@@ -56,12 +62,13 @@ class KafkaTopics:
         self._spark = spark
         self._options = dict(options)
 
-    def publish(self, copies: DataFrame, batch: str = "") -> None:
-        """Send each routed copy to its topic, as a value without a key. A broker ignores ``batch``."""
+    def publish(self, copies: DataFrame, batch: str = "") -> DataFrame:
+        """Send each copy to its topic, as a value without a key, and return them. A broker ignores ``batch``."""
         origin = F.to_json(F.struct(*COPY_KEY)).cast("binary")
         header = F.struct(F.lit(_ORIGIN_HEADER).alias("key"), origin.alias("value"))
         records = copies.select("topic", F.col("event_json").alias("value"), F.array(header).alias("headers"))
         records.write.save(format="kafka", mode="append", **self._options)
+        return copies
 
     def read(self) -> DataFrame:
         """The copies that the topics hold, each with the ``topic_partition`` it is in."""
@@ -74,33 +81,36 @@ class KafkaTopics:
 
 
 class FolderTopics:
-    """The derived topics as Parquet folders, ``<path>/*/topic=<name>``. Each copy is written once."""
+    """The derived topics as Parquet folders, ``<path>/*/*/topic=<name>``. Each copy is written once."""
 
-    _DDL = f"{_COPY_KEY_DDL}, topic string, value string, topic_partition int"
+    _DDL = f"{_COPY_KEY_DDL}, topic string, value string"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: Folder):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._folder = folder
+
+    def publish(self, copies: DataFrame, batch: str = "") -> DataFrame:
+        """Write each copy to its topic's folder, unless its batch or its key is there already; returns those written.
 
-    def publish(self, copies: DataFrame, batch: str = "") -> None:
-        """Write each routed copy to its topic's folder, unless its batch or its key is there already."""
+        A stream brings each key once, so only the commits of other writers are searched.
+        """
         commits = Commits(self._folder)
-        if batch or not commits.all:
-            self._write(commits, copies, batch)
-            return
+        foreign = [commit for commit in commits.all if not commit.shares_stream_with(batch)]
+        if not foreign:
+            return self._write(commits, copies, batch)
         with cached(copies):
-            self._write(commits, without_known(copies, self.read(), COPY_KEY), batch)
+            return self._write(commits, without_known(copies, self._copies_in(foreign), COPY_KEY), batch)
 
     def read(self) -> DataFrame:
-        """The copies that the topics hold; ``topic_partition`` is the number of the part file."""
-        paths = [commit.path for commit in Commits(self._folder).all]
+        """The copies that the topics hold."""
+        return self._copies_in(Commits(self._folder).all)
+
+    def _copies_in(self, commits: list[Commit]) -> DataFrame:
+        paths = [commit.path for commit in commits]
         reader = self._spark.read.schema(self._DDL).option("basePath", self._folder.path)
         records = reader.parquet(*paths) if paths else literal_rows(self._spark, [], self._DDL)
-        return records.selectExpr(*COPY_KEY, "topic", "value AS event_json", "topic_partition")
+        return records.selectExpr(*COPY_KEY, "topic", "value AS event_json")
 
-    @staticmethod
-    def _write(commits: Commits, copies: DataFrame, batch: str) -> None:
-        records = copies.selectExpr(
-            *COPY_KEY, "topic", "event_json AS value", "spark_partition_id() AS topic_partition"
-        )
-        commits.add(records.write.partitionBy("topic").parquet, replaces=False, batch=batch)
+    def _write(self, commits: Commits, copies: DataFrame, batch: str) -> DataFrame:
+        records = copies.selectExpr(*COPY_KEY, "topic", "event_json AS value")
+        return self._copies_in([commits.add(records.write.partitionBy("topic").parquet, replaces=False, batch=batch)])

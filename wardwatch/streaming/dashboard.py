@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardwatch.deployment import Deployment
 from wardwatch.functions.markers import marker_color
-from wardwatch.operators.joins import fits_broadcast
-from wardwatch.plans.dashboard import latest_state
+from wardwatch.operators.joins import broadcast_if_small
+from wardwatch.plans.dashboard import latest_state, publish_panels, refreshes, summarise, whole_page, write_panels
 from wardwatch.schemas import HEALTH_EVENTS, LOCATION_COORDINATES, TableSchema
 from wardwatch.streaming.service import await_all, start, start_upserts
 
@@ -29,6 +29,30 @@ HOURLY_COUNTS = TableSchema(
 )
 
 
+def start_live_dashboard(deployment: Deployment) -> StreamingQuery:
+    """Publish all six panels together after every batch of events.
+
+    Each refresh holds the summary that its panels were made from, and the next batch adds to that. So the panels and
+    the service's state change in one step, or not at all.
+    """
+
+    def refresh(events: DataFrame, batch: str) -> None:
+        commits, summary = refreshes(deployment), summarise(events)
+        read_summary = deployment.spark.read.schema(summary.schema).parquet
+        if previous := next((commit for commit in reversed(commits.all) if commit.shares_stream_with(batch)), None):
+            both = summary.union(read_summary(f"{previous.path}/summary")).groupBy("location", "severity", "event_type")
+            summary = both.agg(F.sum("event_count").alias("event_count"), F.max("event").alias("event"))
+
+        def write(path: str) -> None:
+            summary.write.parquet(f"{path}/summary")
+            write_panels(deployment, read_summary(f"{path}/summary"), path)
+
+        commits.add(write, replaces=True, batch=batch)
+
+    events = deployment.stream(HEALTH_EVENTS, "id", "location", "severity", "event_type", "ingested_at")
+    return start(deployment, "dashboard", events, refresh)
+
+
 def start_live_counts(deployment: Deployment) -> StreamingQuery:
     """Count events per location, per location and severity, and per type, in one stateful aggregation."""
     cells = """stack(3,
@@ -46,11 +70,11 @@ def start_live_counts(deployment: Deployment) -> StreamingQuery:
 
 
 def start_live_markers(deployment: Deployment) -> StreamingQuery:
-    """Track each known place's newest event. The state holds its time, so a late event replaces nothing."""
-    events, places = deployment.stream(HEALTH_EVENTS), deployment.places()
-    if fits_broadcast(places):
-        # Keeps the long tail of unknown locations out of the state.
-        events = events.join(F.broadcast(places), "location", "left_semi")
+    """Track each known place's newest event. The state holds its time, so a late event replaces nothing.
+
+    The state covers unknown locations too, so a place that is added to the map later knows its past.
+    """
+    events, places = deployment.stream(HEALTH_EVENTS), broadcast_if_small(deployment.places())
     markers = latest_state(events).join(places, "location").select("*", marker_color())
     return start_upserts(deployment, markers, deployment.keyed_table(LIVE_MARKERS))
 
@@ -74,6 +98,16 @@ def start_hourly_counts(deployment: Deployment) -> StreamingQuery:
     return start(deployment, HOURLY_COUNTS.name, events, add_batch)
 
 
+def serve_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the dashboard as a service over all events; returns the six panels as they were last published."""
+    deployment = Deployment.scratch(spark, data_dir, HEALTH_EVENTS, LOCATION_COORDINATES)
+    await_all(start_live_dashboard(deployment))
+    if not refreshes(deployment).all:
+        # A table without files gives no batch.
+        publish_panels(deployment)
+    return whole_page(deployment)
+
+
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard's three count tables current instead of recomputing them at every page load."""
     deployment = Deployment.scratch(spark, data_dir, HEALTH_EVENTS)

@@ -26,9 +26,15 @@ _SPAN_DDL = "location string, first_at timestamp_ntz, last_at timestamp_ntz"
 _SPAN_KEY = ("location", "first_at", "last_at")
 
 EPISODES = TableSchema("episodes", f"{_SPAN_DDL}, event_count bigint, emergency_count bigint", _SPAN_KEY)
-# The events of all unknown locations count under a null location: they only tell how late it is.
-ACTIVE_SPANS = TableSchema("active_spans", _SPAN_DDL, _SPAN_KEY)
-SILENCES = TableSchema("silences", "location string, silent_since timestamp_ntz, resumed_at timestamp_ntz")
+# Each place's long pauses, the time before its first event, and the open pause after its last one. The events of
+# all unknown locations count under a null location: they only tell how late it is.
+SILENCES = TableSchema(
+    "silences",
+    "location string, silent_since timestamp_ntz, resumed_at timestamp_ntz",
+    key=("location", "silent_since", "resumed_at"),
+)
+
+_BEFORE_ALL_EVENTS = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
 def start_episodes(deployment: Deployment) -> StreamingQuery:
@@ -53,18 +59,27 @@ def start_episodes(deployment: Deployment) -> StreamingQuery:
 
 def start_silences(deployment: Deployment) -> StreamingQuery:
     """Keep a table of the pauses of more than six hours at known places, including those still open."""
-    active, silences = deployment.keyed_table(ACTIVE_SPANS), deployment.table(SILENCES).create()
+    silences = deployment.keyed_table(SILENCES)
 
     def add_batch(events: DataFrame, batch: str) -> None:
         known = deployment.places().selectExpr("location", "location AS place")
         placed = lookup(events, known, ["location"], spread_by="id").selectExpr("place AS location", "ingested_at")
-        _merge_into(active, short_spans(placed, "location", "ingested_at", SILENCE_SECONDS), SILENCE_SECONDS, batch)
-        silences.replace(_silences_between(active.read()), batch)
+        with cached(short_spans(placed, "location", "ingested_at", SILENCE_SECONDS)) as spans:
+            _interrupt(silences, spans, batch)
 
     events = deployment.stream(HEALTH_EVENTS, "id", "location", "ingested_at").where("ingested_at IS NOT NULL")
     return start(deployment, SILENCES.name, events, add_batch)
 
 
+def current_silences(deployment: Deployment) -> DataFrame:
+    """The closed silences of the known places, and the open ones that the newest event has made overdue."""
+    pauses = deployment.keyed_table(SILENCES).read()
+    now = pauses.where("resumed_at IS NULL").agg(F.max("silent_since")).scalar()
+    is_overdue = now > F.expr(f"silent_since + INTERVAL {SILENCE_SECONDS} SECONDS")
+    after_an_event = pauses.where(f"location IS NOT NULL AND silent_since > {_BEFORE_ALL_EVENTS}")
+    return after_an_event.where(F.isnotnull("resumed_at") | is_overdue)
+
+
 def _merge_into(table: KeyedTable, spans: DataFrame, gap_seconds: int, batch: str, summed: Sequence[str] = ()) -> None:
     """Merge new spans with the stored ones in reach, and replace those that this changes."""
     sums = [F.sum(name).alias(name) for name in summed]
@@ -78,22 +93,39 @@ def _merge_into(table: KeyedTable, spans: DataFrame, gap_seconds: int, batch: st
         gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
         in_reach = (F.col("last_at") >= time_literal(first) - gap) & (F.col("first_at") <= time_literal(last) + gap)
         stored = table.read().where(in_reach)
-        merged = merge_spans(spans.unionByName(stored), "location", gap_seconds, sums)
-        changed = merged.subtract(stored).withColumn("is_removed", F.lit(False))
-        absorbed = stored.select(*_SPAN_KEY).subtract(merged.select(*_SPAN_KEY)).withColumn("is_removed", F.lit(True))
-        table.upsert(changed.unionByName(absorbed, allowMissingColumns=True), batch)
+        _exchange(table, stored, merge_spans(spans.unionByName(stored), "location", gap_seconds, sums), batch)
+
+
+def _interrupt(silences: KeyedTable, spans: DataFrame, batch: str) -> None:
+    """Cut new spans of activity out of the pauses. A pause can only shrink, so only those in their way are read."""
+    beginnings = spans.selectExpr("location", f"{_BEFORE_ALL_EVENTS} first_at", f"{_BEFORE_ALL_EVENTS} last_at")
+    active = spans.union(beginnings.distinct())
+    if silences.is_new():
+        silences.upsert(_pauses_after(active), batch)
+        return
+    first, last = spans.agg(F.min("first_at"), F.max("last_at")).first()
+    if first is None:
+        return
+    in_the_way = (F.col("resumed_at") > time_literal(first)) & (F.col("silent_since") < time_literal(last))
+    with cached(silences.read().where(in_the_way | F.isnull("resumed_at"))) as stored:
+        # All time outside these pauses may count as active.
+        previous_end = F.lag("resumed_at").over(Window.partitionBy("location").orderBy("silent_since"))
+        between = stored.select("location", F.coalesce(previous_end, F.expr(_BEFORE_ALL_EVENTS)), "silent_since")
+        _exchange(silences, stored, _pauses_after(active.union(between)), batch)
 
 
-def _silences_between(active: DataFrame) -> DataFrame:
-    """The pauses between each place's spans of activity, and after its last one if that is long past."""
-    now = active.agg(F.max("last_at")).scalar()
+def _pauses_after(spans: DataFrame) -> DataFrame:
     resumed_at = F.lead("first_at").over(Window.partitionBy("location").orderBy("first_at"))
-    is_overdue = now > F.expr(f"silent_since + INTERVAL {SILENCE_SECONDS} SECONDS")
-    return (
-        active.where("location IS NOT NULL")
-        .select("location", F.col("last_at").alias("silent_since"), resumed_at.alias("resumed_at"))
-        .where(F.isnotnull("resumed_at") | is_overdue)
-    )
+    runs = merge_spans(spans, "location", SILENCE_SECONDS, [])
+    return runs.select("location", F.col("last_at").alias("silent_since"), resumed_at.alias("resumed_at"))
+
+
+def _exchange(table: KeyedTable, before: DataFrame, after: DataFrame, batch: str) -> None:
+    """Replace the stored rows ``before`` by the rows ``after``, writing only their differences."""
+    key = table.schema.key
+    changed = after.subtract(before).withColumn("is_removed", F.lit(False))
+    gone = before.select(*key).subtract(after.select(*key)).withColumn("is_removed", F.lit(True))
+    table.upsert(changed.unionByName(gone, allowMissingColumns=True), batch)
 
 
 def stream_high_severity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +139,4 @@ def stream_silent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect known places that stop reporting, whose markers would otherwise go stale unnoticed."""
     deployment = Deployment.scratch(spark, data_dir, HEALTH_EVENTS, LOCATION_COORDINATES)
     await_all(start_silences(deployment))
-    return deployment.read(SILENCES)
+    return current_silences(deployment)

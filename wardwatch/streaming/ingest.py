@@ -20,7 +20,7 @@ from wardwatch.operators.numbering import with_row_numbers
 from wardwatch.operators.redeliveries import MASK_KEY, distinct_records, offset_masks, without_masked
 from wardwatch.operators.routing import DERIVED_TOPICS, routed_copies
 from wardwatch.operators.validation import rejections, storable_events
-from wardwatch.plans.ingest import INGESTED_OFFSETS, unpack_for_storage
+from wardwatch.plans.ingest import INGESTED_OFFSETS, next_event_id, unpack_for_storage
 from wardwatch.plans.scoring import deployed_tree
 from wardwatch.schemas import (
     EVENT_FIELDS,
@@ -69,7 +69,7 @@ def start_monitor(deployment: Deployment) -> StreamingQuery:
         stored = ingest_batch(deployment, messages, batch)
         flag = tree.flag("sent_at").alias("is_anomaly")
         with cached(stored.select("id", "location", "severity", "sent_at", flag)) as scored:
-            predictions.append(scored.withColumn("model_version", F.lit(tree.version)), batch)
+            predictions.append_new(scored.withColumn("model_version", F.lit(tree.version)), batch)
             located = scored.where("location IS NOT NULL")
             changes = located.groupBy(*ANOMALY_COUNTS.key).agg(
                 F.count("*").alias("event_count"),
@@ -97,16 +97,22 @@ def ingest_batch(deployment: Deployment, messages: DataFrame, batch: str) -> Dat
     """Decode a batch once and write it to every sink; returns the events that it stored.
 
     Its offsets are noted last. Until then a repeat of the batch sees the same records as new, and fills
-    exactly the sinks that the first attempt did not reach.
+    exactly the sinks that the first attempt did not reach. Another job may have stopped just as short of noting
+    its own, so each sink also skips the keys that other writers have put there.
     """
-    events, offsets = deployment.table(HEALTH_EVENTS).pinned(), deployment.keyed_table(INGESTED_OFFSETS)
+    events, offsets = deployment.table(HEALTH_EVENTS), deployment.keyed_table(INGESTED_OFFSETS)
+    ingested_at = F.col("sent_at") if deployment.settings.date_by_sender else clock_time()
+
+    def stamped(fresh: DataFrame) -> DataFrame:
+        return with_row_numbers(fresh, "id", start=next_event_id(deployment)).withColumn("ingested_at", ingested_at)
+
     with _first_deliveries(messages, offsets) as records, cached(unpack_for_storage(records)) as items:
-        numbered = with_row_numbers(storable_events(items), "id", start=events.last_serial("id") + 1)
+        storable = storable_events(items).select(*EVENT_KEY, *EVENT_FIELDS, "sent_at")
         stored, *_ = run_together(
             deployment.spark,
             [
-                lambda: events.append(numbered.withColumn("ingested_at", clock_time()), batch),
-                lambda: deployment.table(REJECTED_INPUT).append(rejections(items), batch),
+                lambda: events.append_new(storable, batch, key=EVENT_KEY, finish=stamped),
+                lambda: deployment.table(REJECTED_INPUT).append_new(rejections(items), batch),
                 lambda: _route(deployment, routed_copies(items), batch),
             ],
         )
@@ -129,8 +135,8 @@ def _route(deployment: Deployment, copies: DataFrame, batch: str) -> None:
     reports = deployment.table(ROUTED_COUNTS)
     if reports.has_batch(batch):
         return
-    deployment.derived_topics().publish(copies, batch)
-    counts = dict.fromkeys(DERIVED_TOPICS, 0) | dict(copies.groupBy("topic").count().collect())
+    sent = deployment.derived_topics().publish(copies, batch)
+    counts = dict.fromkeys(DERIVED_TOPICS, 0) | dict(sent.groupBy("topic").count().collect())
     report = [(batch, topic, count) for topic, count in counts.items()]
     reports.append(literal_rows(deployment.spark, report, ROUTED_COUNTS.ddl), batch)
     logger.info("batch %s routed %s", batch, counts)

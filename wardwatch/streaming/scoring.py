@@ -12,7 +12,7 @@ from wardwatch.operators.joins import lookup, narrow_to
 from wardwatch.plans.scoring import deployed_tree, flag_events, quarantine_undated
 from wardwatch.schemas import EVENT_FIELDS, HEALTH_EVENTS, LOCATION_COORDINATES, MODEL_NODES, PREDICTIONS, TableSchema
 from wardwatch.session import cached, run_together
-from wardwatch.sources.tables import KeyedTable
+from wardwatch.sources.tables import KeyedTable, ParquetTable
 from wardwatch.streaming.service import await_all, start
 
 RATE_WINDOW = "60 minutes"
@@ -82,21 +82,41 @@ def start_alerts(deployment: Deployment) -> StreamingQuery:
 
     A stream-stream join without a watermark would hold every row for ever, and one with a watermark would
     miss slow flags. Ids are unique on both sides, so a row needs to wait only until its partner arrives.
+
+    A rescore replaces flags whose events have long stopped waiting. Its flagged ids are therefore looked up in the
+    events table, and those that never had an alert get one.
     """
     alerts, unmatched = deployment.table(ALERTS).create(), deployment.keyed_table(UNMATCHED)
     is_alert = F.expr("is_paired AND is_flagged")
     starts_or_stops_waiting = F.expr("(NOT is_paired AND NOT has_waited) OR (is_paired AND has_waited)")
 
-    def match_batch(arrivals: DataFrame, batch: str) -> None:
+    def raise_alerts(flagged_events: DataFrame, batch: str) -> None:
+        alerts.append_new(lookup(flagged_events, deployment.places(), ["location"], spread_by="id"), batch)
+
+    def match_batch(rows: DataFrame, batch: str) -> None:
+        rescored = rows.where("is_rescored").select("id")
+        if _has_been_replaced(deployment.table(PREDICTIONS)) and not rescored.isEmpty():
+            stored = narrow_to(deployment.read(HEALTH_EVENTS), rescored, ["id"])
+            # Named like a stream of its own, so that it is checked against all other alerts and they against it.
+            raise_alerts(stored.join(rescored, "id", "left_semi"), f"{batch}-rescored")
+        arrivals = rows.where("is_rescored IS NULL").drop("is_rescored")
         with cached(_pair(arrivals, unmatched).where(is_alert | starts_or_stops_waiting)) as outcomes:
-            alerts.append(lookup(outcomes.where(is_alert), deployment.places(), ["location"], spread_by="id"), batch)
+            raise_alerts(outcomes.where(is_alert), batch)
             # Last, so that a repeat of the batch still finds the partners that were waiting.
             changes = outcomes.where(starts_or_stops_waiting).withColumnRenamed("is_paired", "is_removed")
             unmatched.upsert(changes, batch)
 
-    events = deployment.stream(HEALTH_EVENTS, "id", "event_type", "severity", "location", "ingested_at")
-    flags = deployment.stream(PREDICTIONS, "id", "is_anomaly <=> 1 AS is_flagged")
-    return start(deployment, ALERTS.name, events.unionByName(flags, allowMissingColumns=True), match_batch)
+    replacements = deployment.table(PREDICTIONS).stream_replacements(deployment.settings.max_batch_bytes)
+    rows = (
+        deployment.stream(HEALTH_EVENTS, "id", "event_type", "severity", "location", "ingested_at")
+        .unionByName(deployment.stream(PREDICTIONS, "id", "is_anomaly <=> 1 AS is_flagged"), True)
+        .unionByName(replacements.where("is_anomaly = 1").selectExpr("id", "true AS is_rescored"), True)
+    )
+    return start(deployment, ALERTS.name, rows, match_batch)
+
+
+def _has_been_replaced(table: ParquetTable) -> bool:
+    return any(commit.replaces for commit in table.commits().current)
 
 
 def _pair(arrivals: DataFrame, unmatched: KeyedTable) -> DataFrame:

@@ -25,13 +25,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.llm.batches import in_chunks, list_column, list_rows
+from wardwatch.llm.batches import SMALL_BATCHES, in_chunks, list_column, list_rows
 from wardwatch.llm.components import component_roots
 from wardwatch.llm.documents import doc_key, stored, with_findings
 from wardwatch.llm.sketches import Similarity
 from wardwatch.llm.verification import all_links, spanning_links
 from wardwatch.operators.joins import broadcast_if_small, lookup
-from wardwatch.session import materialize
+from wardwatch.session import default_settings, materialize
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _SETS_PER_BATCH = 256
+# Every step is stored, so its shuffle files can go at once instead of at some later garbage collection.
+_SETTINGS = {**SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -102,18 +104,25 @@ class _Join:
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity) -> "_Join":
-        keyed = docs.select(doc_key(), "text")
-        doc = f"doc {keyed.schema['doc'].dataType.simpleString()}"
-        columns = f"{doc}, set_hash binary, size bigint, bands array<struct<band: bigint, tolerance: bigint>>"
-        profiles = materialize(keyed.mapInArrow(partial(_profile, similarity), columns))
-
-        sociable = _sociable(profiles, _unique_signatures(docs, similarity))
-        texts = with_findings(docs, sociable.withColumn("set_no", F.monotonically_increasing_id()), "inner")
-        shingled = texts.select("set_no", "set_hash", "novelty", "text").distinct().mapInArrow(
-            partial(_shingle, similarity), "set_no bigint, set_hash binary, novelty double, shingles array<bigint>"
-        )
-        sets = stored(shingled)
-        return cls(profiles, sets, materialize(_neighbourhoods(_rarest_signatures(sets, similarity))))
+        with default_settings(docs.sparkSession, _SETTINGS):
+            profiles = materialize(_profiles(docs, similarity))
+            sociable = _sociable(profiles, _unique_signatures(docs, similarity))
+            sets = stored(_numbered_sets(docs, sociable, similarity))
+            return cls(profiles, sets, materialize(_neighbourhoods(_rarest_signatures(sets, similarity))))
+
+
+def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    keyed = docs.select(doc_key(), "text")
+    doc = f"doc {keyed.schema['doc'].dataType.simpleString()}"
+    columns = f"{doc}, set_hash binary, size bigint, bands array<struct<band: bigint, tolerance: bigint>>"
+    return keyed.mapInArrow(partial(_profile, similarity), columns)
+
+
+def _numbered_sets(docs: DataFrame, sociable: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = with_findings(docs, sociable.withColumn("set_no", F.monotonically_increasing_id()), "inner")
+    once = texts.select("set_no", "set_hash", "novelty", "text").distinct()
+    columns = "set_no bigint, set_hash binary, novelty double, shingles array<bigint>"
+    return once.mapInArrow(partial(_shingle, similarity), columns)
 
 
 def _unique_signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -51,8 +51,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
         covered(F.collect_set(F.struct("start", "stop"))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    n_hit = F.size("hit_words").cast("bigint")
-    return by_doc.select("doc", "n_words", n_hit.alias("n_hit"), as_spans(F.col("hit_words")).alias("spans"), "item_ids")
+    n_hit, spans = F.size("hit_words").cast("bigint"), as_spans(F.col("hit_words"))
+    return by_doc.select("doc", "n_words", n_hit.alias("n_hit"), spans.alias("spans"), "item_ids")
 
 
 def judge_contamination(
@@ -136,12 +136,13 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     words, length = F.col("words"), F.col("length")
     guarantees = sorted({window, *(2**power for power in range(window.bit_length()))}, reverse=True)
     minima = F.coalesce(*[F.when(length >= guarantee, _window_minima(words, guarantee)) for guarantee in guarantees])
+    passages = F.transform(positions(F.size(words) - length + 1), lambda start: _passage(words, start, length))
     return (
         benchmark.select(F.col("item_id").cast("string"), computed_once(bare_words(F.col("text"))).alias("words"))
         .withColumn("length", F.least(F.size(words), F.lit(window)))
         .where(length > 0)
         .withColumn("guarantee", F.coalesce(*[F.when(length >= guarantee, guarantee) for guarantee in guarantees]))
-        .withColumn("passage", F.transform(positions(F.size(words) - length + 1), lambda at: _passage(words, at, length)))
+        .withColumn("passage", passages)
         .withColumn("fingerprint", minima)
         .select("item_id", "length", "guarantee", F.inline(F.arrays_zip("passage", "fingerprint")))
         .where("passage IS NOT NULL")

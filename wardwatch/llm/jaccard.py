@@ -67,7 +67,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     join = _Join.of(docs, similarity)
     roots = component_roots(spanning_links(join.members, join.sets, similarity))
     hashes = join.sets.select("set_no", "set_hash")
-    named = lookup(roots.join(hashes.toDF("node", "set_hash"), "node"), hashes.toDF("root", "root_hash"), ["root"], "node")
+    linked = roots.join(hashes.toDF("node", "set_hash"), "node")
+    named = lookup(linked, hashes.toDF("root", "root_hash"), ["root"], spread_by="node")
     rooted = lookup(join.profiles, materialize(named.select("set_hash", "root_hash")), ["set_hash"], spread_by="doc")
 
     alone = F.unhex(F.md5(F.to_json("doc")))
@@ -83,7 +84,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each of the ``near_duplicate_groups``, that with the least id. Of repeated rows one stays."""
+    """Of each of the ``near_duplicate_groups``, the unchanged row with the least id. Of repeated rows one stays."""
     crowded = near_duplicate_groups(docs, similarity).where("group_size > 1")
     verdicts = crowded.groupBy("doc", (F.col("doc") == F.col("keeper")).alias("stays")).count()
     exceptions = broadcast_if_small(materialize(verdicts.where("NOT stays OR count > 1")))
@@ -138,7 +139,7 @@ def _unique_signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sociable(profiles: DataFrame, unique: DataFrame) -> DataFrame:
-    """Each ``set_hash`` that may have a partner, one ``doc`` with it, and its share of unique signatures, ``novelty``."""
+    """Each ``set_hash`` that may have a partner, one ``doc`` with it, and how unique it is, its ``novelty``."""
     texts = profiles.groupBy("doc.text_hash", "set_hash", "size", "bands").agg(F.min("doc.doc_id").alias("doc_id"))
     in_bands = texts.select("*", F.inline("bands")).withColumn("owner", F.expr("text_hash ^ band"))
     return (
@@ -184,7 +185,8 @@ def _profile(similarity: Similarity, batches: Batches) -> Batches:
         sizes = [len(shingles) for shingles in sets]
         bands = [[(band, similarity.tolerance(size, band)) for band in similarity.bands(size)] for size in sizes]
         hashes = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-        yield pa.record_batch({"doc": chunk["doc"], "set_hash": hashes, "size": sizes, "bands": pa.array(bands, bands_type)})
+        described = {"set_hash": hashes, "size": sizes, "bands": pa.array(bands, bands_type)}
+        yield pa.record_batch({"doc": chunk["doc"], **described})
 
 
 def _sign_texts(similarity: Similarity, batches: Batches) -> Batches:
@@ -211,7 +213,8 @@ def _sign_sets(similarity: Similarity, batches: Batches) -> Batches:
             for index, shingles in enumerate(list_rows(chunk["shingles"])):
                 for band in similarity.bands(len(shingles)):
                     own = similarity.signatures(shingles.view(np.uint64), band)
-                    rows.append((index, len(shingles), band, len(own) - similarity.tolerance(len(shingles), band) - 1, own))
+                    spare = len(own) - (similarity.tolerance(len(shingles), band) + 1)
+                    rows.append((index, len(shingles), band, spare, own))
             indexes, sizes, bands, spares, signatures = map(list, zip(*rows))
             carried = {name: chunk[name].take(indexes) for name in ("set_no", "novelty")}
             signed = {"size": sizes, "band": bands, "spare": spares, "signatures": list_column(signatures, np.int64)}

@@ -52,8 +52,8 @@ def match_templates(docs: DataFrame, templates: DataFrame, percent: int = CONTAI
 
     # Tokens that no template has cannot add to any overlap, so blocks keep only the others.
     keyed = docs.select(computed_once(doc_key()).alias("doc"), "text")
-    all_tokens = _tokens(keyed.select("doc", F.posexplode(F.split("text", BLOCK_END)).alias("block", "text")), ["doc", "block"])
-    known = lookup(all_tokens, vocabulary, ["token"], spread_by="doc").where("known")
+    block_texts = keyed.select("doc", F.posexplode(F.split("text", BLOCK_END)).alias("block", "text"))
+    known = lookup(_tokens(block_texts, ["doc", "block"]), vocabulary, ["token"], spread_by="doc").where("known")
     block_tokens = materialize(known.select("doc", "block", "token").distinct())
 
     occurrences = block_tokens.selectExpr("token", "1L AS n").union(vocabulary.selectExpr("token", "0L"))

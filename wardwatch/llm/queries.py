@@ -39,7 +39,8 @@ URL_POLICY = UrlPolicy(
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals and whether the rules certified for its language keep it."""
-    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = judge_quality(docs, labels)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     broken_rules = _listed(F.col("broken_rules")).alias("broken_rules")
     return judged.select("doc_id", *counts, "base_failed", "kept", broken_rules, "false_rejection_bound")

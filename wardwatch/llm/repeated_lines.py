@@ -39,7 +39,8 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words:
         chose_it = F.filter(_windows(lines, min_lines, min_words, starts), lambda window: window["anchor"] == anchor)
         return F.transform(chose_it, lambda window: _described(lines, window["members"]))
 
-    extended = materialize(hashed.join(anchors, "doc").select("doc", F.inline(F.flatten(F.transform("anchors", around)))))
+    around_hits = F.inline(F.flatten(F.transform("anchors", around)))
+    extended = materialize(hashed.join(anchors, "doc").select("doc", around_hits))
     place = F.struct("doc", "start")
     originals = extended.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
     later = lookup(extended, materialize(originals.where("count > 1")), ["content"], spread_by="doc")
@@ -108,7 +109,8 @@ def _described(lines: Column, members: Column) -> Column:
     """A window's ``content`` digest and its line numbers from ``start`` to an exclusive ``stop``."""
 
     def describe(own: Column) -> Column:
-        content = F.unhex(F.md5(F.aggregate(own["digest"], F.lit(b""), lambda joined, digest: F.concat(joined, digest))))
+        digests = F.aggregate(own["digest"], F.lit(b""), lambda joined, digest: F.concat(joined, digest))
+        content = F.unhex(F.md5(digests))
         stop = F.element_at(own, -1)["number"] + 1
         return F.struct(content.alias("content"), own[0]["number"].alias("start"), stop.alias("stop"))
 

@@ -31,7 +31,7 @@ _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of at least ``percent``."""
+    """Texts are linked if their sets of ``words``-word shingles reach a Jaccard similarity of ``percent``."""
 
     words: int = 5
     percent: int = 75
@@ -70,10 +70,11 @@ class Similarity:
         return min(size, 2**band) * (100 - self.percent) // self.percent
 
     def signatures(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        """The signatures of a set's non-empty segments in ``band``. Any ``tolerance`` + 1 include one of each partner's.
+        """The signatures of a set's non-empty segments in ``band``.
 
-        Empty segments would join all sets with each other. Two partners that share no other segment must both fill no
-        more than their tolerance, so only such sets get a signature that stands for the empty ones.
+        Any ``tolerance`` + 1 of them include one of each partner's. Empty segments would join all sets with each other.
+        Two partners that share no other segment must both fill no more than their tolerance, so only such sets get a
+        signature that stands for the empty ones.
         """
         n_segments = 3 * self.tolerance(2**band, band) // 2 + _SPARE_SEGMENTS
         segment = (shingles >> 32) * n_segments >> 32

@@ -22,7 +22,7 @@ _PREFIX = ["prefix_high", "prefix_low"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is rendered as ``before_role``, its role, ``after_role``, its text and ``after_text``. ChatML by default."""
+    """A turn becomes ``before_role``, its role, ``after_role``, its text and ``after_text``. ChatML by default."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
@@ -45,7 +45,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     is_whole = F.lead("digest").over(_in_turn_order()).isNull()
     prefixes = materialize(numbered.select("conv_id", *rolling, is_whole.alias("is_whole")))
 
-    wholes = prefixes.where("is_whole").groupBy(*_PREFIX).agg(F.expr("min(conv_id) conv_id"), F.expr("count(*) n_copies"))
+    copies = prefixes.where("is_whole").groupBy(*_PREFIX)
+    wholes = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("NOT is_whole").select(*_PREFIX).distinct()
     return wholes.join(continued, _PREFIX, "left_anti").select("conv_id", "n_copies")
 

@@ -5,12 +5,11 @@ tile, Hamming distances of folded sketches rule most pairs out, and the sets the
 """
 
 import sys
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.llm.batches import list_rows
@@ -49,24 +48,24 @@ def spanning_links(members: DataFrame, sets: DataFrame, similarity: Similarity)
         members.groupBy("hood").agg(_blocks("true").alias("blocks"), centre.alias("centre")).where("blocks > 1")
     )
     spokes = lookup(members, large, ["hood"], spread_by="set_no").where("set_no <> centre")
-    star_tiles = large.selectExpr(
-        "hood", "centre AS set_no", "-1L AS block", "-1L AS probe_block", "explode(sequence(0, blocks - 1)) target_block"
-    ).union(spokes.selectExpr("hood", "set_no", "pmod(xxhash64(set_no), blocks) AS block", "-1L", "block"))
-    star = materialize(_compare(star_tiles, sets, similarity, spanning=True))
+    hubs = large.selectExpr("hood", "centre set_no", "-1L block", "explode(sequence(0, blocks - 1)) AS target_block")
+    rims = spokes.selectExpr("hood", "set_no", "pmod(xxhash64(set_no), blocks) AS block", "block AS target_block")
+    star = materialize(_compare(hubs.union(rims).withColumn("probe_block", F.lit(-1)), sets, similarity, spanning=True))
 
     settled = star.selectExpr("hood", "explode(array(source, target)) AS set_no", "true AS settled").distinct()
     marked = materialize(members.join(settled, ["hood", "set_no"], "left").fillna(False, ["settled"]))
     return star.union(_compare(_tiles(marked), sets, similarity, spanning=True)).drop("hood")
 
 
-def _blocks(condition: str):
+def _blocks(condition: str) -> Column:
     """Aggregate to the number of blocks that the members meeting ``condition`` fill."""
     return F.expr(f"ceil(sum(if({condition}, size + {_SHINGLES_PER_SET}, 0)) / {BLOCK_SHINGLES})")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Each member once for each of its tiles. Open blocks come first, and meet themselves and all later blocks."""
-    layouts = materialize(members.groupBy("hood").agg(_blocks("NOT settled").alias("open"), _blocks("settled").alias("closed")))
+    counts = [_blocks("NOT settled").alias("open"), _blocks("settled").alias("closed")]
+    layouts = materialize(members.groupBy("hood").agg(*counts))
     return (
         lookup(members, layouts, ["hood"], spread_by="set_no")
         .where("open > 0")
@@ -81,13 +80,15 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    def links_of(tile: pa.Table) -> pa.Table:
+        return _tile_links(similarity, spanning, tile)
+
     filled = tiles.join(sets.select("set_no", "shingles"), "set_no").groupBy(*_TILE)
-    links_of = partial(_tile_links, similarity, spanning)
-    return filled.applyInArrow(lambda tile: links_of(tile), "hood bigint, source bigint, target bigint, jaccard double")
+    return filled.applyInArrow(links_of, "hood bigint, source bigint, target bigint, jaccard double")
 
 
 def _tile_links(similarity: Similarity, spanning: bool, tile: pa.Table) -> pa.Table:
-    """The links from a tile's probe block to its target block. If ``spanning``, only those that connect anything new."""
+    """The links from a tile's probe block to its target block. If ``spanning``, only those that connect anew."""
     hood, probe_block, target_block = (tile[name][0].as_py() for name in _TILE)
     numbers, blocks = tile["set_no"].to_numpy(), tile["block"].to_numpy()
     sets = [shingles.view(np.uint64) for shingles in list_rows(tile["shingles"].combine_chunks())]

@@ -29,7 +29,9 @@ PAYLOAD = json.dumps([{"EventType": "vaccination", "Severity": "low"}, {"Severit
 JOBS = {"backfill": ingest.backfill, "resume": ingest.resume, "service": lambda found: await_all(start_ingest(found))}
 
 
-@pytest.mark.parametrize(("stopped", "following"), [("resume", "service"), ("service", "backfill"), ("backfill", "resume")])
+@pytest.mark.parametrize(
+    ("stopped", "following"), [("resume", "service"), ("service", "backfill"), ("backfill", "resume")]
+)
 def test_another_job_completes_every_sink_once_while_the_imported_table_grows(deploy, inbox, stopped, following):
     deployment = deploy({TOPIC_MESSAGES: [], HEALTH_EVENTS: [event(1)]})
     sinks = [HEALTH_EVENTS.name, "topics", REJECTED_INPUT.name, ingest.INGESTED_OFFSETS.name]

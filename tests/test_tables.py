@@ -134,7 +134,7 @@ def test_the_last_serial_covers_low_late_commits_and_new_imported_files(deploy,
     assert table.last_serial("id") == 30
 
 
-def test_small_batches_list_and_rewrite_only_what_they_touch_of_a_long_history(spark, deploy, counts, monkeypatch, as_if_large):
+def test_small_batches_list_and_rewrite_only_what_they_touch(spark, deploy, counts, monkeypatch, as_if_large):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
     monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 10_000)
     table = deploy({}).keyed_table(COUNTS)

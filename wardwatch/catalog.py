@@ -31,7 +31,12 @@ from wardwatch.plans import (
     training_data,
 )
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, OFFSET_COMMITS, PREDICTIONS, SCORING_RUNS, TRAINING_EVENTS
-from wardwatch.streaming.dashboard import start_hourly_counts, start_live_counts, start_live_dashboard, start_live_markers
+from wardwatch.streaming.dashboard import (
+    start_hourly_counts,
+    start_live_counts,
+    start_live_dashboard,
+    start_live_markers,
+)
 from wardwatch.streaming.database import start_event_export, start_flag_export
 from wardwatch.streaming.episodes import start_episodes, start_silences
 from wardwatch.streaming.ingest import start_deduplication, start_ingest, start_monitor

@@ -86,7 +86,7 @@ class Tree:
 
 
 def tree_groups(model_nodes: DataFrame, overlap: int = 0) -> Iterator[list[Tree]]:
-    """Every saved version, oldest first, a few at a time. A group starts with the last ``overlap`` of the one before."""
+    """Every saved version, oldest first, a few at a time. Neighbouring groups share ``overlap`` versions."""
     sizes = _sizes(model_nodes)
     versions = sorted(sizes)
     for first in range(0, max(len(versions) - overlap, 1), VERSIONS_PER_GROUP - overlap):

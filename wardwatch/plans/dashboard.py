@@ -133,7 +133,8 @@ def publish_panels(deployment: Deployment) -> DataFrame:
     The counts include the events that have expired.
     """
     events = deployment.table(HEALTH_EVENTS).pinned()
-    expired = expired_counts(deployment, events).selectExpr("location", "severity", "event_type", "expired_events", "NULL")
+    counts = expired_counts(deployment, events)
+    expired = counts.selectExpr("location", "severity", "event_type", "expired_events", "NULL AS event")
     summary = materialize(summarise(events.read()).union(expired))
     refreshes(deployment).add(partial(write_panels, deployment, summary), replaces=True)
     return whole_page(deployment).drop("popup")

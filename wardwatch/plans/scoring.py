@@ -68,7 +68,8 @@ def seen_by_runs(events: DataFrame, runs: DataFrame) -> DataFrame:
 
     The span of the runs reaches the scan as constants, so a single run reads ten minutes of events.
     """
-    first, last = (time_literal(time or datetime.max) for time in runs.agg(F.min("started_at"), F.max("started_at")).first())
+    span = runs.agg(F.min("started_at"), F.max("started_at")).first()
+    first, last = (time_literal(time or datetime.max) for time in span)
     in_span = events.where(_since(LOOKBACK, first) & (F.col("ingested_at") <= last))
     starts = runs.groupBy(F.col("started_at").alias("mark")).agg(F.min("run_id").alias("run_id"))
     return with_next_mark(in_span, "ingested_at", starts, spread_by="id").where(_since(LOOKBACK, F.col("mark")))

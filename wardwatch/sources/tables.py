@@ -243,8 +243,9 @@ class KeyedTable:
 
     def _fold(self, log: ParquetTable, changes: DataFrame, path: str) -> None:
         files = self._folded_files(log)
+        large = [file for file in files if log.folder.size_of(file) >= SMALL_FILE_BYTES]
         with cached(changes):
-            kept = self._untouched(log, [file for file in files if log.folder.size_of(file) >= SMALL_FILE_BYTES], changes)
+            kept = self._untouched(log, large, changes)
             rewritten = _read(log.spark, sorted({*files} - {*kept}), log.schema).union(changes)
             self._last_changes(rewritten).where("NOT is_removed").orderBy(*self.schema.key).write.parquet(path)
         log.folder.write_note(path, [file[file.rindex("commit=") :] for file in kept])

@@ -1,10 +1,11 @@
 """Token ids from the tokenizers library, which is asked only once for each distinct word."""
 
+import codecs
 import json
 import os
 import string
 import sys
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,14 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from wardwatch.llm.batches import offsets_of
-
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task forgets the pieces that it knows when they take more than this.
 MEMO_BYTES = 48 * 2**20
 
-_PIECES_PER_CALL = 4096
+# Latin or Cyrillic letters after at most one space, which the byte-level split leaves in one piece.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -33,6 +33,12 @@ _OTHER_ASCII = _byte_set(bytes(range(128))) & ~_LETTER
 _MAY_BE_SPACE = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 
 
+def _byte_level_alphabet() -> str:
+    """The character that stands for each byte in a byte-level vocabulary. Invisible ones are moved beyond Latin-1."""
+    spare = count(256)
+    return "".join(chr(byte if byte != 0x20 and chr(byte).isprintable() else next(spare)) for byte in range(256))
+
+
 def _splits_into_words(definition: dict) -> bool:
     """Whether a tokenizer begins with the byte-level split of GPT-2 and nothing that looks across its words."""
     split = definition.get("pre_tokenizer") or {}
@@ -70,18 +76,21 @@ class TextEncoder:
         firsts = ids.offsets.to_numpy()[np.searchsorted(piece_bounds, text_bounds[1:-1])]
         return np.split(ids.values.to_numpy(), firsts)
 
-    def _cuts(self, texts: pa.Array, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """The byte offsets at which pieces begin, and the end of the last."""
+    def _stay_whole(self, texts: pa.Array) -> np.ndarray:
         whole = np.full(len(texts), not self._may_cut)
         for token in self._added:
             whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        return whole
+
+    def _cuts(self, texts: pa.Array, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The byte offsets at which pieces begin, and the end of the last."""
         cut = np.zeros(len(content) + 1, bool)
         before, after = content[:-1], content[1:]
         cut[1:-1] = _LETTER[before] & _OTHER_ASCII[after]
         cut[:-2] |= (before == ord(" ")) & ~_MAY_BE_SPACE[after]
         # The last space of a text leads no word, whatever the next text begins with.
         cut[text_bounds[1:] - 1] = False
-        cut[:-1] &= np.repeat(~whole, np.diff(text_bounds))
+        cut[:-1] &= np.repeat(~self._stay_whole(texts), np.diff(text_bounds))
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
@@ -99,12 +108,19 @@ class TextEncoder:
         return self._ids.take(memo_row)
 
     def _learn(self, pieces: pa.Array) -> None:
-        texts, ids = pieces.to_numpy(zero_copy_only=False).tolist(), []
-        for first in range(0, len(texts), _PIECES_PER_CALL):
-            batch = texts[first : first + _PIECES_PER_CALL]
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        learnt = pa.LargeListArray.from_arrays(offsets_of(list(map(len, ids))), flat)
+        """Ask the library for each piece. A single word needs no splitting and goes straight to the model."""
+        are_words = pc.match_substring_regex(pieces, _ONE_WORD).to_numpy(zero_copy_only=False)
+        are_words = are_words & ~self._stay_whole(pieces)
+        spellings = pieces.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        tokenize, alphabet = self._tokenizer.model.tokenize, _byte_level_alphabet()
+        ids, offsets = [], [0]
+        for piece, is_word in zip(spellings, are_words.tolist()):
+            if is_word:
+                ids += [token.id for token in tokenize(codecs.charmap_decode(piece, "strict", alphabet)[0])]
+            else:
+                ids += self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            offsets.append(len(ids))
+        learnt = pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, np.uint32))
         self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, learnt])
 
     def _forget(self) -> None:

@@ -87,7 +87,7 @@ def calibrate(signals: DataFrame, labels: DataFrame, policy: QualityPolicy = Qua
         outcomes.withColumn("false_rejection_bound", computed_once(bound))
         .withColumn("worst_so_far", F.max("false_rejection_bound").over(per_stratum.orderBy(F.desc("price"))))
         .where(F.col("worst_so_far") <= policy.max_false_rejection)
-        .withColumn("choice", F.row_number().over(per_stratum.orderBy(cost, F.desc("price"))))
+        .withColumn("choice", F.row_number().over(per_stratum.orderBy(cost, "price")))
         .where("choice = 1")
         .drop("price", "worst_so_far", "choice")
     )
@@ -137,22 +137,28 @@ def _examples(signals: DataFrame, labels: DataFrame, policy: QualityPolicy) -> D
 
 
 def _propose(tuning: DataFrame, n_rules: int) -> DataFrame:
-    """Per ``stratum`` and ``price``, the ``cutoffs`` that gain most, each halfway between two occupied steps."""
+    """Per ``stratum`` and ``price``, the ``cutoffs`` that gain most, each in a gap between two occupied steps.
+
+    Unseen good texts will cross a narrow gap, so it counts as up to one further loss. The strictest proposal cuts in
+    the middle of a gap and the others nearer to the bad texts, so that few labels suffice to certify those.
+    """
     steps = (
         tuning.select("stratum", "good", F.posexplode("scores").alias("rule", "score"))
         .groupBy("stratum", "rule", F.ceil(F.col("score") * _CUTOFF_STEPS).alias("step"))
         .agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
     )
     worst_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    next_step = F.lead("step").over(worst_first)
     cuts = steps.withColumns(
         {
-            "cutoff": (F.col("step") - 1 + F.lead("step").over(worst_first)) / (2 * _CUTOFF_STEPS),
-            "lost": F.sum("n_good").over(worst_first),
+            "gap": F.col("step") - 1 - next_step,
+            "lost": F.sum("n_good").over(worst_first) + F.pow(F.col("step") - next_step, -2),
             "caught": F.sum("n_bad").over(worst_first),
         }
     )
     best = (
         cuts.withColumn("price", F.explode(F.lit(list(_PRICES))))
+        .withColumn("cutoff", F.expr(f"(step - 1 - gap / 2 * {min(_PRICES)} / price) / {_CUTOFF_STEPS}"))
         .withColumn("gain", F.expr("caught - price * lost"))
         .where("gain > 0 AND cutoff IS NOT NULL")
         .groupBy("stratum", "rule", "price")

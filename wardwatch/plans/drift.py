@@ -78,18 +78,20 @@ def weekly_stability(events: DataFrame, training_events: DataFrame) -> DataFrame
         F.expr("max(q) FILTER (WHERE category IS NULL) AS other_q"),
     )
     dated = events.where("ingested_at IS NOT NULL").select(*CATEGORIES, week_of("ingested_at"))
-    week_sizes = dated.groupBy("week_start").agg(F.count("*").alias("event_count"))
-    q = "coalesce(q, other_q)"
-    index = f"coalesce(max(if_empty), 0) + sum({_divergence('n / event_count', q)} - {_divergence('0', q)})"
-    return (
+    counts = materialize(
         by_category(dated, "week_start")
         .groupBy(*bucket, "week_start")
         .agg(F.count("*").alias("n"))
         .join(baseline, bucket, "left")
         .groupBy("feature", "week_start", F.expr("if(q IS NULL, NULL, category) AS bucket"), "q")
         .agg(F.sum("n").alias("n"))
-        .join(per_feature, "feature", "left")
-        .join(week_sizes, "week_start")
+    )
+    week_sizes = counts.groupBy("feature", "week_start").agg(F.sum("n").alias("event_count"))
+    q = "coalesce(q, other_q)"
+    index = f"coalesce(max(if_empty), 0) + sum({_divergence('n / event_count', q)} - {_divergence('0', q)})"
+    return (
+        counts.join(per_feature, "feature", "left")
+        .join(week_sizes, ["feature", "week_start"])
         .groupBy("feature", "week_start", "event_count")
         .agg(F.expr(f"greatest({index}, 0) AS stability_index"))
     )

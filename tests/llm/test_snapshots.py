@@ -1,9 +1,11 @@
 """Collapsing chat snapshots, against comparing every conversation with every other. All turns are made up."""
 
 import random
+import re
 from collections import Counter
 
 from tests.llm.corpus import bag, table
+from tests.support import plan_of
 from wardwatch.llm.snapshots import maximal_conversations, render_conversations
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -35,5 +37,10 @@ def test_odd_turns_are_rendered_with_the_spans_of_the_assistant(spark):
     assert found[3].trained_spans == []
 
 
+def test_the_texts_are_shuffled_once(spark):
+    rendered = render_conversations(table(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")], TURNS))
+    assert len(re.findall(r"Arguments: hashpartitioning\(conv_id", plan_of(rendered))) == 1
+
+
 def test_an_empty_log_gives_no_conversations(spark):
     assert render_conversations(table(spark, [], TURNS)).isEmpty()

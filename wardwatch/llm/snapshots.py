@@ -10,7 +10,7 @@ share a prefix.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.operators.joins import broadcast_if_small
@@ -38,7 +38,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     to none, a repeated row counts once, and a null role or text is empty. Turns without a number come last, and tied
     turns are ordered by their content's hash.
     """
-    hashed = _clean(turns).select("conv_id", "turn", "digest").distinct()
+    hashed = _by_conversation(_clean(turns).withColumn("digest", _digest()), "turn", "digest")
     numbered = hashed.withColumn("length", F.row_number().over(_in_turn_order()))
     so_far = _in_turn_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rolling = [F.bit_xor(F.xxhash64(F.lit(half), "length", "digest")).over(so_far).alias(half) for half in _PREFIX]
@@ -57,7 +57,8 @@ def render_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     The spans hold the ``start`` and exclusive ``stop``, in code points, of what the trained role said, each with the
     marker that ends its turn. An empty log gives no rows.
     """
-    kept = _clean(turns).join(broadcast_if_small(materialize(maximal_conversations(turns))), "conv_id").distinct()
+    maximal = _clean(turns).join(broadcast_if_small(materialize(maximal_conversations(turns))), "conv_id")
+    kept = _by_conversation(maximal, "n_copies", "turn", "role", "text").withColumn("digest", _digest())
     said = F.concat("text", F.lit(template.after_text))
     rendered = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role), said)
     placed = kept.withColumn("stop", F.sum(F.length(rendered)).over(_in_turn_order()))
@@ -75,5 +76,17 @@ def _in_turn_order() -> Window:
 
 
 def _clean(turns: DataFrame) -> DataFrame:
-    filled = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").fillna("", ["role", "text"])
-    return filled.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
+    return turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").fillna("", ["role", "text"])
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
+
+
+def _by_conversation(turns: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of ``columns`` in each ``conv_id``, partitioned by it.
+
+    Repeated rows merge before the shuffle, and later windows and aggregates over a conversation need no other.
+    """
+    gathered = turns.groupBy("conv_id").agg(F.collect_set(F.struct(*columns)).alias("turns"))
+    return gathered.select("conv_id", F.inline("turns"))

@@ -6,9 +6,22 @@ import pytest
 
 from tests.odd_tables import ODD_ROWS
 from tests.support import at, frame, plan_of, rows_of
+from wardwatch.operators import sequences
 from wardwatch.operators.joins import narrow_to
-from wardwatch.plans import anomalies, archive, dashboard, ingest, log_audits, maps, outbreaks, scoring, scoring_audits
+from wardwatch.plans import (
+    anomalies,
+    archive,
+    dashboard,
+    drift,
+    ingest,
+    log_audits,
+    maps,
+    outbreaks,
+    scoring,
+    scoring_audits,
+)
 from wardwatch.schemas import HEALTH_EVENTS, MODEL_NODES, PREDICTIONS, TOPIC_MESSAGES
+from wardwatch.session import materialize
 from wardwatch.sources.tables import read_table, read_tables
 
 
@@ -16,18 +29,27 @@ def _columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
 
+@pytest.fixture
+def whole_plan(monkeypatch):
+    """Gives a result's plan together with those of the steps that the sequence operators stored for it."""
+    stored = []
+    monkeypatch.setattr(sequences, "materialize", lambda rows: stored.append(plan_of(rows)) or materialize(rows))
+    return lambda result: "\n".join([*stored, plan_of(result)])
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
         (dashboard.severity_by_location, {"location", "severity"}),
         (anomalies.anomaly_rate_report, {"id", "location", "severity", "is_anomaly"}),
         (log_audits.offset_gap_audit, {"partition_id", "msg_offset", "sent_at"}),
+        (log_audits.event_id_gaps, {"id", "ingested_at"}),
         (log_audits.late_record_audit, {"partition_id", "msg_offset", "sent_at"}),
         (scoring_audits.prediction_completeness, {"id", "ingested_at", "is_anomaly"}),
     ],
 )
-def test_only_the_columns_in_use_are_read(spark, odd_dir, query, columns):
-    assert _columns_read(plan_of(query(spark, odd_dir))) == columns
+def test_only_the_columns_in_use_are_read(spark, odd_dir, whole_plan, query, columns):
+    assert _columns_read(whole_plan(query(spark, odd_dir))) == columns
 
 
 @pytest.mark.parametrize(
@@ -82,3 +104,17 @@ def test_late_records_are_scanned_and_shuffled_once(spark, odd_dir):
     plan = plan_of(log_audits.late_record_audit(spark, odd_dir))
     assert plan.count("ReadSchema") == 1
     assert not re.search(r"Arguments: hashpartitioning\([^)]*msg_offset", plan)
+
+
+@pytest.mark.parametrize("query", [log_audits.event_id_gaps, drift.train_serve_skew])
+def test_the_events_are_scanned_once(spark, odd_dir, whole_plan, query):
+    assert len(re.findall("ReadSchema: .*ingested_at", whole_plan(query(spark, odd_dir)))) == 1
+
+
+def test_explanations_walk_the_tree_once(spark, odd_dir):
+    assert plan_of(anomalies.explain_flagged_events(spark, odd_dir)).count("transform(array(ingested_at") == 1
+
+
+def test_only_the_newest_events_of_a_location_are_sorted(spark, odd_dir):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(dashboard.latest_per_location(spark, odd_dir)), re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("Sort")

@@ -120,7 +120,7 @@ REPORTS = {
     "severities": dashboard.location_severities,
     "types": dashboard.ranked_types,
     "newest-event": dashboard.newest_event,
-    "latest-state": dashboard.latest_state,
+    "latest-state": dashboard.latest_stored_state,
     "count-cube": dashboard.count_cube,
     "markers": maps.markers,
     "marker-history": maps.marker_history,

@@ -14,12 +14,14 @@ from wardwatch.session import materialize
 
 # Bits of the number that each level but the last takes up.
 _LEVEL_BITS = (16, 24)
+_BEFORE_GAP = "next_low - 1 > high"
 
 
 def find_gaps(rows: DataFrame, number: str, value: str, within: Sequence[str] = ()) -> DataFrame:
     """The ranges of numbers missing between the rows of each sequence; numbers must be distinct.
 
-    ``value_before`` and ``value_after`` come from the rows on both sides of a gap.
+    ``value_before`` and ``value_after`` come from the rows on both sides of a gap. The rows are read and shuffled
+    once: only those before a gap or at an end of their block are kept for the levels above.
     """
     spans = rows.selectExpr(
         *within,
@@ -29,28 +31,18 @@ def find_gaps(rows: DataFrame, number: str, value: str, within: Sequence[str] =
         f"{value} AS low_value",
         f"{value} AS high_value",
     )
-    gaps = []
-    for bits in _LEVEL_BITS:
-        spans = spans.withColumn("place", F.shiftright("place", bits))
-        gaps.append(_gaps_between(spans, within, [*within, "place"]))
-        spans = spans.groupBy(*within, "place").agg(
+    lowest_bits, *higher_bits = _LEVEL_BITS
+    found = level = materialize(_borders(spans, within, lowest_bits))
+    for bits in (*higher_bits, None):
+        blocks = level.groupBy(*within, "place").agg(
             F.expr("min(low) AS low"),
             F.expr("max(high) AS high"),
             F.expr("min_by(low_value, low) AS low_value"),
             F.expr("max_by(high_value, high) AS high_value"),
         )
-    found = _gaps_between(spans, within, within)
-    for level in gaps:
-        found = found.union(level)
-    return found
-
-
-def _gaps_between(spans: DataFrame, within: Sequence[str], block: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*block).orderBy("low")
-    paired = spans.withColumns(
-        {"next_low": F.lead("low").over(in_order), "value_after": F.lead("low_value").over(in_order)}
-    )
-    return paired.where("next_low - 1 > high").selectExpr(
+        level = _borders(blocks, within, bits)
+        found = found.unionByName(level)
+    return found.where(_BEFORE_GAP).selectExpr(
         *within,
         "high + 1 AS first_missing",
         "next_low - 1 AS last_missing",
@@ -60,6 +52,16 @@ def _gaps_between(spans: DataFrame, within: Sequence[str], block: Sequence[str])
     )
 
 
+def _borders(spans: DataFrame, within: Sequence[str], bits: int | None) -> DataFrame:
+    """The spans before a gap or at an end of their block of ``bits`` bits. Without ``bits`` a sequence is one block."""
+    if bits:
+        spans = spans.withColumn("place", F.shiftright("place", bits))
+    in_order = Window.partitionBy([*within, "place"] if bits else [*within]).orderBy("low")
+    neighbours = {"next_low": F.lead("low"), "value_after": F.lead("low_value"), "last_high": F.lag("high")}
+    paired = spans.withColumns({name: column.over(in_order) for name, column in neighbours.items()})
+    return paired.where(f"last_high IS NULL OR next_low IS NULL OR {_BEFORE_GAP}")
+
+
 def with_earlier_max(
     rows: DataFrame, number: str, value: str, within: Sequence[str], level_bits: Sequence[int] = _LEVEL_BITS
 ) -> DataFrame:

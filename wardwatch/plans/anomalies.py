@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.literals import array_literal, literal_rows
+from wardwatch.functions.reuse import computed_once
 from wardwatch.models.features import CATEGORIES, by_category
 from wardwatch.models.tree import Tree, load_newest_tree
 from wardwatch.operators.joins import lookup
@@ -63,9 +64,9 @@ def explanations(events: DataFrame, tree: Tree) -> DataFrame:
     ddl = "node_no bigint, anomaly_share double, depth int, path string"
     # At most one row per node, and their number was checked when the tree was loaded.
     reasons = F.broadcast(literal_rows(events.sparkSession, flagging_nodes, ddl))
-    flagged = events.where("ingested_at IS NOT NULL").where(tree.flag("ingested_at").eqNullSafe(1))
-    ends = flagged.select("id", tree.last_node("ingested_at").alias("node_no"))
-    return ends.join(reasons, "node_no", "left").select("id", *reasons.columns)
+    dated = events.where("ingested_at IS NOT NULL")
+    ends = dated.select("id", computed_once(tree.last_node("ingested_at")).alias("node_no"))
+    return ends.join(reasons, "node_no").select("id", *reasons.columns)
 
 
 def frequent_patterns(events: DataFrame, predictions: DataFrame) -> DataFrame:

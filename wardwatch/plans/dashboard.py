@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardwatch.deployment import Deployment
 from wardwatch.functions.markers import marker_columns, newest, newest_in_group
 from wardwatch.functions.times import week_of
+from wardwatch.operators.joins import broadcast_if_small
 from wardwatch.operators.numbering import with_rank
 from wardwatch.plans.retention import expired_counts
 from wardwatch.schemas import EVENT_FIELDS, HEALTH_EVENTS, LOCATION_COORDINATES
@@ -82,6 +83,16 @@ def latest_state(events: DataFrame) -> DataFrame:
     )
 
 
+def latest_stored_state(events: DataFrame) -> DataFrame:
+    """Each location's newest non-null value of every column.
+
+    Hashing finds each location's newest event with details and its newest without, so only those two are sorted.
+    """
+    located = events.where("location IS NOT NULL")
+    newest_ids = located.groupBy("location", F.isnull("details")).agg(newest_in_group()["id"].alias("id")).select("id")
+    return latest_state(located.join(broadcast_if_small(materialize(newest_ids)), "id", "left_semi"))
+
+
 def count_cube(events: DataFrame) -> DataFrame:
     """Counts for all 16 subsets of week, location, type and severity.
 
@@ -184,7 +195,7 @@ def most_recent_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known state of every location."""
-    return latest_state(read_table(spark, data_dir, HEALTH_EVENTS))
+    return latest_stored_state(read_table(spark, data_dir, HEALTH_EVENTS))
 
 
 def dashboard_count_cube(spark: SparkSession, data_dir: str) -> DataFrame:

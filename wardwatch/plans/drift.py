@@ -28,25 +28,20 @@ FREQUENT_SHARE = 0.009
 
 def unseen_values(events: DataFrame, training_events: DataFrame) -> DataFrame:
     """Per feature, the dated events whose value is null or lies outside what training has seen."""
-    dated = events.where("ingested_at IS NOT NULL")
     known = by_category(training_events).distinct().withColumn("is_known", F.lit(True))
-    categories = (
-        by_category(dated)
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("n"))
+    parts = with_calendar(with_status(training_events), "event_time").unpivot([], list(CALENDAR), "feature", "number")
+    # One row per calendar feature.
+    ranges = F.broadcast(parts.groupBy("feature").agg(F.min("number").alias("low"), F.max("number").alias("high")))
+    is_known = "coalesce(is_known, number BETWEEN low AND high) AS is_known"
+    values = (
+        _value_counts(events.where("ingested_at IS NOT NULL"))
+        .join(ranges, "feature", "left")
         .join(known, ["feature", "category"], "left")
-        .selectExpr("feature", "n", "category IS NULL AS is_null", "is_known")
-    )
-    ranges = _calendar_counts(with_status(training_events), "event_time").groupBy("feature")
-    numbers = (
-        _calendar_counts(dated, "ingested_at")
-        .join(ranges.agg(F.min("value").alias("low"), F.max("value").alias("high")), "feature", "left")
-        .selectExpr("feature", "n", "false AS is_null", "value BETWEEN low AND high AS is_known")
+        .selectExpr("feature", "n", "category IS NULL AND number IS NULL AS is_null", is_known)
     )
     every_feature = literal_rows(events.sparkSession, ((name, 0) for name in FEATURES), "feature string, n bigint")
     return (
-        categories.union(numbers)
-        .unionByName(every_feature, allowMissingColumns=True)
+        values.unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature")
         .agg(
             F.expr("sum(n) AS event_count"),
@@ -57,10 +52,22 @@ def unseen_values(events: DataFrame, training_events: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_counts(rows: DataFrame, time: str) -> DataFrame:
-    """The count ``n`` of each hour's rows, once for each calendar ``feature`` with its ``value``."""
-    hourly = with_calendar(rows, time).groupBy(*CALENDAR).agg(F.count("*").alias("n"))
-    return hourly.unpivot("n", list(CALENDAR), "feature", "value")
+def _value_counts(dated: DataFrame) -> DataFrame:
+    """The count ``n`` of each ``feature``'s values, each a ``category`` or a ``number``, from one scan.
+
+    Events are counted per hour, and only those counts are copied to the four calendar features.
+    """
+    hour = "make_timestamp_ntz(year, month, day, hour, 0, 0)"
+    entries = [*(f"'{name}', {name}, NULL" for name in CATEGORIES), f"NULL, NULL, {hour}"]
+    parts = ", ".join(f"'{part}', {part}(hour)" for part in CALENDAR)
+    features = f"explode(if(name IS NULL, map({parts}), map(name, NULL))) AS (feature, number)"
+    return (
+        with_calendar(dated, "ingested_at")
+        .selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (name, category, hour)")
+        .groupBy("name", "category", "hour")
+        .agg(F.count("*").alias("n"))
+        .selectExpr("category", "n", features)
+    )
 
 
 def weekly_stability(events: DataFrame, training_events: DataFrame) -> DataFrame:

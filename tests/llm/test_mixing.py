@@ -61,6 +61,16 @@ def test_null_tiny_and_unweighted_sources(spark):
     }
 
 
+def test_rows_without_an_id_are_shuffled_by_the_seed_and_not_by_their_arrival(spark):
+    rows, weights = [(None, "a", str(number)) for number in range(50)], table(spark, [("a", 1)], WEIGHTS)
+
+    def order(arriving, seed):
+        scheduled = schedule_sources(table(spark, arriving, f"{DOCS}, text string"), weights, seed=seed)
+        return sorted(scheduled.select("position", "row.text").collect())
+
+    assert order(rows, seed=0) == order(rows[::-1], seed=0) != order(rows[::-1], seed=1)
+
+
 def test_tempering_lifts_small_sources_only_so_far(spark):
     weights = dict(tempered_weights(corpus(spark, {"large": 900, "middle": 400, None: 1})).collect())
     assert weights == pytest.approx({"large": 30 / 51, "middle": 20 / 51, None: 1.5 / 1301})

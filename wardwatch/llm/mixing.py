@@ -49,7 +49,8 @@ def schedule_sources(
 
     Null is a source like any other, and repeated weights add up. Rows whose source has no positive weight, or whose
     shared lane still earns no slot, have no position and are not in the mix. Repeated rows and rows with the same id
-    are neighbours in their lane, in no particular order.
+    are neighbours in their lane, in no particular order. Rows without an id are shuffled by their content, so any
+    number of them spread over the tasks.
     """
     lanes = materialize(_lanes(weights, max_period))
     # There is at most one lane per slot of the period, which bounds this table.
@@ -58,7 +59,7 @@ def schedule_sources(
     draws = docs.select(
         F.struct("*").alias("row"),
         group_key("source").alias("source"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), group_key("*"))).alias("draw"),
     ).withColumn("piece", F.pmod("draw", F.lit(_SHUFFLE_PIECES)))
     queued = lookup(draws, lanes.select("source", "lane"), ["source"], spread_by="draw").fillna("", ["lane"])
     earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("piece")) - F.col("count")

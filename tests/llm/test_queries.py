@@ -3,12 +3,17 @@
 import hashlib
 import zlib
 from collections import Counter
+from itertools import accumulate
 
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag
 from tests.llm.test_decontamination import overlap
 from tests.llm.test_quality import signals_of
+from tests.llm.test_repeated_lines import cleaned
+from tests.llm.test_token_files import tokenizer_file
 from wardwatch.llm import queries
 
 
@@ -41,6 +46,21 @@ def test_shard_files_hold_every_text(spark, small_dir):
     assert bag(queries.document_shards(spark, small_dir), "doc_id", "size", "text_crc32") == expected
 
 
+def test_token_files_hold_the_ids_of_the_library(spark, small_dir):
+    numbers, texts = zip(*sorted(read(small_dir, "documents", "doc_id", "text").items()))
+    library = Tokenizer.from_file(tokenizer_file())
+    ids = [np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4") for text in texts]
+    expected = zip(numbers, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    assert sorted(queries.document_tokens(spark, small_dir).collect()) == list(expected)
+
+
+def test_only_repeated_lines_are_deleted(spark, medium_dir):
+    numbers, texts = zip(*sorted(read(medium_dir, "documents", "doc_id", "text").items()))
+    expected = [(number, text, n_deleted) for number, (text, n_deleted, _) in zip(numbers, cleaned(texts, 3, 50))]
+    assert any(n_deleted for *_, n_deleted in expected)
+    assert bag(queries.documents_without_repeats(spark, medium_dir), "doc_id", "text", "n_deleted") == Counter(expected)
+
+
 def test_every_document_has_its_own_place_in_the_mix(spark, small_dir):
     found = queries.document_mix(spark, small_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(read(small_dir, "documents", "doc_id", "source"))

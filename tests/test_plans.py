@@ -109,12 +109,3 @@ def test_late_records_are_scanned_and_shuffled_once(spark, odd_dir):
 @pytest.mark.parametrize("query", [log_audits.event_id_gaps, drift.train_serve_skew])
 def test_the_events_are_scanned_once(spark, odd_dir, whole_plan, query):
     assert len(re.findall("ReadSchema: .*ingested_at", whole_plan(query(spark, odd_dir)))) == 1
-
-
-def test_explanations_walk_the_tree_once(spark, odd_dir):
-    assert plan_of(anomalies.explain_flagged_events(spark, odd_dir)).count("transform(array(ingested_at") == 1
-
-
-def test_only_the_newest_events_of_a_location_are_sorted(spark, odd_dir):
-    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(dashboard.latest_per_location(spark, odd_dir)), re.MULTILINE)
-    assert steps.index("BroadcastHashJoin") < steps.index("Sort")

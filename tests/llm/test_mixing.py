@@ -53,10 +53,10 @@ def test_no_source_is_ever_a_whole_block_off_its_target(spark, request, block_do
 def test_null_tiny_and_unweighted_sources(spark):
     rows = [(None, None)] * 3 + [(1, None)] * 3 + [(2, "tiny"), (3, "wee"), (4, "zero"), (5, "unlisted"), (6, "nan")]
     weights = [(None, 0.5), (None, 0.25), ("tiny", 0.125), ("wee", 0.125), ("zero", 0), ("nan", float("nan"))]
-    found = schedule_sources(table(spark, rows, DOCS), table(spark, [*weights, ("wee", None)], WEIGHTS), max_period=4)
+    found = schedule_sources(table(spark, rows, DOCS), table(spark, [*weights, ("wee", None)], WEIGHTS))
     assert Counter((row.row.source, row.weight, row.in_mix, row.position is None) for row in found.collect()) == {
         (None, 0.75, True, False): 6,
-        **{(source, 0.25, True, False): 1 for source in ("tiny", "wee")},
+        **{(source, 0.125, True, False): 1 for source in ("tiny", "wee")},
         **{(source, None, False, True): 1 for source in ("zero", "unlisted", "nan")},
     }
 

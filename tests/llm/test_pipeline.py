@@ -51,6 +51,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted, monke
     assert set(bag(sharded, "shard")) == {(shard,) for shard in range(40)}
 
 
+def test_a_lone_source_under_a_thousandth_reaches_the_shards(spark, planted):
+    sources = Counter({"hot": 2000, "b": 1500, "c": 1500, "rare": 2})
+    docs = table(spark, [(number, "text", "en", source) for number, source in enumerate(sources.elements())], DOCS)
+    mixed = stored(corpus_pipeline.mix(spark, docs, planted[0]))
+    assert bag(corpus_pipeline.shard(spark, mixed, planted[0]), "source")[("rare",)] == 2
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_passes(spark, planted, name, stage):
     assert stored(stage(spark, table(spark, [], DOCS), planted[0])).isEmpty()

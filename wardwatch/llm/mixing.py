@@ -4,22 +4,23 @@ The order is proportionate-fair (Baruah et al., 1996). Block j, from 0, of a sou
 floor(j / w) and due before slot ceil((j + 1) / w), and each slot takes the released block with the earliest deadline.
 After any t slots, each source has then given less than one block more or fewer than w * t.
 
-Weights are whole slots of a period, after which the order repeats. So one period is worked out, and every block finds
-its slot from its number alone, in parallel.
+Every source is scheduled by its own weight, however small, over the whole length of the mix.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardwatch.llm.deadlines import earliest_deadline_first
 from wardwatch.llm.documents import group_key
-from wardwatch.operators.joins import lookup
+from wardwatch.operators.joins import broadcast_if_small, lookup
 from wardwatch.session import materialize
 
-MAX_PERIOD = 1000
-
 # A source is numbered in this many pieces, so no task holds a large source whole.
 _SHUFFLE_PIECES = 4096
-_SHARED_LANE = "small sources"
+# Weights are reckoned as whole numbers whose sum has this many digits, five more than a 64-bit position has.
+_WEIGHT_DIGITS = 24
 
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0, max_boost: float = 1.5) -> DataFrame:
@@ -34,53 +35,54 @@ def tempered_weights(docs: DataFrame, temperature: float = 2.0, max_boost: float
     return sizes.select("source", weight.alias("weight"))
 
 
-def schedule_sources(
-    docs: DataFrame, weights: DataFrame, block_docs: int = 1, seed: int = 0, max_period: int = MAX_PERIOD
-) -> DataFrame:
+def schedule_sources(docs: DataFrame, weights: DataFrame, block_docs: int = 1, seed: int = 0) -> DataFrame:
     """One row per row of ``docs``: the whole ``row``, its ``lane``, ``weight``, ``slot``, ``position`` and ``in_mix``.
 
-    Reads ``doc_id`` and ``source`` of ``docs``, and ``source`` and ``weight`` of ``weights``. Whole weights that sum to
-    at most ``max_period`` are used exactly; others are rounded down to slots of such a period. Each source with a slot
-    is a lane, and those that weigh less than one share a lane. ``weight`` is the lane's share of the period.
+    Reads ``doc_id`` and ``source`` of ``docs``, and ``source`` and ``weight`` of ``weights``. Each source with a
+    positive weight is a lane, and ``weight`` is its target: its share of the sum of the weights.
 
     A lane's documents are shuffled by ``seed`` and cut into blocks of ``block_docs``, each with a ``release`` and a
     ``deadline``. The mix ends at the first slot whose lane has no whole block left. Up to there ``in_mix`` holds and
-    positions are gapless from 0; the surplus keeps the places that it would have in a longer mix.
+    positions are gapless from 0; the surplus follows by the same rule, with gaps where no block is released.
 
-    Null is a source like any other, and repeated weights add up. Rows whose source has no positive weight, or whose
-    shared lane still earns no slot, have no position and are not in the mix. Repeated rows and rows with the same id
-    are neighbours in their lane, in no particular order. Rows without an id are shuffled by their content, so any
-    number of them spread over the tasks.
+    Null is a source like any other, and repeated weights add up. Rows whose source has no positive weight have no
+    position and are not in the mix. Repeated rows and rows with the same id are neighbours in their lane, in no
+    particular order. Rows without an id are shuffled by their content, so any number of them spread over the tasks.
+    Weights that are infinite, or so uneven that positions would overflow 64 bits, raise a ``ValueError``.
     """
-    lanes = materialize(_lanes(weights, max_period))
-    # There is at most one lane per slot of the period, which bounds this table.
-    timetable = materialize(_timetable(lanes.select("lane", "quota").distinct()))
+    lanes = materialize(_quotas(weights))
+    total, n_lanes = lanes.agg(F.sum("quota"), F.count("*")).first()
+    total = f"{int(total or 1)}BD"
 
     draws = docs.select(
         F.struct("*").alias("row"),
-        group_key("source").alias("source"),
+        group_key("source").alias("lane"),
         F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), group_key("*"))).alias("draw"),
     ).withColumn("piece", F.pmod("draw", F.lit(_SHUFFLE_PIECES)))
-    queued = lookup(draws, lanes.select("source", "lane"), ["source"], spread_by="draw").fillna("", ["lane"])
     earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("piece")) - F.col("count")
-    pieces = materialize(queued.groupBy("lane", "piece").count().withColumn("earlier", earlier))
+    pieces = materialize(draws.groupBy("lane", "piece").count().withColumn("earlier", earlier))
 
-    supply = timetable.join(pieces.groupBy("lane").agg(F.sum("count").alias("size")), "lane", "left")
-    end = supply.agg(F.min(_slot_of(F.expr(f"ifnull(size, 0) DIV {block_docs}")))).first()[0] or 0
+    sizes = pieces.groupBy("lane").agg(F.sum("count").alias("size"))
+    supply = materialize(lanes.join(sizes, "lane", "left").fillna(0, ["size"]))
+    if not supply.where(f"(size + {block_docs}) * double({total}) / double(quota) >= {2**62}").isEmpty():
+        raise ValueError("the weights are so uneven that positions would overflow")
+    slots = materialize(earliest_deadline_first(_blocks(pieces, supply, total, block_docs), n_lanes))
+    lacking = supply.selectExpr("lane", f"size DIV {block_docs} AS block")
+    end = slots.join(lacking, ["lane", "block"]).agg(F.min("slot")).first()[0] or 0
 
     in_piece = F.row_number().over(Window.partitionBy("lane", "piece").orderBy("draw")) - 1
     return (
-        queued.withColumn("in_piece", in_piece)
+        lookup(draws, lanes, ["lane"], spread_by="draw")
+        .withColumn("in_piece", in_piece)
         .join(pieces, ["lane", "piece"])
-        .join(F.broadcast(timetable), "lane", "left")
         .withColumn("block", F.expr(f"(earlier + in_piece) DIV {block_docs}"))
-        .withColumn("slot", _slot_of(F.col("block")))
+        .join(broadcast_if_small(slots), ["lane", "block"], "left")
         .selectExpr(
             "row",
-            "nullif(lane, '') AS lane",
-            "quota / period AS weight",
-            "(block * period) DIV quota AS release",
-            "((block + 1) * period + quota - 1) DIV quota AS deadline",
+            "if(quota IS NULL, NULL, lane) AS lane",
+            "weight",
+            "release",
+            "deadline",
             "slot",
             f"slot * {block_docs} + (earlier + in_piece) % {block_docs} AS position",
             f"ifnull(slot < {end}, false) AS in_mix",
@@ -93,53 +95,40 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = 1, seed:
     return schedule_sources(docs, weights, block_docs, seed).where("in_mix").orderBy("position").select("row.*")
 
 
-def _slot_of(block: Column) -> Column:
-    quota = F.col("quota")
-    return F.call_function("div", block, quota) * F.col("period") + F.col("slots")[(block % quota).cast("int")]
-
-
-def _lanes(weights: DataFrame, max_period: int) -> DataFrame:
-    """The ``lane`` of each ``source`` that takes part, and the lane's ``quota`` of slots in a period."""
+def _quotas(weights: DataFrame) -> DataFrame:
+    """Each ``lane`` with its target ``weight``, also as a whole ``quota`` for exact releases and deadlines."""
     weight = F.col("weight")
-    positive = weights.select(group_key("source").alias("source"), weight.cast("double")).where(
+    positive = weights.select(group_key("source").alias("lane"), weight.cast("double")).where(
         (weight > 0) & ~F.isnan(weight)
     )
-    summed = positive.groupBy("source").agg(F.sum(weight).alias("weight"))
-    total, all_whole = summed.agg(F.sum(weight), F.bool_and(weight == F.rint(weight))).first()
-    slots = weight if total is None or all_whole and total <= max_period else weight * (max_period / total)
-
-    def whole(count: Column) -> Column:
-        return F.floor(F.round(count, 9))
-
-    has_own = whole(slots) > 0
-    shared_quota = summed.where(~has_own).agg(whole(F.sum(slots))).first()[0]
-    lane = F.when(has_own, F.col("source")).otherwise(_SHARED_LANE)
-    quota = F.when(has_own, whole(slots)).otherwise(shared_quota)
-    return summed.select("source", lane.alias("lane"), quota.alias("quota")).where("quota > 0")
-
+    total = positive.agg(F.sum(weight)).first()[0] or 1
+    if math.isinf(total):
+        raise ValueError("the weights must have a finite sum")
+    # Moving the decimal point in the text keeps the digits, which multiplying a double would not.
+    shift = _WEIGHT_DIGITS - 1 - math.floor(math.log10(total))
+    shifted = f"concat(parts[0], 'E', ifnull(int(get(parts, 1)), 0) + {shift})"
+    quota = F.expr(f"greatest(sum(CAST({shifted} AS DECIMAL(38, 0))), 1)")
+    return (
+        positive.withColumn("parts", F.split(weight.cast("string"), "E"))
+        .groupBy("lane")
+        .agg((F.sum(weight) / total).alias("weight"), quota.alias("quota"))
+    )
 
-def _timetable(quotas: DataFrame) -> DataFrame:
-    """Each ``lane`` with its ``quota``, the ``period`` and the ``slots`` of a period that it is given.
 
-    Ties between deadlines go to the lane that sorts first.
-    """
-    together = quotas.agg(F.expr("sort_array(collect_list(struct(lane, quota))) lanes"), F.expr("sum(quota) period"))
-    earliest_deadline_first = """
-        aggregate(
-            sequence(0, period - 1),
-            array_repeat(CAST(array() AS ARRAY<BIGINT>), size(lanes)),
-            (given, now) -> aggregate(
-                array(array_min(transform(given, (slots, i) -> CASE
-                    WHEN (size(slots) * period) DIV lanes[i].quota <= now
-                    THEN struct(((size(slots) + 1) * period + lanes[i].quota - 1) DIV lanes[i].quota AS deadline, i)
-                END))),
-                given,
-                (before, winner) -> transform(before, (slots, i) -> if(i = winner.i, array_append(slots, now), slots))
-            )
-        )"""
+def _blocks(pieces: DataFrame, supply: DataFrame, total: str, block_docs: int) -> DataFrame:
+    """The ``release`` and ``deadline`` of each whole ``block`` of a ``lane``, and of the first that is not whole."""
+    numbers = pieces.repartition("lane", "piece").selectExpr(
+        "lane", "explode(sequence(earlier + 1, earlier + count)) AS number"
+    )
+    following = numbers.where(f"number % {block_docs} = 0").selectExpr("lane", f"number DIV {block_docs} AS block")
+    blocks = supply.selectExpr("lane", "0L AS block").union(following)
     return (
-        together.where("period > 0")
-        .withColumn("slots", F.expr(earliest_deadline_first))
-        .select("period", F.inline(F.arrays_zip("lanes", "slots")))
-        .select("lanes.*", "period", "slots")
+        lookup(blocks, supply, ["lane"], spread_by="block")
+        .where("quota IS NOT NULL")
+        .selectExpr(
+            "lane",
+            "block",
+            f"(block * {total}) DIV quota AS release",
+            f"((block + 1) * {total} + quota - 1) DIV quota AS deadline",
+        )
     )

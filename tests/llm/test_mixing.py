@@ -1,5 +1,6 @@
 """The parallel schedule against choosing one block after another, and the bound on its deviation."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
@@ -7,6 +8,7 @@ from math import ceil, floor
 import pytest
 
 from tests.llm.corpus import table
+from wardwatch.llm import deadlines
 from wardwatch.llm.mixing import schedule_sources, tempered_weights
 
 DOCS = "doc_id bigint, source string"
@@ -74,3 +76,36 @@ def test_rows_without_an_id_are_shuffled_by_the_seed_and_not_by_their_arrival(sp
 def test_tempering_lifts_small_sources_only_so_far(spark):
     weights = dict(tempered_weights(corpus(spark, {"large": 900, "middle": 400, None: 1})).collect())
     assert weights == pytest.approx({"large": 30 / 51, "middle": 20 / 51, None: 1.5 / 1301})
+
+
+def test_a_hot_source_and_hundreds_of_small_ones_keep_their_tempered_weights(spark):
+    docs = corpus(spark, {"hot": 2500, **{f"s{number:03}": 8 + number % 5 for number in range(500)}})
+    weights = tempered_weights(docs)
+    targets = dict(weights.collect())
+    total = sum(targets.values())
+    mixed = schedule_sources(docs, weights).where("in_mix").orderBy("position").collect()
+    given = Counter()
+    for length, row in enumerate(mixed, 1):
+        given[row.row.source] += 1
+        assert max(abs(given[source] - weight / total * length) for source, weight in targets.items()) < 1
+    assert len(mixed) > 4000 and [row.position for row in mixed] == list(range(len(mixed)))
+    assert [row.weight for row in mixed] == pytest.approx([targets[row.row.source] / total for row in mixed], rel=1e-12)
+
+
+def test_short_ranges_give_the_order_of_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "RANGE_SLOTS", 1)
+    rng = random.Random(3)
+    weights = {f"s{number:02}": 10 ** rng.uniform(-3, 0) for number in range(25)} | {"trace": 1e-12}
+    sizes = {source: ceil(weight * rng.uniform(500, 1500)) + 2 for source, weight in weights.items()}
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    shares = {source: weight / sum(exact.values()) for source, weight in exact.items()}
+    found = schedule_sources(corpus(spark, sizes), table(spark, weights.items(), WEIGHTS)).orderBy("slot").collect()
+    assert [row.row.source for row in found if row.in_mix] == list(one_by_one(shares, sizes))
+    assert len(found) == len({row.slot for row in found}) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in found)
+
+
+@pytest.mark.parametrize("weight", [1e-30, float("inf")])
+def test_weights_that_no_position_can_express_are_refused(spark, weight):
+    with pytest.raises(ValueError):
+        schedule_sources(corpus(spark, {"a": 2, "b": 2}), table(spark, [("a", 1.0), ("b", weight)], WEIGHTS))

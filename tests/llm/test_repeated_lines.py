@@ -9,7 +9,9 @@ from tests.llm.corpus import bag, prose, spaced_words, spanned, table
 from wardwatch.llm.repeated_lines import delete_repeated_lines
 
 
-def cleaned(texts, min_lines, min_words):
+def cleaned(texts, min_lines, min_words, min_copies=7):
+    copies = Counter(tuple(spaced_words(line)) for text in texts for line in text.split("\n"))
+    boilerplate = {(line,) for line, count in copies.items() if min_copies and count >= min_copies}
     seen = set()
     for text in texts:
         lines, gone = text.split("\n"), set()
@@ -17,15 +19,16 @@ def cleaned(texts, min_lines, min_words):
         for start in range(len(filled)):
             for stop in range(start + 1, min(start + min_lines, len(filled)) + 1):
                 numbers, window = zip(*filled[start:stop])
-                if len(window) == min_lines or sum(map(len, window)) >= min_words:
+                if len(window) == min_lines or sum(map(len, window)) >= min_words or window in boilerplate:
                     if window in seen:
                         gone.update(range(numbers[0], numbers[-1] + 1))
                     seen.add(window)
         yield "\n".join(line for number, line in enumerate(lines) if number not in gone), len(gone), gone
 
 
+@pytest.mark.parametrize("min_copies", [None, 7])
 @pytest.mark.parametrize("min_lines, min_words, sizing", [(3, 50, "spark"), (5, 10**6, "as_if_large")])
-def test_exactly_the_lines_of_repeated_windows_go(spark, request, min_lines, min_words, sizing):
+def test_exactly_the_lines_of_repeated_windows_go(spark, request, min_lines, min_words, sizing, min_copies):
     request.getfixturevalue(sizing)
     rng = random.Random(min_lines)
     pool = [prose(rng, length) for length in (1, 2, 3, 24, 25, 49, 50)] + ["", " \r"]
@@ -33,11 +36,18 @@ def test_exactly_the_lines_of_repeated_windows_go(spark, request, min_lines, min
     texts = ["\n".join(rng.choices([*pool, prose(rng, 4)], k=rng.randint(0, 25))) for _ in range(120)]
     long = "\n".join(prose(rng, 2) for _ in range(10_000))
     texts += [long, f"new\n{long}\nend", "same\n" * 50]
-    found = sorted(delete_repeated_lines(table(spark, enumerate(texts)), min_lines, min_words).collect())
-    expected = list(cleaned(texts, min_lines, min_words))
+    found = sorted(delete_repeated_lines(table(spark, enumerate(texts)), min_lines, min_words, min_copies).collect())
+    expected = list(cleaned(texts, min_lines, min_words, min_copies))
     assert [(row.text, row.n_deleted, spanned(row.deleted)) for row in found] == expected
 
 
+def test_a_short_line_goes_once_the_corpus_holds_it_often(spark):
+    often = [(number, f"text {number}\nshare this page") for number in range(7)]
+    seldom = [(number, f"text {number}\nthank you") for number in range(10, 16)] * 2
+    expected = [often[0], *((number, f"text {number}") for number in range(1, 7)), *seldom]
+    assert bag(delete_repeated_lines(table(spark, often + seldom)), "doc_id", "text") == Counter(expected)
+
+
 def test_nulls_and_repeated_rows(spark):
     rows = [(1, "a\nb\nc\nd"), (None, "a\nb\nc"), (2, None), (3, "x\ny\nz"), (3, "x\ny\nz"), (4, "x\ny\nz")]
     expected = [(1, "d"), (None, "a\nb\nc"), (2, None), (3, "x\ny\nz"), (3, "x\ny\nz"), (4, "")]

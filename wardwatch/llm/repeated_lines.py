@@ -1,10 +1,12 @@
 """Deleting runs of lines that the corpus has held before, by winnowing over line hashes.
 
 A window is a run of ``min_lines`` lines, or a shorter run with ``min_words`` words. Its fingerprint is its least line
-hash, so equal windows have equal fingerprints and no repeat can be missed, while many lines are never shuffled. Where a
+hash, so equal windows have equal fingerprints and no repeat can be missed, while few windows are ever compared. Where a
 fingerprint occurs more than once, the match is extended both ways to the windows around it. Each such window is
 compared only with the earliest one of equal content, so a passage in a million documents makes a million rows and no
 pairs. Overlapping repeated windows then join into the longest repeated runs.
+
+A line that the corpus holds ``min_copies`` times is boilerplate, and a window by itself however short it is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +20,12 @@ from wardwatch.session import materialize
 
 MIN_LINES = 3
 MIN_WORDS = 50
+MIN_COPIES = 7
 
 
-def find_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def find_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_copies: int | None = MIN_COPIES
+) -> DataFrame:
     """Each ``doc`` that repeats an earlier window, with the ascending numbers of the lines ``repeated``, from 0."""
     lines = F.col("lines")
     hashed = materialize(docs.select(doc_key(), _hashed_lines(F.col("text")).alias("lines")))
@@ -44,16 +49,22 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words:
     place = F.struct("doc", "start")
     originals = extended.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
     later = lookup(extended, materialize(originals.where("count > 1")), ["content"], spread_by="doc")
+    repeats = later.where(place > F.col("earliest")).select("doc", "start", "stop")
+    if min_copies is not None:
+        repeats = repeats.union(_later_boilerplate(hashed, min_copies))
     spans = F.collect_set(F.struct("start", "stop"))
-    return later.where(place > F.col("earliest")).groupBy("doc").agg(covered(spans).alias("repeated"))
+    return repeats.groupBy("doc").agg(covered(spans).alias("repeated"))
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def delete_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_copies: int | None = MIN_COPIES
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the remaining ``text``, ``n_deleted`` lines and the ``deleted`` runs.
 
     Reads ``doc_id`` and ``text``. A line goes if it lies in a window that also starts earlier: in a document with a
     lower id or higher up in its own. So the first occurrence of every line stays. Null ids come first, and different
     texts under one id are ordered by their hashes; repeated rows are one document and do not delete each other.
+    They also count once towards ``min_copies``, which may be None to leave short boilerplate lines alone.
 
     Lines end at a line feed and compare by their words. Blank lines neither count nor break a run, and go with a
     window that encloses them. Runs are line numbers from ``start`` to an exclusive ``stop``. A text that loses nothing,
@@ -63,7 +74,7 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     remaining = F.transform(F.array_except(positions(F.size(lines)), repeated), lambda number: lines[number])
     gone = F.ifnull(repeated, F.array().cast("array<int>"))
     return (
-        with_findings(docs, find_repeated_lines(docs, min_lines, min_words))
+        with_findings(docs, find_repeated_lines(docs, min_lines, min_words, min_copies))
         .withColumn("lines", computed_once(F.when(repeated.isNotNull(), F.split("text", "\n"))))
         .select(
             "doc.doc_id",
@@ -74,6 +85,19 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     )
 
 
+def _later_boilerplate(hashed: DataFrame, min_copies: int) -> DataFrame:
+    """``doc``, ``start`` and ``stop`` of all but the first occurrence of each line that has ``min_copies`` or more."""
+    lines = hashed.select("doc", F.inline("lines")).select("digest", "doc", F.col("number").alias("start"))
+    # Counting digests alone keeps the shuffle narrow. Repeated rows inflate that count, so the few left are recounted.
+    frequent = materialize(lines.groupBy("digest").count().where(F.col("count") >= min_copies))
+    found = lookup(lines, frequent, ["digest"], spread_by="doc").where("count IS NOT NULL")
+    copies = materialize(found.drop("count").distinct())
+    place = F.struct("doc", "start")
+    counted = copies.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
+    later = lookup(copies, materialize(counted.where(F.col("count") >= min_copies)), ["digest"], spread_by="doc")
+    return later.where(place > F.col("earliest")).selectExpr("doc", "start", "start + 1 AS stop")
+
+
 def _hashed_lines(text: Column) -> Column:
     """The ``number``, 128-bit ``digest`` and ``n_words`` of each line that has a word."""
 

@@ -62,6 +62,22 @@ def test_scores_equal_a_dense_power_iteration_when_hubs_are_split(spark, as_if_l
     assert np.array([row.distrust for row in scores]) == expected(linked.T, 7)
 
 
+def test_scores_reach_their_limits_and_so_do_verdicts_near_the_threshold(spark):
+    edges = table(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    seeds = table(spark, [("a", 0.0, 0.022)], "host string, trust double, distrust double")
+    policy = UrlPolicy()
+    limits = [0.022 / (1 + policy.damping), 0.022 * policy.damping / (1 + policy.damping)]
+    scores = sorted(score_hosts(edges, seeds, policy).collect())
+    assert [row.blocked for row in scores] == [True, True]
+    assert [row.distrust for row in scores] == pytest.approx(limits, abs=1e-6)
+
+
+@pytest.mark.parametrize("setting", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_a_policy_that_cannot_converge_is_refused(setting):
+    with pytest.raises(ValueError):
+        UrlPolicy(**setting)
+
+
 def test_no_pages_give_no_verdicts(spark):
     pages = table(spark, [], PAGES)
     assert judge_urls(pages, page_links(pages), UrlPolicy(blocked_words=(), steps=1)).isEmpty()

@@ -5,7 +5,9 @@ seeds against the links, to whoever points at them (Krishnan and Raj, 2006). Bot
 seed brings its own weight instead of a share of 1, so a threshold means the same for a graph of any size.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +32,18 @@ class UrlPolicy:
     # A host with one of these words between the dots and hyphens of its name is a blocked seed.
     blocked_words: tuple[str, ...] = ("adult", "bets", "casino", "pills", "porn", "spam", "xxx")
     damping: float = 0.85
-    steps: int = 20
+    # If given, scores travel over at most this many links. Otherwise they are passed on until they converge.
+    steps: int | None = None
     # A host is blocked if it has this much distrust, and more than this many times its trust. A blocked seed that no
     # other score reaches has a distrust of 1 - damping.
     min_distrust: float = 0.01
     distrust_ratio: float = 1.0
+    # Scores have converged once all of them together lack at most this much of their limits.
+    tolerance: float = 1e-6
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("scores converge only with 0 <= damping < 1 and a positive tolerance")
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -50,7 +59,7 @@ def host_edges(links: DataFrame) -> DataFrame:
 
 
 def score_hosts(edges: DataFrame, seeds: DataFrame, policy: UrlPolicy = UrlPolicy()) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` after the policy's steps, and whether it is ``blocked``.
+    """The ``trust`` and ``distrust`` of each ``host``, to the policy's tolerance, and whether it is ``blocked``.
 
     ``edges`` are as from ``host_edges``. ``seeds`` has a ``host`` and the weights ``trust`` and ``distrust``; null
     weighs nothing and repeated rows add up. A host without onward links passes nothing on. Hosts that no seed reaches
@@ -104,7 +113,11 @@ def _seeds_from_rules(ruled: DataFrame, policy: UrlPolicy) -> DataFrame:
 
 
 def _personalised_pagerank(arcs: DataFrame, weights: DataFrame, policy: UrlPolicy) -> DataFrame:
-    """Power iteration for both walks at once. In each step a ``host`` shares its ``rank`` equally among its heirs."""
+    """Power iteration for both walks at once. In each step a ``host`` shares its ``rank`` equally among its heirs.
+
+    Ranks only grow, and each step adds at most ``damping`` times what the last did. So their growth between two
+    checkpoints bounds all that is still to come.
+    """
     node = ["trusting", "host"]
     nodes = materialize(
         arcs.select(*node, F.lit(1).alias("degree"), F.lit(0.0).alias("rank"))
@@ -122,10 +135,21 @@ def _personalised_pagerank(arcs: DataFrame, weights: DataFrame, policy: UrlPolic
         )
     )
     ranks = restarts = nodes.select(*node, "rank", "pieces")
-    for step in range(1, policy.steps + 1):
+    reached, decay = _total_rank(ranks), policy.damping**_STEPS_PER_CHECKPOINT
+    for step in count(1) if policy.steps is None else range(1, policy.steps + 1):
         givers = ranks.where("rank > 0 AND pieces > 0").withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
         passed = shares.join(givers, [*node, "piece"]).selectExpr("trusting", "heir", "rank * share", "0L")
         ranks = restarts.union(passed).groupBy(*node).agg(F.sum("rank").alias("rank"), F.max("pieces").alias("pieces"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
+            earlier, reached = reached, _total_rank(ranks)
+            if (reached - earlier) * decay / (1 - decay) <= policy.tolerance:
+                break
     return ranks
+
+
+def _total_rank(ranks: DataFrame) -> float:
+    total = ranks.agg(F.sum("rank")).first()[0] or 0.0
+    if not math.isfinite(total):
+        raise ValueError("the weights of seeds must be finite")
+    return total

@@ -113,6 +113,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first()[0]
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the ``with`` block, holds the metrics of each stage that ran in it."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForTag(tag) for number in tracker.getJobInfo(job).get().stageIds()}
+    # Spark forgets skipped stages first when its record of them is full.
+    known = [number for number in sorted(numbers) if tracker.getStageInfo(number).isDefined()]
+    attempts = map(context.statusStore().lastStageAttempt, known)
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())
+
+
 def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -4,18 +4,22 @@ An expiry first writes down which events it will delete. Each of its three steps
 the next run finishes a stopped one and repeats none of it.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.deployment import Deployment
 from wardwatch.functions.markers import newest_in_group
+from wardwatch.functions.times import day_of
+from wardwatch.operators.id_sets import difference, id_set, with_membership
 from wardwatch.operators.joins import broadcast_if_small
 from wardwatch.schemas import EXPIRED_COUNTS, HEALTH_EVENTS, PREDICTIONS, TableSchema
 from wardwatch.session import materialize
 from wardwatch.sources.tables import ParquetTable
 
 EXPIRING_EVENTS = TableSchema(
-    "expiring_events", "id bigint, location string, event_type string, severity string, is_anomaly int"
+    "expiring_events", "id bigint, location string, event_type string, severity string, is_anomaly int, day date"
 )
 
 _GROUP = ("location", "event_type", "severity")
@@ -41,11 +45,17 @@ def expire(deployment: Deployment) -> DataFrame:
     _carry_out_last_list(deployment)
     due = due_to_expire(deployment.read(HEALTH_EVENTS), deployment.run_time(), deployment.settings.retention_days)
     if not due.isEmpty():
-        deployment.table(EXPIRING_EVENTS).replace(due.join(deployment.read(PREDICTIONS), "id", "left"))
+        flagged = _with_flags(due, deployment.read(PREDICTIONS))
+        deployment.table(EXPIRING_EVENTS).replace(flagged.select("*", day_of("ingested_at")))
         _carry_out_last_list(deployment)
     return _balance(deployment)
 
 
+def _with_flags(events: DataFrame, predictions: DataFrame) -> DataFrame:
+    flagged = with_membership(events, id_set(predictions.where("is_anomaly = 1")), "is_anomaly")
+    return flagged.withColumn("is_anomaly", F.col("is_anomaly").cast("int"))
+
+
 def _carry_out_last_list(deployment: Deployment) -> None:
     lists = deployment.table(EXPIRING_EVENTS).pinned()
     if lists.is_new():
@@ -58,13 +68,31 @@ def _carry_out_last_list(deployment: Deployment) -> None:
     )
     deployment.table(EXPIRED_COUNTS).append(counts, batch)
     # Events go before their flags, or a scorer would flag them again in between.
-    for schema in (HEALTH_EVENTS, PREDICTIONS):
-        deployment.table(schema).rewrite(lambda rows: rows.join(expiring, "id", "left_anti"), batch)
+    for schema, remaining in ((HEALTH_EVENTS, _remaining_events), (PREDICTIONS, _remaining_predictions)):
+        table = deployment.table(schema)
+        if not table.has_batch(batch):
+            table.rewrite(partial(remaining, expiring=expiring), batch)
+
+
+def _remaining_events(events: DataFrame, expiring: DataFrame) -> DataFrame:
+    """The events that are not on the list, found without joining them to it.
+
+    Those dated after its last day stay, as do undated ones. Of the others it lacks only the markers and those stored
+    after it was written, so their ids are the far smaller set to look events up in.
+    """
+    last_day = F.lit(expiring.agg(F.max("day").cast("string")).first()[0]).cast("date")
+    is_safe = F.coalesce(F.to_date("ingested_at") > last_day, F.isnull("ingested_at")) | F.isnull("id")
+    spared = difference(id_set(events.where(~is_safe)), id_set(expiring))
+    return with_membership(events, spared, "is_spared").where(is_safe | F.col("is_spared")).drop("is_spared")
+
+
+def _remaining_predictions(predictions: DataFrame, expiring: DataFrame) -> DataFrame:
+    return with_membership(predictions, id_set(expiring), "expires").where("NOT expires").drop("expires")
 
 
 def _balance(deployment: Deployment) -> DataFrame:
     events = deployment.table(HEALTH_EVENTS).pinned()
-    flagged = events.read().join(deployment.read(PREDICTIONS), "id", "left")
+    flagged = _with_flags(events.read(), deployment.read(PREDICTIONS))
     kept = flagged.selectExpr(*_GROUP, "1L AS kept_events", "bigint(is_anomaly = 1) AS kept_anomalies", "ingested_at")
     both = kept.unionByName(expired_counts(deployment, events), allowMissingColumns=True)
     counts = [f"{state}_{what}" for what in ("events", "anomalies") for state in ("kept", "expired")]

@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, table
+from tests.support import recorded_stages
 from wardwatch.llm import link_graph
 from wardwatch.llm.link_graph import UrlPolicy, judge_urls, page_links, score_hosts
 from wardwatch.llm.queries import URL_POLICY
@@ -72,6 +74,28 @@ def test_scores_reach_their_limits_and_so_do_verdicts_near_the_threshold(spark):
     assert [row.distrust for row in scores] == pytest.approx(limits, abs=1e-6)
 
 
+def test_further_steps_take_few_tasks_and_leave_no_shuffle_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    edges = table(session, [(str(host), str((host + 1) % 200)) for host in range(200)], "source string, target string")
+    seeds = table(session, [("0", 1, 1)], "host string, trust int, distrust int")
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def cost(steps):
+        before = shuffle_files()
+        with recorded_stages(session) as stages:
+            score_hosts(edges, seeds, UrlPolicy(steps=steps))
+        return sum(stage.numCompleteTasks() for stage in stages), len(shuffle_files() - before)
+
+    (few_tasks, _), (more_tasks, files) = cost(5), cost(20)
+    assert more_tasks - few_tasks < 15 * 32
+    assert files < 100
+
+
 @pytest.mark.parametrize("setting", [{"damping": 1.0}, {"tolerance": 0.0}])
 def test_a_policy_that_cannot_converge_is_refused(setting):
     with pytest.raises(ValueError):

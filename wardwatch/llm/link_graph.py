@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.reuse import computed_once
 from wardwatch.llm.urls import UrlRule, host_of, longest_rule, path_of
-from wardwatch.operators.joins import lookup
-from wardwatch.session import materialize
+from wardwatch.operators.joins import broadcast_if_small, lookup
+from wardwatch.session import default_settings, materialize
 
 # The edges of a hub are spread over tasks in pieces of about this many.
 EDGES_PER_PIECE = 100_000
+# A step gets more tasks than there are cores only if each has this many hosts and links to work on.
+ROWS_PER_TASK = 100_000
 
 _STEPS_PER_CHECKPOINT = 5
+# The steps before a checkpoint are never run again, so their shuffle files can go at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LINK_WITH_HOST = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*=\s*["']?(?:https?:)?(//[^\s"'<>]+)"""
 
 
@@ -117,6 +121,9 @@ def _personalised_pagerank(arcs: DataFrame, weights: DataFrame, policy: UrlPolic
 
     Ranks only grow, and each step adds at most ``damping`` times what the last did. So their growth between two
     checkpoints bounds all that is still to come.
+
+    Converging takes about a hundred steps, and every task of every step writes files. So the tasks follow the size of
+    the graph, not the session's shuffle partitions, which suit the far larger pages.
     """
     node = ["trusting", "host"]
     nodes = materialize(
@@ -126,28 +133,35 @@ def _personalised_pagerank(arcs: DataFrame, weights: DataFrame, policy: UrlPolic
         .agg(F.sum("degree").alias("degree"), F.sum("rank").alias("rank"))
         .withColumn("pieces", F.ceil(F.col("degree") / EDGES_PER_PIECE))
     )
-    shares = materialize(
-        lookup(arcs, nodes, node, spread_by="heir").select(
-            *node,
-            F.pmod(F.xxhash64("heir"), "pieces").alias("piece"),
-            "heir",
-            (policy.damping / F.col("degree")).alias("share"),
-        )
+    tasks = _tasks_per_step(nodes)
+    shares = lookup(arcs, nodes, node, spread_by="heir").select(
+        *node,
+        F.pmod(F.xxhash64("heir"), "pieces").alias("piece"),
+        "heir",
+        (policy.damping / F.col("degree")).alias("share"),
     )
-    ranks = restarts = nodes.select(*node, "rank", "pieces")
+    shares = broadcast_if_small(materialize(shares.coalesce(tasks)))
+    ranks = restarts = materialize(nodes.select(*node, "rank", "pieces").coalesce(tasks))
     reached, decay = _total_rank(ranks), policy.damping**_STEPS_PER_CHECKPOINT
     for step in count(1) if policy.steps is None else range(1, policy.steps + 1):
         givers = ranks.where("rank > 0 AND pieces > 0").withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
         passed = shares.join(givers, [*node, "piece"]).selectExpr("trusting", "heir", "rank * share", "0L")
-        ranks = restarts.union(passed).groupBy(*node).agg(F.sum("rank").alias("rank"), F.max("pieces").alias("pieces"))
+        received = restarts.union(passed.coalesce(tasks)).groupBy(*node)
+        ranks = received.agg(F.sum("rank").alias("rank"), F.max("pieces").alias("pieces")).coalesce(tasks)
         if step % _STEPS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
-            earlier, reached = reached, _total_rank(ranks)
+            with default_settings(arcs.sparkSession, _FREE_SHUFFLES):
+                ranks = materialize(ranks)
+                earlier, reached = reached, _total_rank(ranks)
             if (reached - earlier) * decay / (1 - decay) <= policy.tolerance:
                 break
     return ranks
 
 
+def _tasks_per_step(nodes: DataFrame) -> int:
+    rows = nodes.agg(F.sum(F.col("degree") + 1)).first()[0] or 0
+    return max(nodes.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
+
+
 def _total_rank(ranks: DataFrame) -> float:
     total = ranks.agg(F.sum("rank")).first()[0] or 0.0
     if not math.isfinite(total):

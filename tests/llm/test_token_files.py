@@ -5,6 +5,7 @@ import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import prose, table
-from wardwatch.llm import tokenizing
+from wardwatch.llm import token_files, tokenizing
 from wardwatch.llm.token_files import read_checksums, read_tokens, write_tokens
 from wardwatch.llm.vbyte import decode, encode
 
@@ -49,6 +50,26 @@ def test_remembering_and_forgetting_pieces_changes_no_id(name, monkeypatch):
         assert [ids.tolist() for ids in found] == expected
 
 
+def test_a_worker_learns_each_word_once_and_counts_ids_as_it_goes(monkeypatch):
+    learnt, learn = [], tokenizing.TextEncoder._learn
+
+    def record(encoder, pieces):
+        learnt.extend(pieces.to_pylist())
+        learn(encoder, pieces)
+
+    monkeypatch.setattr(tokenizing.TextEncoder, "_learn", record)
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    broadcast = SimpleNamespace(value=SimpleNamespace(definition=definition, encoder=None))
+    texts = ["One word.\nOne more!\nOne", "word\n\nOne word"]
+    batches = [pa.record_batch({"doc_id": [number], "text": [text]}) for number, text in enumerate(texts)]
+    encoded = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    expected = np.bincount([id_ for text in encoded for id_ in [*text.ids, 0]]).tolist()
+    for _ in range(2):
+        written = pa.Table.from_batches(token_files._tokenize(broadcast, 0, batches))
+        assert written["counts"].to_pylist() == [None, None, expected]
+    assert sorted(learnt) == ["\n", " more", " word", "!", ".", "One", "word"]
+
+
 def test_files_hold_ranked_ids_in_order_and_read_back_exactly(spark, tmp_path, as_if_large):
     rng, library = random.Random(9), Tokenizer.from_file(tokenizer_file())
     rows = [(None, "no id"), (-5, None), (0, ""), (1, "twice!"), (1, "twice!"), (2, prose(rng, 40) * 10_000)]
@@ -69,6 +90,23 @@ def test_files_hold_ranked_ids_in_order_and_read_back_exactly(spark, tmp_path, a
     assert counts.tolist() == sorted(counts, reverse=True)
 
 
+def test_writing_passes_each_document_through_python_only_twice(spark, tmp_path, monkeypatch):
+    docs = table(spark, [(number, f"text {number}") for number in range(20)])
+    passed, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    def map_and_count(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_and_count)
+    write_tokens(docs, str(tmp_path), tokenizer_file())
+    assert passed.value == 2 * 20
+
+
 def test_an_empty_table_reads_back_empty(spark, tmp_path):
     write_tokens(table(spark, []), str(tmp_path), tokenizer_file())
     assert read_tokens(spark, str(tmp_path)).isEmpty()

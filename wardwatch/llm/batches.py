@@ -17,10 +17,10 @@ CHUNK_BYTES = 2 * 2**20
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most ``CHUNK_BYTES`` of ``column``, plus one row."""
+def in_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold at most ``size`` bytes of ``column``, plus one row."""
     for batch in batches:
-        chunk_of_row = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // CHUNK_BYTES
+        chunk_of_row = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // size
         firsts = np.flatnonzero(np.diff(chunk_of_row, prepend=-1))
         for first, stop in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, stop - first)

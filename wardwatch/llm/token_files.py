@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.llm.batches import SMALL_BATCHES, in_chunks, list_column, offsets_of
+from wardwatch.llm.batches import CHUNK_BYTES, SMALL_BATCHES, in_chunks, list_column, offsets_of
 from wardwatch.llm.documents import stored
 from wardwatch.llm.tokenizing import TextEncoder
 from wardwatch.llm.vbyte import decode, encode
@@ -36,9 +37,13 @@ Batches = Iterator[pa.RecordBatch]
 
 _RANKS = "rank bigint, token_id bigint, frequency bigint"
 _CODED = "doc_id bigint, n_tokens bigint, control binary, data binary"
+_TOKENIZED = f"{_CODED}, counts array<bigint>"
 _STREAMS = f"{_CODED}, part int, start_in_part bigint"
 _PARTS = "part int, first_token bigint"
 
+# The encoder searches all that it remembers once per call, so it gets an Arrow batch of ordinary size in one piece.
+_TEXT_CHUNK_BYTES = 3 * CHUNK_BYTES
+
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Tokenize the whole ``text`` of every row, append ``end_id`` and write the ids to the new folder ``path``.
@@ -49,16 +54,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     tokenizers library on the submitting machine.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = spark.sparkContext.broadcast(SimpleNamespace(definition=definition, encoder=None))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     with default_settings(spark, SMALL_BATCHES):
-        _write_ranked(stored(texts.mapInArrow(partial(_tokenize, definition, end_id), _CODED)), path)
+        _write_ranked(stored(texts.mapInArrow(partial(_tokenize, tokenizer, end_id), _TOKENIZED)), path)
 
 
-def _write_ranked(unranked: DataFrame, path: str) -> None:
-    spark = unranked.sparkSession
-    counts = unranked.mapInArrow(_count_ids, "token_id bigint, frequency bigint")
-    frequencies = counts.groupBy("token_id").agg(F.sum("frequency").alias("frequency"))
+def _write_ranked(tokenized: DataFrame, path: str) -> None:
+    spark = tokenized.sparkSession
+    unranked = tokenized.where("n_tokens IS NOT NULL").drop("counts")
+    counts = tokenized.selectExpr("posexplode(counts) AS (id, frequency)").where("frequency > 0")
+    frequencies = counts.groupBy(F.expr("bigint(id) AS token_id")).agg(F.sum("frequency").alias("frequency"))
     # The windows here hold one row per token of the vocabulary and one per file.
     rank = F.row_number().over(Window.orderBy(F.desc("frequency"), "token_id")).cast("bigint") - 1
     frequencies.select(rank.alias("rank"), "*").write.parquet(f"{path}/ranks")
@@ -66,10 +73,10 @@ def _write_ranked(unranked: DataFrame, path: str) -> None:
     ids = _ids_by_rank(spark, path)
     rank_of = np.zeros(ids.max(initial=0) + 1, np.uint32)
     rank_of[ids] = np.arange(len(ids))
-    ranked = unranked.mapInArrow(partial(_recode, rank_of), _CODED)
     order = ["doc_id", F.xxhash64("data")]
-    in_order = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
-    streams = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(_place_in_part, _STREAMS)
+    # Finding the ranges computes the rows a second time, so ids become ranks only afterwards.
+    in_order = unranked.repartitionByRange(*order).sortWithinPartitions(*order)
+    streams = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(partial(_rank_part, rank_of), _STREAMS)
     streams.write.parquet(f"{path}/streams", compression="zstd")
 
     sizes = spark.read.schema(_STREAMS).parquet(f"{path}/streams").groupBy("part").agg(F.sum("n_tokens").alias("size"))
@@ -116,28 +123,26 @@ def _decoded(chunk: pa.RecordBatch) -> list[np.ndarray]:
     return list(map(decode, chunk["control"].to_pylist(), chunk["data"].to_pylist(), chunk["n_tokens"].to_pylist()))
 
 
-def _tokenize(definition: Broadcast, end_id: int, batches: Batches) -> Batches:
-    encoder = None
-    for chunk in in_chunks(batches, "text"):
-        encoder = encoder or TextEncoder(definition.value)
-        yield _coded(chunk["doc_id"], [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(chunk["text"])])
-
-
-def _count_ids(batches: Batches) -> Batches:
-    for chunk in in_chunks(batches, "data"):
-        counts = np.bincount(np.concatenate(_decoded(chunk)))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"token_id": seen, "frequency": counts[seen]})
-
-
-def _recode(rank_of: np.ndarray, batches: Batches) -> Batches:
-    for chunk in in_chunks(batches, "data"):
-        yield _coded(chunk["doc_id"], [rank_of.take(ids) for ids in _decoded(chunk)])
+def _tokenize(tokenizer: Broadcast, end_id: int, batches: Batches) -> Batches:
+    """A row for each text, and a last one with nothing but the ``counts`` of each id in all of them."""
+    # A Python worker keeps a broadcast's value from task to task, and with it the words that the encoder has learnt.
+    kept, counts = tokenizer.value, np.zeros(0, np.int64)
+    for chunk in in_chunks(batches, "text", _TEXT_CHUNK_BYTES):
+        kept.encoder = kept.encoder or TextEncoder(kept.definition)
+        rows = [np.append(ids, np.uint32(end_id)) for ids in kept.encoder.encode(chunk["text"])]
+        earlier, counts = counts, np.bincount(np.concatenate(rows), minlength=len(counts))
+        counts[: len(earlier)] += earlier
+        coded = _coded(chunk["doc_id"], rows).append_column("counts", pa.nulls(len(rows), pa.list_(pa.int64())))
+        yield coded
+    if len(counts):
+        yield pa.RecordBatch.from_pylist([{"counts": counts}], coded.schema)
 
 
-def _place_in_part(batches: Batches) -> Batches:
+def _rank_part(rank_of: np.ndarray, batches: Batches) -> Batches:
+    """The documents of one part, with ranks in place of ids and with their ``start_in_part``."""
     written = 0
-    for batch in batches:
-        offsets = written + offsets_of(batch["n_tokens"].to_numpy())
+    for chunk in in_chunks(batches, "data"):
+        offsets = written + offsets_of(chunk["n_tokens"].to_numpy())
         written = offsets[-1]
-        yield batch.append_column("start_in_part", pa.array(offsets[:-1]))
+        ranked = _coded(chunk["doc_id"], [rank_of.take(ids) for ids in _decoded(chunk)])
+        yield ranked.append_column("part", chunk["part"]).append_column("start_in_part", pa.array(offsets[:-1]))

@@ -3,7 +3,6 @@
 import codecs
 import json
 import os
-import string
 import sys
 from itertools import count
 
@@ -16,21 +15,21 @@ from tokenizers import Tokenizer
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task forgets the pieces that it knows when they take more than this.
+# An encoder forgets the pieces that it knows when they take more than this.
 MEMO_BYTES = 48 * 2**20
 
 # Latin or Cyrillic letters after at most one space, which the byte-level split leaves in one piece.
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _is_letter(content: np.ndarray) -> np.ndarray:
+    lowered = content | 0x20
+    return (lowered >= ord("a")) & (lowered <= ord("z"))
 
 
-_LETTER = _byte_set(string.ascii_letters.encode())
-_OTHER_ASCII = _byte_set(bytes(range(128))) & ~_LETTER
-# The bytes with which the UTF-8 form of some white space character begins.
-_MAY_BE_SPACE = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+def _may_be_space(content: np.ndarray) -> np.ndarray:
+    """Whether the UTF-8 form of some white space character begins with each byte."""
+    return (content <= 0x20) | (content == 0xC2) | ((content >= 0xE1) & (content <= 0xE3))
 
 
 def _byte_level_alphabet() -> str:
@@ -49,9 +48,9 @@ def _splits_into_words(definition: dict) -> bool:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole texts.
 
-    A byte-level tokenizer never merges across the end of a run of letters, or across the place before a word's leading
-    space. Texts are cut there and the ids of each piece are remembered. A text that spells an added token stays whole,
-    and so does every text for any other kind of tokenizer.
+    A byte-level tokenizer never merges across the end of a run of letters, the place before a word's leading space, or
+    either side of the line break before a word. Texts are cut there and the ids of each piece are remembered. A text
+    that spells an added token stays whole, and so does every text for any other kind of tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -61,7 +60,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_into_words(json.loads(definition))
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = ["".join(rf"\x{{{ord(char):x}}}" for char in token.content) for token in added]
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -78,23 +78,26 @@ class TextEncoder:
 
     def _stay_whole(self, texts: pa.Array) -> np.ndarray:
         whole = np.full(len(texts), not self._may_cut)
-        for token in self._added:
-            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        # Arrow finds a pattern several times faster than the same plain text.
+        for pattern in self._added:
+            whole |= pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
         return whole
 
     def _cuts(self, texts: pa.Array, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """The byte offsets at which pieces begin, and the end of the last."""
         cut = np.zeros(len(content) + 1, bool)
-        before, after = content[:-1], content[1:]
-        cut[1:-1] = _LETTER[before] & _OTHER_ASCII[after]
-        cut[:-2] |= (before == ord(" ")) & ~_MAY_BE_SPACE[after]
+        before, after, letters = content[:-1], content[1:], _is_letter(content)
+        leads_word = ~_may_be_space(after)
+        breaks = (before == ord("\n")) & leads_word
+        cut[1:-1] = (letters[:-1] & ~letters[1:] & (after < 0x80)) | breaks
+        cut[:-2] |= ((before == ord(" ")) & leads_word) | breaks
         # The last space of a text leads no word, whatever the next text begins with.
         cut[text_bounds[1:] - 1] = False
         cut[:-1] &= np.repeat(~self._stay_whole(texts), np.diff(text_bounds))
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, pieces: pa.Array) -> pa.LargeListArray:
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct pieces."""
         if self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
@@ -116,12 +119,13 @@ class TextEncoder:
         ids, offsets = [], [0]
         for piece, is_word in zip(spellings, are_words.tolist()):
             if is_word:
-                ids += [token.id for token in tokenize(codecs.charmap_decode(piece, "strict", alphabet)[0])]
+                for token in tokenize(codecs.charmap_decode(piece, "strict", alphabet)[0]):
+                    ids.append(token.id)
             else:
                 ids += self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
             offsets.append(len(ids))
-        learnt = pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, np.uint32))
+        learnt = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.uint32()))
         self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, learnt])
 
     def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))

@@ -17,6 +17,8 @@ _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 _LENGTHS = (np.arange(256)[:, None] >> _SHIFTS & 3) + 1
 # For each control byte, which of the sixteen bytes of its four numbers are in the data stream.
 _STORED_BYTES = (np.arange(4) < _LENGTHS[:, :, None]).reshape(256, 16)
+# Multiplying by this gathers the lowest two bits of each of a number's four bytes in its highest byte.
+_GATHER = np.uint32(2**24 + 2**18 + 2**12 + 2**6)
 
 
 def _stored_mask(control: np.ndarray, count: int) -> np.ndarray:
@@ -27,9 +29,10 @@ def encode(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """The control stream and the data stream of ``numbers``."""
     numbers = np.ascontiguousarray(numbers, "<u4")
     extra = np.zeros(len(numbers) + -len(numbers) % 4, np.uint8)
+    used = extra[: len(numbers)]
     for limit in (2**8, 2**16, 2**24):
-        extra[: len(numbers)] += numbers >= limit
-    control = extra[0::4] | extra[1::4] << 2 | extra[2::4] << 4 | extra[3::4] << 6
+        used += (numbers >= limit).view(np.uint8)
+    control = (extra.view("<u4") * _GATHER >> 24).astype(np.uint8)
     return control.tobytes(), numbers.view(np.uint8).compress(_stored_mask(control, len(numbers))).tobytes()
 
 
